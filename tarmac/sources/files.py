@@ -1,0 +1,84 @@
+"""Small control files and folder listings, through the file system Spark is configured with."""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+_PARQUET_MAGIC = b"PAR1"
+
+
+def join(folder: str, *names: str) -> str:
+    """A path below the folder, which may be a URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside the folder; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the first data file at the path, folder or glob is Parquet, whatever its name."""
+    file_system, location = _locate(spark, path)
+    for match in file_system.globStatus(location) or []:
+        root = match.getPath().toString()
+        listing = file_system.listFiles(match.getPath(), True)
+        while listing.hasNext():
+            status = listing.next()
+            below_root = status.getPath().toString().removeprefix(root)
+            if status.getLen() == 0 or "/_" in below_root or "/." in below_root:
+                continue
+            stream = file_system.open(status.getPath())
+            try:
+                return [stream.read() for _ in _PARQUET_MAGIC] == list(_PARQUET_MAGIC)
+            finally:
+                stream.close()
+    raise FileNotFoundError(f"no data file at {path}")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def publish_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
+    file_system, location = _locate(spark, path)
+    folder, name = path.rsplit("/", 1)
+    _, draft = _locate(spark, join(folder, f".{name}.{uuid.uuid4().hex}"))
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(bytearray(json.dumps(value, indent=2).encode()))
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"{path} was written by another job")
