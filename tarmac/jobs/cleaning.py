@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.jobs.inputs import load_clean
 from tarmac.plans import cleaning
 from tarmac.plans.figures import is_cancelled
 from tarmac.sources import files
@@ -10,11 +11,6 @@ from tarmac.sources.tables import write_table
 from tarmac.workspace import output_folder
 
 
-def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's clean flights with all their columns."""
-    return cleaning.clean_flights(load(spark, data_dir, "flights"), load(spark, data_dir, "carriers"))
-
-
 def type_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every record its date and numeric measures, with null for bad values and no row lost."""
     typed = cleaning.typed_flights(load(spark, data_dir, "flights"))

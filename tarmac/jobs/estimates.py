@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.jobs.cleaning import load_clean
+from tarmac.jobs.inputs import load_clean
 from tarmac.operators.sampling import assign_split, sample_rows
 from tarmac.plans import estimates
 from tarmac.sources.catalog import load

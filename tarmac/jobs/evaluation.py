@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.jobs.cleaning import load_clean
-from tarmac.jobs.scoring import load_current_model, load_scored_holdout
+from tarmac.jobs.inputs import load_clean, load_current_model, load_scored_holdout
 from tarmac.models.store import VERSION, all_versions
 from tarmac.operators.roc import auroc_interval, roc_points
 from tarmac.plans import evaluation

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.jobs.cleaning import load_clean
-from tarmac.jobs.scoring import load_current_model
+from tarmac.jobs.inputs import load_clean, load_current_model
 from tarmac.plans import experiments
 from tarmac.plans.cleaning import model_inputs
 from tarmac.sources.catalog import load

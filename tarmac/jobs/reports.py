@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.jobs.cleaning import load_clean
+from tarmac.jobs.inputs import load_clean
 from tarmac.plans import reports, trends
 from tarmac.plans.reports import AIRPORT_REPORT, CARRIER_REPORT, DAILY_REPORT, Report
 from tarmac.sources import files

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.models.linear import LinearModels
-from tarmac.models.store import VERSION, current_version
+from tarmac.jobs.inputs import load_current_model, load_scored_holdout
+from tarmac.models.store import VERSION
 from tarmac.plans import schedule
 from tarmac.sources import files
 from tarmac.sources.catalog import load
@@ -11,15 +11,6 @@ from tarmac.sources.tables import write_table
 from tarmac.workspace import output_folder
 
 
-def load_current_model(spark: SparkSession, data_dir: str) -> LinearModels:
-    return current_version(load(spark, data_dir, "model_weights"))
-
-
-def load_scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test flights with all their columns, scored by the current model."""
-    return load_current_model(spark, data_dir).score(load(spark, data_dir, "holdout_flights"))
-
-
 def _scored_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     upcoming = schedule.scheduled_flights(load(spark, data_dir, "flight_schedule"))
     return load_current_model(spark, data_dir).score(upcoming)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.jobs.cleaning import load_clean
+from tarmac.jobs.inputs import load_clean
 from tarmac.models import classifier, store
 from tarmac.models.features import FLIGHT_FEATURES, LABEL
 from tarmac.models.fitting import fit_model

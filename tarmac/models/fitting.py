@@ -48,7 +48,7 @@ class Tolerance:
 
 
 # Settles every single row's probability, however many rows there are.
-EXACT = Tolerance(total=1e-4)
+EXACT = Tolerance(total=1e-6)
 # Settles measures over all rows, such as AUROC, and saves a few passes.
 OVERALL = Tolerance(total=1e-4, per_row=1e-5)
 

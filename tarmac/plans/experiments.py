@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.hashing import BUCKETS
 from tarmac.functions.logistic import log_loss
 from tarmac.models.features import FLIGHT_FEATURES, LABEL, Features
-from tarmac.models.fitting import OVERALL, Fitted, Tolerance, fit_model, fit_models
+from tarmac.models.fitting import OVERALL, Fitted, fit_model, fit_models
 from tarmac.models.linear import INTERCEPT, LinearModels
 from tarmac.operators.reshaping import repeat_for
 from tarmac.operators.roc import auroc
@@ -155,7 +155,7 @@ def recalibration(model: LinearModels, train: DataFrame, test: DataFrame) -> Dat
         ends = [[extreme(F.when(side, stored)) for extreme in (F.min, F.max)] for side in (late, ~late)]
         (late_low, late_high), (other_low, other_high) = ends
         if margins.agg((late_low < other_high) & (other_low < late_high)).collect()[0][0]:
-            refit = fit_model(margins, Features(("stored_margin",)), tolerance=Tolerance(total=1e-8))
+            refit = fit_model(margins, Features(("stored_margin",)))
             weights = dict(refit.weights.table.select("feature", "weight").collect())
             slope, shift = weights["stored_margin"], weights[INTERCEPT]
     slope, shift = F.lit(slope).cast("double"), F.lit(shift).cast("double")

@@ -31,6 +31,8 @@ def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
     lines_before = F.col("last_id") - F.col("lines")
     offsets = blocks.select(
         *block,
+        # Spark gives the path as a URI, in which a plus sign stands for itself.
+        F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))).alias("decoded_path"),
         (lines_before + 1 - F.col("first_position")).alias("id_offset"),
         F.min(lines_before).over(Window.partitionBy("file_path")).alias("lines_before_file"),
     )
@@ -40,7 +42,7 @@ def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
         .attach(lines, block)
         .select(
             line_id.alias("line_id"),
-            F.col("file_path").alias("file_name"),
+            F.col("decoded_path").alias("file_name"),
             (line_id - F.col("lines_before_file")).alias("line_no"),
             "line",
         )

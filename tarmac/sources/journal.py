@@ -15,10 +15,10 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
 
     def last_number(self) -> int | None:
-        matches = map(_ENTRY_NAME.fullmatch, files.list_names(self._spark, self._folder))
+        matches = map(_ENTRY_NAME.fullmatch, files.list_names(self._spark, self.folder))
         return max((int(match[1]) for match in matches if match), default=None)
 
     def next_number(self) -> int:
@@ -35,4 +35,4 @@ class Journal:
         files.publish_json(self._spark, self._path(number), entry)
 
     def _path(self, number: int) -> str:
-        return files.join(self._folder, f"{number:012d}.json")
+        return files.join(self.folder, f"{number:012d}.json")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.logistic import threshold_label
 from tarmac.functions.parsing import is_float
-from tarmac.jobs.scoring import load_current_model
+from tarmac.jobs.inputs import load_current_model
 from tarmac.models.features import LABEL
 from tarmac.models.linear import LinearModels
 from tarmac.operators.lookup import Lookup
