@@ -26,9 +26,8 @@ def row_text(*values: Column) -> Column:
 
     Each value is prefixed with its length in bytes and a colon; a null is written as 'N'.
     """
-
-    def framed(value: Column) -> Column:
+    pieces = []
+    for value in values:
         text = value.cast("string")
-        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("N"))
-
-    return F.concat(*map(framed, values))
+        pieces += [F.coalesce(F.octet_length(text).cast("string"), F.lit("N")), F.when(value.isNotNull(), ":"), text]
+    return F.concat_ws("", *pieces)

@@ -21,8 +21,13 @@ def is_decimal(text: Column) -> Column:
 
 
 def is_float(text: Column) -> Column:
-    """Whether the text spells a decimal number that a 32-bit float can hold."""
-    return is_decimal(text) & is_finite(text.try_cast("float"))
+    """Whether the text spells a decimal number that a 32-bit float can hold.
+
+    Nearly all values are short and bare, and skip the pattern: whatever else a cast accepts is
+    padded, ends in a letter, or needs five characters for hexadecimal.
+    """
+    short_and_bare = (F.octet_length(text) < 5) & (text >= "+") & F.substring(text, -1, 1).between("0", "9")
+    return (short_and_bare | is_decimal(text)) & is_finite(text.try_cast("float")).eqNullSafe(True)
 
 
 def lenient_float(text: Column) -> Column:

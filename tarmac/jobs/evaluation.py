@@ -1,10 +1,9 @@
 """Measuring the stored models on the test flights."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.jobs.inputs import load_clean, load_current_model, load_scored_holdout
-from tarmac.models.store import VERSION, all_versions
+from tarmac.models.store import all_versions
 from tarmac.operators.roc import auroc_interval, roc_points
 from tarmac.plans import evaluation
 from tarmac.sources.catalog import load
@@ -31,7 +30,7 @@ def auroc_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95% interval around the current model's AUROC, to see whether it really beats chance."""
     model = load_current_model(spark, data_dir)
     interval = auroc_interval(model.score(load(spark, data_dir, "holdout_flights")))
-    return interval.select(F.lit(model.names[0]).cast("bigint").alias(VERSION), "*")
+    return interval.select(model.literal(model.names[0]), "*")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

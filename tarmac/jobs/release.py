@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tarmac.jobs import stages
 from tarmac.jobs.stages import DEFAULTS, GATE_METRICS, ReleasePaths, Settings
 from tarmac.models.features import LABEL
-from tarmac.operators.fingerprint import fingerprint
+from tarmac.operators.fingerprint import quick_fingerprint
 from tarmac.sources import files
 from tarmac.sources.catalog import table_path
 from tarmac.sources.journal import Journal
@@ -145,7 +145,7 @@ class _Contents:
 
     def of(self, datasets: Sequence[Dataset]) -> dict[str, str]:
         digests = [
-            fingerprint(dataset.read(self._spark, dataset.path)).select(
+            quick_fingerprint(dataset.read(self._spark, dataset.path)).select(
                 F.lit(dataset.name), F.concat_ws(":", "row_count", "digest")
             )
             for dataset in datasets

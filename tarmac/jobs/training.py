@@ -7,7 +7,6 @@ from tarmac.jobs.inputs import load_clean
 from tarmac.models import classifier, store
 from tarmac.models.features import FLIGHT_FEATURES, LABEL
 from tarmac.models.fitting import fit_model
-from tarmac.models.linear import LinearModels
 from tarmac.operators.roc import auroc
 from tarmac.operators.sampling import assign_split
 from tarmac.plans.cleaning import model_inputs
@@ -16,7 +15,7 @@ from tarmac.plans.experiments import RIDGE_PENALTY
 from tarmac.sources import files
 from tarmac.sources.catalog import load
 from tarmac.sources.tables import write_metrics, write_table
-from tarmac.workspace import cached, local_table, materialise, output_folder
+from tarmac.workspace import local_table, materialise, output_folder
 
 # With a weight of its own for each month and each hour, a model can follow the seasons and the
 # build-up of delays through the day, which a single slope cannot.
@@ -66,20 +65,15 @@ def train_nonlinear_challenger(spark: SparkSession, data_dir: str, out_dir: str
     return one_per_flight(classifier.score(model, load(spark, data_dir, "holdout_flights")))
 
 
-def _fit_to_convergence(labelled: DataFrame, penalty: float) -> LinearModels:
-    with cached(labelled.select(*FLIGHT_FEATURES.columns, LABEL)) as rows:
-        return fit_model(rows, FLIGHT_FEATURES, penalty)
-
-
 def fit_converged_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the unpenalised classifier all the way to its optimum, and score its own training flights."""
     labelled = load(spark, data_dir, "labelled_flights")
-    return one_per_flight(_fit_to_convergence(labelled, penalty=0.0).score(labelled))
+    return one_per_flight(fit_model(labelled, FLIGHT_FEATURES).score(labelled))
 
 
 def fit_ridge_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a penalised classifier, which stays sensible for rare airports, and score the test flights."""
-    model = _fit_to_convergence(load(spark, data_dir, "labelled_flights"), RIDGE_PENALTY)
+    model = fit_model(load(spark, data_dir, "labelled_flights"), FLIGHT_FEATURES, RIDGE_PENALTY)
     return one_per_flight(model.score(load(spark, data_dir, "holdout_flights")))
 
 
@@ -96,8 +90,8 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, out_dir: str | None
     (version,) = incumbent.names
 
     weights = classifier.weights_table(spark, classifier.fit_classifier(load(spark, data_dir, "labelled_flights")))
-    candidate = weights.withColumn(store.VERSION, F.lit(version + 1).cast("bigint"))
-    rivals = store.all_versions(incumbent.weights.table.unionByName(candidate))
+    candidate = weights.select(incumbent.literal(version + 1), "*")
+    rivals = store.all_versions(incumbent.table.unionByName(candidate))
     measured = auroc(rivals.score(load(spark, data_dir, "holdout_flights")), [store.VERSION])
     areas = dict(measured.select(store.VERSION, "auroc").collect())
     to_beat, achieved = areas.get(version), areas.get(version + 1)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.models.features import FLIGHT_FEATURES, LABEL, Features
-from tarmac.models.linear import INTERCEPT, WEIGHT_COLUMNS, with_prediction
-from tarmac.workspace import cached, local_table
+from tarmac.models.linear import INTERCEPT, WEIGHT_COLUMNS, Weight, with_prediction
+from tarmac.workspace import local_table
 
 MAX_ITERATIONS = 10
 
@@ -43,15 +43,17 @@ def fit_classifier(
 ) -> PipelineModel:
     """Learn categories and weights from these rows alone.
 
+    The rows are scanned four times before MLlib has cached them, so store or cache costly ones.
+
     `derived` adds categorical features computed from the given ones, as a name and a SQL expression
     each; they are part of the saved pipeline. `params` go to MLlib's `LogisticRegression`, which by
     default is unpenalised and stops after `MAX_ITERATIONS`.
     """
     categories = {name: f"`{name}`" for name in features.categorical} | dict(derived or {})
     regression = LogisticRegression(**{"labelCol": LABEL, "family": "binomial", "maxIter": MAX_ITERATIONS, **params})
-    with cached(features.trainable(train).select(*features.columns, LABEL)) as rows:
-        _check_size(rows, categories)
-        return Pipeline(stages=[*encoding_stages(features.numeric, categories), regression]).fit(rows)
+    rows = features.trainable(train).select(*features.columns, LABEL)
+    _check_size(rows, categories)
+    return Pipeline(stages=[*encoding_stages(features.numeric, categories), regression]).fit(rows)
 
 
 def encoding_stages(numeric: Sequence[str], categories: Mapping[str, str]) -> list:
@@ -84,7 +86,7 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.read().session(spark).load(path)
 
 
-def list_weights(model: PipelineModel) -> list[tuple[str, str | None, float]]:
+def list_weights(model: PipelineModel) -> list[Weight]:
     """The model as (feature, category, weight), in the features' own units and always finite."""
     *encoders, assembler, regression = model.stages
     slots: list[tuple[str, str | None] | None] = [

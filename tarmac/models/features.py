@@ -28,6 +28,9 @@ class Features:
     def columns(self) -> tuple[str, ...]:
         return self.numeric + self.categorical
 
+    def without(self, name: str | None) -> "Features":
+        return Features(*[tuple(kept for kept in names if kept != name) for names in (self.numeric, self.categorical)])
+
     def scorable(self, rows: DataFrame) -> DataFrame:
         """The rows that have every numeric feature. A missing category is no obstacle."""
         return drop_incomplete(rows, self.numeric)

@@ -1,43 +1,39 @@
 """Fitting many logistic regressions to convergence in the same few passes over the rows.
 
 Cross-validation, backtests and per-carrier models need dozens of fits. MLlib runs one at a time,
-each with tens to hundreds of passes. Here a pass scores every row under its model's current
-weights and aggregates by model and categories, which is all a Newton step needs; some five to
-ten passes fit them all. The objective is the one MLlib minimises, so the results are the same.
+each with tens to hundreds of passes. Here every pass takes a Newton step for all models at once,
+and five to ten passes fit them all. The objective is MLlib's, so the results are the same.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tarmac.models.classifier import NoTrainingRowsError, fit_classifier, list_weights
 from tarmac.models.features import LABEL, Features
-from tarmac.models.linear import WEIGHT_COLUMNS, LinearModels
-from tarmac.models.newton import Descent, Layout, cell_sums
-from tarmac.operators.lookup import BROADCAST_LIMIT_BYTES, Lookup
-from tarmac.operators.reshaping import repeat_for
+from tarmac.models.linear import INTERCEPT, LinearModels, Weight
+from tarmac.models.newton import Descent, Layout, Sums
+from tarmac.models.packed import MAX_NAMES, PackedRows, packed
 
 log = logging.getLogger(__name__)
 
 MAX_PASSES = 60
 
-# The most that is collected and solved in one process; MLlib fits anything larger.
-MAX_CELLS = 1_000_000
-_MAX_MATRIX_ENTRIES = 20_000_000
+# The most numbers that a pass may sum for all its models together; MLlib fits anything larger.
+MAX_SUMS = 16_000_000
 _MLLIB_TO_CONVERGENCE = {"maxIter": 2_000, "tol": 1e-12}
 
 # A weight that makes a class certain to within a billionth.
 _CERTAIN = 21.0
 
+# A feature is constant if its variance is below this share of its mean square, which is noise.
+_LEAST_VARIANCE = 1e-12
+
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -46,6 +42,9 @@ class Tolerance:
     total: float
     per_row: float = 0.0
 
+    def at(self, rows: int) -> float:
+        return self.total + self.per_row * rows
+
 
 # Settles every single row's probability, however many rows there are.
 EXACT = Tolerance(total=1e-6)
@@ -53,10 +52,24 @@ EXACT = Tolerance(total=1e-6)
 OVERALL = Tolerance(total=1e-4, per_row=1e-5)
 
 
+@dataclass(frozen=True)
+class ModelSpec:
+    """A model to fit: the parts of the rows it trains on, its penalty and a feature it does without.
+
+    Its weights minimise mean log loss plus `penalty` / 2 times the sum of their squares, each
+    weight scaled by its feature's sample standard deviation. The intercept is not penalised, and
+    a constant feature gets weight 0.
+    """
+
+    parts: Collection[Any]
+    penalty: float = 0.0
+    without: str | None = None
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    rows: int = 0
-    positives: int = 0
+    rows: int
+    positives: int
 
     @property
     def has_both_classes(self) -> bool:
@@ -65,148 +78,115 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class Fitted:
-    """The models, and what each was trained on. A model without rows is in neither."""
+    """The models, and what each was trained on. One without rows is listed in `training` only."""
 
     models: LinearModels
     training: Mapping[Any, TrainingSet]
 
-    def trained_on(self, name: Any) -> TrainingSet:
-        return self.training.get(name, TrainingSet())
-
 
 def fit_models(
     rows: DataFrame,
-    key: str,
     features: Features,
-    penalty: float | Callable[[Any], float] = 0.0,
+    plan: Callable[[Sequence[Any]], Mapping[Any, ModelSpec]],
+    part: Column | None = None,
+    key: str = "model int",
     tolerance: Tolerance = EXACT,
-    max_cells: int = MAX_CELLS,
 ) -> Fitted:
-    """Fit one model for each value of the column `key`, on the rows that have that value.
+    """Fit the models that `plan` names when it is given the sorted parts that occur.
 
-    The weights minimise mean log loss plus `penalty` / 2 times the sum of their squares, each
-    weight scaled by its feature's sample standard deviation. The penalty may be a function of the
-    model's name. The intercept is not penalised and a constant feature gets weight 0.
-
-    The rows are scanned once per pass, so derive them from a cached table.
+    `part` divides the rows, for example by fold, year or carrier; by default they are all one.
+    `key` is the name and type of the column that will hold the models' names.
     """
-    penalty_of = penalty if callable(penalty) else lambda _: penalty
-    rows = features.trainable(rows).where(F.col(key).isNotNull()).select(key, *features.columns, LABEL)
-    first_pass = collect_cells(rows.withColumn("margin", F.lit(0.0)), key, features, _census(features), max_cells)
-    layouts = {name: Layout(features, cells) for name, cells in (first_pass or {}).items()}
-    if first_pass is None or sum(layout.size * layout.head for layout in layouts.values()) > _MAX_MATRIX_ENTRIES:
-        return _fit_in_turn(rows, key, features, penalty_of)
-
-    training = {
-        name: TrainingSet(int(cells["rows"].sum()), int(cells["positives"].sum())) for name, cells in first_pass.items()
-    }
-    descents = {
-        name: _first_step(layouts[name], cells, training[name], penalty_of(name), tolerance)
-        for name, cells in first_pass.items()
-    }
-    descend(rows, key, features, descents)
-    frames = {name: descent.weights_frame() for name, descent in descents.items()}
-    return Fitted(as_models(rows, key, features, frames), training)
-
-
-def fit_model(rows: DataFrame, features: Features, penalty: float = 0.0, tolerance: Tolerance = EXACT) -> LinearModels:
-    """Fit a single model on all the rows, as `fit_models` would."""
-    fitted = fit_models(repeat_for(rows, "model", [0], "int"), "model", features, penalty, tolerance)
-    if not fitted.training:
+    part = F.lit(0) if part is None else part
+    with packed(rows, features, part) as data:
+        if data.parts is not None:
+            specs, layout = plan(data.parts), Layout((INTERCEPT, *features.numeric), data.categories)
+            if len(specs) * layout.sums_size <= MAX_SUMS:
+                weights, training = _fit_together(data, layout, specs, tolerance)
+                return Fitted(LinearModels.from_weights(rows.sparkSession, weights, key, features), training)
+    log.warning("the models are too large for Newton steps; fitting them one at a time")
+    weights, training = _fit_in_turn(rows.withColumn("_part", part), features, plan)
+    return Fitted(LinearModels.from_weights(rows.sparkSession, weights, key, features), training)
+
+
+def fit_model(rows: DataFrame, features: Features, penalty: float = 0.0) -> LinearModels:
+    """Fit a single model on all the rows."""
+    models = fit_models(rows, features, lambda parts: {0: ModelSpec(parts, penalty)}).models
+    if not models.names:
         raise NoTrainingRowsError
-    return fitted.models
+    return models
 
 
-def descend(rows: DataFrame, key: str, features: Features, descents: Mapping[Any, Descent]) -> None:
+def descend(data: PackedRows, layout: Layout, descents: Mapping[Any, Descent], parts: Mapping[Any, Collection]) -> None:
     """Make passes over the rows until every model has converged; finished ones drop out."""
-    sums = cell_sums(features)
     for _ in range(MAX_PASSES):
-        frames = {name: descent.weights_frame() for name, descent in descents.items() if not descent.done}
-        if not frames:
+        unfinished = {name: (descent.weights, parts[name]) for name, descent in descents.items() if not descent.done}
+        if not unfinished:
             return
-        scored = as_models(rows, key, features, frames).add_margin(rows).where(F.col("margin").isNotNull())
-        for name, cells in _by_model(scored.groupBy(key, *features.categorical).agg(*sums).toArrow(), key).items():
-            descents[name].advance(cells)
+        for name, sums in data.sums(layout, unfinished).items():
+            descents[name].advance(sums)
     for name, descent in descents.items():
         if not descent.done:
             log.warning("model %s has not converged after %d passes", name, MAX_PASSES)
             descent.give_up()
 
 
-def collect_cells(
-    scored: DataFrame, key: str, features: Features, extra: list[Column], max_cells: int = MAX_CELLS
-) -> dict[Any, pd.DataFrame] | None:
-    """Each model's cell sums, or None if there are more than `max_cells` in all.
-
-    Later passes over the same rows have the same cells, so one check bounds them all.
-    """
-    cells = scored.groupBy(key, *features.categorical).agg(*cell_sums(features), *extra)
-    collected = cells.limit(max_cells + 1).toArrow()
-    return _by_model(collected, key) if collected.num_rows <= max_cells else None
-
-
-def as_models(like: DataFrame, key: str, features: Features, frames: Mapping[Any, pd.DataFrame]) -> LinearModels:
-    """Weights held in this process as models for Spark, with a key of the type it has in `like`."""
-    schema = StructType([like.schema[key], *StructType.fromDDL(WEIGHT_COLUMNS)])
-    parts = [frame.assign(**{key: name}) for name, frame in frames.items()]
-    weights = pd.concat(parts) if parts else pd.DataFrame(columns=schema.names)
-    table = pa.Table.from_pandas(weights, to_arrow_schema(schema), preserve_index=False)
-    small = table.nbytes + 80 * table.num_rows <= BROADCAST_LIMIT_BYTES
-    return LinearModels(Lookup(like.sparkSession.createDataFrame(table, schema), small), key, list(frames), features)
-
+def named_weights(layout: Layout, weights: np.ndarray) -> list[Weight]:
+    listed = zip(layout.names, weights.tolist(), layout.weighted(), strict=True)
+    return [(*name, weight) for name, weight, is_weighted in listed if is_weighted]
 
-def _by_model(cells: pa.Table, key: str) -> dict[Any, pd.DataFrame]:
-    return {group[key].iloc[:1].tolist()[0]: group for _, group in cells.to_pandas().groupby(key)}
 
+def _fit_together(
+    data: PackedRows, layout: Layout, specs: Mapping[Any, ModelSpec], tolerance: Tolerance
+) -> tuple[dict[Any, list[Weight]], dict[Any, TrainingSet]]:
+    at_zero = data.sums(layout, {name: (np.zeros(layout.size), spec.parts) for name, spec in specs.items()}) if specs else {}
+    training = {name: TrainingSet(sums.rows, round(sums.rows / 2 - sums.gradient[0])) for name, sums in at_zero.items()}
+    descents = {
+        name: _first_step(layout, specs[name], sums, training[name], tolerance) for name, sums in at_zero.items() if sums.rows
+    }
+    descend(data, layout, descents, {name: spec.parts for name, spec in specs.items()})
+    return {name: named_weights(layout, descent.weights) for name, descent in descents.items()}, training
 
-def _census(features: Features) -> list[Column]:
-    """What the first pass learns about the rows besides their sums."""
-    ranges = [
-        extreme(name).alias(f"{extreme.__name__}_{name}") for name in features.numeric for extreme in (F.min, F.max)
-    ]
-    return [F.count("*").alias("rows"), F.count_if(F.col(LABEL) == 1).alias("positives"), *ranges]
 
+def _first_step(layout: Layout, spec: ModelSpec, at_zero: Sums, seen: TrainingSet, tolerance: Tolerance) -> Descent:
+    """Set up a model's descent from the pass at all-zero weights, and take its first step.
 
-def _first_step(layout: Layout, cells: pd.DataFrame, seen: TrainingSet, penalty: float, tolerance: Tolerance) -> Descent:
-    """Set up a model's descent from the pass at all-zero weights, and take its first step."""
-    counts, positives = layout.by_category(cells, "rows"), layout.by_category(cells, "positives")
-    free = (counts > 0) & (counts < seen.rows)
-    free[list(layout.starts.values())] = False
+    Every probability is a half in that pass, so its sums are the features' plain moments.
+    """
+    totals, squares = 4 * at_zero.curvature.left[:, 0], 4 * at_zero.curvature.diagonal()
+    deviations = squares - totals**2 / seen.rows
+    varies = deviations > _LEAST_VARIANCE * squares
+    free = varies & layout.weighted() & np.array([feature != spec.without for feature, _ in layout.names])
     free[0] = True
-    squares = counts * (1 - counts / seen.rows)
-    for slot, name in enumerate(layout.features.numeric, start=1):
-        free[slot] = cells[f"min_{name}"].min() < cells[f"max_{name}"].max()
-        # At zero weights every row's variance is a quarter, so these are plain moments.
-        total, total_square = 4 * cells[f"curvature_0_{slot}"].sum(), 4 * cells[f"curvature_{slot}_{slot}"].sum()
-        squares[slot] = max(total_square - total**2 / seen.rows, 0.0)
-    variances = squares / max(seen.rows - 1, 1)
-
-    descent = Descent(
-        layout,
-        anchor=np.zeros(layout.size),
-        penalty=layout.diagonal(seen.rows * penalty * variances),
-        free=free,
-        tolerance=tolerance.total + tolerance.per_row * seen.rows,
-    )
+    variances = np.where(varies, deviations, 0.0) / max(seen.rows - 1, 1)
+    penalty = layout.diagonal(seen.rows * spec.penalty * variances)
+    descent = Descent(np.zeros(layout.size), penalty, free, tolerance.at(seen.rows))
+
     if not seen.has_both_classes:
         descent.weights[0], descent.done = _CERTAIN if seen.positives else -_CERTAIN, True
         return descent
-    descent.advance(cells)
-    if penalty == 0:
+    descent.advance(at_zero)
+    if spec.penalty == 0:
         # The weight of a category with one label only grows without limit, by about 1 a pass.
-        descent.weights[free & (counts > 0) & (positives == 0)] = -_CERTAIN
-        descent.weights[free & (counts > 0) & (positives == counts)] = _CERTAIN
+        one_label = free & (np.arange(layout.size) >= layout.scalars) & (2 * np.abs(at_zero.gradient) == totals)
+        descent.weights[one_label] = -_CERTAIN * np.sign(at_zero.gradient[one_label])
     return descent
 
 
-def _fit_in_turn(rows: DataFrame, key: str, features: Features, penalty_of: Callable[[Any], float]) -> Fitted:
+def _fit_in_turn(
+    rows: DataFrame, features: Features, plan: Callable[[Sequence[Any]], Mapping[Any, ModelSpec]]
+) -> tuple[dict[Any, list[Weight]], dict[Any, TrainingSet]]:
     """Fit the same models with MLlib, which takes more passes but needs no Hessian."""
-    log.warning("too many category combinations for Newton steps; fitting one model at a time")
-    counts = rows.groupBy(key).agg(F.count("*"), F.count_if(F.col(LABEL) == 1))
-    training = {name: TrainingSet(total, positives) for name, total, positives in counts.toLocalIterator()}
-    frames = {}
-    for name in training:
-        own_rows = rows.where(F.col(key) == name)
-        model = fit_classifier(own_rows, features, regParam=penalty_of(name), **_MLLIB_TO_CONVERGENCE)
-        frames[name] = pd.DataFrame(list_weights(model), columns=["feature", "category", "weight"])
-    return Fitted(as_models(rows, key, features, frames), training)
+    rows = features.trainable(rows).where(F.col("_part").isNotNull())
+    counted = rows.groupBy("_part").agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).limit(MAX_NAMES + 1).collect()
+    if len(counted) > MAX_NAMES:
+        raise ValueError(f"the rows fall into more than {MAX_NAMES:,} parts")
+    weights, training = {}, {}
+    for name, spec in plan(sorted(part for part, _, _ in counted)).items():
+        own = [counts for part, *counts in counted if part in spec.parts]
+        training[name] = TrainingSet(sum(total for total, _ in own), sum(positives for _, positives in own))
+        if own:
+            own_rows = rows.where(F.col("_part").isin(*spec.parts))
+            model = fit_classifier(own_rows, features.without(spec.without), regParam=spec.penalty, **_MLLIB_TO_CONVERGENCE)
+            weights[name] = list_weights(model)
+    return weights, training

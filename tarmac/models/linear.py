@@ -5,73 +5,129 @@ apart. A row's margin is the weight of the feature 'intercept', plus weight time
 numeric feature, plus the weight of each of its categories. A weight that is not listed is 0.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.logistic import sigmoid
 from tarmac.models.features import Features
-from tarmac.operators.lookup import Lookup
+from tarmac.operators.lookup import BROADCAST_LIMIT_BYTES, Lookup, row_bytes
 from tarmac.operators.reshaping import repeat_for
 from tarmac.workspace import local_table
 
 INTERCEPT = "intercept"
 WEIGHT_COLUMNS = "feature string, category string, weight double"
 
+Weight = tuple[str, str | None, float]
+
+# What a weight takes in a hash table, besides the text of its category.
+_BYTES_PER_WEIGHT = 128
+
+
+@dataclass(frozen=True)
+class Summary:
+    """What is kept of a model in this process: its intercept and slopes, and the size of the rest."""
+
+    scalars: tuple[float, ...]
+    size_in_bytes: int
+
 
 @dataclass(frozen=True)
 class LinearModels:
-    """The models of a weights table, named by the values `names` of its column `key`."""
+    """The models of a weights table, by their value in its column `key`."""
 
-    weights: Lookup
+    table: DataFrame
     key: str
-    names: Sequence[Any]
     features: Features
+    summaries: Mapping[Any, Summary]
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES
+
+    @classmethod
+    def from_table(cls, table: DataFrame, key: str, features: Features) -> "LinearModels":
+        scalars = [F.expr(f"coalesce(max(if(feature = '{name}', weight, null)), 0)") for name in _scalars(features)]
+        measured = table.groupBy(key).agg(F.sum(row_bytes(table.schema)), *scalars).collect()
+        return cls(table, key, features, {name: Summary(tuple(values), size) for name, size, *values in sorted(measured)})
+
+    @classmethod
+    def from_weights(
+        cls, spark: SparkSession, weights: Mapping[Any, Sequence[Weight]], key: str, features: Features
+    ) -> "LinearModels":
+        """Models held in this process. `key` gives the name and the type of their key column."""
+        rows = [(name, *weight) for name, own in weights.items() for weight in own]
+        table, summaries = local_table(spark, rows, f"{key}, {WEIGHT_COLUMNS}"), {}
+        for name, own in weights.items():
+            plain = {feature: weight for feature, category, weight in own if category is None}
+            size = sum(_BYTES_PER_WEIGHT + len((category or "").encode()) for _, category, _ in own)
+            summaries[name] = Summary(tuple(plain.get(feature, 0.0) for feature in _scalars(features)), size)
+        return cls(table, table.columns[0], features, summaries)
+
+    @property
+    def names(self) -> list[Any]:
+        return list(self.summaries)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the weights may be broadcast or collected."""
+        return sum(summary.size_in_bytes for summary in self.summaries.values()) <= self.broadcast_limit
 
     def only(self, name: Any) -> "LinearModels":
-        chosen = self.weights.table.where(F.col(self.key) == name)
-        return replace(self, weights=replace(self.weights, table=chosen), names=[name])
+        return replace(self, table=self.table.where(F.col(self.key) == name), summaries={name: self.summaries[name]})
+
+    def literal(self, name: Any) -> Column:
+        """A model's name as a value of the key column."""
+        return F.lit(name).cast(self._key_type).alias(self.key)
 
     def listing(self) -> DataFrame:
         """One row per model, holding its key."""
-        table = self.weights.table
-        return local_table(table.sparkSession, [(name,) for name in self.names], table.select(self.key).schema)
+        return local_table(self.table.sparkSession, [(name,) for name in self.names], f"`{self.key}` {self._key_type}")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Each scorable row once per model, with the key, `margin`, `probability` and `prediction`."""
-        key_type = self.weights.table.schema[self.key].dataType.simpleString()
-        return self.score_assigned(repeat_for(self.features.scorable(rows), self.key, self.names, key_type))
+        if len(self.summaries) != 1:
+            return self.score_assigned(repeat_for(rows, self.key, self.names, self._key_type))
+        ((name, summary),) = self.summaries.items()
+        scalars = [f"double('{weight!r}')" for weight in summary.scalars]
+        scored = self._add_up(self.features.scorable(rows), rows.columns, scalars, None, "margin")
+        return with_prediction(scored.select("*", self.literal(name)))
 
     def score_assigned(self, rows: DataFrame) -> DataFrame:
         """Like `score`, for rows that name their own model in the key column."""
-        return with_prediction(self.add_margin(self.features.scorable(rows)))
-
-    def add_margin(self, rows: DataFrame, model: str | None = None, into: str = "margin") -> DataFrame:
-        """Add each row's margin under the model named in its column `model`, by default the key.
-
-        The margin is null where the table has no such model.
-        """
-        model = model or self.key
-        weights = self.weights.table.withColumnRenamed(self.key, model)
-        scalars = (INTERCEPT, *self.features.numeric)
-        pivoted = weights.groupBy(model).agg(
-            *[F.expr(f"coalesce(max(if(feature = '{name}', weight, null)), 0) AS `_weight_{name}`") for name in scalars]
-        )
-        joined = replace(self.weights, table=pivoted).attach(rows, [model], "left")
-        terms = [f"`_weight_{INTERCEPT}`", *[f"`_weight_{name}` * `{name}`" for name in self.features.numeric]]
+        return with_prediction(self.add_margin(self.features.scorable(rows), self.key))
+
+    def add_margin(self, rows: DataFrame, model: str, into: str = "margin") -> DataFrame:
+        """Add each row's margin under the model named in its column `model`; null if there is none."""
+        scalars = [f"`_weight_{name}`" for name in _scalars(self.features)]
+        schema = ", ".join([f"`{model}` {self._key_type}", *[f"{name} double" for name in scalars]])
+        listed = [(name, *summary.scalars) for name, summary in self.summaries.items()]
+        joined = Lookup(local_table(rows.sparkSession, listed, schema), self.is_small).attach(rows, [model], "left")
+        return self._add_up(joined, rows.columns, scalars, model, into)
+
+    @property
+    def _key_type(self) -> str:
+        return self.table.schema[self.key].dataType.simpleString()
+
+    def _add_up(self, rows: DataFrame, keep: Sequence[str], scalars: Sequence[str], model: str | None, into: str) -> DataFrame:
+        """Join the categories' weights, and add them to the scalars, which are SQL expressions."""
+        intercept, *slopes = scalars
+        terms = [intercept, *[f"{slope} * `{name}`" for slope, name in zip(slopes, self.features.numeric, strict=True)]]
         for name in self.features.categorical:
-            effects = weights.where(f"feature = '{name}'").selectExpr(
-                f"`{model}`", f"category AS `{name}`", f"weight AS `_weight_{name}`"
+            keys = {name: "category"} | ({model: self.key} if model else {})
+            effects = self.table.where(f"feature = '{name}'").selectExpr(
+                *[f"`{column}` AS `{alias}`" for alias, column in keys.items()], f"weight AS `_weight_{name}`"
             )
-            joined = replace(self.weights, table=effects).attach(joined, [model, name], "left")
+            rows = Lookup(effects, self.is_small).attach(rows, list(keys), "left")
             terms.append(f"coalesce(`_weight_{name}`, 0)")
-        return joined.selectExpr(*[f"`{name}`" for name in rows.columns], f"{' + '.join(terms)} AS `{into}`")
+        return rows.selectExpr(*[f"`{name}`" for name in keep], f"{' + '.join(terms)} AS `{into}`")
 
 
 def with_prediction(rows: DataFrame) -> DataFrame:
     """Add to a `margin` the `probability` of the positive class and the `prediction`, 1.0 or 0.0."""
     margin = F.col("margin")
     return rows.withColumns({"probability": sigmoid(margin), "prediction": (margin > 0).cast("double")})
+
+
+def _scalars(features: Features) -> tuple[str, ...]:
+    return INTERCEPT, *features.numeric

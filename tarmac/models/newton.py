@@ -1,21 +1,13 @@
-"""Newton's method for logistic regression, on sums that Spark has reduced the rows to.
+"""The arithmetic of Newton's method for logistic regression on numbers and category indicators.
 
-A cell is the set of a model's rows that share all their categories. Within a cell the indicators
-are constant, so a few sums over its rows give its exact share of the loss, the gradient and the
-Hessian. `cell_sums` is that aggregation; the rest of this module works on its small result.
+`Layout.add_sums` runs inside Spark tasks and reduces a block of rows to their loss, gradient and
+Hessian. Everything else works on those sums, whose size depends on the model and not on the data.
 """
 
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tarmac.functions.logistic import log_loss, sigmoid
-from tarmac.models.features import LABEL, Features
-from tarmac.models.linear import INTERCEPT
 
 # Indicators add up to the intercept, so many weights fit equally well. This trace of damping picks
 # those under which an unseen category, with its weight of 0, is an average one.
@@ -25,86 +17,6 @@ _DAMPING = 1e-9
 _LOSS_NOISE = 1e-10
 
 
-def _pairs(features: Features) -> list[tuple[int, int]]:
-    return list(combinations_with_replacement(range(1 + len(features.numeric)), 2))
-
-
-def curvature_columns(features: Features) -> list[str]:
-    return [f"curvature_{row}_{column}" for row, column in _pairs(features)]
-
-
-def cell_sums(features: Features) -> list[Column]:
-    """The aggregates of one cell, over rows that have a `margin` and a label."""
-    margin, positive = F.col("margin"), F.col(LABEL) == 1
-    probability = sigmoid(margin)
-    error, variance = probability - positive.cast("double"), probability * (1 - probability)
-    values = [F.lit(1.0), *[F.col(name).cast("double") for name in features.numeric]]
-    curvatures = [F.sum(variance * values[row] * values[column]) for row, column in _pairs(features)]
-    return [
-        F.sum(log_loss(margin, positive)).alias("loss"),
-        *[F.sum(error * value).alias(f"gradient_{index}") for index, value in enumerate(values)],
-        *[total.alias(name) for total, name in zip(curvatures, curvature_columns(features), strict=True)],
-    ]
-
-
-class Layout:
-    """Where each weight sits in a model's vector.
-
-    The intercept and the numeric features come first, then a block per categorical feature with
-    the largest block last. Every block starts with a slot for null, whose weight stays 0.
-    """
-
-    def __init__(self, features: Features, categories: pd.DataFrame):
-        self.features = features
-        self.scalars = 1 + len(features.numeric)
-        known = {name: pd.Index(categories[name].dropna().unique(), dtype=object) for name in features.categorical}
-        self.known = dict(sorted(known.items(), key=lambda item: len(item[1])))
-        *starts, self.size = np.cumsum([self.scalars, *[len(index) + 1 for index in self.known.values()]])
-        self.starts = dict(zip(self.known, starts, strict=True))
-        self.head = max(starts, default=self.size)
-
-    def slots(self, name: str, categories: pd.Series) -> np.ndarray:
-        return self.starts[name] + 1 + self.known[name].get_indexer(categories)
-
-    def by_category(self, cells: pd.DataFrame, column: str) -> np.ndarray:
-        """A column of the cells, summed into the slots of their categories."""
-        totals = np.zeros(self.size)
-        for name in self.known:
-            totals += np.bincount(self.slots(name, cells[name]), cells[column], self.size)
-        return totals
-
-    def describe(self) -> pd.DataFrame:
-        """The `feature` and `category` of every slot that can have a weight, indexed by slot."""
-        parts = [pd.DataFrame({"feature": [INTERCEPT, *self.features.numeric], "category": None})]
-        for name, index in self.known.items():
-            slots = self.starts[name] + 1 + np.arange(len(index))
-            parts.append(pd.DataFrame({"feature": name, "category": index.to_numpy()}, index=slots))
-        return pd.concat(parts)
-
-    def gradient(self, cells: pd.DataFrame) -> np.ndarray:
-        gradient = self.by_category(cells, "gradient_0")
-        gradient[: self.scalars] = [cells[f"gradient_{index}"].sum() for index in range(self.scalars)]
-        return gradient
-
-    def curvature(self, cells: pd.DataFrame) -> "Curvature":
-        left = np.zeros((self.size, self.head))
-        slots = [self.slots(name, cells[name]) for name in self.known]
-        for (row, column), name in zip(_pairs(self.features), curvature_columns(self.features), strict=True):
-            sums = cells[name].to_numpy()
-            left[row, column] = left[column, row] = sums.sum()
-            if row == 0:
-                for block in slots:
-                    left[:, column] += np.bincount(block, sums, self.size)
-        for block in slots:
-            for other in slots[:-1]:
-                np.add.at(left, (block, other), cells["curvature_0_0"].to_numpy())
-        left[: self.scalars, self.scalars :] = left[self.scalars : self.head, : self.scalars].T
-        return Curvature(left, left[self.head :, 0].copy())
-
-    def diagonal(self, values: np.ndarray) -> "Curvature":
-        return Curvature(np.eye(self.size, self.head) * values[: self.head], values[self.head :])
-
-
 @dataclass(frozen=True)
 class Curvature:
     """A symmetric matrix over a layout, as its left columns and the diagonal of the remainder.
@@ -123,12 +35,14 @@ class Curvature:
         head = self.left.shape[1]
         return np.concatenate([vector @ self.left, self.left[head:] @ vector[:head] + self.tail * vector[head:]])
 
+    def diagonal(self) -> np.ndarray:
+        return np.concatenate([self.left.diagonal(), self.tail])
+
     def solve(self, target: np.ndarray, free: np.ndarray) -> np.ndarray:
         """Solve for the free slots by eliminating the diagonal block; the others get 0."""
         head = self.left.shape[1]
-        diagonal = np.concatenate([self.left.diagonal(), self.tail])
-        usable = free & (diagonal > 0)
-        scale = usable / np.sqrt(np.where(usable, diagonal, 1.0))
+        usable = free & (self.diagonal() > 0)
+        scale = usable / np.sqrt(np.where(usable, self.diagonal(), 1.0))
         scaled, target = self.left * np.outer(scale, scale[:head]), target * scale
         corner, below = scaled[:head], scaled[head:]
         np.fill_diagonal(corner, [1.0] + [1 + _DAMPING] * (head - 1))
@@ -137,6 +51,81 @@ class Curvature:
         return scale * np.concatenate([top, (target[head:] - below @ top) / (1 + _DAMPING)])
 
 
+@dataclass(frozen=True)
+class Sums:
+    """What a pass over a model's rows found at its current weights."""
+
+    rows: int
+    loss: float
+    gradient: np.ndarray
+    curvature: Curvature
+
+
+class Layout:
+    """Where each weight sits in a model's vector.
+
+    The intercept and the numeric features come first, then a block per categorical feature with
+    the largest block last. Every block starts with a slot for null, whose weight stays 0.
+    """
+
+    def __init__(self, scalars: Sequence[str], categories: Mapping[str, Iterable[str]]):
+        blocks = sorted(((name, sorted(set(values))) for name, values in categories.items()), key=lambda item: len(item[1]))
+        self.names = [(name, None) for name in scalars]
+        self.names += [(name, value) for name, values in blocks for value in (None, *values)]
+        self.slots = {name: slot for slot, name in enumerate(self.names)}
+        self.categorical = [name for name, _ in blocks]
+        self.scalars, self.size = len(scalars), len(self.names)
+        self.head = self.slots[self.categorical[-1], None] if blocks else self.size
+        self.sums_size = 2 + self.size + self.size * self.head
+
+    def weighted(self) -> np.ndarray:
+        """Which slots can have a weight."""
+        return np.array([slot < self.scalars or value is not None for slot, (_, value) in enumerate(self.names)])
+
+    def add_sums(
+        self, totals: np.ndarray, weights: np.ndarray, values: np.ndarray, slots: Sequence[np.ndarray], labels: np.ndarray
+    ) -> None:
+        """Add a block of rows to the flat `totals`.
+
+        `values` has a line per scalar, the first being all ones. `slots` has the rows' categories
+        for each feature of `categorical`.
+        """
+        scalars, gradient, left = self.scalars, totals[2 : 2 + self.size], totals[2 + self.size :]
+        margins = weights[:scalars] @ values + sum(weights[block] for block in slots)
+        odds = np.exp(-np.abs(margins))
+        errors = np.where(margins > 0, 1.0, odds) / (1 + odds) - labels
+        scaled = values * (odds / (1 + odds) ** 2)
+
+        totals[:2] += len(labels), np.log1p(odds).sum() + np.maximum(margins, 0).sum() - labels @ margins
+        gradient[:scalars] += values @ errors
+        columns = left.reshape(self.size, self.head)
+        columns[:scalars, :scalars] += scaled @ values.T
+        for position, block in enumerate(slots):
+            gradient += np.bincount(block, errors, self.size)
+            for column in range(scalars):
+                columns[:, column] += np.bincount(block, scaled[column], self.size)
+            for earlier in slots[:position]:
+                np.add.at(left, block * self.head + earlier, scaled[0])
+
+    def read_sums(self, totals: np.ndarray) -> Sums:
+        lower = totals[2 + self.size :].reshape(self.size, self.head)
+        return Sums(int(totals[0]), float(totals[1]), totals[2 : 2 + self.size], self.symmetric(lower))
+
+    def symmetric(self, lower: np.ndarray) -> Curvature:
+        """Complete a Hessian from its lower triangle, in which the indicators' diagonal may be missing.
+
+        An indicator is its own square, so its diagonal entry equals its entry with the intercept.
+        """
+        left = np.tril(lower)
+        left[: self.head] += np.tril(left[: self.head], -1).T
+        indicators = np.arange(self.scalars, self.head)
+        left[indicators, indicators] = left[indicators, 0]
+        return Curvature(left, left[self.head :, 0].copy())
+
+    def diagonal(self, values: np.ndarray) -> Curvature:
+        return Curvature(np.eye(self.size, self.head) * values[: self.head], values[self.head :])
+
+
 class Descent:
     """One model on its way to the minimum of its total log loss plus a quadratic penalty.
 
@@ -144,22 +133,21 @@ class Descent:
     once a full step is expected to lower the objective by less than `tolerance`.
     """
 
-    def __init__(self, layout: Layout, anchor: np.ndarray, penalty: Curvature, free: np.ndarray, tolerance: float):
-        self.layout, self.weights, self.done = layout, anchor.copy(), False
+    def __init__(self, anchor: np.ndarray, penalty: Curvature, free: np.ndarray, tolerance: float):
+        self.weights, self.done = anchor.copy(), False
         self._anchor, self._penalty, self._free, self._tolerance = anchor, penalty, free, tolerance
         self._accepted, self._objective = anchor, np.inf
-        self._slots = layout.describe()
 
-    def advance(self, cells: pd.DataFrame) -> None:
-        """Move on, given the cell sums at the current weights."""
+    def advance(self, sums: Sums) -> None:
+        """Take a Newton step from the current weights, or half the last one if it overshot."""
         offset = self.weights - self._anchor
         pull = self._penalty @ offset
-        objective = cells["loss"].sum() + offset @ pull / 2
+        objective = sums.loss + offset @ pull / 2
         if not objective <= self._objective * (1 + _LOSS_NOISE):
             self.weights = (self._accepted + self.weights) / 2
             return
-        gradient = self.layout.gradient(cells) + pull
-        step = -(self.layout.curvature(cells) + self._penalty).solve(gradient, self._free)
+        gradient = sums.gradient + pull
+        step = -(sums.curvature + self._penalty).solve(gradient, self._free)
         self._accepted, self._objective = self.weights, objective
         self.weights = self.weights + step
         self.done = -gradient @ step / 2 < self._tolerance
@@ -167,6 +155,3 @@ class Descent:
     def give_up(self) -> None:
         """Return to the best weights that were checked against the rows."""
         self.weights = self._accepted
-
-    def weights_frame(self) -> pd.DataFrame:
-        return self._slots.assign(weight=self.weights[self._slots.index])

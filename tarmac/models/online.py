@@ -1,26 +1,25 @@
 """Updating a linear model with new labelled rows, without revisiting the earlier ones.
 
-What earlier rows taught is kept as evidence: the curvature of their loss, summed per combination
-of categories. An update minimises the new rows' loss while that curvature holds the weights near
-their old values. Well-attested weights thus barely move and doubtful ones learn fast, and a series
-of updates ends close to one fit on all the rows.
+What earlier rows taught is kept as evidence: the curvature of their loss for each pair of weights.
+An update minimises the new rows' loss while that curvature holds the weights near their old
+values. Well-attested weights thus barely move and doubtful ones learn fast, and a series of
+updates ends close to one fit on all the rows.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tarmac.models.features import LABEL
-from tarmac.models.fitting import MAX_CELLS, OVERALL, as_models, collect_cells, descend
-from tarmac.models.linear import LinearModels
-from tarmac.models.newton import Descent, Layout, curvature_columns
-from tarmac.operators.reshaping import repeat_for
+from tarmac.models.fitting import MAX_SUMS, OVERALL, descend, named_weights
+from tarmac.models.linear import INTERCEPT, WEIGHT_COLUMNS, LinearModels
+from tarmac.models.newton import Curvature, Descent, Layout
+from tarmac.models.packed import packed
+from tarmac.workspace import local_table
+
+EVIDENCE_COLUMNS = "feature string, category string, other_feature string, other_category string, curvature double"
 
 # How firmly each weight is held even without evidence: as if known to within 0.1 of margin.
 INERTIA = 100.0
@@ -29,6 +28,11 @@ INERTIA = 100.0
 MEMORY_ROWS = 10_000_000
 
 
+class ModelTooLargeError(ValueError):
+    def __init__(self) -> None:
+        super().__init__("the model has too many categories to be updated in place; retrain it instead")
+
+
 @dataclass(frozen=True)
 class Update:
     """The new weights and evidence, and how the old model did on the rows before learning them."""
@@ -46,49 +50,49 @@ def update_model(
     inertia: float = INERTIA,
     memory_rows: float = MEMORY_ROWS,
 ) -> Update | None:
-    """Learn from the rows, which are scanned a few times. None if none of them is usable."""
-    (name,), key, features = model.names, model.key, model.features
-    usable = features.trainable(rows).select(*features.columns, LABEL)
-    assigned = repeat_for(usable, key, [name], model.weights.table.schema[key].dataType.simpleString())
-    first_pass = collect_cells(model.add_margin(assigned), key, features, [F.count("*").alias("rows")])
-    if first_pass == {}:
-        return None
-    if first_pass is None or not model.weights.small:
-        raise ValueError("the model has too many categories to be updated in place; retrain it instead")
-    cells = first_pass[name]
-    row_count = int(cells["rows"].sum())
-
-    evidence_columns = [*features.categorical, *curvature_columns(features)]
-    known = cells[evidence_columns].iloc[:0] if evidence is None else evidence.toArrow().to_pandas()
-    known[curvature_columns(features)] *= np.exp(-row_count / memory_rows)
-    combined = pd.concat([known, cells[evidence_columns]])
-    if len(combined) > 2 * MAX_CELLS:
-        raise ValueError("the evidence has too many category combinations; retrain the model instead")
-
-    stored = model.weights.table.toArrow().to_pandas()
-    listed = [stored.loc[stored["feature"] == feature, "category"].to_frame(feature) for feature in features.categorical]
-    layout = Layout(features, pd.concat([combined, *listed]))
-    slots = layout.describe()
-    anchor, free = np.zeros(layout.size), np.zeros(layout.size, dtype=bool)
-    anchor[slots.index] = slots.merge(stored, on=["feature", "category"], how="left")["weight"].fillna(0.0)
-    free[slots.index] = True
-
-    # A numeric weight moves a margin by its feature's typical size, an indicator's by 1.
-    typical_squares = np.ones(layout.size)
-    for slot in range(1, layout.scalars):
-        typical_squares[slot] = combined[f"curvature_{slot}_{slot}"].sum() / (combined["curvature_0_0"].sum() or 1.0)
-    penalty = layout.curvature(known) + layout.diagonal(inertia * typical_squares)
-    descent = Descent(layout, anchor, penalty, free, OVERALL.total + OVERALL.per_row * row_count)
-    descent.advance(cells)
-    descend(assigned, key, features, {name: descent})
-
-    weights = as_models(assigned, key, features, {name: descent.weights_frame()}).weights.table.drop(key)
-    return Update(weights, _evidence_table(model, combined), row_count, float(cells["loss"].sum()) / row_count)
-
-
-def _evidence_table(model: LinearModels, cells: pd.DataFrame) -> DataFrame:
-    categorical, sums = model.features.categorical, curvature_columns(model.features)
-    schema = StructType.fromDDL(", ".join([*[f"{name} string" for name in categorical], *[f"{name} double" for name in sums]]))
-    table = pa.Table.from_pandas(cells, to_arrow_schema(schema), preserve_index=False)
-    rows = model.weights.table.sparkSession.createDataFrame(table, schema)
-    return rows.groupBy(*categorical).agg(*[F.sum(name).alias(name) for name in sums])
+    """Learn from the rows, given the evidence of the last update if there was one.
+
+    Returns None if no row is usable.
+    """
+    features, spark = model.features, rows.sparkSession
+    with packed(rows, features, F.lit(0)) as data:
+        if data.parts is None or not model.is_small:
+            raise ModelTooLargeError
+        if not data.parts:
+            return None
+        stored = {(feature, category): weight for feature, category, weight in model.table.select("feature", "category", "weight").collect()}
+        categories = {
+            name: seen | {category for feature, category in stored if feature == name and category is not None}
+            for name, seen in data.categories.items()
+        }
+        layout = Layout((INTERCEPT, *features.numeric), categories)
+        if layout.sums_size > MAX_SUMS:
+            raise ModelTooLargeError
+
+        anchor = np.array([stored.get(name, 0.0) for name in layout.names]) * layout.weighted()
+        before = data.sums(layout, {0: (anchor, data.parts)})[0]
+        known = _read_evidence(layout, evidence, math.exp(-before.rows / memory_rows))
+        combined = known + before.curvature
+
+        # A numeric weight moves a margin by its feature's typical size, an indicator's by 1.
+        typical_squares = np.ones(layout.size)
+        typical_squares[1 : layout.scalars] = combined.diagonal()[1 : layout.scalars] / (combined.left[0, 0] or 1.0)
+        penalty = known + layout.diagonal(inertia * typical_squares)
+        descent = Descent(anchor, penalty, layout.weighted(), OVERALL.at(before.rows))
+        descent.advance(before)
+        descend(data, layout, {0: descent}, {0: data.parts})
+
+    lower = np.tril(combined.left)
+    entries = [(*layout.names[row], *layout.names[column], lower[row, column]) for row, column in np.argwhere(lower)]
+    weights = local_table(spark, named_weights(layout, descent.weights), WEIGHT_COLUMNS)
+    return Update(weights, local_table(spark, entries, EVIDENCE_COLUMNS), before.rows, before.loss / before.rows)
+
+
+def _read_evidence(layout: Layout, evidence: DataFrame | None, retained: float) -> Curvature:
+    """The evidence fits in memory, as the update that wrote it held it there."""
+    lower = np.zeros((layout.size, layout.head))
+    for feature, category, other_feature, other_category, curvature in [] if evidence is None else evidence.collect():
+        slots = layout.slots.get((feature, category)), layout.slots.get((other_feature, other_category))
+        if None not in slots and min(slots) < layout.head:
+            lower[max(slots), min(slots)] = retained * curvature
+    return layout.symmetric(lower)

@@ -1,0 +1,146 @@
+"""Training rows cached on the executors as columnar blocks, for fast repeated passes.
+
+A pass could be written as joins with the weights and an aggregation. Measured, numpy on cached
+blocks is five times faster, because a block is decoded once for all the models that train on it.
+Blocks stay where their rows were read, so no frequent category can overload a task.
+"""
+
+import math
+import sys
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tarmac.models import newton
+from tarmac.models.features import LABEL, Features
+from tarmac.models.newton import Layout, Sums
+from tarmac.workspace import cached
+
+# The task functions travel with the job, so executors need only numpy and pyarrow.
+cloudpickle.register_pickle_by_value(newton)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ROWS_PER_CHUNK = 500_000
+_ROWS_PER_BLOCK = 32_768
+
+# The most that is ever collected: names of parts and categories, and partial sums of a pass.
+MAX_NAMES = 1_000_000
+_MAX_COLLECTED_BYTES = 256 * 2**20
+_MAX_FAN_IN = 64
+
+
+class PackedRows:
+    """Cached blocks, each holding rows of one part. A model trains on a choice of parts.
+
+    `parts` and `categories` list what occurs in the rows; both are None if there is too much to list.
+    """
+
+    def __init__(self, blocks: DataFrame, features: Features):
+        self._blocks = blocks
+        names = blocks.select("part", F.inline_outer("categories")).distinct().limit(MAX_NAMES + 1).collect()
+        self._partitions = blocks.rdd.getNumPartitions()
+        self.parts = self.categories = None
+        if len(names) <= MAX_NAMES:
+            self.parts = sorted({row.part for row in names})
+            self.categories = {name: {row.category for row in names if row.feature == name} for name in features.categorical}
+
+    def sums(self, layout: Layout, models: Mapping[Any, tuple[np.ndarray, Collection]]) -> dict[Any, Sums]:
+        """One pass: the sums of each model, given as its weights and the parts it trains on."""
+        models_of: dict[Any, list[int]] = {}
+        for position, (_, parts) in enumerate(models.values()):
+            for part in parts:
+                models_of.setdefault(part, []).append(position)
+        weights = np.array([weights for weights, _ in models.values()])
+        task = partial(_sum_blocks, layout=layout, weights=weights, models_of=models_of)
+        partials = self._blocks.select("part", "block").mapInArrow(task, "sums binary")
+
+        # Add the tasks' sums up as a tree, until few enough are left to collect.
+        fan_in = min(max(_MAX_COLLECTED_BYTES // (8 * len(models) * layout.sums_size), 2), _MAX_FAN_IN)
+        partitions = self._partitions
+        while partitions > fan_in:
+            partitions = math.ceil(partitions / fan_in)
+            partials = partials.repartition(partitions).mapInArrow(_add_partials, "sums binary")
+        totals = sum((np.frombuffer(row.sums) for row in partials.collect()), np.zeros(len(models) * layout.sums_size))
+        return dict(zip(models, map(layout.read_sums, totals.reshape(len(models), -1)), strict=True))
+
+
+@contextmanager
+def packed(rows: DataFrame, features: Features, part: Column) -> Iterator[PackedRows]:
+    """The trainable rows whose `part` is not null, read once and cached for the length of a block."""
+    usable = features.trainable(rows).select(
+        part.alias("part"), (F.col(LABEL) == 1).alias(LABEL), *features.columns
+    ).where(F.col("part").isNotNull())
+    part_type = usable.schema["part"].dataType.simpleString()
+    schema = f"part {part_type}, categories array<struct<feature: string, category: string>>, block binary"
+    with cached(usable.mapInArrow(partial(_pack, categorical=features.categorical), schema)) as blocks:
+        yield PackedRows(blocks, features)
+
+
+def _pack(batches: Iterable[pa.RecordBatch], categorical: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    entry_type = pa.list_(pa.struct([("feature", pa.string()), ("category", pa.string())]))
+    for chunk in _chunks(batches):
+        parts = chunk["part"].combine_chunks().dictionary_encode()
+        codes = parts.indices.to_numpy()
+        positions = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
+        for code, own in enumerate(positions):
+            for rows in chunk.drop_columns("part").take(own).to_batches(_ROWS_PER_BLOCK):
+                columns = {name: rows[name].dictionary_encode() if name in categorical else rows[name] for name in rows.column_names}
+                entries = [(name, value) for name in categorical for value in columns[name].dictionary.to_pylist()]
+                block, sink = pa.record_batch(columns), pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, block.schema) as writer:
+                    writer.write_batch(block)
+                yield pa.record_batch(
+                    {
+                        "part": parts.dictionary[code : code + 1],
+                        "categories": pa.array([entries], entry_type),
+                        "block": [sink.getvalue().to_pybytes()],
+                    }
+                )
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Gather Spark's small batches, so that a rare part does not end up in many tiny blocks."""
+    gathered, size = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        size += batch.num_rows
+        if size >= _ROWS_PER_CHUNK:
+            yield pa.Table.from_batches(gathered).combine_chunks()
+            gathered, size = [], 0
+    if size:
+        yield pa.Table.from_batches(gathered).combine_chunks()
+
+
+def _sum_blocks(
+    batches: Iterable[pa.RecordBatch], layout: Layout, weights: np.ndarray, models_of: Mapping[Any, Sequence[int]]
+) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros((len(weights), layout.sums_size))
+    for batch in batches:
+        for part, payload in zip(batch["part"].to_pylist(), batch["block"], strict=True):
+            if part not in models_of:
+                continue
+            block = pa.ipc.open_stream(payload.as_buffer()).read_next_batch()
+            labels = block[LABEL].to_numpy(zero_copy_only=False).astype(float)
+            values = np.array([np.ones(len(labels)), *[block[name].to_numpy() for name, _ in layout.names[1 : layout.scalars]]])
+            slots = [_slots(layout, name, block[name]) for name in layout.categorical]
+            for position in models_of[part]:
+                layout.add_sums(totals[position], weights[position], values, slots, labels)
+    yield pa.record_batch({"sums": [totals.tobytes()]})
+
+
+def _slots(layout: Layout, feature: str, categories: pa.DictionaryArray) -> np.ndarray:
+    slot_of_code = np.array([layout.slots[feature, value] for value in (*categories.dictionary.to_pylist(), None)])
+    return slot_of_code[categories.indices.fill_null(len(slot_of_code) - 1).to_numpy()]
+
+
+def _add_partials(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = sum(np.frombuffer(sums.as_buffer()) for batch in batches for sums in batch["sums"])
+    if isinstance(total, np.ndarray):
+        yield pa.record_batch({"sums": [total.tobytes()]})

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tarmac.models.features import FLIGHT_FEATURES, Features
 from tarmac.models.linear import LinearModels
-from tarmac.operators.lookup import BROADCAST_LIMIT_BYTES, Lookup, row_bytes
 from tarmac.schemas import TABLES
 from tarmac.sources import files
 
@@ -17,15 +16,16 @@ VERSION = "model_version"
 
 def all_versions(store: DataFrame, features: Features = FLIGHT_FEATURES) -> LinearModels:
     """Every model of the store, oldest first."""
-    sizes = _version_sizes(store)
-    return LinearModels(Lookup(store, sum(sizes.values()) <= BROADCAST_LIMIT_BYTES), VERSION, sorted(sizes), features)
+    models = LinearModels.from_table(store, VERSION, features)
+    if not models.names:
+        raise ValueError("the model store is empty")
+    return models
 
 
 def current_version(store: DataFrame, features: Features = FLIGHT_FEATURES) -> LinearModels:
     """The newest model of the store. Versions added later do not affect it."""
-    sizes = _version_sizes(store)
-    newest = max(sizes)
-    return LinearModels(Lookup(store, sizes[newest] <= BROADCAST_LIMIT_BYTES), VERSION, [], features).only(newest)
+    models = all_versions(store, features)
+    return models.only(max(models.names))
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -61,10 +61,3 @@ def _append(weights: DataFrame, path: str) -> None:
     # All weights of a version go into one file, so a reader sees all of them or none.
     ordered = weights.select(VERSION, "feature", "category", "weight").repartition(VERSION)
     ordered.write.parquet(path, mode="append")
-
-
-def _version_sizes(store: DataFrame) -> dict[int, int]:
-    sizes = dict(store.groupBy(VERSION).agg(F.sum(row_bytes(store.schema))).collect())
-    if not sizes:
-        raise ValueError("the model store is empty")
-    return sizes

@@ -15,10 +15,15 @@ _HEX_DIGITS = 15
 
 
 def fingerprint(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row: `row_count`, and `digest`, the exact sum of the rows' 60-bit hashes as text."""
+    """One row: `row_count`, and `digest`, the exact sum of 60 bits of each row's MD5, as text."""
     row_hash = F.md5(row_text(*[rows[name] for name in columns or rows.columns]))
-    digest = F.coalesce(_exact_sum(hex_number(row_hash, _HEX_DIGITS)).cast("string"), F.lit("0"))
-    return rows.agg(F.count("*").alias("row_count"), digest.alias("digest"))
+    return _summed(rows, hex_number(row_hash, _HEX_DIGITS))
+
+
+def quick_fingerprint(rows: DataFrame) -> DataFrame:
+    """Like `fingerprint` and several times faster, for digests that only Spark need reproduce."""
+    # Spark's hash passes over nulls, so their positions are hashed too.
+    return _summed(rows, F.xxhash64(*[part for name in rows.columns for part in (rows[name].isNull(), rows[name])]))
 
 
 def group_fingerprints(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -32,6 +37,11 @@ def group_fingerprints(rows: DataFrame, by: Sequence[str], value: str) -> DataFr
     return hashed.groupBy(*by).agg(F.count("*").alias("row_count"), digest.alias("digest"))
 
 
+def _summed(rows: DataFrame, row_hash: Column) -> DataFrame:
+    digest = F.coalesce(_exact_sum(row_hash).cast("string"), F.lit("0"))
+    return rows.agg(F.count("*").alias("row_count"), digest.alias("digest"))
+
+
 def _exact_sum(number: Column) -> Column:
-    """Sums of this type have 38 digits, room for 10^19 rows."""
-    return F.sum(number.cast("decimal(28, 0)"))
+    """A sum of 38 digits, room for 10^19 rows. Spark would evaluate a nullable summand twice."""
+    return F.sum(F.coalesce(number.cast("decimal(28, 0)"), F.lit(0)))

@@ -51,9 +51,8 @@ def compare_models(models: LinearModels, test: DataFrame) -> DataFrame:
 
     A row is scored under both models of a pair at once, so no row has to be matched by its id.
     """
-    key_type = models.weights.table.schema[models.key].dataType
     pairs = [
-        {models.key: F.lit(name).cast(key_type), "predecessor": F.lit(predecessor).cast(key_type)}
+        {models.key: models.literal(name), "predecessor": models.literal(predecessor)}
         for name, predecessor in zip(models.names, [None, *models.names], strict=False)
     ]
     paired = stack(models.features.scorable(test), test.columns, pairs)

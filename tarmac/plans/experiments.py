@@ -1,52 +1,52 @@
 """Studies that compare many fits of the classifier.
 
-Each caches its labelled rows once, assigns every row to the models it trains, and fits all of
-them in the same passes. What comes back from Spark is one row per model.
+Each divides the labelled rows into parts, says which parts train which model, and fits all the
+models in the same passes. What comes back from Spark is one row per model.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from statistics import fmean
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.hashing import BUCKETS
 from tarmac.functions.logistic import log_loss
 from tarmac.models.features import FLIGHT_FEATURES, LABEL, Features
-from tarmac.models.fitting import OVERALL, Fitted, fit_model, fit_models
-from tarmac.models.linear import INTERCEPT, LinearModels
+from tarmac.models.fitting import OVERALL, Fitted, ModelSpec, fit_model, fit_models
+from tarmac.models.linear import LinearModels
 from tarmac.operators.reshaping import repeat_for
 from tarmac.operators.roc import auroc
 from tarmac.operators.sampling import SEED, fold_number, sample_bucket
-from tarmac.workspace import cached, local_table
+from tarmac.workspace import local_table, materialise
 
 RIDGE_PENALTY = 0.01
 CANDIDATE_PENALTIES = (0.001, 0.01, 0.1, 1.0)
 SAMPLE_PERCENTS = (1, 10, 25, 50, 100)
 
-# Each year takes a model of its own; more years than this means the column is not a year.
-_MAX_YEARS = 1_000
 
-_UNSCORED = Row(positives=0, negatives=0, auroc=None)
+@dataclass(frozen=True)
+class _Test:
+    rows: int = 0
+    positives: int = 0
+    auroc: float | None = None
 
 
 def backtest(labelled: DataFrame) -> DataFrame:
     """For every `flight_year` but the first, the AUROC of a model trained on all earlier years."""
+
+    def plan(years: Sequence[int]) -> dict[int, ModelSpec]:
+        return {year: ModelSpec(years[:position]) for position, year in enumerate(years) if position > 0}
+
+    rows = materialise(labelled.select(F.col("flight_year").alias("test_year"), *FLIGHT_FEATURES.columns, LABEL))
+    fitted = fit_models(rows, FLIGHT_FEATURES, plan, F.col("test_year"), "test_year int", OVERALL)
+    results = [
+        (year, fitted.training[year].rows, test.rows, test.positives, test.auroc)
+        for year, test in _test(fitted, fitted.models.score_assigned(rows)).items()
+    ]
     schema = "test_year int, train_rows bigint, test_rows bigint, test_late bigint, auroc double"
-    year = F.col("flight_year")
-    with cached(_model_rows(labelled.where(year.isNotNull()), year)) as rows:
-        years = sorted(row[0] for row in rows.select(year).distinct().limit(_MAX_YEARS + 1).collect())
-        if len(years) > _MAX_YEARS:
-            raise ValueError(f"flight_year has more than {_MAX_YEARS} different values")
-        earlier = repeat_for(rows, "test_year", years[1:], "int").where(year < F.col("test_year"))
-        fitted = fit_models(earlier, "test_year", FLIGHT_FEATURES, tolerance=OVERALL)
-        tests = _measure(fitted, fitted.models.score_assigned(rows.withColumn("test_year", year)))
-    results = []
-    for test_year in years[1:]:
-        test = tests.get(test_year, _UNSCORED)
-        train_rows = fitted.trained_on(test_year).rows
-        results.append((test_year, train_rows, test.positives + test.negatives, test.positives, test.auroc))
     return local_table(labelled.sparkSession, results, schema)
 
 
@@ -54,37 +54,33 @@ def learning_curve(
     train: DataFrame, test: DataFrame, percents: Sequence[int] = SAMPLE_PERCENTS, seed: int = SEED
 ) -> DataFrame:
     """The test AUROC of models trained on nested samples of growing size."""
-    with cached(_model_rows(train, sample_bucket("flight_id", seed).alias("bucket"))) as rows:
-        in_sample = F.col("bucket") * 100 < F.col("sample_pct") * BUCKETS
-        samples = repeat_for(rows, "sample_pct", percents, "int").where(in_sample)
-        fitted = fit_models(samples, "sample_pct", FLIGHT_FEATURES, tolerance=OVERALL)
-    tests = _measure(fitted, fitted.models.score(test))
+
+    def plan(parts: Sequence[int]) -> dict[int, ModelSpec]:
+        return {pct: ModelSpec([part for part in parts if part <= pct]) for pct in percents}
+
+    bucketed = train.withColumn("bucket", sample_bucket("flight_id", seed))
+    smallest_sample = F.coalesce(*[F.when(F.col("bucket") * 100 < pct * BUCKETS, pct) for pct in sorted({*percents, 100})])
+    fitted = fit_models(bucketed, FLIGHT_FEATURES, plan, smallest_sample, tolerance=OVERALL)
     results = [
-        (pct, fitted.trained_on(pct).rows, fitted.trained_on(pct).positives, tests.get(pct, _UNSCORED).auroc)
-        for pct in percents
+        (pct, fitted.training[pct].rows, fitted.training[pct].positives, own.auroc)
+        for pct, own in _test(fitted, fitted.models.score(test)).items()
     ]
     return local_table(train.sparkSession, results, "sample_pct int, train_rows bigint, train_late bigint, auroc double")
 
 
 def ablation(train: DataFrame, test: DataFrame) -> DataFrame:
     """The test AUROC of the full model, as 'none', and how far it drops without each feature."""
-    variants = ("none", *FLIGHT_FEATURES.columns)
-    # A feature is left out by making it constant, which gives it the weight 0.
-    masked = {
-        name: F.when(F.col("variant") != variants.index(name), F.col(name)).otherwise(
-            0 if name in FLIGHT_FEATURES.numeric else None
-        )
-        for name in FLIGHT_FEATURES.columns
-    }
-    with cached(_model_rows(train)) as rows:
-        assigned = repeat_for(rows, "variant", range(len(variants)), "int").withColumns(masked)
-        fitted = fit_models(assigned, "variant", FLIGHT_FEATURES, tolerance=OVERALL)
-    tests = _measure(fitted, fitted.models.score(test))
-    full = tests.get(0, _UNSCORED).auroc
-    results = []
-    for variant, left_out in enumerate(variants):
-        own = tests.get(variant, _UNSCORED)
-        results.append((left_out, own.positives + own.negatives, own.auroc, None if full is None else full - own.auroc))
+    left_out = ("none", *FLIGHT_FEATURES.columns)
+
+    def plan(parts: Sequence[int]) -> dict[int, ModelSpec]:
+        return {number: ModelSpec(parts, without=name) for number, name in enumerate(left_out)}
+
+    fitted = fit_models(train, FLIGHT_FEATURES, plan, tolerance=OVERALL)
+    tests = _test(fitted, fitted.models.score(test))
+    full = tests[0].auroc
+    results = [
+        (left_out[number], own.rows, own.auroc, None if full is None else full - own.auroc) for number, own in tests.items()
+    ]
     return local_table(train.sparkSession, results, "left_out string, test_rows bigint, auroc double, auroc_drop double")
 
 
@@ -96,21 +92,27 @@ def cross_validation(
     The best has the highest AUROC, ties going to the larger penalty. A mean is null if any fold
     lacks the figure.
     """
-    with cached(_model_rows(labelled, fold_number("flight_id", folds, seed).alias("fold"))) as rows:
-        # Model number m tries penalty m // folds and is tested on fold m % folds.
-        assigned = repeat_for(rows, "model", range(len(penalties) * folds), "int")
-        held_out = F.col("model") % folds == F.col("fold")
-        fitted = fit_models(assigned.where(~held_out), "model", FLIGHT_FEATURES, lambda model: penalties[model // folds])
-        scored = fitted.models.score_assigned(assigned.where(held_out))
-        tests = _measure(fitted, scored)
-        losses = dict(scored.groupBy("model").agg(F.avg(_loss())).collect())
+    # The model that tries a penalty and is tested on a fold is numbered first[penalty] + fold.
+    first = {penalty: position * folds for position, penalty in enumerate(penalties)}
+
+    def plan(parts: Sequence[int]) -> dict[int, ModelSpec]:
+        return {
+            first[penalty] + fold: ModelSpec([part for part in parts if part != fold], penalty)
+            for penalty in penalties
+            for fold in range(folds)
+        }
+
+    rows = materialise(labelled.select(fold_number("flight_id", folds, seed).alias("fold"), *FLIGHT_FEATURES.columns, LABEL))
+    fitted = fit_models(rows, FLIGHT_FEATURES, plan, F.col("fold"))
+    held_out = repeat_for(rows, "first", first.values(), "int").withColumn("model", F.col("first") + F.col("fold"))
+    scored = fitted.models.score_assigned(held_out)
+    tests, losses = _test(fitted, scored), dict(scored.groupBy("model").agg(F.avg(_loss())).collect())
 
     means = []
-    for index, penalty in enumerate(penalties):
-        models = range(index * folds, (index + 1) * folds)
-        fold_losses = [losses.get(model) if fitted.trained_on(model).has_both_classes else None for model in models]
-        fold_areas = [tests.get(model, _UNSCORED).auroc for model in models]
-        means.append((float(penalty), _mean(fold_losses), _mean(fold_areas)))
+    for penalty in penalties:
+        models = range(first[penalty], first[penalty] + folds)
+        fold_losses = [losses.get(model) if fitted.training[model].has_both_classes else None for model in models]
+        means.append((float(penalty), _mean(fold_losses), _mean([tests[model].auroc for model in models])))
     best = max(((area, penalty) for penalty, _, area in means if area is not None), default=None)
     results = [(penalty, loss, area, (area, penalty) == best) for penalty, loss, area in means]
     return local_table(labelled.sparkSession, results, "penalty double, mean_log_loss double, mean_auroc double, is_best boolean")
@@ -119,14 +121,17 @@ def cross_validation(
 def models_per_group(train: DataFrame, test: DataFrame, group: str, penalty: float = RIDGE_PENALTY) -> DataFrame:
     """The train and test log loss of a penalised model of the numeric features, for each group.
 
-    Losses are null for a group with one label only. Each group's sums are spread over all tasks,
-    so one that holds most of the rows fits as quickly as the rest.
+    Losses are null for a group with one label only. A group's rows are never brought together, so
+    one that holds most of them is fitted as quickly as the rest.
     """
+
+    def plan(groups: Sequence[Any]) -> dict[Any, ModelSpec]:
+        return {name: ModelSpec([name], penalty) for name in groups}
+
     features = Features(FLIGHT_FEATURES.numeric)
-    columns = [group, *features.columns, LABEL]
-    with cached(train.select(*columns)) as rows:
-        models = fit_models(rows, group, features, penalty).models
-    trains = F.col("trains")
+    models = fit_models(train, features, plan, F.col(group), f"`{group}` {dict(train.dtypes)[group]}").models
+
+    columns, trains = [group, *features.columns, LABEL], F.col("trains")
     both = features.trainable(train).select(*columns, F.lit(True).alias("trains")).union(test.select(*columns, F.lit(False)))
     train_rows = F.count_if(trains)
     has_both_classes = F.count_if(trains & (F.col(LABEL) == 1)).between(1, train_rows - 1)
@@ -149,35 +154,28 @@ def recalibration(model: LinearModels, train: DataFrame, test: DataFrame) -> Dat
     They are null unless the two classes' margins overlap, as the best slope is otherwise infinite
     or not unique.
     """
-    slope = shift = None
-    with cached(model.score(train).select(F.col("margin").alias("stored_margin"), LABEL)) as margins:
-        late, stored = F.col(LABEL) == 1, F.col("stored_margin")
-        ends = [[extreme(F.when(side, stored)) for extreme in (F.min, F.max)] for side in (late, ~late)]
-        (late_low, late_high), (other_low, other_high) = ends
-        if margins.agg((late_low < other_high) & (other_low < late_high)).collect()[0][0]:
-            refit = fit_model(margins, Features(("stored_margin",)))
-            weights = dict(refit.weights.table.select("feature", "weight").collect())
-            slope, shift = weights["stored_margin"], weights[INTERCEPT]
-    slope, shift = F.lit(slope).cast("double"), F.lit(shift).cast("double")
+    margins, margin, late = model.score(train), F.col("margin"), F.col(LABEL) == 1
+    late_margin, other_margin = F.when(late, margin), F.when(~late, margin)
+    overlap = (F.min(late_margin) < F.max(other_margin)) & (F.min(other_margin) < F.max(late_margin))
+    best = (None, None)
+    if margins.agg(overlap).collect()[0][0]:
+        best = fit_model(margins, Features(("margin",))).summaries[0].scalars
+    shift, slope = (F.lit(value).cast("double") for value in best)
     return model.score(test).agg(
-        F.lit(model.names[0]).cast(model.weights.table.schema[model.key].dataType).alias(model.key),
+        model.literal(model.names[0]),
         slope.alias("slope"),
         shift.alias("shift"),
         F.avg(_loss()).alias("log_loss_before"),
-        F.avg(log_loss(slope * F.col("margin") + shift, F.col(LABEL) == 1)).alias("log_loss_after"),
+        F.avg(log_loss(slope * margin + shift, late)).alias("log_loss_after"),
     )
 
 
-def _model_rows(labelled: DataFrame, *extra: Column) -> DataFrame:
-    return FLIGHT_FEATURES.trainable(labelled).select(*FLIGHT_FEATURES.columns, LABEL, *extra)
-
-
-def _measure(fitted: Fitted, scored: DataFrame) -> dict[Any, Row]:
-    """Each model's test counts and AUROC, which is null if its training lacked a class."""
-    return {
-        name: Row(positives=positives, negatives=negatives, auroc=area if fitted.trained_on(name).has_both_classes else None)
-        for name, positives, negatives, area in auroc(scored, [fitted.models.key]).collect()
-    }
+def _test(fitted: Fitted, scored: DataFrame) -> dict[Any, _Test]:
+    """Each planned model's test counts and AUROC, which is null if its training lacked a class."""
+    tests = dict.fromkeys(fitted.training, _Test())
+    for name, positives, negatives, area in auroc(scored, [fitted.models.key]).collect():
+        tests[name] = _Test(positives + negatives, positives, area if fitted.training[name].has_both_classes else None)
+    return tests
 
 
 def _loss() -> Column:

@@ -17,7 +17,7 @@ from tarmac.sources.keyed_table import KeyedTable
 from tarmac.sources.tables import read_table, write_table
 from tarmac.streaming.feed import current_records
 from tarmac.streaming.runner import start_upsert
-from tarmac.workspace import cached, output_folder
+from tarmac.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +40,7 @@ def start_model_updates(feed: DataFrame, store_path: str, folder: str, every: st
         state = journal.read(batch_id - 1)["state"] if batch_id else None
         model = store.current_version(store.read_store(spark, store_path))
         evidence = read_table(spark, files.join(folder, state, "evidence")) if state else None
-        with cached(_changed_outcomes(outcomes, batch_id)) as rows:
-            update = update_model(model, evidence, rows)
+        update = update_model(model, evidence, _changed_outcomes(outcomes, batch_id))
         if update is None:
             return {"state": state, "model_version": None, "flights": 0}
         state = files.join("model_state", str(batch_id))
@@ -76,7 +75,7 @@ def stream_update_model(spark: SparkSession, data_dir: str, out_dir: str | None
     store_path = files.join(folder, "model_store")
     store.seed_store(load(spark, data_dir, "model_weights"), store_path)
     start_model_updates(load_stream(spark, data_dir, "flight_feed"), store_path, folder).awaitTermination()
-    return store.current_version(store.read_store(spark, store_path)).weights.table
+    return store.current_version(store.read_store(spark, store_path)).table
 
 
 def _changed_outcomes(outcomes: KeyedTable, version: int) -> DataFrame:

@@ -63,5 +63,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A few rows held in this process as a DataFrame, without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    columns = list(zip(*rows, strict=True)) or [()] * len(struct)
+    return spark.createDataFrame(pa.table(list(map(list, columns)), schema=to_arrow_schema(struct)), struct)

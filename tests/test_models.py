@@ -9,12 +9,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tarmac.models import classifier, store
+from tarmac.models import classifier, fitting, packed, store
 from tarmac.models.features import FLIGHT_FEATURES, Features, Vocabulary
-from tarmac.models.fitting import fit_model, fit_models
+from tarmac.models.fitting import ModelSpec, fit_model, fit_models
 from tarmac.models.linear import WEIGHT_COLUMNS
 from tarmac.models.online import update_model
-from tarmac.operators.reshaping import repeat_for
 from tarmac.sources.catalog import load
 from tarmac.workspace import local_table
 from tests import brute_force
@@ -67,20 +66,32 @@ def test_too_many_categories_are_refused_before_they_are_collected(spark, monkey
 
 def test_weights_too_large_to_broadcast_give_the_same_scores(spark, odd_dir):
     models, test = store.all_versions(load(spark, odd_dir, "model_weights")), load(spark, odd_dir, "holdout_flights")
-    shuffled = replace(models, weights=replace(models.weights, small=False)).score(test)
+    shuffled = replace(models, broadcast_limit=0).score(test)
     assert "Broadcast" not in physical_plan(shuffled)
     assert_same(shuffled, models.score(test))
 
 
-def test_fitting_falls_back_to_mllib_with_the_same_result(spark, odd_dir):
-    train, test = load(spark, odd_dir, "labelled_flights"), load(spark, odd_dir, "holdout_flights")
-    rows = repeat_for(train, "penalty", [0.01, 0.5], "double")
-    shared, in_turn = (fit_models(rows, "penalty", FLIGHT_FEATURES, float, max_cells=limit) for limit in (10_000, 10))
-    assert shared.training == in_turn.training
-    first, second = (
-        fitted.models.score(test).orderBy("penalty", "flight_id").toPandas()["probability"] for fitted in (shared, in_turn)
-    )
-    np.testing.assert_allclose(first, second, atol=1e-6)
+def fit_three_ways(train, test):
+    def plan(months):
+        return {0: ModelSpec(months, 0.01), 1: ModelSpec(months[1:], 0.5, without="origin"), 2: ModelSpec([])}
+
+    fitted = fit_models(train, FLIGHT_FEATURES, plan, F.col("flight_month"))
+    return fitted.training, fitted.models.score(test).orderBy("model", "flight_id").toPandas()["probability"]
+
+
+@pytest.mark.parametrize(
+    ("module", "limit", "value"),
+    [(fitting, "MAX_SUMS", 10), (packed, "MAX_NAMES", 10), (packed, "_MAX_FAN_IN", 2), (packed, "_ROWS_PER_BLOCK", 7)],
+    ids=["mllib_for_large_sums", "mllib_for_many_categories", "summing_as_a_tree", "tiny_blocks"],
+)
+def test_fits_are_the_same_beyond_each_size_limit(spark, odd_dir, monkeypatch, module, limit, value):
+    train, test = load(spark, odd_dir, "labelled_flights").repartition(5), load(spark, odd_dir, "holdout_flights")
+    usual_training, usual = fit_three_ways(train, test)
+    monkeypatch.setattr(module, limit, value)
+    training, probabilities = fit_three_ways(train, test)
+    assert training == usual_training
+    assert training[2].rows == 0
+    np.testing.assert_allclose(probabilities, usual, atol=1e-6)
 
 
 def test_null_and_unseen_categories_add_nothing(spark):
@@ -111,7 +122,7 @@ def test_a_series_of_updates_ends_close_to_one_fit_on_all_rows(spark, odd_dir, t
     assert max(losses[1:]) < losses[0] / 2
 
     final = store.current_version(store.read_store(spark, path))
-    assert final.weights.table.where("category = 'GONE'").first().weight == 0.5
+    assert final.table.where("category = 'GONE'").first().weight == 0.5
     scored = final.score(rows).toPandas()
     best = brute_force.log_loss(brute_force.fit(scored)(scored), scored["label"])
     assert brute_force.log_loss(scored["margin"].to_numpy(), scored["label"]) < 1.02 * best

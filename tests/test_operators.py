@@ -3,7 +3,7 @@
 import math
 import random
 from datetime import date
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tarmac.functions.logistic import log_loss, threshold_label
 from tarmac.functions.measures import percent_where, rounded_mean
 from tarmac.operators import ranking, roc, sampling
 from tarmac.operators.cleaning import drop_incomplete, retype
-from tarmac.operators.fingerprint import fingerprint
+from tarmac.operators.fingerprint import fingerprint, quick_fingerprint
 from tarmac.operators.lookup import Lookup, enrich
 from tarmac.plans.evaluation import quality_gate
 from tarmac.workspace import local_table
@@ -41,6 +41,13 @@ def test_lenient_float(spark, either_ansi_mode):
     check(spark, parsing.lenient_float, "text string", readable | dict.fromkeys(odd_tables.UNREADABLE))
 
 
+def test_shortcut_for_short_numbers_accepts_exactly_the_decimal_ones(spark):
+    texts = ["".join(letters) for size in range(6) for letters in product("19+-. \tedxp0", repeat=size) if size < 5 or "x" in letters]
+    rows, text = local_table(spark, [(text,) for text in texts], "text string"), F.col("text")
+    by_pattern = parsing.is_decimal(text) & parsing.is_finite(text.try_cast("float"))
+    assert rows.where(~parsing.is_float(text).eqNullSafe(by_pattern)).collect() == []
+
+
 def test_lenient_int_truncates_toward_zero(spark, either_ansi_mode):
     cases = {"1.7": 1, "-1.7": -1, " 1e2 ": 100, "2147483647.5": 2147483647, "-2147483648": -2147483648}
     check(spark, parsing.lenient_int, "text string", cases | dict.fromkeys(["2147483648", "1e999", "NaN", "NA", "", None]))
@@ -181,9 +188,10 @@ def test_gate_is_inclusive_and_needs_both_classes(spark, rows, verdict):
     assert rows_of(quality_gate(local_table(spark, rows, "margin double, label double"))) == [verdict]
 
 
-def test_fingerprint_follows_content_and_nothing_else(spark):
+@pytest.mark.parametrize("method", [fingerprint, quick_fingerprint])
+def test_fingerprint_follows_content_and_nothing_else(spark, method):
     def digest(rows, partitions=1):
-        return fingerprint(local_table(spark, rows, "a string, b string").repartition(partitions)).first().digest
+        return method(local_table(spark, rows, "a string, b string").repartition(partitions)).first().digest
 
     rows = [("x", "y"), ("ab", ""), (None, "N")]
     assert digest(rows) == digest(rows[::-1], partitions=3)
