@@ -5,7 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.jobs.inputs import load_clean
 from tarmac.operators.fingerprint import fingerprint
+from tarmac.operators.sampling import assign_split
 from tarmac.plans import quality
 from tarmac.sources.catalog import load
 
@@ -25,6 +27,11 @@ def find_repeated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_departures(load(spark, data_dir, "flights"))
 
 
+def measure_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each carrier's test flights that training has seen under another id, which flatters AUROC."""
+    return quality.split_leakage(assign_split(load_clean(spark, data_dir), key="flight_id"))
+
+
 def fingerprint_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digest the content of both inputs, to tell later whether either has changed."""
     digests = [

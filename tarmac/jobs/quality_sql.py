@@ -1,6 +1,6 @@
 """The audits of the archive and the lookup in DuckDB SQL."""
 
-from tarmac.jobs.common_sql import count_where, number
+from tarmac.jobs.common_sql import CLEAN, bucket, count_where, number, ratio
 from tarmac.schemas import INTEGER_FIELDS, MEASURES, RECORD_FIELDS
 
 
@@ -49,6 +49,20 @@ GROUP BY flight_year, flight_month, day_of_month, crs_dep_time, unique_carrier,
 HAVING count(*) > 1
 """
 
+MEASURE_SPLIT_LEAKAGE = f"""
+WITH split AS (SELECT *, {bucket("split", "flight_id")} < 8000 AS trains FROM {CLEAN})
+SELECT carrier_code, {count_where("NOT trains")} AS test_rows, {count_where("NOT trains AND seen")} AS leaked_rows,
+       {ratio("(100 * leaked_rows)", "test_rows")} AS leaked_pct
+FROM (SELECT *, EXISTS (
+          SELECT 1 FROM split twin
+          WHERE twin.trains AND twin.flight_year = own.flight_year AND twin.flight_month = own.flight_month
+            AND twin.day_of_month = own.day_of_month AND twin.crs_dep_time = own.crs_dep_time
+            AND twin.carrier_code = own.carrier_code AND twin.flight_num = own.flight_num
+            AND twin.origin = own.origin) AS seen
+      FROM split own)
+GROUP BY carrier_code
+"""
+
 FINGERPRINT_INPUTS = f"""
 {_fingerprint("flights", ("flight_id", *RECORD_FIELDS))}
 UNION ALL

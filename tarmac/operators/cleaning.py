@@ -6,7 +6,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, IntegralType, StringType
 
 from tarmac.functions.parsing import is_finite, is_float, lenient_int
 
@@ -37,7 +37,7 @@ def retype(
     the filter and the projection.
     """
     checked = [name for name in floats if name in required]
-    converted = {name: as_integer(rows, name) for name in integers}
+    converted = {name: as_integer(rows, name) for name in integers if rows.schema[name].dataType != IntegerType()}
     for name in floats:
         number = F.col(name).try_cast("float")
         converted[name] = number if name in checked else F.when(has_float(rows, name), number)

@@ -5,9 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.bands import log_band
 from tarmac.operators.lookup import Lookup
 from tarmac.workspace import local_table, materialise
 
+# A band then holds at most some 2^15 different 32-bit floats, and there are about 2^17 such bands.
+_MEDIAN_BANDS_PER_OCTAVE = 2**8
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by the `order` columns, nulls being least. Also works on a stream.
@@ -29,6 +33,30 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
+def exact_median(counts: DataFrame, key: str, value: str, weight: str) -> DataFrame:
+    """The `median` for each non-null key, from rows that each stand for `weight` occurrences of a value.
+
+    For an even number it is the mean of the two middle values. Totals per band of values show which
+    bands hold the middle, and only those are sorted, so no key's values all meet in one task.
+    """
+
+    def so_far(amount: str, partition: Sequence[str], order: str) -> Column:
+        return F.sum(amount).over(Window.partitionBy(*partition).orderBy(order))
+
+    banded = counts.select(key, value, weight, log_band(F.col(value), _MEDIAN_BANDS_PER_OCTAVE).alias("band"))
+    size, before, total = F.col("size"), F.col("before"), F.col("total")
+    middle_bands = (
+        banded.groupBy(key, "band")
+        .agg(F.sum(weight).alias("size"))
+        .withColumns({"before": so_far("size", [key], "band") - size, "total": F.sum(size).over(Window.partitionBy(key))})
+        .where((2 * before <= total) & (2 * (before + size) >= total))
+    )
+    ranked = banded.join(middle_bands, [key, "band"]).withColumn("reached", before + so_far(weight, [key, "band"], value))
+    number, twice_reached = F.col(value).cast("double"), 2 * F.col("reached")
+    low, high = F.min(F.when(twice_reached >= total, number)), F.min(F.when(twice_reached > total, number))
+    return ranked.groupBy(key).agg(((low + high) / 2).alias("median"))
+
+
 def running_totals(
     rows: DataFrame, order: Sequence[Column], totals: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, int]]:

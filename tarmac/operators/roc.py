@@ -10,14 +10,14 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.bands import log_band
 from tarmac.operators.cleaning import drop_incomplete
 from tarmac.operators.ranking import running_totals
 
-# A double's base-2 logarithm lies within plus and minus _LOG_RANGE. At this resolution a band
-# holds at most some 2^24 different doubles and its number has 41 bits, which two merges use up.
-_LOG_RANGE = 1075
+# At this resolution a band holds at most some 2^24 different doubles. Counted from the lowest, its
+# number has 41 bits, which two merges of neighbouring bands use up.
 _BANDS_PER_OCTAVE = 2**28
-_ZERO_BAND = 2**40
+_LOWEST_BAND = -(2**40)
 _BITS_PER_MERGE = (21, 20)
 
 
@@ -31,7 +31,7 @@ def auroc(scored: DataFrame, by: Sequence[str] = (), score: str = "margin", labe
     """
     positives, negatives = F.col("positives"), F.col("negatives")
     cells = _count_by_score(scored, by, score, label).withColumn("wins", positives.cast("double") * negatives / 2)
-    cells = _merge_bands(cells, by, _band(F.col("position")))
+    cells = _merge_bands(cells, by, log_band(F.col("position"), _BANDS_PER_OCTAVE) - _LOWEST_BAND)
     for bits in _BITS_PER_MERGE:
         cells = _merge_bands(cells, by, F.shiftright("position", bits))
     if not by:
@@ -101,13 +101,6 @@ def _cumulative_counts(scored: DataFrame, score: str, label: str) -> tuple[DataF
     )
 
 
-def _band(score: Column) -> Column:
-    """A whole number that never falls as the score rises."""
-    octaves = F.least(F.log2(F.abs(score)), F.lit(_LOG_RANGE)) + _LOG_RANGE
-    steps = F.floor(octaves * _BANDS_PER_OCTAVE)
-    return _ZERO_BAND + F.when(score > 0, steps).when(score < 0, -steps).otherwise(0)
-
-
 def _merge_bands(cells: DataFrame, by: Sequence[str], band: Column) -> DataFrame:
     """Merge the cells of each band, adding the wins of its positives over its lower negatives."""
     lower = Window.partitionBy(*by, "band").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)

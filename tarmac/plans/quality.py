@@ -1,15 +1,20 @@
 """Checks of the raw archive and lookup, for what cleaning would otherwise hide."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tarmac.functions.measures import percent
 from tarmac.functions.parsing import lenient_float
+from tarmac.operators.cleaning import drop_incomplete
+from tarmac.operators.lookup import Lookup
 from tarmac.operators.reshaping import for_every, stack
 from tarmac.schemas import MEASURES, RECORD_FIELDS
-from tarmac.workspace import local_table
+from tarmac.workspace import local_table, materialise
 
 # Records that agree in these fields describe the same departure.
 DEPARTURE_FIELDS = (
@@ -77,14 +82,32 @@ def column_profile(
     return for_every(all_columns, profile, ["null_values", "distinct_values", "unreadable_values"])
 
 
+def split_leakage(split: DataFrame) -> DataFrame:
+    """For each carrier, the test rows whose departure is also among the training rows of a `split`.
+
+    The split goes by id, so a departure entered under two ids can fall on both sides, and the
+    model is then tested on a flight it has seen. A row that lacks a departure field has no twin.
+    """
+    trains = F.col("split") == "train"
+    departures = split.groupBy(*DEPARTURE_FIELDS).agg(F.count_if(~trains).alias("tested"), F.bool_or(trains).alias("trained"))
+    identified = reduce(and_, [F.col(name).isNotNull() for name in DEPARTURE_FIELDS])
+    test_rows, leaked_rows = F.sum("tested"), F.sum(F.when(identified & F.col("trained"), F.col("tested")).otherwise(0))
+    return departures.groupBy(F.col("unique_carrier").alias("carrier_code")).agg(
+        test_rows.alias("test_rows"), leaked_rows.alias("leaked_rows"), percent(leaked_rows, test_rows).alias("leaked_pct")
+    )
+
+
 def repeated_departures(flights: DataFrame) -> DataFrame:
     """Departures with several records: their first and last id, and how many `variants` they come in.
 
-    Records that lack a departure field are left out. Pure copies make one variant. Records are
-    counted, never paired, so a departure entered very often costs no more than its rows.
+    Records that lack a departure field are left out. Pure copies make one variant. Repeats are
+    rare, so departures are first counted by a hash, and only the records whose hash recurs are
+    compared in full. They are counted, never paired, however often one departure was entered.
     """
-    complete = flights.dropna(subset=list(DEPARTURE_FIELDS))
-    variants = complete.groupBy(*RECORD_FIELDS).agg(
+    hashed = drop_incomplete(flights, DEPARTURE_FIELDS).withColumn("departure", F.xxhash64(*DEPARTURE_FIELDS))
+    recurring = materialise(hashed.groupBy("departure").count().where(F.col("count") > 1).drop("count"))
+    suspects = Lookup.measured(recurring).attach(hashed, ["departure"], "left_semi")
+    variants = suspects.groupBy(*RECORD_FIELDS).agg(
         F.min("flight_id").alias("first_id"), F.max("flight_id").alias("last_id"), F.count("*").alias("copies")
     )
     departures = variants.groupBy(*DEPARTURE_FIELDS).agg(

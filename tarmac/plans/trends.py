@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.measures import percent, rounded_ratio
+from tarmac.functions.measures import PLACES, percent, rounded_ratio
 from tarmac.functions.parsing import clock_hour
-from tarmac.operators.ranking import top_per_group
+from tarmac.operators.ranking import exact_median, top_per_group
 from tarmac.operators.reshaping import stack
 from tarmac.plans.figures import figures, is_late
+from tarmac.workspace import materialise
 
 LATENESS_THRESHOLDS = (0, 15, 30, 60, 120, 180)
 
@@ -42,34 +43,30 @@ def monthly_trend(clean: DataFrame) -> DataFrame:
 def routes(clean: DataFrame) -> DataFrame:
     """Traffic, number of carriers, and mean and exact median arrival delay per origin and dest.
 
-    The median is read off a count of flights per delay, so a route takes one row per carrier and
-    distinct delay however busy it is.
+    Everything is read off one count of flights per route, carrier and delay.
     """
-    flights, delay = F.col("flights"), F.col("arr_delay").cast("double")
-    route = Window.partitionBy("origin", "dest").orderBy("arr_delay", "carrier_code")
-    counts = (
+    # As a field of a struct, a null dest joins like any other value.
+    route = F.struct("origin", "dest").alias("route")
+    counts = materialise(
         clean.groupBy("origin", "dest", "carrier_code", "arr_delay")
         .agg(F.count("*").alias("flights"))
-        .withColumns(
-            {
-                "so_far": F.sum(flights).over(route.rowsBetween(Window.unboundedPreceding, 0)),
-                "in_all": F.sum(flights).over(route.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            }
-        )
+        .select(route, "carrier_code", "arr_delay", "flights")
     )
-
-    def first_delay(reached: Column) -> Column:
-        return F.min(F.when(reached, delay))
-
-    twice_so_far, in_all = 2 * F.col("so_far"), F.col("in_all")
-    middle_sum = first_delay(twice_so_far >= in_all) + first_delay(twice_so_far > in_all)
-    return counts.groupBy("origin", "dest").agg(
+    flights = F.col("flights")
+    totals = counts.groupBy("route").agg(
         F.sum(flights).alias("total_flights"),
         F.count_distinct("carrier_code").alias("carrier_count"),
-        rounded_ratio(F.sum(flights * delay), F.sum(flights)).alias("avg_arr_delay"),
-        rounded_ratio(middle_sum, F.lit(2)).alias("median_arr_delay"),
+        rounded_ratio(F.sum(flights * F.col("arr_delay").cast("double")), F.sum(flights)).alias("avg_arr_delay"),
         percent(F.sum(F.when(is_late(), flights).otherwise(0)), F.sum(flights)).alias("late_pct"),
     )
+    return totals.join(exact_median(counts, "route", "arr_delay", "flights"), "route").select(
+        "route.*",
+        "total_flights",
+        "carrier_count",
+        "avg_arr_delay",
+        F.round("median", PLACES).alias("median_arr_delay"),
+        "late_pct",
+    )
 
 
 def rolling_departure_delay(clean: DataFrame, days: int = 7) -> DataFrame:

@@ -15,7 +15,7 @@ from tarmac.schemas import RECORD_FIELDS
 from tarmac.sources import files
 from tarmac.sources.catalog import load, load_stream
 from tarmac.sources.keyed_table import DELETED, KeyedTable
-from tarmac.streaming.runner import start_upsert
+from tarmac.streaming.runner import once_per_key, start_upsert
 from tarmac.workspace import output_folder
 
 # All that the scorecard needs to know of a flight.
@@ -78,10 +78,10 @@ def start_carrier_scorecard(feed: DataFrame, carriers: DataFrame, folder: str, e
 def start_airport_hours(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep figures per origin and UTC hour of sending. Each message counts once, even if superseded."""
     reported = F.col("sent_at").isNotNull() & F.col("origin").isNotNull() & ~F.col("withdrawn").eqNullSafe(True)
+    dep_delay = lenient_float(F.col("dep_delay")).alias("dep_delay")
+    messages = feed.where(reported).select("message_id", "origin", "sent_at", "cancelled", dep_delay)
     hours = (
-        feed.where(reported)
-        .select("message_id", "origin", "sent_at", "cancelled", lenient_float(F.col("dep_delay")).alias("dep_delay"))
-        .dropDuplicates(["message_id"])
+        once_per_key(messages, "message_id")
         .groupBy("origin", F.to_date("sent_at").alias("sent_date"), F.hour("sent_at").alias("sent_hour"))
         .agg(
             F.count("*").alias("message_count"),

@@ -17,7 +17,7 @@ from tarmac.schemas import LATE_AFTER_MINUTES
 from tarmac.sources import files
 from tarmac.sources.catalog import load_stream
 from tarmac.sources.keyed_table import DELETED, KeyedTable
-from tarmac.streaming.runner import start_append, start_upsert
+from tarmac.streaming.runner import once_per_key, start_append, start_upsert
 from tarmac.workspace import output_folder
 
 PREDICTIONS = "live_predictions"
@@ -43,7 +43,7 @@ def monitor_table(spark: SparkSession, folder: str) -> KeyedTable:
 def start_predictions(schedule: DataFrame, model: LinearModels, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each scheduled flight's prediction to a Parquet table once, however often it arrives."""
     predictions = model.score(schedule_features(schedule)).select(*_PREDICTION_COLUMNS)
-    return start_append(predictions.dropDuplicates(["flight_id"]), folder, PREDICTIONS, every)
+    return start_append(once_per_key(predictions, "flight_id"), folder, PREDICTIONS, every)
 
 
 def start_outlook(spark: SparkSession, folder: str, every: str | None = None) -> StreamingQuery:

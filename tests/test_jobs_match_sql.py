@@ -9,7 +9,7 @@ SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "
 
 
 def test_statements_are_found():
-    assert len(STATEMENTS) >= 51
+    assert len(STATEMENTS) >= 52
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])

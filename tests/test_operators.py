@@ -4,6 +4,7 @@ import math
 import random
 from datetime import date
 from itertools import accumulate, product
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,6 +153,20 @@ def test_running_totals_carry_over_from_slice_to_slice(spark, many_slices):
     assert totals == {"place": 1000, "so_far": expected[-1]}
 
 
+def test_median_is_exact_within_and_between_bands(spark):
+    rng = random.Random(4)
+    groups = {
+        "one": [(-3.5, 1)],
+        "even_across_bands": [(-1e30, 2), (0.0, 1), (1e30, 3)],
+        "even_within_a_band": [(1000.0, 1), (1000.25, 1)],
+        "crowded": [(100 + rng.random(), rng.randrange(1, 4)) for _ in range(2000)],
+        "repeated_values": [(float(rng.randrange(-5, 5)), rng.randrange(1, 9)) for _ in range(60)],
+    }
+    rows = local_table(spark, [(name, *entry) for name, entries in groups.items() for entry in entries], "name string, x double, n bigint")
+    expected = {name: median(value for value, count in entries for _ in range(count)) for name, entries in groups.items()}
+    assert dict(ranking.exact_median(rows, "name", "x", "n").collect()) == expected
+
+
 def test_leaders_are_picked_before_the_shuffle(spark):
     leaders = ranking.top_per_group(spark.range(100).selectExpr("id", "id % 2 AS side"), ["side"], [F.desc("id")], 2)
     assert rows_of(leaders) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]
