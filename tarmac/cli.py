@@ -58,7 +58,8 @@ def _prepare(arguments: argparse.Namespace) -> None:
 
 def _train(arguments: argparse.Namespace) -> None:
     """Set test flights aside, then fit, save and register the classifier."""
-    stages.train(_session(), arguments.processed, arguments.test, arguments.model, arguments.model_store, _settings(arguments))
+    outputs = arguments.test, arguments.model, arguments.model_store
+    stages.train(_session(), arguments.processed, *outputs, _settings(arguments))
 
 
 def _evaluate(arguments: argparse.Namespace) -> None:
@@ -70,7 +71,8 @@ def _evaluate(arguments: argparse.Namespace) -> None:
 
 def _release(arguments: argparse.Namespace) -> None:
     """Prepare, train and evaluate in order."""
-    release.release(_session(), arguments.flights, arguments.carriers, arguments.folder, _settings(arguments), arguments.resume)
+    inputs = arguments.flights, arguments.carriers
+    release.release(_session(), *inputs, arguments.folder, _settings(arguments), arguments.resume)
 
 
 def _analyse(arguments: argparse.Namespace) -> None:
@@ -103,7 +105,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tarmac", description="Flight-delay reports and models on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, paths: Sequence[str] = (), settings: Sequence[str] = ()) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable, paths: Sequence[str] = (), settings: Sequence[str] = ()
+    ) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=_summary(run), description=_summary(run))
         sub.set_defaults(run=run)
         for path in paths:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def require_replaceable(spark: SparkSession, path: str, own_names: Collection[str] = ()) -> None:
+    """Raise unless the path is free or holds only what an earlier write, finished or not, left there.
+
+    Spark's overwrite mode empties whatever it is pointed at, so a mistyped path would lose data.
+    """
+    if exists(spark, join(path, "_SUCCESS")):
+        return
+    for name in list_names(spark, path):
+        if not (name.startswith(("part-", "_", ".")) or name in own_names):
+            raise FileExistsError(f"{path} holds {name}, which is not earlier output; it will not be replaced")
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application has just made removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()

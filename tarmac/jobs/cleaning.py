@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac import files
 from tarmac.jobs.inputs import load_clean
 from tarmac.plans import cleaning
 from tarmac.plans.figures import is_cancelled
-from tarmac.sources import files
 from tarmac.sources.catalog import load
 from tarmac.sources.tables import write_table
 from tarmac.workspace import output_folder

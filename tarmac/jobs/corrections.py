@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac import files
 from tarmac.operators.lookup import Lookup
 from tarmac.plans import corrections
 from tarmac.plans.cleaning import clean_flights, flight_date
 from tarmac.plans.corrections import MESSAGE_ORDER
 from tarmac.plans.reports import DAILY_REPORT
 from tarmac.schemas import RECORD_FIELDS
-from tarmac.sources import files
 from tarmac.sources.catalog import load
 from tarmac.sources.keyed_table import DELETED, KeyedTable
 from tarmac.workspace import materialise, output_folder
@@ -84,6 +84,6 @@ def refresh_daily_report(spark: SparkSession, data_dir: str, out_dir: str | None
     if report.latest_version() is None:
         report.replace(DAILY_REPORT.of(clean_flights(flights, carriers)))
     after = report.read(refresh_report(report, flights, load(spark, data_dir, "flight_feed"), carriers))
-    before = report.read(0).select(F.col("flight_date").alias("same_date"), F.col("total_flights").alias("flights_before"))
+    before = report.read(0).select("flight_date", "total_flights").toDF("same_date", "flights_before")
     both = after.join(before, F.col("flight_date").eqNullSafe(F.col("same_date")), "left")
     return both.drop("same_date").fillna({"flights_before": 0})

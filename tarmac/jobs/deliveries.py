@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac import files
 from tarmac.plans import deliveries
-from tarmac.sources import files
 from tarmac.sources.catalog import load
 from tarmac.sources.tables import write_table
 from tarmac.workspace import output_folder

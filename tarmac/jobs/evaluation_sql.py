@@ -93,7 +93,8 @@ CALIBRATION_REPORT = f"""
 SELECT decile, count(*) AS test_rows, {count_where("label = 1")} AS late_rows, avg(probability) AS mean_probability,
        late_rows / test_rows AS late_rate, late_rate / nullif(any_value(overall_rate), 0) AS lift
 FROM (SELECT *, avg(label) OVER () AS overall_rate,
-             CAST(10 * (row_number() OVER (ORDER BY margin DESC, flight_id) - 1) // count(*) OVER () + 1 AS INT) AS decile
+             row_number() OVER (ORDER BY margin DESC, flight_id) - 1 AS place,
+             CAST(10 * place // count(*) OVER () + 1 AS INT) AS decile
       FROM {SCORED_HOLDOUT})
 GROUP BY decile
 """

@@ -14,11 +14,11 @@ def _train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the classifier as it would be used: trained on all earlier years and measured on the next."""
-    return experiments.backtest(model_inputs(load_clean(spark, data_dir), "flight_id", "flight_year"))
+    return experiments.backtest(model_inputs(load_clean(spark, data_dir), ["flight_year"]))
 
 
 def sample_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how test AUROC grows with the training sample, to judge whether a tenth is enough."""
+    """Show how test AUROC grows with the training sample, to tell whether a tenth is enough."""
     return experiments.learning_curve(*_train_and_test(spark, data_dir))
 
 

@@ -10,11 +10,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac import files
 from tarmac.jobs import stages
 from tarmac.jobs.stages import DEFAULTS, GATE_METRICS, ReleasePaths, Settings
 from tarmac.models.features import LABEL
 from tarmac.operators.fingerprint import quick_fingerprint
-from tarmac.sources import files
 from tarmac.sources.catalog import table_path
 from tarmac.sources.journal import Journal
 from tarmac.sources.raw import read_carriers, read_flights
@@ -56,6 +56,10 @@ def release_stages(
     spark: SparkSession, flights_path: str, carriers_path: str, paths: ReleasePaths, settings: Settings = DEFAULTS
 ) -> list[Stage]:
     """Prepare, train and evaluate, each with what it depends on."""
+
+    def chosen(*names: str) -> dict[str, Any]:
+        return {name: getattr(settings, name) for name in names}
+
     raw = [Dataset("flights", flights_path, read_flights), Dataset("carriers", carriers_path, read_carriers)]
     processed = Dataset("processed", paths.processed, read_table)
     trained = [Dataset("test", paths.test, read_table), Dataset("model", paths.model, _file_contents)]
@@ -65,21 +69,21 @@ def release_stages(
             partial(stages.prepare, spark, flights_path, carriers_path, paths.processed, settings),
             inputs=raw,
             outputs=[processed],
-            parameters={"sample_fraction": settings.sample_fraction, "seed": settings.seed},
+            parameters=chosen("sample_fraction", "seed"),
         ),
         Stage(
             "train",
             partial(stages.train, spark, paths.processed, paths.test, paths.model, paths.model_store, settings),
             inputs=[processed],
             outputs=trained,
-            parameters={"train_share": settings.train_share, "seed": settings.seed, "max_iterations": settings.max_iterations},
+            parameters=chosen("train_share", "seed", "max_iterations"),
         ),
         Stage(
             "evaluate",
             partial(stages.evaluate, spark, paths.test, paths.model, paths.metrics, settings),
             inputs=trained,
             outputs=[Dataset("metrics", paths.metrics, _file_contents)],
-            parameters={"min_auroc": settings.min_auroc},
+            parameters=chosen("min_auroc"),
         ),
     ]
 
@@ -156,8 +160,10 @@ class _Contents:
         return {dataset.name: self._known[dataset.name] for dataset in datasets}
 
     def still_hold(self, datasets: Sequence[Dataset], recorded: Mapping[str, str]) -> bool:
+        if not all(files.exists(self._spark, dataset.path) for dataset in datasets):
+            return False
         try:
-            return all(files.exists(self._spark, dataset.path) for dataset in datasets) and self.of(datasets) == recorded
+            return self.of(datasets) == recorded
         except AnalysisException:
             # A stop between clearing a folder and filling it leaves nothing that can be read.
             return False

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac import files
 from tarmac.jobs.inputs import load_clean
 from tarmac.plans import reports, trends
 from tarmac.plans.reports import AIRPORT_REPORT, CARRIER_REPORT, DAILY_REPORT, Report
-from tarmac.sources import files
 from tarmac.sources.catalog import load
 from tarmac.sources.tables import write_csv, write_report
 from tarmac.workspace import output_folder

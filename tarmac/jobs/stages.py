@@ -4,12 +4,13 @@ Each is given the paths it reads and writes and shares nothing else, so it can r
 its own. Running one again replaces its output.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac import files
 from tarmac.jobs.reports import publish
 from tarmac.jobs.training import one_per_flight
 from tarmac.models import classifier, store
@@ -18,7 +19,6 @@ from tarmac.operators.sampling import SAMPLE_FRACTION, SEED, TRAIN_SHARE, assign
 from tarmac.plans.cleaning import clean_flights, training_sample
 from tarmac.plans.evaluation import MIN_AUROC, PASSED, quality_gate
 from tarmac.plans.reports import AIRPORT_REPORT, CARRIER_REPORT, DAILY_REPORT, standing_reports
-from tarmac.sources import files
 from tarmac.sources.catalog import table_path
 from tarmac.sources.raw import read_carriers, read_flights
 from tarmac.sources.tables import read_metrics, read_table, write_metrics, write_table
@@ -55,7 +55,7 @@ class ReleasePaths:
 
     @classmethod
     def within(cls, folder: str) -> "ReleasePaths":
-        return cls(*[files.join(folder, name) for name in cls.__dataclass_fields__])
+        return cls(*[files.join(folder, field.name) for field in fields(cls)])
 
 
 class GateFailedError(RuntimeError):
@@ -83,7 +83,7 @@ def train(
     train_rows, test_rows = split_rows(labelled, settings.train_share, settings.seed, key="flight_id")
     model = classifier.fit_classifier(train_rows, maxIter=settings.max_iterations)
     write_table(test_rows, test_path)
-    classifier.save_model(model, model_path)
+    classifier.save_model(spark, model, model_path)
     if store_path:
         store.register(classifier.weights_table(spark, model), store_path)
     return model
@@ -98,7 +98,7 @@ def evaluate(
     current version is used. Follow this with `enforce_gate` to stop a release.
     """
     test = read_table(spark, test_path)
-    if files.exists(spark, files.join(model_path, "metadata")):
+    if classifier.is_saved_model(spark, model_path):
         version, scored = None, classifier.score(classifier.load_model(spark, model_path), test)
     else:
         model = store.current_version(store.read_store(spark, model_path))
@@ -138,7 +138,7 @@ def analyse(
     with cached(assign_split(sample, settings.train_share, settings.seed, key="flight_id")) as labelled:
         train_rows, test_rows = (labelled.where(F.col("split") == side) for side in ("train", "test"))
         model = classifier.fit_classifier(train_rows, maxIter=settings.max_iterations)
-        classifier.save_model(model, model_path)
+        classifier.save_model(spark, model, model_path)
         ((late, other, area),) = auroc(classifier.score(model, test_rows)).collect()
         sizes = (clean_rows, days, reports[CARRIER_REPORT].count(), reports[AIRPORT_REPORT].count(), train_rows.count())
     return write_metrics(local_table(spark, [(*sizes, late + other, area)], _ANALYSIS_METRICS), metrics_path)
@@ -162,7 +162,8 @@ def train_delay_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 def evaluate_stored_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage three: record the current model's AUROC on the test flights and whether it passes the gate."""
     paths = ReleasePaths.within(output_folder(spark, out_dir))
-    return evaluate(spark, table_path(data_dir, "holdout_flights"), table_path(data_dir, "model_weights"), paths.metrics)
+    test_path, store_path = table_path(data_dir, "holdout_flights"), table_path(data_dir, "model_weights")
+    return evaluate(spark, test_path, store_path, paths.metrics)
 
 
 def analyse_flights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

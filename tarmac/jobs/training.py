@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac import files
 from tarmac.jobs.inputs import load_clean
 from tarmac.models import classifier, store
 from tarmac.models.features import FLIGHT_FEATURES, LABEL
@@ -12,7 +13,6 @@ from tarmac.operators.sampling import assign_split
 from tarmac.plans.cleaning import model_inputs
 from tarmac.plans.evaluation import MIN_AUROC
 from tarmac.plans.experiments import RIDGE_PENALTY
-from tarmac.sources import files
 from tarmac.sources.catalog import load
 from tarmac.sources.tables import write_metrics, write_table
 from tarmac.workspace import local_table, materialise, output_folder
@@ -22,6 +22,9 @@ from tarmac.workspace import local_table, materialise, output_folder
 SEASONAL_CATEGORIES = {"month": "flight_month", "hour": "floor(crs_dep_time / 100)"}
 _CHALLENGER_PARAMS = {"regParam": RIDGE_PENALTY, "maxIter": 20}
 
+_DECISION_COLUMNS = """incumbent_version bigint, incumbent_auroc double, candidate_auroc double,
+    promoted boolean, current_version bigint"""
+
 
 def one_per_flight(scored: DataFrame, *extra: str) -> DataFrame:
     """Each flight's label and probability once, however many copies of its row were scored."""
@@ -32,11 +35,12 @@ def save_and_reload_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Save a fitted classifier, load it from its files alone, and score the test flights with both."""
     path = files.join(output_folder(spark, out_dir), "model")
     fitted = classifier.fit_classifier(load(spark, data_dir, "labelled_flights"))
-    classifier.save_model(fitted, path)
+    classifier.save_model(spark, fitted, path)
     test = load(spark, data_dir, "holdout_flights")
     before = classifier.score(fitted, test).select(*test.columns, F.col("probability").alias("probability_before"))
-    after = classifier.score(classifier.load_model(spark, path), before)
-    return after.select("flight_id", LABEL, "probability_before", F.col("probability").alias("probability_after")).distinct()
+    both = classifier.score(classifier.load_model(spark, path), before)
+    after = F.col("probability").alias("probability_after")
+    return both.select("flight_id", LABEL, "probability_before", after).distinct()
 
 
 def export_model_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,7 +54,7 @@ def train_on_all_flights(spark: SparkSession, data_dir: str, out_dir: str | None
     """Train and save the classifier on all clean flights rather than a sample, and score the test part."""
     labelled = materialise(assign_split(model_inputs(load_clean(spark, data_dir)), key="flight_id"))
     model = classifier.fit_classifier(labelled.where(F.col("split") == "train"))
-    classifier.save_model(model, files.join(output_folder(spark, out_dir), "model"))
+    classifier.save_model(spark, model, files.join(output_folder(spark, out_dir), "model"))
     return one_per_flight(classifier.score(model, labelled.where(F.col("split") == "test")))
 
 
@@ -61,7 +65,7 @@ def train_nonlinear_challenger(spark: SparkSession, data_dir: str, out_dir: str
     """
     train = load(spark, data_dir, "labelled_flights")
     model = classifier.fit_classifier(train, derived=SEASONAL_CATEGORIES, **_CHALLENGER_PARAMS)
-    classifier.save_model(model, files.join(output_folder(spark, out_dir), "challenger"))
+    classifier.save_model(spark, model, files.join(output_folder(spark, out_dir), "challenger"))
     return one_per_flight(classifier.score(model, load(spark, data_dir, "holdout_flights")))
 
 
@@ -98,9 +102,5 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, out_dir: str | None
 
     promoted = achieved is not None and achieved >= MIN_AUROC and achieved > to_beat
     current = store.register(weights, store_path) if promoted else version
-    decision = local_table(
-        spark,
-        [(version, to_beat, achieved, promoted, current)],
-        "incumbent_version bigint, incumbent_auroc double, candidate_auroc double, promoted boolean, current_version bigint",
-    )
+    decision = local_table(spark, [(version, to_beat, achieved, promoted, current)], _DECISION_COLUMNS)
     return write_metrics(decision, files.join(folder, "promotion"))

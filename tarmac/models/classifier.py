@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac import files
 from tarmac.models.features import FLIGHT_FEATURES, LABEL, Features
 from tarmac.models.linear import INTERCEPT, WEIGHT_COLUMNS, Weight, with_prediction
 from tarmac.workspace import local_table
@@ -26,6 +27,9 @@ MAX_CATEGORIES = 1_000_000
 _PREFIX = "="
 _TAGGED, _INDEX, _INDICATORS = "_tagged", "_index", "_indicators"
 
+# The folder in which MLlib describes a saved pipeline.
+_METADATA = "metadata"
+
 # Stands in for the infinite intercept of a model that was shown only one class.
 _CERTAIN_MARGIN = 30.0
 
@@ -77,11 +81,16 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return with_prediction(model.transform(rows).select(*rows.columns, margin))
 
 
-def save_model(model: PipelineModel, path: str) -> None:
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save the model with its category lists, replacing an earlier one."""
+    files.require_replaceable(spark, path, own_names=(_METADATA, "stages"))
     model.write().overwrite().save(path)
 
 
+def is_saved_model(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, files.join(path, _METADATA))
+
+
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.read().session(spark).load(path)
 

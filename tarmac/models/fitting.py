@@ -66,6 +66,10 @@ class ModelSpec:
     without: str | None = None
 
 
+# From the sorted parts that occur in the rows to the models to fit, by name.
+Plan = Callable[[Sequence[Any]], Mapping[Any, ModelSpec]]
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     rows: int
@@ -87,12 +91,12 @@ class Fitted:
 def fit_models(
     rows: DataFrame,
     features: Features,
-    plan: Callable[[Sequence[Any]], Mapping[Any, ModelSpec]],
+    plan: Plan,
     part: Column | None = None,
     key: str = "model int",
     tolerance: Tolerance = EXACT,
 ) -> Fitted:
-    """Fit the models that `plan` names when it is given the sorted parts that occur.
+    """Fit the models that the plan names.
 
     `part` divides the rows, for example by fold, year or carrier; by default they are all one.
     `key` is the name and type of the column that will hold the models' names.
@@ -139,13 +143,20 @@ def named_weights(layout: Layout, weights: np.ndarray) -> list[Weight]:
 def _fit_together(
     data: PackedRows, layout: Layout, specs: Mapping[Any, ModelSpec], tolerance: Tolerance
 ) -> tuple[dict[Any, list[Weight]], dict[Any, TrainingSet]]:
-    at_zero = data.sums(layout, {name: (np.zeros(layout.size), spec.parts) for name, spec in specs.items()}) if specs else {}
-    training = {name: TrainingSet(sums.rows, round(sums.rows / 2 - sums.gradient[0])) for name, sums in at_zero.items()}
-    descents = {
-        name: _first_step(layout, specs[name], sums, training[name], tolerance) for name, sums in at_zero.items() if sums.rows
-    }
+    at_zero = data.sums(layout, {name: (np.zeros(layout.size), spec.parts) for name, spec in specs.items()})
+    training, descents = {}, {}
+    for name, sums in at_zero.items():
+        training[name] = TrainingSet(sums.rows, positives=round(sums.rows / 2 - sums.gradient[0]))
+        if sums.rows:
+            descents[name] = _first_step(layout, specs[name], sums, training[name], tolerance)
     descend(data, layout, descents, {name: spec.parts for name, spec in specs.items()})
-    return {name: named_weights(layout, descent.weights) for name, descent in descents.items()}, training
+
+    weights = {}
+    for name, descent in descents.items():
+        counts = 4 * at_zero[name].curvature.diagonal()
+        final = descent.weights if specs[name].penalty else layout.centred(descent.weights, counts)
+        weights[name] = named_weights(layout, final)
+    return weights, training
 
 
 def _first_step(layout: Layout, spec: ModelSpec, at_zero: Sums, seen: TrainingSet, tolerance: Tolerance) -> Descent:
@@ -174,7 +185,7 @@ def _first_step(layout: Layout, spec: ModelSpec, at_zero: Sums, seen: TrainingSe
 
 
 def _fit_in_turn(
-    rows: DataFrame, features: Features, plan: Callable[[Sequence[Any]], Mapping[Any, ModelSpec]]
+    rows: DataFrame, features: Features, plan: Plan
 ) -> tuple[dict[Any, list[Weight]], dict[Any, TrainingSet]]:
     """Fit the same models with MLlib, which takes more passes but needs no Hessian."""
     rows = features.trainable(rows).where(F.col("_part").isNotNull())
@@ -186,7 +197,7 @@ def _fit_in_turn(
         own = [counts for part, *counts in counted if part in spec.parts]
         training[name] = TrainingSet(sum(total for total, _ in own), sum(positives for _, positives in own))
         if own:
-            own_rows = rows.where(F.col("_part").isin(*spec.parts))
-            model = fit_classifier(own_rows, features.without(spec.without), regParam=spec.penalty, **_MLLIB_TO_CONVERGENCE)
+            own_rows, own_features = rows.where(F.col("_part").isin(*spec.parts)), features.without(spec.without)
+            model = fit_classifier(own_rows, own_features, regParam=spec.penalty, **_MLLIB_TO_CONVERGENCE)
             weights[name] = list_weights(model)
     return weights, training

@@ -49,7 +49,8 @@ class LinearModels:
     def from_table(cls, table: DataFrame, key: str, features: Features) -> "LinearModels":
         scalars = [F.expr(f"coalesce(max(if(feature = '{name}', weight, null)), 0)") for name in _scalars(features)]
         measured = table.groupBy(key).agg(F.sum(row_bytes(table.schema)), *scalars).collect()
-        return cls(table, key, features, {name: Summary(tuple(values), size) for name, size, *values in sorted(measured)})
+        summaries = {name: Summary(tuple(values), size) for name, size, *values in sorted(measured)}
+        return cls(table, key, features, summaries)
 
     @classmethod
     def from_weights(
@@ -109,7 +110,9 @@ class LinearModels:
     def _key_type(self) -> str:
         return self.table.schema[self.key].dataType.simpleString()
 
-    def _add_up(self, rows: DataFrame, keep: Sequence[str], scalars: Sequence[str], model: str | None, into: str) -> DataFrame:
+    def _add_up(
+        self, rows: DataFrame, keep: Sequence[str], scalars: Sequence[str], model: str | None, into: str
+    ) -> DataFrame:
         """Join the categories' weights, and add them to the scalars, which are SQL expressions."""
         intercept, *slopes = scalars
         terms = [intercept, *[f"{slope} * `{name}`" for slope, name in zip(slopes, self.features.numeric, strict=True)]]

@@ -4,13 +4,13 @@
 Hessian. Everything else works on those sums, whose size depends on the model and not on the data.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-# Indicators add up to the intercept, so many weights fit equally well. This trace of damping picks
-# those under which an unseen category, with its weight of 0, is an average one.
+# A feature's indicators add up to the intercept, which makes the Hessian singular. A trace of
+# damping keeps it solvable without moving the optimum.
 _DAMPING = 1e-9
 
 # Sums over many rows differ in their last digits with the order of addition.
@@ -68,22 +68,42 @@ class Layout:
     the largest block last. Every block starts with a slot for null, whose weight stays 0.
     """
 
-    def __init__(self, scalars: Sequence[str], categories: Mapping[str, Iterable[str]]):
-        blocks = sorted(((name, sorted(set(values))) for name, values in categories.items()), key=lambda item: len(item[1]))
+    def __init__(self, scalars: Sequence[str], categories: Mapping[str, Collection[str]]):
+        self.numeric = list(scalars[1:])
+        self.categorical = sorted(categories, key=lambda name: len(categories[name]))
         self.names = [(name, None) for name in scalars]
-        self.names += [(name, value) for name, values in blocks for value in (None, *values)]
+        self.names += [(name, value) for name in self.categorical for value in (None, *sorted(categories[name]))]
         self.slots = {name: slot for slot, name in enumerate(self.names)}
-        self.categorical = [name for name, _ in blocks]
         self.scalars, self.size = len(scalars), len(self.names)
-        self.head = self.slots[self.categorical[-1], None] if blocks else self.size
+        self.head = self.slots[self.categorical[-1], None] if categories else self.size
         self.sums_size = 2 + self.size + self.size * self.head
 
     def weighted(self) -> np.ndarray:
         """Which slots can have a weight."""
         return np.array([slot < self.scalars or value is not None for slot, (_, value) in enumerate(self.names)])
 
+    def centred(self, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The same fit with each feature's mean category weight moved into the intercept.
+
+        Without a penalty, any such shift fits the training rows equally well, but it decides what an
+        unseen category means. This choice, which is also MLlib's, makes it an average one.
+        """
+        weights = weights.copy()
+        for feature in self.categorical:
+            if counts[self.slots[feature, None]] == 0:
+                seen = np.array([name == feature for name, _ in self.names]) & (counts > 0)
+                shift = np.average(weights[seen], weights=counts[seen])
+                weights[seen] -= shift
+                weights[0] += shift
+        return weights
+
     def add_sums(
-        self, totals: np.ndarray, weights: np.ndarray, values: np.ndarray, slots: Sequence[np.ndarray], labels: np.ndarray
+        self,
+        totals: np.ndarray,
+        weights: np.ndarray,
+        values: np.ndarray,
+        slots: Sequence[np.ndarray],
+        labels: np.ndarray,
     ) -> None:
         """Add a block of rows to the flat `totals`.
 

@@ -60,7 +60,7 @@ def update_model(
             raise ModelTooLargeError
         if not data.parts:
             return None
-        stored = {(feature, category): weight for feature, category, weight in model.table.select("feature", "category", "weight").collect()}
+        stored = {(row.feature, row.category): row.weight for row in model.table.collect()}
         categories = {
             name: seen | {category for feature, category in stored if feature == name and category is not None}
             for name, seen in data.categories.items()

@@ -49,10 +49,14 @@ class PackedRows:
         self.parts = self.categories = None
         if len(names) <= MAX_NAMES:
             self.parts = sorted({row.part for row in names})
-            self.categories = {name: {row.category for row in names if row.feature == name} for name in features.categorical}
+            self.categories = {
+                name: {row.category for row in names if row.feature == name} for name in features.categorical
+            }
 
     def sums(self, layout: Layout, models: Mapping[Any, tuple[np.ndarray, Collection]]) -> dict[Any, Sums]:
         """One pass: the sums of each model, given as its weights and the parts it trains on."""
+        if not models:
+            return {}
         models_of: dict[Any, list[int]] = {}
         for position, (_, parts) in enumerate(models.values()):
             for part in parts:
@@ -74,9 +78,8 @@ class PackedRows:
 @contextmanager
 def packed(rows: DataFrame, features: Features, part: Column) -> Iterator[PackedRows]:
     """The trainable rows whose `part` is not null, read once and cached for the length of a block."""
-    usable = features.trainable(rows).select(
-        part.alias("part"), (F.col(LABEL) == 1).alias(LABEL), *features.columns
-    ).where(F.col("part").isNotNull())
+    columns = [part.alias("part"), (F.col(LABEL) == 1).alias(LABEL), *features.columns]
+    usable = features.trainable(rows).select(*columns).where(F.col("part").isNotNull())
     part_type = usable.schema["part"].dataType.simpleString()
     schema = f"part {part_type}, categories array<struct<feature: string, category: string>>, block binary"
     with cached(usable.mapInArrow(partial(_pack, categorical=features.categorical), schema)) as blocks:
@@ -84,25 +87,27 @@ def packed(rows: DataFrame, features: Features, part: Column) -> Iterator[Packed
 
 
 def _pack(batches: Iterable[pa.RecordBatch], categorical: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    entry_type = pa.list_(pa.struct([("feature", pa.string()), ("category", pa.string())]))
     for chunk in _chunks(batches):
         parts = chunk["part"].combine_chunks().dictionary_encode()
         codes = parts.indices.to_numpy()
-        positions = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
-        for code, own in enumerate(positions):
-            for rows in chunk.drop_columns("part").take(own).to_batches(_ROWS_PER_BLOCK):
-                columns = {name: rows[name].dictionary_encode() if name in categorical else rows[name] for name in rows.column_names}
-                entries = [(name, value) for name in categorical for value in columns[name].dictionary.to_pylist()]
-                block, sink = pa.record_batch(columns), pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, block.schema) as writer:
-                    writer.write_batch(block)
-                yield pa.record_batch(
-                    {
-                        "part": parts.dictionary[code : code + 1],
-                        "categories": pa.array([entries], entry_type),
-                        "block": [sink.getvalue().to_pybytes()],
-                    }
-                )
+        positions_by_part = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
+        for code, positions in enumerate(positions_by_part):
+            for rows in chunk.drop_columns("part").take(positions).to_batches(_ROWS_PER_BLOCK):
+                yield _block(parts.dictionary[code : code + 1], rows, categorical)
+
+
+def _block(part: pa.Array, rows: pa.RecordBatch, categorical: Sequence[str]) -> pa.RecordBatch:
+    """One Spark row that holds these rows in Arrow's own format, and names their categories."""
+    coded = {name: rows[name].dictionary_encode() for name in categorical}
+    block = pa.record_batch({name: coded.get(name, rows[name]) for name in rows.column_names})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, block.schema) as writer:
+        writer.write_batch(block)
+    names = [(name, value) for name, column in coded.items() for value in column.dictionary.to_pylist()]
+    names_type = pa.list_(pa.struct([("feature", pa.string()), ("category", pa.string())]))
+    return pa.record_batch(
+        {"part": part, "categories": pa.array([names], names_type), "block": [sink.getvalue().to_pybytes()]}
+    )
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -128,7 +133,7 @@ def _sum_blocks(
                 continue
             block = pa.ipc.open_stream(payload.as_buffer()).read_next_batch()
             labels = block[LABEL].to_numpy(zero_copy_only=False).astype(float)
-            values = np.array([np.ones(len(labels)), *[block[name].to_numpy() for name, _ in layout.names[1 : layout.scalars]]])
+            values = np.array([np.ones(len(labels)), *[block[name].to_numpy() for name in layout.numeric]])
             slots = [_slots(layout, name, block[name]) for name in layout.categorical]
             for position in models_of[part]:
                 layout.add_sums(totals[position], weights[position], values, slots, labels)

@@ -6,10 +6,10 @@ Versions are only ever added, and the highest is the current one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac import files
 from tarmac.models.features import FLIGHT_FEATURES, Features
 from tarmac.models.linear import LinearModels
 from tarmac.schemas import TABLES
-from tarmac.sources import files
 
 VERSION = "model_version"
 

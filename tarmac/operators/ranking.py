@@ -39,19 +39,17 @@ def exact_median(counts: DataFrame, key: str, value: str, weight: str) -> DataFr
     For an even number it is the mean of the two middle values. Totals per band of values show which
     bands hold the middle, and only those are sorted, so no key's values all meet in one task.
     """
-
-    def so_far(amount: str, partition: Sequence[str], order: str) -> Column:
-        return F.sum(amount).over(Window.partitionBy(*partition).orderBy(order))
-
-    banded = counts.select(key, value, weight, log_band(F.col(value), _MEDIAN_BANDS_PER_OCTAVE).alias("band"))
     size, before, total = F.col("size"), F.col("before"), F.col("total")
+    whole_key, within_band = Window.partitionBy(key), Window.partitionBy(key, "band").orderBy(value)
+    banded = counts.select(key, value, weight, log_band(F.col(value), _MEDIAN_BANDS_PER_OCTAVE).alias("band"))
     middle_bands = (
         banded.groupBy(key, "band")
         .agg(F.sum(weight).alias("size"))
-        .withColumns({"before": so_far("size", [key], "band") - size, "total": F.sum(size).over(Window.partitionBy(key))})
+        .withColumn("before", F.sum(size).over(whole_key.orderBy("band")) - size)
+        .withColumn("total", F.sum(size).over(whole_key))
         .where((2 * before <= total) & (2 * (before + size) >= total))
     )
-    ranked = banded.join(middle_bands, [key, "band"]).withColumn("reached", before + so_far(weight, [key, "band"], value))
+    ranked = banded.join(middle_bands, [key, "band"]).withColumn("reached", before + F.sum(weight).over(within_band))
     number, twice_reached = F.col(value).cast("double"), 2 * F.col("reached")
     low, high = F.min(F.when(twice_reached >= total, number)), F.min(F.when(twice_reached > total, number))
     return ranked.groupBy(key).agg(((low + high) / 2).alias("median"))

@@ -47,7 +47,7 @@ def typed_flights(flights: DataFrame, required: Sequence[str] = ()) -> DataFrame
 def clean_flights(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     """The typed flights that have every required field and a listed carrier.
 
-    Values are not judged: repeats, impossible dates and odd codes stay. Most cancelled flights go,
+    Values are not checked for sense: repeats, impossible dates and odd codes stay. Most cancelled flights go,
     as they have no arrival delay.
     """
     return with_carriers(typed_flights(flights, REQUIRED_FIELDS), carriers, "inner")
@@ -66,14 +66,16 @@ def rejected_flights(flights: DataFrame, carriers: DataFrame) -> DataFrame:
         "origin": F.col("origin").isNotNull(),
     }
     reasons = F.concat_ws(",", *[F.when(~check, name) for name, check in passed.items()])
-    checked = enrich(flights, listed, "unique_carrier", "carrier_code").select(*flights.columns, reasons.alias("reasons"))
-    return checked.where(F.col("reasons") != "")
+    matched = enrich(flights, listed, "unique_carrier", "carrier_code")
+    return matched.select(*flights.columns, reasons.alias("reasons")).where(F.col("reasons") != "")
 
 
-def model_inputs(clean: DataFrame, key: str = "flight_id", *extra: str, late_after: float = LATE_AFTER_MINUTES) -> DataFrame:
-    """The key, the features, the arrival delay and the label: 1.0 for a late flight, else 0.0."""
+def model_inputs(
+    clean: DataFrame, keep: Sequence[str] = ("flight_id",), late_after: float = LATE_AFTER_MINUTES
+) -> DataFrame:
+    """The `keep` columns, the features, the arrival delay and the label: 1.0 if late, else 0.0."""
     label = threshold_label(F.col("arr_delay"), late_after).alias(LABEL)
-    return clean.select(key, *extra, *FLIGHT_FEATURES.columns, "arr_delay", label)
+    return clean.select(*keep, *FLIGHT_FEATURES.columns, "arr_delay", label)
 
 
 def training_sample(
@@ -87,4 +89,4 @@ def training_sample(
 
     The sample depends on the key alone, so it is drawn first and only its rows are cleaned.
     """
-    return model_inputs(clean_flights(sample_rows(flights, fraction, seed, key), carriers), key)
+    return model_inputs(clean_flights(sample_rows(flights, fraction, seed, key), carriers), [key])

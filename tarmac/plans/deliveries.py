@@ -39,7 +39,7 @@ def typed_records(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's `kind`: blank, header, good or malformed. Field values are not judged."""
+    """Add each line's `kind`: blank, header, good or malformed. Field values play no part."""
     line = F.col("line")
     kind = (
         F.when(is_blank(line), "blank")

@@ -1,4 +1,4 @@
-"""How good a model is, judged on scored flights: rows with a `margin`, a `probability` and a label."""
+"""How good a model is, measured on scored flights: rows with a `margin`, a `probability` and a label."""
 
 from collections.abc import Sequence
 
@@ -24,14 +24,9 @@ CUT_OFF_PERCENTS = range(5, 100, 5)
 BASELINE_SCORES = (*FLIGHT_FEATURES.numeric, "dep_delay")
 
 
-def gate_status(area: Column, threshold: float = MIN_AUROC) -> Column:
-    """A null AUROC fails, so that a test set without both classes cannot release a model."""
-    return F.when(area >= threshold, PASSED).otherwise(FAILED)
-
-
 def quality_gate(scored: DataFrame, threshold: float = MIN_AUROC) -> DataFrame:
     """One row: `test_rows`, the exact `auroc` and the gate's `status`."""
-    return auroc(scored).select(_rows().alias("test_rows"), "auroc", gate_status(F.col("auroc"), threshold).alias("status"))
+    return auroc(scored).select(_rows().alias("test_rows"), "auroc", _status(threshold))
 
 
 def gate_each(models: LinearModels, test: DataFrame, threshold: float = MIN_AUROC) -> DataFrame:
@@ -42,7 +37,7 @@ def gate_each(models: LinearModels, test: DataFrame, threshold: float = MIN_AURO
         F.col("positives").alias("late_rows"),
         F.col("negatives").alias("other_rows"),
         "auroc",
-        gate_status(F.col("auroc"), threshold).alias("status"),
+        _status(threshold),
     )
 
 
@@ -71,7 +66,9 @@ def compare_models(models: LinearModels, test: DataFrame) -> DataFrame:
 def segment_auroc(scored: DataFrame) -> DataFrame:
     """The AUROC within each carrier and each origin, to find where the model ranks badly."""
     segments = auroc(stack_categories(scored, FLIGHT_FEATURES, "margin", LABEL), ["feature", "category"])
-    return segments.select("feature", "category", _rows().alias("test_rows"), F.col("positives").alias("late_rows"), "auroc")
+    return segments.select(
+        "feature", "category", _rows().alias("test_rows"), F.col("positives").alias("late_rows"), "auroc"
+    )
 
 
 def column_baselines(clean: DataFrame, scores: Sequence[str] = BASELINE_SCORES) -> DataFrame:
@@ -112,8 +109,9 @@ def calibration(scored: DataFrame, groups: int = 10) -> DataFrame:
     positions, which is then shared out among the groups it reaches into.
     """
     copies, late = F.col("copies"), F.col("late").cast("int")
+    flights = scored.groupBy("margin", "flight_id", "probability", _labelled_late().alias("late"))
     runs, totals = running_totals(
-        scored.groupBy("margin", "flight_id", "probability", _labelled_late().alias("late")).agg(F.count("*").alias("copies")),
+        flights.agg(F.count("*").alias("copies")),
         order=[F.desc("margin"), F.col("flight_id"), F.col("late")],
         totals={"run_end": copies, "late_so_far": copies * late},
     )
@@ -126,7 +124,8 @@ def calibration(scored: DataFrame, groups: int = 10) -> DataFrame:
         return F.expr(f"(({group}) * {row_count} + {groups - 1}) div {groups}")
 
     reached = F.explode(F.sequence(group_at("run_end - copies"), group_at("run_end - 1")))
-    share = F.least(F.col("run_end"), first_position("group + 1")) - F.greatest(F.col("run_end") - copies, first_position("group"))
+    run_start, run_end = F.col("run_end") - copies, F.col("run_end")
+    share = F.least(run_end, first_position("group + 1")) - F.greatest(run_start, first_position("group"))
     rows, late_rows = F.sum("share"), F.sum(F.col("share") * late)
     return (
         runs.withColumn("group", reached)
@@ -143,6 +142,11 @@ def calibration(scored: DataFrame, groups: int = 10) -> DataFrame:
     )
 
 
+def _status(threshold: float) -> Column:
+    """A null AUROC fails, so that a test set without both classes cannot release a model."""
+    return F.when(F.col("auroc") >= threshold, PASSED).otherwise(FAILED).alias("status")
+
+
 def _labelled_late() -> Column:
     return F.col(LABEL).eqNullSafe(1)
 

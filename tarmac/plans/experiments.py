@@ -59,13 +59,15 @@ def learning_curve(
         return {pct: ModelSpec([part for part in parts if part <= pct]) for pct in percents}
 
     bucketed = train.withColumn("bucket", sample_bucket("flight_id", seed))
-    smallest_sample = F.coalesce(*[F.when(F.col("bucket") * 100 < pct * BUCKETS, pct) for pct in sorted({*percents, 100})])
+    samples = [F.when(F.col("bucket") * 100 < pct * BUCKETS, pct) for pct in sorted(percents) if pct < 100]
+    smallest_sample = F.coalesce(*samples, F.lit(100))
     fitted = fit_models(bucketed, FLIGHT_FEATURES, plan, smallest_sample, tolerance=OVERALL)
     results = [
         (pct, fitted.training[pct].rows, fitted.training[pct].positives, own.auroc)
         for pct, own in _test(fitted, fitted.models.score(test)).items()
     ]
-    return local_table(train.sparkSession, results, "sample_pct int, train_rows bigint, train_late bigint, auroc double")
+    schema = "sample_pct int, train_rows bigint, train_late bigint, auroc double"
+    return local_table(train.sparkSession, results, schema)
 
 
 def ablation(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -79,9 +81,11 @@ def ablation(train: DataFrame, test: DataFrame) -> DataFrame:
     tests = _test(fitted, fitted.models.score(test))
     full = tests[0].auroc
     results = [
-        (left_out[number], own.rows, own.auroc, None if full is None else full - own.auroc) for number, own in tests.items()
+        (left_out[number], own.rows, own.auroc, None if full is None else full - own.auroc)
+        for number, own in tests.items()
     ]
-    return local_table(train.sparkSession, results, "left_out string, test_rows bigint, auroc double, auroc_drop double")
+    schema = "left_out string, test_rows bigint, auroc double, auroc_drop double"
+    return local_table(train.sparkSession, results, schema)
 
 
 def cross_validation(
@@ -102,7 +106,7 @@ def cross_validation(
             for fold in range(folds)
         }
 
-    rows = materialise(labelled.select(fold_number("flight_id", folds, seed).alias("fold"), *FLIGHT_FEATURES.columns, LABEL))
+    rows = labelled.withColumn("fold", fold_number("flight_id", folds, seed))
     fitted = fit_models(rows, FLIGHT_FEATURES, plan, F.col("fold"))
     held_out = repeat_for(rows, "first", first.values(), "int").withColumn("model", F.col("first") + F.col("fold"))
     scored = fitted.models.score_assigned(held_out)
@@ -115,7 +119,8 @@ def cross_validation(
         means.append((float(penalty), _mean(fold_losses), _mean([tests[model].auroc for model in models])))
     best = max(((area, penalty) for penalty, _, area in means if area is not None), default=None)
     results = [(penalty, loss, area, (area, penalty) == best) for penalty, loss, area in means]
-    return local_table(labelled.sparkSession, results, "penalty double, mean_log_loss double, mean_auroc double, is_best boolean")
+    schema = "penalty double, mean_log_loss double, mean_auroc double, is_best boolean"
+    return local_table(labelled.sparkSession, results, schema)
 
 
 def models_per_group(train: DataFrame, test: DataFrame, group: str, penalty: float = RIDGE_PENALTY) -> DataFrame:
@@ -132,7 +137,8 @@ def models_per_group(train: DataFrame, test: DataFrame, group: str, penalty: flo
     models = fit_models(train, features, plan, F.col(group), f"`{group}` {dict(train.dtypes)[group]}").models
 
     columns, trains = [group, *features.columns, LABEL], F.col("trains")
-    both = features.trainable(train).select(*columns, F.lit(True).alias("trains")).union(test.select(*columns, F.lit(False)))
+    trained_on = features.trainable(train).select(*columns, F.lit(True).alias("trains"))
+    both = trained_on.union(test.select(*columns, F.lit(False)))
     train_rows = F.count_if(trains)
     has_both_classes = F.count_if(trains & (F.col(LABEL) == 1)).between(1, train_rows - 1)
     return (

@@ -70,7 +70,7 @@ def column_profile(
     name = F.lit(list(columns))[F.col("position")]
     is_null = F.col("integer").isNull() & F.col("text").isNull()
     is_measure = name.isin(*measures)
-    number = F.coalesce(F.col("integer").cast("double"), F.when(is_measure, lenient_float(F.col("text"))).cast("double"))
+    number = F.when(is_measure, lenient_float(F.col("text")).cast("double")).otherwise(F.col("integer").cast("double"))
     profile = values.groupBy(name.alias("column_name")).agg(
         F.sum(F.when(is_null, F.col("count"))).alias("null_values"),
         F.count_if(~is_null).alias("distinct_values"),
@@ -89,11 +89,15 @@ def split_leakage(split: DataFrame) -> DataFrame:
     model is then tested on a flight it has seen. A row that lacks a departure field has no twin.
     """
     trains = F.col("split") == "train"
-    departures = split.groupBy(*DEPARTURE_FIELDS).agg(F.count_if(~trains).alias("tested"), F.bool_or(trains).alias("trained"))
+    departures = split.groupBy(*DEPARTURE_FIELDS).agg(
+        F.count_if(~trains).alias("tested"), F.bool_or(trains).alias("trained")
+    )
     identified = reduce(and_, [F.col(name).isNotNull() for name in DEPARTURE_FIELDS])
     test_rows, leaked_rows = F.sum("tested"), F.sum(F.when(identified & F.col("trained"), F.col("tested")).otherwise(0))
     return departures.groupBy(F.col("unique_carrier").alias("carrier_code")).agg(
-        test_rows.alias("test_rows"), leaked_rows.alias("leaked_rows"), percent(leaked_rows, test_rows).alias("leaked_pct")
+        test_rows.alias("test_rows"),
+        leaked_rows.alias("leaked_rows"),
+        percent(leaked_rows, test_rows).alias("leaked_pct"),
     )
 
 

@@ -73,8 +73,10 @@ def subtotals(clean: DataFrame) -> DataFrame:
     """
     parts = ("total_flights", "late_flights", "dep_delay_sum", "dep_delay_count", "arr_delay_sum", "arr_delay_count")
     finest = clean.groupBy(*_DASHBOARD_DIMENSIONS).agg(*figures(*parts))
-    letters = F.concat_ws("", *[F.when(F.grouping(name) == 0, letter) for name, letter in _DASHBOARD_DIMENSIONS.items()])
-    cube = finest.cube(*_DASHBOARD_DIMENSIONS).agg(letters.alias("letters"), *[F.sum(name).alias(name) for name in parts])
+    letters = [F.when(F.grouping(name) == 0, letter) for name, letter in _DASHBOARD_DIMENSIONS.items()]
+    cube = finest.cube(*_DASHBOARD_DIMENSIONS).agg(
+        F.concat_ws("", *letters).alias("letters"), *[F.sum(name).alias(name) for name in parts]
+    )
     return cube.select(
         F.when(F.col("letters") == "", "all").otherwise(F.col("letters")).alias("grouped_by"),
         *_DASHBOARD_DIMENSIONS,

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac import files
 from tarmac.schemas import TABLES
-from tarmac.sources import files
 
 # Bounds a micro-batch, so that a stream works through a backlog in restartable steps.
 FILES_PER_BATCH = 1_000

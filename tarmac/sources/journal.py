@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tarmac.sources import files
+from tarmac import files
 
 _ENTRY_NAME = re.compile(r"(\d+)\.json")
 

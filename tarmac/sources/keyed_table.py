@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarmac import files
 from tarmac.operators.ranking import latest_per_key
-from tarmac.sources import files
 from tarmac.sources.journal import Journal
 
 DELETED = "deleted"
 _VERSION = "_version"
+_FOLDER_PREFIX = "rows-"
 
 # Changes are folded into the base once they reach this share of its size. Rewriting then costs a
 # constant factor of what was committed, however large the table grows.
@@ -106,6 +107,16 @@ class KeyedTable:
         changes = paired.where(~F.col("old").eqNullSafe(F.col("new")))
         return self.upsert(changes.select(*self.keys, "new.*", F.col("new").isNull().alias(DELETED)), version)
 
+    def unused_folders(self, oldest_needed: int) -> list[str]:
+        """The folders of rows that no version from `oldest_needed` on reads, for a retention job.
+
+        Ask while no commit is under way. A stream needs the version before its latest to recover.
+        """
+        entries = map(self._entry, range(oldest_needed, self._journal.next_number()))
+        used = {part["folder"] for entry in entries for part in (entry["base"], *entry["changes"])}
+        stored = [name for name in files.list_names(self._spark, self.path) if name.startswith(_FOLDER_PREFIX)]
+        return [files.join(self.path, name) for name in sorted(stored) if name not in used]
+
     def _entry(self, version: int | None) -> dict:
         number = self.latest_version() if version is None else version
         if number is None or not self.has(number):
@@ -142,7 +153,7 @@ class KeyedTable:
         return self._spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*folders)
 
     def _write(self, rows: DataFrame) -> dict:
-        folder = f"rows-{uuid.uuid4().hex}"
+        folder = _FOLDER_PREFIX + uuid.uuid4().hex
         path = files.join(self.path, folder)
         rows.write.parquet(path)
         return {"folder": folder, "bytes": files.size_in_bytes(self._spark, path)}

@@ -5,9 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac import files
 from tarmac.functions.hashing import row_text
 from tarmac.schemas import CSV_COLUMNS, RECORD_FIELDS
-from tarmac.sources import files
 from tarmac.sources.tables import read_csv, read_table, rename_columns
 
 # No report or model of the three stages reads these, so an extract may leave them out.

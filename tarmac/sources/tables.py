@@ -3,10 +3,12 @@
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarmac import files
+
 # Quotes inside a field are doubled, as in RFC 4180 and as spreadsheet tools expect.
 _CSV_DIALECT = {"header": True, "escape": '"'}
 
@@ -24,7 +26,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows as a Parquet table, replacing earlier output, and return the stored table."""
-    rows.write.parquet(path, mode="overwrite")
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -43,7 +45,7 @@ def read_csv(
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows as CSV files with a header, replacing earlier output, and read them back."""
-    rows.write.options(**_CSV_WRITING).csv(path, mode="overwrite")
+    _replacing(rows, path).options(**_CSV_WRITING).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema, **_CSV_READING_BACK)
 
 
@@ -60,7 +62,7 @@ def write_report(report: DataFrame, path: str, order: Sequence[Column]) -> DataF
 
 def write_metrics(metrics: DataFrame, path: str) -> DataFrame:
     """Store a metrics row as JSON, nulls included, replacing earlier metrics, and read it back."""
-    metrics.repartition(1).write.json(path, mode="overwrite", ignoreNullFields=False)
+    _replacing(metrics.repartition(1), path).json(path, ignoreNullFields=False)
     return read_metrics(metrics.sparkSession, path, metrics.schema)
 
 
@@ -72,3 +74,8 @@ def rename_columns(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Rename those of the given columns that exist, ignoring case and padding in the old names."""
     wanted = {old.lower(): new for old, new in names.items()}
     return rows.toDF(*[wanted.get(name.strip().lower(), name) for name in rows.columns])
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    files.require_replaceable(rows.sparkSession, path)
+    return rows.write.mode("overwrite")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tarmac import files
 from tarmac.operators.sampling import SAMPLE_FRACTION, SEED, sample_rows
 from tarmac.plans.cleaning import clean_flights, model_inputs
 from tarmac.plans.deliveries import line_fields
 from tarmac.plans.reports import DAILY_REPORT
-from tarmac.sources import files
 from tarmac.sources.catalog import load, load_stream
 from tarmac.sources.keyed_table import KeyedTable
 from tarmac.sources.tables import read_table
@@ -31,10 +31,12 @@ def start_training_set(
 ) -> StreamingQuery:
     """Append a labelled sample of arriving CSV lines to a Parquet table. Only sampled lines are parsed."""
     records = line_fields(sample_rows(lines, fraction, seed, key="line_id"))
-    return start_append(model_inputs(clean_flights(records, carriers), "line_id"), folder, TRAINING_SET, every)
+    return start_append(model_inputs(clean_flights(records, carriers), ["line_id"]), folder, TRAINING_SET, every)
 
 
-def start_daily_report(flights: DataFrame, carriers: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_daily_report(
+    flights: DataFrame, carriers: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the daily report equal to the batch one. Its state is a few sums per date."""
     report = DAILY_REPORT.of(clean_flights(flights, carriers))
     return start_upsert(report, daily_report_table(flights.sparkSession, folder), every)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarmac import files
 from tarmac.functions.measures import percent, rounded_mean, rounded_ratio
 from tarmac.functions.parsing import lenient_float
 from tarmac.plans.cleaning import with_carriers
 from tarmac.plans.corrections import MESSAGE_ORDER, latest_messages
 from tarmac.plans.figures import is_cancelled
 from tarmac.schemas import RECORD_FIELDS
-from tarmac.sources import files
 from tarmac.sources.catalog import load, load_stream
 from tarmac.sources.keyed_table import DELETED, KeyedTable
 from tarmac.streaming.runner import once_per_key, start_upsert
@@ -49,7 +49,9 @@ def start_current_flights(feed: DataFrame, folder: str, every: str | None = None
     return start_upsert(records, current_flights_table(feed.sparkSession, folder), every)
 
 
-def start_carrier_scorecard(feed: DataFrame, carriers: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_carrier_scorecard(
+    feed: DataFrame, carriers: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep a scorecard of the current flights, cancelled ones included.
 
     A batch takes back what its flights contributed before and adds what they contribute now. The

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarmac import files
 from tarmac.models import store
 from tarmac.models.features import FLIGHT_FEATURES, LABEL
 from tarmac.models.online import update_model
 from tarmac.plans.cleaning import model_inputs, typed_flights
-from tarmac.sources import files
 from tarmac.sources.catalog import load, load_stream
 from tarmac.sources.journal import Journal
 from tarmac.sources.keyed_table import KeyedTable
@@ -46,7 +46,7 @@ def start_model_updates(feed: DataFrame, store_path: str, folder: str, every: st
         state = files.join("model_state", str(batch_id))
         write_table(update.weights, files.join(folder, state, "weights"))
         write_table(update.evidence, files.join(folder, state, "evidence"))
-        log.info("batch %d: learned from %d flights, on which log loss was %.4f", batch_id, update.rows, update.log_loss_before)
+        log.info("batch %d: %d flights, log loss %.4f before learning", batch_id, update.rows, update.log_loss_before)
         return {
             "state": state,
             "model_version": model.names[0] + 1,
@@ -59,7 +59,8 @@ def start_model_updates(feed: DataFrame, store_path: str, folder: str, every: st
             journal.add(batch_id, learn(batch_id))
         entry = journal.read(batch_id)
         if entry["model_version"] is not None:
-            store.register(read_table(spark, files.join(folder, entry["state"], "weights")), store_path, entry["model_version"])
+            weights = read_table(spark, files.join(folder, entry["state"], "weights"))
+            store.register(weights, store_path, entry["model_version"])
 
     typed = typed_flights(feed).withColumnRenamed("unique_carrier", "carrier_code")
     records = current_records(typed, [*FLIGHT_FEATURES.columns, "arr_delay"])
@@ -82,5 +83,5 @@ def _changed_outcomes(outcomes: KeyedTable, version: int) -> DataFrame:
     """The flights whose features or label are new in this version."""
     arrived = outcomes.difference(version).where(F.col("arr_delay").isNotNull())
     columns = ["flight_id", *FLIGHT_FEATURES.columns, LABEL]
-    net = model_inputs(arrived, "flight_id", "sign").groupBy(*columns).agg(F.sum("sign").alias("sign"))
+    net = model_inputs(arrived, ["flight_id", "sign"]).groupBy(*columns).agg(F.sum("sign").alias("sign"))
     return net.where(F.col("sign") > 0).select(*columns)

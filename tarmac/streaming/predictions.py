@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarmac import files
 from tarmac.functions.logistic import threshold_label
 from tarmac.functions.parsing import is_float
 from tarmac.jobs.inputs import load_current_model
@@ -14,7 +15,6 @@ from tarmac.operators.roc import auroc
 from tarmac.plans.corrections import MESSAGE_ORDER
 from tarmac.plans.schedule import lateness_outlook, schedule_features
 from tarmac.schemas import LATE_AFTER_MINUTES
-from tarmac.sources import files
 from tarmac.sources.catalog import load_stream
 from tarmac.sources.keyed_table import DELETED, KeyedTable
 from tarmac.streaming.runner import once_per_key, start_append, start_upsert
@@ -40,7 +40,9 @@ def monitor_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, files.join(folder, "model_monitor"), _MONTH)
 
 
-def start_predictions(schedule: DataFrame, model: LinearModels, folder: str, every: str | None = None) -> StreamingQuery:
+def start_predictions(
+    schedule: DataFrame, model: LinearModels, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Append each scheduled flight's prediction to a Parquet table once, however often it arrives."""
     predictions = model.score(schedule_features(schedule)).select(*_PREDICTION_COLUMNS)
     return start_append(once_per_key(predictions, "flight_id"), folder, PREDICTIONS, every)
@@ -99,15 +101,16 @@ def stream_model_monitor(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _predictions_with_outcomes(schedule: DataFrame, feed: DataFrame, model: LinearModels) -> DataFrame:
     """Flights that have both, marked deleted while the outcome is withdrawn or lacks an arrival delay."""
-    predictions = model.score(schedule_features(schedule)).select("flight_id", F.struct(*_MONTH, "margin").alias("scored"))
     arrived = ~F.col("withdrawn").eqNullSafe(True) & is_float(F.col("arr_delay"))
-    label = F.when(arrived, threshold_label(F.col("arr_delay").try_cast("float"), LATE_AFTER_MINUTES)).alias(LABEL)
-    outcomes = feed.where(F.col("flight_id").isNotNull()).select("flight_id", F.struct(*MESSAGE_ORDER, label).alias("outcome"))
-    flights = (
+    label = F.when(arrived, threshold_label(F.col("arr_delay").try_cast("float"), LATE_AFTER_MINUTES))
+    scored, outcome = F.struct(*_MONTH, "margin"), F.struct(*MESSAGE_ORDER, label.alias(LABEL))
+    predictions = model.score(schedule_features(schedule)).select("flight_id", scored.alias("scored"))
+    outcomes = feed.where(F.col("flight_id").isNotNull()).select("flight_id", outcome.alias("outcome"))
+    return (
         predictions.unionByName(outcomes, allowMissingColumns=True)
         .groupBy("flight_id")
         .agg(F.first("scored", ignorenulls=True).alias("scored"), F.max("outcome").alias("outcome"))
+        .where(F.col("scored").isNotNull() & F.col("outcome").isNotNull())
+        .select("flight_id", "scored.*", f"outcome.{LABEL}")
+        .withColumn(DELETED, F.col(LABEL).isNull())
     )
-    label = F.col("outcome")[LABEL]
-    both = flights.where(F.col("scored").isNotNull() & F.col("outcome").isNotNull())
-    return both.select("flight_id", "scored.*", label.alias(LABEL), label.isNull().alias(DELETED))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tarmac.sources import files
+from tarmac import files
 from tarmac.sources.keyed_table import KeyedTable
 
 # State without a watermark grows with the data, so it belongs on disk and not on the heap.

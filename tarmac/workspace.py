@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tarmac import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/tarmac/{purpose}-{uuid.uuid4().hex}"
+    return files.join(shared_folder(spark), "tarmac", f"{purpose}-{uuid.uuid4().hex}")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -40,10 +42,14 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, safe from executor loss."""
+    """Compute the rows once and keep them in the shared folder until the application ends.
+
+    Unlike a cache, they survive the loss of any executor and are never computed a second time.
+    """
     spark = rows.sparkSession
     path = fresh_folder(spark, "intermediate")
     rows.write.parquet(path)
+    files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

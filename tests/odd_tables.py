@@ -30,7 +30,11 @@ CARRIERS = [
 ]
 CODES = ["AA", "AB", "BB", "GG", "HH", "NN", "NA", "aa", "LF", "", "UU"]
 ORIGINS = ["XXA", "XXB", "xxa", " XXA", "XXA ", "NA", "", "NaN", "__unknown", "X,\"Y", "Ｘ", "\U0001d4b3", "L" * 400]
-UNREADABLE = [None, "NA", "NaN", "", " ", "12 min", "1,204", "Infinity", "-inf", "5d", "0x1p3", "\t5", "5\n", "−5", "٣", "1e99", "+", "."]
+UNREADABLE = [
+    *[None, "NA", "NaN", "", " ", "12 min", "1,204", "−5", "٣", "+", "."],
+    # A plain cast would take these.
+    *["Infinity", "-inf", "5d", "0x1p3", "\t5", "5\n", "1e99"],
+]
 READABLE = ["+12", " 7 ", "0630", "15", "15.0", "15.5", "1e2", "-0", ".5", "16.", "-1440", "2.5E1"]
 
 _START = datetime(2025, 3, 30, 0, 0)
@@ -116,7 +120,8 @@ def csv_line(values, quote_all: bool = False) -> str:
 
 def _flights(rng: random.Random) -> list[dict]:
     records = [record(rng) for _ in range(4000)]
-    repeated = dict(zip(RECORD_FIELDS, [2020, 2, 29, 900, "BB", 1, "T1", "XXB", None, "300", "NA", "16", 0], strict=True))
+    values = [2020, 2, 29, 900, "BB", 1, "T1", "XXB", None, "300", "NA", "16", 0]
+    repeated = dict(zip(RECORD_FIELDS, values, strict=True))
     records += [repeated | {"arr_delay": rng.choice(["16", "16.0", "3"])} for _ in range(1500)]
     records += [rng.choice(records) | rng.choice([{}, {"tail_num": None}]) for _ in range(100)]
     rng.shuffle(records)
@@ -160,7 +165,8 @@ def _lines(rng: random.Random) -> list[dict]:
         values = (values + ["note", ""])[: rng.choice([13] * 20 + [1, 4, 12, 14, 15])]
         return csv_line(values, quote_all=rng.random() < 0.1)
 
-    big = [CSV_HEADER, *[data_line() for _ in range(2500)], "", "   ", CSV_HEADER, "Year,1,2,900,AA,1,T,XXA,XXB,1,2,3,0"]
+    like_a_header = "Year,1,2,900,AA,1,T,XXA,XXB,1,2,3,0"
+    big = [CSV_HEADER, *[data_line() for _ in range(2500)], "", "   ", CSV_HEADER, like_a_header]
     small = [CSV_HEADER, *[data_line() for _ in range(30)]]
     contents = {
         "big.csv": big,
@@ -169,7 +175,12 @@ def _lines(rng: random.Random) -> list[dict]:
         "one_more_copy.csv": [*small, small[1]],
         "other_copy.csv": [*small, small[2]],
         "only_header": [CSV_HEADER],
-        "own_header.csv": ['a,"b,c",d,e,f,g,h', "1,2147483648, 1,NaN,,NA,1", '-0,"+5",2,1.5,"",1,99999999999999999999,9', "7"],
+        "own_header.csv": [
+            'a,"b,c",d,e,f,g,h',
+            "1,2147483648, 1,NaN,,NA,1",
+            '-0,"+5",2,1.5,"",1,99999999999999999999,9',
+            "7",
+        ],
         "starts_late.csv": small[:5],
     }
     numbered = [

@@ -71,7 +71,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal in column names, column types and rows, in any order."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for actual_row, expected_row in zip(rows_of(actual), rows_of(expected), strict=True):
         assert all(map(_close, actual_row, expected_row)), f"{actual_row} != {expected_row}"

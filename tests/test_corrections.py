@@ -10,8 +10,8 @@ RAW = {name: TABLES[name] for name in ("flights", "carriers")}
 
 
 def test_feed_may_be_merged_in_any_parts_and_again(spark, odd_dir, tmp_path):
-    for part in (2, 0, 1, 0):
-        folder = write_tables(tmp_path / f"part_{len(list(tmp_path.iterdir()))}", RAW | {"flight_feed": TABLES["flight_feed"][part::3]})
+    for run, part in enumerate((2, 0, 1, 0)):
+        folder = write_tables(tmp_path / f"run_{run}", RAW | {"flight_feed": TABLES["flight_feed"][part::3]})
         merged = corrections.merge_flight_corrections(spark, folder, tmp_path / "out")
     assert_same(merged, run_sql(odd_dir, STATEMENTS["merge_flight_corrections"]))
     archive = KeyedTable(spark, str(tmp_path / "out" / "archive"), ["flight_id"])
@@ -22,7 +22,8 @@ def test_report_follows_a_growing_feed_and_then_stays_as_it_is(spark, tmp_path):
     folder, out = write_tables(tmp_path / "data", RAW), tmp_path / "out"
     for messages in (TABLES["flight_feed"][::2], TABLES["flight_feed"][1::2], []):
         add_file(folder, "flight_feed", messages)
-        assert_same(corrections.refresh_daily_report(spark, folder, out), run_sql(folder, STATEMENTS["refresh_daily_report"]))
+        rebuilt = run_sql(folder, STATEMENTS["refresh_daily_report"])
+        assert_same(corrections.refresh_daily_report(spark, folder, out), rebuilt)
     report = KeyedTable(spark, str(out / "corrected_daily_report"), ["flight_date"])
     assert report.written(report.latest_version()).isEmpty()
 
@@ -30,12 +31,15 @@ def test_report_follows_a_growing_feed_and_then_stays_as_it_is(spark, tmp_path):
 def test_refresh_touches_only_the_dates_of_corrected_flights(spark, tmp_path):
     def flight(flight_id: int, day: int, **fields) -> dict:
         when = {"flight_year": 2020, "flight_month": 1, "day_of_month": day, "crs_dep_time": 900}
-        return {"flight_id": flight_id, **when, "unique_carrier": "AA", "origin": "XXA", "distance": "1", "arr_delay": "1", **fields}
+        usual = {"unique_carrier": "AA", "origin": "XXA", "distance": "1", "arr_delay": "1"}
+        return {"flight_id": flight_id, **when, **usual, **fields}
 
     flights = [flight(1, 1), flight(2, 2), flight(3, 3, arr_delay="1e30"), flight(4, 3)]
     feed = [flight(2, 4, message_id=1), flight(3, 3, arr_delay="2", message_id=2)]
     folder = write_tables(tmp_path / "data", RAW | {"flights": flights, "flight_feed": feed})
     result = corrections.refresh_daily_report(spark, folder, tmp_path)
-    assert sorted((row.flight_date.day, *row[2:]) for row in result.collect()) == [(1, 1.0, 1, 1), (3, 1.5, 2, 2), (4, 1.0, 1, 0)]
+    days = sorted((row.flight_date.day, *row[2:]) for row in result.collect())
+    assert days == [(1, 1.0, 1, 1), (3, 1.5, 2, 2), (4, 1.0, 1, 0)]
     written = KeyedTable(spark, str(tmp_path / "corrected_daily_report"), ["flight_date"]).written(1)
-    assert sorted((row.flight_date.day, row.deleted) for row in written.collect()) == [(2, True), (3, False), (4, False)]
+    deleted_by_day = {row.flight_date.day: row.deleted for row in written.collect()}
+    assert deleted_by_day == {2: True, 3: False, 4: False}

@@ -37,9 +37,10 @@ def test_split_marks_four_fifths_for_training_and_loses_nothing(spark, folder):
 
 
 def test_percentiles_are_real_delays_of_nearly_the_right_rank(spark, folder):
-    delays = dict(rows_of(run_sql(folder, f"SELECT origin, list(CAST(arr_delay AS DOUBLE)) FROM {CLEAN} GROUP BY origin")))
+    all_delays = f"SELECT origin, list(CAST(arr_delay AS DOUBLE)) FROM {CLEAN} GROUP BY origin"
+    delays = dict(rows_of(run_sql(folder, all_delays)))
     result = estimates.approx_delay_percentiles(spark, folder).collect()
-    assert {row.origin: row.total_flights for row in result} == {origin: len(values) for origin, values in delays.items()}
+    assert {row.origin: row.total_flights for row in result} == {origin: len(own) for origin, own in delays.items()}
     for row in result:
         values, size = np.array(delays[row.origin]), row.total_flights
         for quantile, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
@@ -63,18 +64,24 @@ def test_distinct_counts_are_close_per_year_and_overall(spark, folder):
 
 def test_distinct_counts_stay_close_for_a_large_fleet(spark):
     flights = spark.range(400_000).selectExpr(
-        "'AA' AS unique_carrier", "int(id % 3) AS flight_year", "string(id % 200000) AS tail_num", "'X' AS origin", "string(null) AS dest"
+        "'AA' AS unique_carrier",
+        "int(id % 3) AS flight_year",
+        "string(id % 200000) AS tail_num",
+        "'X' AS origin",
+        "string(null) AS dest",
     )
     (overall,) = distinct_traffic(flights).where("flight_year IS NULL").collect()
     assert (overall.total_flights, overall.aircraft, overall.routes) == (400_000, pytest.approx(200_000, rel=0.03), 0)
 
 
 def test_preview_is_within_its_stated_error(spark, folder):
-    exact = rows_of(run_sql(folder, f"SELECT carrier_code, count(*), avg(CAST(arr_delay > 15 AS INT)) FROM {CLEAN} GROUP BY 1"))
+    shares = f"SELECT carrier_code, count(*), avg(CAST(arr_delay > 15 AS INT)) FROM {CLEAN} GROUP BY carrier_code"
+    exact = rows_of(run_sql(folder, shares))
     result = {row.carrier_code: row for row in estimates.sampled_carrier_estimates(spark, folder).collect()}
     for row in result.values():
         assert row.est_flights == 10 * row.sample_rows
-        assert row.std_error == pytest.approx(math.sqrt(0.9 * row.est_late_share * (1 - row.est_late_share) / row.sample_rows))
+        variance = row.est_late_share * (1 - row.est_late_share)
+        assert row.std_error == pytest.approx(math.sqrt(0.9 * variance / row.sample_rows))
     for code, size, share in exact:
         if size >= 1000:
             assert abs(result[code].est_flights - size) <= 15 * math.sqrt(size)

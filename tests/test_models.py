@@ -23,7 +23,7 @@ from tests.support import assert_same, physical_plan, rows_of
 def test_vocabulary_ranks_by_frequency_then_by_code_point(spark):
     train = local_table(spark, [("z",), ("z",), ("b",), ("a",), (None,)], "code string")
     vocabulary = Vocabulary.learn(train, Features((), ("code",)))
-    assert rows_of(vocabulary.table()) == [("code", 0, "z", 2), ("code", 1, "a", 1), ("code", 2, "b", 1), ("code", 3, None, 0)]
+    assert rows_of(vocabulary.table().drop("feature")) == [(0, "z", 2), (1, "a", 1), (2, "b", 1), (3, None, 0)]
     indexed = vocabulary.index(local_table(spark, [("b",), ("new",), (None,)], "code string"))
     assert rows_of(indexed) == [(None, 3), ("b", 2), ("new", 3)]
     assert vocabulary.width("code") == 4
@@ -33,12 +33,14 @@ def test_vocabulary_builds_the_same_vectors_as_the_classifier(spark, odd_dir):
     train, test = load(spark, odd_dir, "labelled_flights"), load(spark, odd_dir, "holdout_flights").distinct()
     stages = classifier.encoding_stages(FLIGHT_FEATURES.numeric, {name: name for name in FLIGHT_FEATURES.categorical})
     vectors = Pipeline(stages=stages).fit(train).transform(test).withColumn("vector", vector_to_array("features"))
-    entries = vectors.select("flight_id", F.posexplode("vector").alias("slot", "slot_value"), F.size("vector").alias("width"))
-    assert_same(Vocabulary.learn(train, FLIGHT_FEATURES).vector_entries(test, "flight_id"), entries.where("slot_value != 0"))
+    entry, width = F.posexplode("vector").alias("slot", "slot_value"), F.size("vector").alias("width")
+    expected = vectors.select("flight_id", entry, width).where("slot_value != 0")
+    assert_same(Vocabulary.learn(train, FLIGHT_FEATURES).vector_entries(test, "flight_id"), expected)
 
 
 def test_only_null_and_nan_features_stop_a_row_from_being_scored(spark):
-    rows = local_table(spark, [(1.0, 0.0), (None, 0.0), (math.nan, 0.0), (math.inf, 0.0), (2.0, None)], "x double, label double")
+    values = [(1.0, 0.0), (None, 0.0), (math.nan, 0.0), (math.inf, 0.0), (2.0, None)]
+    rows = local_table(spark, values, "x double, label double")
     assert [row.x for row in Features(("x",)).scorable(rows).collect()] == [1.0, math.inf, 2.0]
     assert [row.x for row in Features(("x",)).trainable(rows).collect()] == [1.0]
 
@@ -54,7 +56,8 @@ def test_weights_table_scores_as_the_classifier_does(spark, odd_dir, tmp_path):
 def test_one_categorical_feature_predicts_each_category_s_late_rate(spark):
     rows = local_table(spark, [("a", 1.0), *[("a", 0.0)] * 3, *[("", 1.0)] * 2, ("", 0.0)], "code string, label double")
     model = classifier.fit_classifier(rows, Features((), ("code",)), maxIter=100, tol=1e-12)
-    assert dict(classifier.score(model, rows).select("code", "probability").collect()) == pytest.approx({"a": 1 / 4, "": 2 / 3})
+    probabilities = dict(classifier.score(model, rows).select("code", "probability").collect())
+    assert probabilities == pytest.approx({"a": 1 / 4, "": 2 / 3})
 
 
 def test_too_many_categories_are_refused_before_they_are_collected(spark, monkeypatch):
@@ -98,7 +101,8 @@ def test_null_and_unseen_categories_add_nothing(spark):
     rows = [(code, float(label)) for code, labels in {"a": "1110", "b": "1000", None: "10"}.items() for label in labels]
     model = fit_model(local_table(spark, rows, "code string, label double"), Features((), ("code",)))
     scored = model.score(local_table(spark, [("a",), ("b",), (None,), ("new",)], "code string"))
-    assert dict(scored.select("code", "probability").collect()) == pytest.approx({"a": 0.75, "b": 0.25, None: 0.5, "new": 0.5}, abs=1e-6)
+    probabilities = dict(scored.select("code", "probability").collect())
+    assert probabilities == pytest.approx({"a": 0.75, "b": 0.25, None: 0.5, "new": 0.5}, abs=1e-6)
 
 
 def test_three_categorical_features_are_fitted_together(spark, odd_dir):
@@ -133,7 +137,9 @@ def test_store_adds_versions_and_never_changes_one(spark, tmp_path):
     path = str(tmp_path / "store")
     weights = [local_table(spark, [("intercept", None, value)], WEIGHT_COLUMNS) for value in (1.0, 2.0, 3.0)]
     assert store.highest_version(spark, path) is None
-    assert [store.register(weights[0], path), store.register(weights[1], path), store.register(weights[2], path, version=2)] == [1, 2, 2]
+    assert store.register(weights[0], path) == 1
+    assert store.register(weights[1], path) == 2
+    assert store.register(weights[2], path, version=2) == 2
     assert rows_of(store.read_store(spark, path)) == [(1, "intercept", None, 1.0), (2, "intercept", None, 2.0)]
     with pytest.raises(ValueError, match="empty"):
         store.current_version(store.read_store(spark, path).limit(0))

@@ -43,7 +43,8 @@ def test_lenient_float(spark, either_ansi_mode):
 
 
 def test_shortcut_for_short_numbers_accepts_exactly_the_decimal_ones(spark):
-    texts = ["".join(letters) for size in range(6) for letters in product("19+-. \tedxp0", repeat=size) if size < 5 or "x" in letters]
+    spellings = ("".join(letters) for size in range(6) for letters in product("19+-. \tedxp0", repeat=size))
+    texts = [text for text in spellings if len(text) < 5 or "x" in text]
     rows, text = local_table(spark, [(text,) for text in texts], "text string"), F.col("text")
     by_pattern = parsing.is_decimal(text) & parsing.is_finite(text.try_cast("float"))
     assert rows.where(~parsing.is_float(text).eqNullSafe(by_pattern)).collect() == []
@@ -51,25 +52,36 @@ def test_shortcut_for_short_numbers_accepts_exactly_the_decimal_ones(spark):
 
 def test_lenient_int_truncates_toward_zero(spark, either_ansi_mode):
     cases = {"1.7": 1, "-1.7": -1, " 1e2 ": 100, "2147483647.5": 2147483647, "-2147483648": -2147483648}
-    check(spark, parsing.lenient_int, "text string", cases | dict.fromkeys(["2147483648", "1e999", "NaN", "NA", "", None]))
+    unreadable = dict.fromkeys(["2147483648", "1e999", "NaN", "NA", "", None])
+    check(spark, parsing.lenient_int, "text string", cases | unreadable)
 
 
 def test_impossible_dates_are_null_and_never_roll_over(spark, either_ansi_mode):
     real = [(2020, 2, 29), (2000, 2, 29), (1000, 1, 1), (9999, 12, 31), (2021, 4, 30)]
-    unreal = [(2021, 2, 29), (1900, 2, 29), (2021, 4, 31), (2021, 13, 1), (2021, 0, 1), (2021, 1, 0), (999, 1, 1), (10_000, 1, 1)]
+    unreal = [(2021, 2, 29), (1900, 2, 29), (2021, 4, 31), (2021, 13, 1), (2021, 0, 1), (2021, 1, 0)]
+    out_of_range = [(999, 1, 1), (10_000, 1, 1)]
     incomplete = [(None, 1, 1), (2021, None, 5), (2021, 1, None)]
-    check(spark, parsing.date_from_parts, "y int, m int, d int", {parts: date(*parts) for parts in real} | dict.fromkeys(unreal + incomplete))
+    cases = {parts: date(*parts) for parts in real} | dict.fromkeys(unreal + out_of_range + incomplete)
+    check(spark, parsing.date_from_parts, "y int, m int, d int", cases)
 
 
 def test_clock_hour(spark):
-    check(spark, parsing.clock_hour, "t float", {0.0: 0, 59.0: 0, 630.0: 6, 2359.0: 23, 2400.0: 0, 1275.0: None, 2401.0: None, -5.0: None})
+    cases = {0.0: 0, 59.0: 0, 630.0: 6, 2359.0: 23, 2400.0: 0, 1275.0: None, 2401.0: None, -5.0: None}
+    check(spark, parsing.clock_hour, "t float", cases)
 
 
 def test_csv_fields(spark, either_ansi_mode):
-    cases = {"": [""], "a,,b,": ["a", "", "b", ""], '"a,b","",c': ["a,b", "", "c"], '"a""b",c': ['a""b', "c"], 'a"b,c': ['a"b', "c"]}
+    cases = {
+        "": [""],
+        "a,,b,": ["a", "", "b", ""],
+        '"a,b","",c': ["a,b", "", "c"],
+        '"a""b",c': ['a""b', "c"],
+        'a"b,c': ['a"b', "c"],
+    }
     check(spark, csv_text.split_fields, "line string", cases)
     check(spark, csv_text.count_fields, "line string", {"": 1, "a,b,": 3, '"a,b",c': 2, 'x"a,b"y,c': 2, '"a,b': None})
-    check(spark, lambda line: csv_text.field_value(csv_text.split_fields(line), 1), "line string", {'a,"b""c"': 'b"c', 'a,""': None, "a": None})
+    second_fields = {'a,"b""c"': 'b"c', 'a,""': None, "a": None}
+    check(spark, lambda line: csv_text.field_value(csv_text.split_fields(line), 1), "line string", second_fields)
 
 
 def test_very_long_quoted_fields_are_split(spark):
@@ -89,24 +101,28 @@ def test_log_loss_is_finite_for_any_margin(spark):
 def test_halves_are_rounded_away_from_zero_and_nulls_count_only_in_the_whole(spark):
     rows = local_table(spark, [(2.0,), *[(1.0,)] * 199, *[(None,)] * 600], "x double")
     x = F.col("x")
-    assert tuple(rows.agg(rounded_mean(x), rounded_mean(-x), percent_where(x == 2), rounded_mean(F.when(x > 5, x))).first()) == (1.01, -1.01, 0.13, None)
+    figures = rows.agg(rounded_mean(x), rounded_mean(-x), percent_where(x == 2), rounded_mean(F.when(x > 5, x)))
+    assert rows_of(figures) == [(1.01, -1.01, 0.13, None)]
 
 
 def test_retype_takes_text_and_numbers_alike(spark, either_ansi_mode):
-    rows = local_table(spark, [("1.5", 2.5, 3, "4.9"), ("NA", math.nan, None, "x"), ("1", 1e300, 2**40, None)], "a string, b double, c bigint, d string")
-    assert rows_of(retype(rows, ["a", "b"], ["c", "d"])) == [(None, None, None, None), (1.0, None, None, None), (1.5, 2.5, 3, 4)]
+    values = [("1.5", 2.5, 3, "4.9"), ("NA", math.nan, None, "x"), ("1", 1e300, 2**40, None)]
+    rows = local_table(spark, values, "a string, b double, c bigint, d string")
+    assert rows_of(retype(rows, ["a", "b"], ["c", "d"])) == [(None,) * 4, (1.0, None, None, None), (1.5, 2.5, 3, 4)]
     assert rows_of(retype(rows, ["a", "b"], ["c", "d"], required=["a", "d"])) == [(1.5, 2.5, 3, 4)]
 
 
 def test_incomplete_means_null_or_nan_only(spark):
-    rows = local_table(spark, [(1.0, ""), (math.inf, "NA"), (math.nan, "x"), (None, "x"), (1.0, None)], "number float, text string")
+    values = [(1.0, ""), (math.inf, "NA"), (math.nan, "x"), (None, "x"), (1.0, None)]
+    rows = local_table(spark, values, "number float, text string")
     assert rows_of(drop_incomplete(rows, ["number", "text"])) == rows_of(rows.dropna()) == [(1.0, ""), (math.inf, "NA")]
 
 
 def test_enrich_keeps_unmatched_facts_and_repeats_doubly_listed_ones(spark):
     facts = local_table(spark, [(1, "a"), (2, "A"), (3, None)], "id int, fact_key string")
     lookup = local_table(spark, [("a", "one"), ("a", "one"), (None, "none")], "key string, name string")
-    assert rows_of(enrich(facts, lookup, "fact_key", "key").select("id", "key", "name")) == [(1, "a", "one")] * 2 + [(2, None, None), (3, None, None)]
+    enriched = enrich(facts, lookup, "fact_key", "key").select("id", "key", "name")
+    assert rows_of(enriched) == [(1, "a", "one"), (1, "a", "one"), (2, None, None), (3, None, None)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -121,8 +137,10 @@ def test_lookup_beyond_the_limit_is_joined_without_a_broadcast(spark, how):
 
 @pytest.mark.parametrize("small", [True, False])
 def test_restricting_to_keys_matches_null_with_null(spark, small):
-    facts = local_table(spark, [(1, None, "kept"), (1, 2, "dropped"), (None, None, "dropped")], "a int, b int, fate string")
-    assert rows_of(Lookup(local_table(spark, [(1, None)] * 2, "a int, b int"), small).restrict(facts)) == [(1, None, "kept")]
+    values = [(1, None, "kept"), (1, 2, "dropped"), (None, None, "dropped")]
+    facts = local_table(spark, values, "a int, b int, fate string")
+    keys = Lookup(local_table(spark, [(1, None)] * 2, "a int, b int"), small)
+    assert rows_of(keys.restrict(facts)) == [(1, None, "kept")]
 
 
 def test_keyed_samples_ignore_layout_and_are_nested(spark):
@@ -162,8 +180,9 @@ def test_median_is_exact_within_and_between_bands(spark):
         "crowded": [(100 + rng.random(), rng.randrange(1, 4)) for _ in range(2000)],
         "repeated_values": [(float(rng.randrange(-5, 5)), rng.randrange(1, 9)) for _ in range(60)],
     }
-    rows = local_table(spark, [(name, *entry) for name, entries in groups.items() for entry in entries], "name string, x double, n bigint")
-    expected = {name: median(value for value, count in entries for _ in range(count)) for name, entries in groups.items()}
+    counts = [(name, *entry) for name, entries in groups.items() for entry in entries]
+    rows = local_table(spark, counts, "name string, x double, n bigint")
+    expected = {name: median(x for x, count in entries for _ in range(count)) for name, entries in groups.items()}
     assert dict(ranking.exact_median(rows, "name", "x", "n").collect()) == expected
 
 
@@ -185,7 +204,10 @@ def test_auroc_is_exact_for_scores_of_any_size_and_spacing(spark, either_ansi_mo
     rows = [(name, score, float(rng.random() < 0.4)) for name, scores in groups.items() for score in scores]
     unscored = [("extreme", None, 1.0), ("extreme", math.nan, 0.0)]
     result = roc.auroc(local_table(spark, rows + unscored, "name string, margin double, label double"), ["name"])
-    expected = {name: brute_force.auroc(*zip(*[row[1:] for row in rows if row[0] == name], strict=True)) for name in groups}
+    expected = {
+        name: brute_force.auroc(scores, [label for own, _, label in rows if own == name])
+        for name, scores in groups.items()
+    }
     assert dict(result.select("name", "auroc").collect()) == pytest.approx(expected, abs=1e-12)
 
 
@@ -210,5 +232,12 @@ def test_fingerprint_follows_content_and_nothing_else(spark, method):
 
     rows = [("x", "y"), ("ab", ""), (None, "N")]
     assert digest(rows) == digest(rows[::-1], partitions=3)
-    variants = [rows, rows + rows[:1], [("x", "Y"), *rows[1:]], [rows[0], ("a", "b"), rows[2]], [*rows[:2], ("N", None)], [*rows[:2], ("", "N")]]
+    variants = [
+        rows,
+        rows + rows[:1],
+        [("x", "Y"), *rows[1:]],
+        [rows[0], ("a", "b"), rows[2]],
+        [*rows[:2], ("N", None)],
+        [*rows[:2], ("", "N")],
+    ]
     assert len(set(map(digest, variants))) == len(variants)

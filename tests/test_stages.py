@@ -38,8 +38,10 @@ def stored_json(path: Path | str) -> dict:
 
 def write_csv_inputs(folder: Path, with_ids: bool) -> tuple[Path, Path]:
     """Extracts with extra columns, another column order and misleading extensions."""
-    columns = dict(reversed(CSV_COLUMNS.items())) | {"TaxiIn": "taxi_in"} | ({"FlightId": "flight_id"} if with_ids else {})
-    lines = [",".join(columns), *[odd_tables.csv_line(row.get(name) for name in columns.values()) for row in ONE_LINE_FLIGHTS]]
+    columns = dict(reversed(CSV_COLUMNS.items())) | {"TaxiIn": "taxi_in"}
+    if with_ids:
+        columns["FlightId"] = "flight_id"
+    lines = [",".join(columns), *[odd_tables.csv_line(map(row.get, columns.values())) for row in ONE_LINE_FLIGHTS]]
     flights, carriers = folder / "flights.csv.part", folder / "carriers.parquet"
     flights.write_text("\n".join([*lines[:50], "", lines[0], "1,2", *lines[50:]]))
     carriers.write_text("\n".join(["Code,Description", *map(odd_tables.csv_line, odd_tables.CARRIERS)]))
@@ -72,7 +74,8 @@ def test_prepare_names_the_columns_that_an_input_lacks(spark, odd_dir, tmp_path)
 
 def test_stages_run_alone_and_the_gate_fails_only_after_writing_metrics(spark, data_dir, tmp_path):
     labelled, paths = f"{data_dir}/labelled_flights.parquet", ReleasePaths.within(str(tmp_path))
-    training = ("train", "--processed", labelled, "--test", paths.test, "--model", paths.model, "--model-store", paths.model_store)
+    outputs = ("--test", paths.test, "--model", paths.model, "--model-store", paths.model_store)
+    training = ("train", "--processed", labelled, *outputs)
     assert run(*training, "--train-share", 0.5) == 0
     assert run(*training) == 0
     held_out = f"SELECT * FROM labelled_flights WHERE {bucket('split', 'flight_id')} >= 8000"
@@ -83,7 +86,8 @@ def test_stages_run_alone_and_the_gate_fails_only_after_writing_metrics(spark, d
     passed = stored_json(paths.metrics)
     assert (passed["model_version"], passed["status"]) == (None, "passed")
     assert run(*evaluation, "--model", paths.model_store, "--min-auroc", 0.99) == 1
-    assert stored_json(paths.metrics) == passed | {"model_version": 2, "auroc": pytest.approx(passed["auroc"]), "status": "failed"}
+    failed = {"model_version": 2, "auroc": pytest.approx(passed["auroc"]), "status": "failed"}
+    assert stored_json(paths.metrics) == passed | failed
 
 
 def test_a_test_set_with_one_class_fails_the_gate(spark, tmp_path):
@@ -105,11 +109,16 @@ def test_all_stages_and_the_analysis_train_the_same_model(spark, request, tmp_pa
 
     (summary,) = release.run_all_stages(spark, folder).collect()
     assert summary[:3] == (len(sample), sample["label"].sum(), len(test))
-    assert summary.auroc == pytest.approx(brute_force.auroc(brute_force.fit(sample[trains])(test), test["label"]), abs=0.02)
+    best = brute_force.auroc(brute_force.fit(sample[trains])(test), test["label"])
+    assert summary.auroc == pytest.approx(best, abs=0.02)
     assert summary.status == "passed"
 
     (analysis,) = stages.analyse_flights(spark, folder, tmp_path).collect()
-    reports = {"daily_trends": "daily_delay_report", "carrier_stats_named": "carrier_scorecard", "airport_stats": "airport_traffic_report"}
+    reports = {
+        "daily_trends": "daily_delay_report",
+        "carrier_stats_named": "carrier_scorecard",
+        "airport_stats": "airport_traffic_report",
+    }
     sizes = [run_sql(folder, STATEMENTS[job]).num_rows for job in reports.values()]
     ((clean_rows,),) = rows_of(run_sql(folder, f"SELECT count(*) FROM {CLEAN}"))
     assert tuple(analysis) == (clean_rows, *sizes, trains.sum(), len(test), pytest.approx(summary.auroc, abs=1e-3))
@@ -166,14 +175,17 @@ def test_resuming_redoes_only_what_is_no_longer_current(spark, tmp_path):
     with pytest.raises(GateFailedError):
         resume(settings=strict)
     untouched = modified()
-    assert run("release", "--flights", inputs(folder)[0], "--carriers", inputs(folder)[1], "--folder", out, "--min-auroc", 0.999, "--resume") == 1
+    flights, carriers = inputs(folder)
+    again = ("release", "--flights", flights, "--carriers", carriers, "--folder", out, "--resume")
+    assert run(*again, "--min-auroc", 0.999) == 1
     assert modified() == untouched
 
 
 def test_output_of_a_stopped_stage_is_not_taken_as_finished(spark, odd_dir, tmp_path):
     paths = ReleasePaths.within(str(tmp_path))
     (prepare, *_), (larger, *_) = (
-        release.release_stages(spark, *inputs(odd_dir), paths, replace(DEFAULTS, sample_fraction=share)) for share in (0.1, 0.5)
+        release.release_stages(spark, *inputs(odd_dir), paths, replace(DEFAULTS, sample_fraction=share))
+        for share in (0.1, 0.5)
     )
 
     def write_then_stop():

@@ -79,7 +79,8 @@ def test_stream_recovers_from_a_stop_within_a_batch(spark, tmp_path, monkeypatch
 
 def test_running_stream_takes_a_backlog_in_batches(spark, odd_dir, tmp_path):
     messages = load_stream(spark, odd_dir, "flight_feed", files_per_batch=1)
-    query = feed.start_carrier_scorecard(messages, load(spark, odd_dir, "carriers"), str(tmp_path), every="100 milliseconds")
+    carriers = load(spark, odd_dir, "carriers")
+    query = feed.start_carrier_scorecard(messages, carriers, str(tmp_path), every="100 milliseconds")
     query.processAllAvailable()
     query.stop()
     scorecard = feed.scorecard_table(spark, str(tmp_path))
@@ -90,12 +91,14 @@ def test_running_stream_takes_a_backlog_in_batches(spark, odd_dir, tmp_path):
 
 def message(message_id: int, flight_id: int, **fields) -> dict:
     record = {"flight_year": 2025, "flight_month": 1, "day_of_month": 2, "crs_dep_time": 900, "unique_carrier": "AA"}
-    return {"message_id": message_id, "flight_id": flight_id, **record, "origin": "XXA", "distance": "1", "arr_delay": "5", **fields}
+    record |= {"origin": "XXA", "distance": "1", "arr_delay": "5"}
+    return {"message_id": message_id, "flight_id": flight_id, **record, **fields}
 
 
 def test_correction_takes_back_an_absurd_delay_exactly(spark, tmp_path):
     folder, out = write_tables(tmp_path / "data", STATIC), tmp_path / "out"
-    add_file(folder, "flight_feed", [message(1, 1, arr_delay="1e30"), message(2, 2), message(3, 3, unique_carrier="BB")])
+    first = [message(1, 1, arr_delay="1e30"), message(2, 2), message(3, 3, unique_carrier="BB")]
+    add_file(folder, "flight_feed", first)
     feed.stream_carrier_scorecard(spark, folder, out)
     add_file(folder, "flight_feed", [message(4, 1, arr_delay="6", cancelled=1), message(5, 3, withdrawn=True)])
     assert rows_of(feed.stream_carrier_scorecard(spark, folder, out)) == [("Alpha", 2, 5.5, 50.0)]
@@ -125,7 +128,8 @@ def test_model_learns_each_outcome_once_despite_stops_and_repeats(spark, tmp_pat
     folder, steady, stopped = write_tables(tmp_path / "data", STATIC), tmp_path / "steady", tmp_path / "stopped"
     deliver(folder, 0, 2)
     usable = " AND ".join(f"{name} IS NOT NULL" for name in [*brute_force.NUMERIC, "arr_delay"])
-    ((outcomes,),) = rows_of(run_sql(folder, f"SELECT count(*) FROM {typed(LATEST_MESSAGES)} WHERE NOT withdrawn AND {usable}"))
+    count = f"SELECT count(*) FROM {typed(LATEST_MESSAGES)} WHERE NOT withdrawn AND {usable}"
+    ((outcomes,),) = rows_of(run_sql(folder, count))
     for out in (steady, stopped):
         learning.stream_update_model(spark, folder, out)
     assert json.loads((steady / "model_updates" / f"{0:012d}.json").read_text())["flights"] == outcomes

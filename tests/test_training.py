@@ -56,12 +56,14 @@ def test_train_stage_comes_close_to_the_best_fit_of_the_training_rows(spark, fol
 def test_reloaded_model_scores_as_the_original(spark, folder, train, test):
     result = aligned(training.save_and_reload_model(spark, folder), test)
     assert result["probability_before"].tolist() == result["probability_after"].tolist()
-    assert auroc(result["probability_after"], test["label"]) == pytest.approx(auroc(fit(train)(test), test["label"]), abs=0.02)
+    best = auroc(fit(train)(test), test["label"])
+    assert auroc(result["probability_after"], test["label"]) == pytest.approx(best, abs=0.02)
 
 
 def test_exported_weights_score_without_the_model(spark, folder, train):
     weights = training.export_model_weights(spark, folder).toPandas()
-    expected = {(name, None) for name in ["intercept", *NUMERIC]} | {(name, value) for name in CATEGORICAL for value in train[name]}
+    expected = {(name, None) for name in ["intercept", *NUMERIC]}
+    expected |= {(name, value) for name in CATEGORICAL for value in train[name]}
     assert sorted(zip(weights["feature"], weights["category"], strict=True), key=str) == sorted(expected, key=str)
     assert np.isfinite(weights["weight"]).all()
     achieved = log_loss(brute_force.stored_margins(train, weights), train["label"])
@@ -136,8 +138,9 @@ def test_penalty_is_chosen_by_held_out_auroc(spark, folder, train):
     folds = buckets(train, "fold") % 3
     for row in result:
         parts = [(fit(train[folds != fold], penalty=row.penalty), train[folds == fold]) for fold in range(3)]
-        assert row.mean_log_loss == pytest.approx(np.mean([log_loss(model(part), part["label"]) for model, part in parts]), abs=1e-6)
-        assert row.mean_auroc == pytest.approx(np.mean([auroc(model(part), part["label"]) for model, part in parts]), abs=1e-5)
+        held_out = [(model(part), part["label"]) for model, part in parts]
+        assert row.mean_log_loss == pytest.approx(np.mean([log_loss(*part) for part in held_out]), abs=1e-6)
+        assert row.mean_auroc == pytest.approx(np.mean([auroc(*part) for part in held_out]), abs=1e-5)
     assert [row.penalty for row in result] == [0.001, 0.01, 0.1, 1.0]
     assert [row for row in result if row.is_best] == [max(result, key=lambda row: (row.mean_auroc, row.penalty))]
 
@@ -165,12 +168,14 @@ def test_recalibration_finds_the_best_slope_and_shift(spark, folder, train, test
 
 def flight(flight_id: int, distance: float, label: float, carrier: str = "AA") -> dict:
     features = {"flight_month": 1, "day_of_month": 1, "distance": distance, "crs_dep_time": 900.0}
-    return {"flight_id": flight_id, **features, "carrier_code": carrier, "origin": "XXA", "arr_delay": 0.0, "label": label}
+    codes = {"carrier_code": carrier, "origin": "XXA"}
+    return {"flight_id": flight_id, **features, **codes, "arr_delay": 0.0, "label": label}
 
 
 def small_tables(tmp_path: Path, train: list[dict], test: list[dict], slope: float = 1.0) -> str:
     weights = [{"model_version": 2, "feature": "distance", "weight": slope}]
-    return write_tables(tmp_path / "data", {"labelled_flights": train, "holdout_flights": test, "model_weights": weights})
+    tables = {"labelled_flights": train, "holdout_flights": test, "model_weights": weights}
+    return write_tables(tmp_path / "data", tables)
 
 
 @pytest.mark.parametrize(
@@ -194,7 +199,8 @@ def test_carrier_losses_are_null_without_both_labels_or_test_rows(spark, tmp_pat
 
 
 def test_a_single_class_gives_certain_models_and_no_auroc(spark, tmp_path):
-    folder = small_tables(tmp_path, [flight(number, number, 0) for number in range(30)], [flight(90, 1, 0), flight(91, 2, 1)])
+    on_time = [flight(number, number, 0) for number in range(30)]
+    folder = small_tables(tmp_path, on_time, [flight(90, 1, 0), flight(91, 2, 1)])
     assert max(row.probability for row in training.fit_converged_classifier(spark, folder).collect()) < 1e-6
     assert np.isfinite([row.weight for row in training.export_model_weights(spark, folder).collect()]).all()
     assert {row.auroc for row in experiments.sample_size_curve(spark, folder).collect()} == {None}
@@ -208,7 +214,9 @@ def test_separable_rows_converge_to_their_limits(spark, tmp_path):
     assert [row.probability for row in result] == pytest.approx([0, 0, 0.75, 0.75, 0.75, 0.75, 1], abs=1e-3)
 
 
-@pytest.mark.parametrize("job", [stages.train_delay_model, training.fit_ridge_classifier, training.export_model_weights])
+@pytest.mark.parametrize(
+    "job", [stages.train_delay_model, training.fit_ridge_classifier, training.export_model_weights]
+)
 def test_training_without_rows_fails_clearly(spark, empty_dir, job):
     with pytest.raises(classifier.NoTrainingRowsError):
         job(spark, empty_dir)
