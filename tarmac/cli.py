@@ -15,6 +15,9 @@ from tarmac.jobs.stages import DEFAULTS, GateFailedError, Settings
 from tarmac.sources.deliveries import read_delivery_lines
 from tarmac.sources.tables import write_table
 
+# Python exits with 1 on an error, and argparse with 2 on a mistyped command.
+GATE_FAILED_STATUS = 3
+
 _PATH_HELP = {
     "flights": "raw flights: a Parquet table, or CSV files with a header",
     "carriers": "the carrier lookup: a Parquet table, or CSV files with a header",
@@ -39,7 +42,7 @@ _SETTING_HELP = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a model fails the gate."""
+    """Run one command. The exit status tells a model that failed the gate from a run that broke."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tarmac").setLevel(logging.INFO)
@@ -47,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments.run(arguments)
     except GateFailedError as failure:
         print(failure, file=sys.stderr)
-        return 1
+        return GATE_FAILED_STATUS
     return 0
 
 

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -50,6 +50,20 @@ def require_replaceable(spark: SparkSession, path: str, own_names: Collection[st
             raise FileExistsError(f"{path} holds {name}, which is not earlier output; it will not be replaced")
 
 
+def require_apart(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
+    """Raise if replacing one of the outputs would remove an input or another output."""
+
+    def qualified(path: str) -> str:
+        file_system, location = _locate(spark, path)
+        return join(file_system.makeQualified(location).toString(), "")
+
+    taken, written = list(map(qualified, inputs)), list(map(qualified, outputs))
+    for position, output in enumerate(written):
+        for other in (*taken, *written[:position], *written[position + 1 :]):
+            if other.startswith(output):
+                raise ValueError(f"writing {output} would remove {other}")
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     file_system, location = _locate(spark, path)

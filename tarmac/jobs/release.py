@@ -47,8 +47,8 @@ class Stage:
 class StageStoppedError(RuntimeError):
     """A stage failed. `actions` tells what became of each stage of the run."""
 
-    def __init__(self, stage: str, actions: Mapping[str, str]):
-        super().__init__(f"stage {stage} stopped")
+    def __init__(self, stage: str, cause: Exception, actions: Mapping[str, str]):
+        super().__init__(f"stage {stage} stopped: {cause}")
         self.actions = actions
 
 
@@ -105,7 +105,7 @@ def run_stages(spark: SparkSession, steps: Sequence[Stage], records_path: str |
             else:
                 actions[stage.name] = _resume(stage, Journal(spark, files.join(records_path, stage.name)), contents)
         except Exception as error:
-            raise StageStoppedError(stage.name, actions | {stage.name: STOPPED}) from error
+            raise StageStoppedError(stage.name, error, actions | {stage.name: STOPPED}) from error
         log.info("%s: %s", stage.name, actions[stage.name])
     return actions
 

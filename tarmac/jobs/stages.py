@@ -66,6 +66,7 @@ def prepare(
     spark: SparkSession, flights_path: str, carriers_path: str, processed_path: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store a labelled sample of the clean flights. The inputs may be Parquet tables or CSV files."""
+    files.require_apart(spark, [flights_path, carriers_path], [processed_path])
     flights, carriers = read_flights(spark, flights_path), read_carriers(spark, carriers_path)
     return write_table(training_sample(flights, carriers, settings.sample_fraction, settings.seed), processed_path)
 
@@ -79,6 +80,7 @@ def train(
     settings: Settings = DEFAULTS,
 ) -> PipelineModel:
     """Set the test rows aside, fit and save the classifier on the rest, and register it in the store."""
+    files.require_apart(spark, [processed_path], filter(None, [test_path, model_path, store_path]))
     labelled = read_table(spark, processed_path)
     train_rows, test_rows = split_rows(labelled, settings.train_share, settings.seed, key="flight_id")
     model = classifier.fit_classifier(train_rows, maxIter=settings.max_iterations)
@@ -97,6 +99,7 @@ def evaluate(
     `model_path` holds a saved classifier, which has no version number, or a model store, whose
     current version is used. Follow this with `enforce_gate` to stop a release.
     """
+    files.require_apart(spark, [test_path, model_path], [metrics_path])
     test = read_table(spark, test_path)
     if classifier.is_saved_model(spark, model_path):
         version, scored = None, classifier.score(classifier.load_model(spark, model_path), test)
@@ -128,6 +131,7 @@ def analyse(
     The raw flights are scanned twice, once for all reports and once for the sample. That is cheaper
     than keeping a clean copy of them.
     """
+    files.require_apart(spark, [flights_path, carriers_path], [model_path, metrics_path])
     flights, carriers = read_flights(spark, flights_path), read_carriers(spark, carriers_path)
     reports = standing_reports(clean_flights(flights, carriers))
     for report, rows in reports.items():

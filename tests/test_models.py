@@ -97,6 +97,20 @@ def test_fits_are_the_same_beyond_each_size_limit(spark, odd_dir, monkeypatch, m
     np.testing.assert_allclose(probabilities, usual, atol=1e-6)
 
 
+def test_fit_survives_losing_its_cached_rows_between_passes(spark, odd_dir, monkeypatch):
+    train, test = load(spark, odd_dir, "labelled_flights"), load(spark, odd_dir, "holdout_flights")
+    _, usual = fit_three_ways(train, test)
+    one_pass = packed.PackedRows.sums
+
+    def pass_then_lose_cache(*arguments):
+        sums = one_pass(*arguments)
+        spark.catalog.clearCache()
+        return sums
+
+    monkeypatch.setattr(packed.PackedRows, "sums", pass_then_lose_cache)
+    np.testing.assert_allclose(fit_three_ways(train, test)[1], usual, atol=1e-12)
+
+
 def test_null_and_unseen_categories_add_nothing(spark):
     rows = [(code, float(label)) for code, labels in {"a": "1110", "b": "1000", None: "10"}.items() for label in labels]
     model = fit_model(local_table(spark, rows, "code string, label double"), Features((), ("code",)))

@@ -72,6 +72,15 @@ def test_prepare_names_the_columns_that_an_input_lacks(spark, odd_dir, tmp_path)
         stages.prepare(spark, str(tmp_path / "wrong.csv"), inputs(odd_dir)[1], str(tmp_path / "processed"))
 
 
+def test_a_stage_never_writes_over_its_own_input(spark, tmp_path):
+    table = tmp_path / "tables" / "labelled"
+    spark.range(1).write.parquet(str(table))
+    for test_path in (table, f"file://{table}/", table.parent):
+        with pytest.raises(ValueError, match="would remove"):
+            stages.train(spark, str(table), str(test_path), str(tmp_path / "model"))
+    assert spark.read.parquet(str(table)).count() == 1
+
+
 def test_stages_run_alone_and_the_gate_fails_only_after_writing_metrics(spark, data_dir, tmp_path):
     labelled, paths = f"{data_dir}/labelled_flights.parquet", ReleasePaths.within(str(tmp_path))
     outputs = ("--test", paths.test, "--model", paths.model, "--model-store", paths.model_store)
@@ -85,7 +94,7 @@ def test_stages_run_alone_and_the_gate_fails_only_after_writing_metrics(spark, d
     assert run(*evaluation, "--model", paths.model) == 0
     passed = stored_json(paths.metrics)
     assert (passed["model_version"], passed["status"]) == (None, "passed")
-    assert run(*evaluation, "--model", paths.model_store, "--min-auroc", 0.99) == 1
+    assert run(*evaluation, "--model", paths.model_store, "--min-auroc", 0.99) == cli.GATE_FAILED_STATUS
     failed = {"model_version": 2, "auroc": pytest.approx(passed["auroc"]), "status": "failed"}
     assert stored_json(paths.metrics) == passed | failed
 
@@ -140,7 +149,7 @@ def test_analysis_runs_on_csv_files_and_has_no_gate(spark, tmp_path):
 
 
 def test_no_stage_starts_after_one_has_failed(spark, empty_dir, tmp_path):
-    with pytest.raises(StageStoppedError) as stop:
+    with pytest.raises(StageStoppedError, match="train stopped: there are no labelled rows") as stop:
         release.release(spark, *inputs(empty_dir), str(tmp_path))
     assert stop.value.actions == {"prepare": "ran", "train": "stopped", "evaluate": "not_reached"}
     assert not (tmp_path / "metrics").exists()
@@ -177,7 +186,7 @@ def test_resuming_redoes_only_what_is_no_longer_current(spark, tmp_path):
     untouched = modified()
     flights, carriers = inputs(folder)
     again = ("release", "--flights", flights, "--carriers", carriers, "--folder", out, "--resume")
-    assert run(*again, "--min-auroc", 0.999) == 1
+    assert run(*again, "--min-auroc", 0.999) == cli.GATE_FAILED_STATUS
     assert modified() == untouched
 
 
