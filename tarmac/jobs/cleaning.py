@@ -46,3 +46,8 @@ def quarantine_incomplete_flights(spark: SparkSession, data_dir: str, out_dir: s
     rejected = cleaning.rejected_flights(load(spark, data_dir, "flights"), load(spark, data_dir, "carriers"))
     stored = write_table(rejected, files.join(output_folder(spark, out_dir), "quarantined_flights"))
     return stored.select("flight_id", "reasons", is_cancelled().alias("was_cancelled"))
+
+
+def cleaning_loss_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each month cleaning drops and why, so that a bad delivery stands out."""
+    return cleaning.monthly_losses(load(spark, data_dir, "flights"), load(spark, data_dir, "carriers"))

@@ -1,6 +1,6 @@
 """The cleaning jobs in DuckDB SQL."""
 
-from tarmac.jobs.common_sql import CLEAN, typed
+from tarmac.jobs.common_sql import CLEAN, count_where, percent, typed
 
 TYPE_FLIGHT_RECORDS = f"""
 SELECT flight_id, flight_date, crs_dep_time, distance, dep_delay, arr_delay, cancelled FROM {typed()}
@@ -31,3 +31,13 @@ SELECT flight_id,
 FROM {typed()}
 WHERE flight_id NOT IN (SELECT flight_id FROM {CLEAN})
 """
+
+CLEANING_LOSS_BY_MONTH = f"""
+SELECT flight_year, flight_month, count(*) AS records, count(reasons) AS rejected_records,
+       {percent("reasons IS NOT NULL")} AS rejected_pct, {count_where("unexpected")} AS unexpected_records,
+       first(reasons ORDER BY alike DESC, reasons) FILTER (unexpected) AS main_reasons
+FROM (SELECT *, count(*) OVER (PARTITION BY flight_year, flight_month, reasons, unexpected) AS alike
+      FROM (SELECT *, NOT (reasons = 'arr_delay' AND was_cancelled) AS unexpected
+            FROM flights LEFT JOIN ({QUARANTINE_INCOMPLETE_FLIGHTS}) USING (flight_id)))
+GROUP BY flight_year, flight_month
+"""

@@ -61,6 +61,11 @@ def refresh_report(report: KeyedTable, flights: DataFrame, feed: DataFrame, carr
     return report.replace_keys(dates, DAILY_REPORT.of(clean_flights(affected, carriers)))
 
 
+def audit_flight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's messages that were repeated, unusable or overtaken, to see how settled the feed is."""
+    return corrections.feed_audit(load(spark, data_dir, "flight_feed"))
+
+
 def find_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the archive with its corrected version by month, to see what must be processed again."""
     return corrections.changed_months(load(spark, data_dir, "flights"), load(spark, data_dir, "flight_feed"))

@@ -2,6 +2,16 @@
 
 from tarmac.jobs.common_sql import CLEAN, LATEST_MESSAGES, RECORD_FIELDS, clean, mean
 
+AUDIT_FLIGHT_FEED = f"""
+SELECT CAST(sent_at AS DATE) AS sent_date, count(DISTINCT message_id) AS messages, count(*) - messages AS copies,
+       count(DISTINCT message_id) FILTER (flight_id IS NULL) AS unaddressed,
+       count(DISTINCT message_id) FILTER (flight_id IS NOT NULL AND NOT stands) AS superseded,
+       count(DISTINCT message_id) FILTER (stands AND withdrawn) AS withdrawals,
+       count(DISTINCT message_id) FILTER (stands AND withdrawn IS NOT TRUE) AS current_records
+FROM (SELECT *, message_id IN (SELECT message_id FROM {LATEST_MESSAGES}) AS stands FROM flight_feed)
+GROUP BY sent_date
+"""
+
 MERGE_FLIGHT_CORRECTIONS = f"""
 SELECT flight_id, {RECORD_FIELDS}, 'kept' AS change_kind
 FROM flights ANTI JOIN {LATEST_MESSAGES} USING (flight_id)

@@ -51,3 +51,8 @@ def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_feature_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well single columns predict lateness: the bar for a model, and a leakage alarm."""
     return evaluation.column_baselines(load_clean(spark, data_dir))
+
+
+def recent_history_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well a carrier's or airport's recent late share predicts lateness, as a feature to consider."""
+    return evaluation.history_baselines(load_clean(spark, data_dir))

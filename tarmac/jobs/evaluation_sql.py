@@ -46,6 +46,23 @@ FROM (SELECT {_SCORE_NAMES})
 LEFT JOIN {auroc(_SINGLE_SCORES, "score_name", "score", "arr_delay > 15")} USING (score_name)
 """
 
+_HISTORY_SCORES = f"""(
+    WITH dated AS (
+        SELECT unnest(['carrier_code', 'origin']) AS feature, unnest([carrier_code, origin]) AS category,
+               flight_date, arr_delay > 15 AS is_late
+        FROM {CLEAN} WHERE flight_date IS NOT NULL),
+    spans AS (SELECT *, unnest([1, 7, 28, 365]) AS history_days FROM dated)
+    SELECT feature, history_days, is_late, avg(CAST(is_late AS INT)) OVER earlier AS score
+    FROM spans
+    WINDOW earlier AS (PARTITION BY feature, category, history_days ORDER BY flight_date - DATE '2000-01-01'
+                       RANGE BETWEEN history_days PRECEDING AND 1 PRECEDING)
+    QUALIFY score IS NOT NULL)"""
+
+RECENT_HISTORY_BASELINES = f"""
+SELECT feature, history_days, late_rows + other_rows AS scored_rows, late_rows, auroc
+FROM {auroc(_HISTORY_SCORES, "feature, history_days", "score", "is_late")}
+"""
+
 AUROC_CONFIDENCE_INTERVAL = f"""
 WITH placed AS (
     SELECT label = 1 AS late,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.logistic import sigmoid
 from tarmac.models.features import Features
-from tarmac.operators.lookup import BROADCAST_LIMIT_BYTES, Lookup, row_bytes
+from tarmac.operators.lookup import Lookup, may_broadcast, row_bytes
 from tarmac.operators.reshaping import repeat_for
 from tarmac.workspace import local_table
 
@@ -43,7 +43,6 @@ class LinearModels:
     key: str
     features: Features
     summaries: Mapping[Any, Summary]
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES
 
     @classmethod
     def from_table(cls, table: DataFrame, key: str, features: Features) -> "LinearModels":
@@ -72,7 +71,7 @@ class LinearModels:
     @property
     def is_small(self) -> bool:
         """Whether the weights may be broadcast or collected."""
-        return sum(summary.size_in_bytes for summary in self.summaries.values()) <= self.broadcast_limit
+        return may_broadcast(sum(summary.size_in_bytes for summary in self.summaries.values()))
 
     def only(self, name: Any) -> "LinearModels":
         return replace(self, table=self.table.where(F.col(self.key) == name), summaries={name: self.summaries[name]})

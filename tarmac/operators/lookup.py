@@ -14,6 +14,10 @@ _SALTS = 32
 _BYTES_PER_FIELD = 16
 
 
+def may_broadcast(size_in_bytes: int) -> bool:
+    return size_in_bytes <= BROADCAST_LIMIT_BYTES
+
+
 def row_bytes(schema: StructType) -> Column:
     """A generous estimate of the memory that a row takes in a hash table."""
     size = F.lit(_BYTES_PER_FIELD * (len(schema) + 1)).cast("bigint")
@@ -34,10 +38,10 @@ class Lookup:
     small: bool
 
     @classmethod
-    def measured(cls, table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> Self:
+    def measured(cls, table: DataFrame) -> Self:
         """Measure the table with one scan. Its file size would not do, as that is compressed."""
         size = table.agg(F.sum(row_bytes(table.schema))).collect()[0][0]
-        return cls(table, (size or 0) <= limit_bytes)
+        return cls(table, may_broadcast(size or 0))
 
     def attach(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join the facts to the lookup on columns of the same name.

@@ -25,12 +25,20 @@ def auroc(scored: DataFrame, by: Sequence[str] = (), score: str = "margin", labe
     """`positives`, `negatives` and `auroc` for each group, or in one row for the whole table.
 
     AUROC is the chance that a positive row outscores a negative one, ties counting half; it is
-    null unless both classes occur. Pairs are counted within narrow bands of scores, then between
-    neighbouring bands, and so on up. The bands follow from the range of a double rather than from
-    the data, so every sort has a fixed upper size and the input is read only once.
+    null unless both classes occur.
+    """
+    return auroc_of_counts(_labelled_counts(scored, label), by, score)
+
+
+def auroc_of_counts(counts: DataFrame, by: Sequence[str], score: str) -> DataFrame:
+    """Like `auroc`, for rows that each stand for some `positives` and `negatives` of one score.
+
+    Pairs are counted within narrow bands of scores, then between neighbouring bands, and so on up.
+    The bands follow from the range of a double rather than from the data, so every sort has a fixed
+    upper size and the input is read only once.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
-    cells = _count_by_score(scored, by, score, label).withColumn("wins", positives.cast("double") * negatives / 2)
+    cells = _sum_by_score(counts, by, score).withColumn("wins", positives.cast("double") * negatives / 2)
     cells = _merge_bands(cells, by, log_band(F.col("position"), _BANDS_PER_OCTAVE) - _LOWEST_BAND)
     for bits in _BITS_PER_MERGE:
         cells = _merge_bands(cells, by, F.shiftright("position", bits))
@@ -84,18 +92,22 @@ def auroc_interval(
     )
 
 
-def _count_by_score(scored: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:
-    positive = F.col(label).eqNullSafe(1)
+def _labelled_counts(scored: DataFrame, label: str) -> DataFrame:
+    positive = F.col(label).eqNullSafe(1).cast("int")
+    return scored.withColumns({"positives": positive, "negatives": 1 - positive})
+
+
+def _sum_by_score(counts: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     return (
-        drop_incomplete(scored, [score])
+        drop_incomplete(counts, [score])
         .groupBy(*by, F.col(score).cast("double").alias("position"))
-        .agg(F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"))
+        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
     )
 
 
 def _cumulative_counts(scored: DataFrame, score: str, label: str) -> tuple[DataFrame, dict[str, int]]:
     return running_totals(
-        _count_by_score(scored, (), score, label),
+        _sum_by_score(_labelled_counts(scored, label), (), score),
         order=[F.desc("position")],
         totals={"point_no": F.lit(1), "true_positives": F.col("positives"), "false_positives": F.col("negatives")},
     )

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.logistic import threshold_label
+from tarmac.functions.measures import percent
 from tarmac.functions.parsing import date_from_parts
 from tarmac.models.features import FLIGHT_FEATURES, LABEL
 from tarmac.operators.cleaning import as_integer, has_float, retype
 from tarmac.operators.lookup import enrich
 from tarmac.operators.sampling import SAMPLE_FRACTION, SEED, sample_rows
+from tarmac.plans.figures import is_cancelled
 from tarmac.schemas import FLOAT_FIELDS, INTEGER_FIELDS, LATE_AFTER_MINUTES
 
 # A clean flight has all of these, and a carrier that the lookup lists.
@@ -53,8 +55,8 @@ def clean_flights(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     return with_carriers(typed_flights(flights, REQUIRED_FIELDS), carriers, "inner")
 
 
-def rejected_flights(flights: DataFrame, carriers: DataFrame) -> DataFrame:
-    """The records that `clean_flights` drops, unchanged, with all their `reasons` joined by commas."""
+def with_rejection_reasons(flights: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Add all the `reasons` for which `clean_flights` drops a record, joined by commas; empty if none."""
     listed = carriers.select(F.col("code").alias("carrier_code")).distinct()
     passed = {
         "arr_delay": has_float(flights, "arr_delay"),
@@ -67,7 +69,35 @@ def rejected_flights(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     }
     reasons = F.concat_ws(",", *[F.when(~check, name) for name, check in passed.items()])
     matched = enrich(flights, listed, "unique_carrier", "carrier_code")
-    return matched.select(*flights.columns, reasons.alias("reasons")).where(F.col("reasons") != "")
+    return matched.select(*flights.columns, reasons.alias("reasons"))
+
+
+def rejected_flights(flights: DataFrame, carriers: DataFrame) -> DataFrame:
+    """The records that `clean_flights` drops, unchanged, with their `reasons`."""
+    return with_rejection_reasons(flights, carriers).where(F.col("reasons") != "")
+
+
+def monthly_losses(flights: DataFrame, carriers: DataFrame) -> DataFrame:
+    """The records that cleaning drops in each month.
+
+    A cancelled flight is expected to lack its arrival delay. The other losses are `unexpected`, and
+    `main_reasons` gives their most frequent reasons, ties going to the first in code point order.
+    """
+    records, rejected = F.col("count"), F.col("reasons") != ""
+    expected = (F.col("reasons") == "arr_delay") & is_cancelled()
+    kinds = (
+        with_rejection_reasons(flights, carriers)
+        .groupBy("flight_year", "flight_month", "reasons", (rejected & ~expected).alias("unexpected"))
+        .count()
+    )
+    unexpected, lost = F.col("unexpected"), F.sum(F.when(rejected, records).otherwise(0))
+    return kinds.groupBy("flight_year", "flight_month").agg(
+        F.sum(records).alias("records"),
+        lost.alias("rejected_records"),
+        percent(lost, F.sum(records)).alias("rejected_pct"),
+        F.sum(F.when(unexpected, records).otherwise(0)).alias("unexpected_records"),
+        F.min(F.when(unexpected, F.struct(-records, "reasons")))["reasons"].alias("main_reasons"),
+    )
 
 
 def model_inputs(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.ranking import latest_per_key
 from tarmac.plans.cleaning import flight_date
 from tarmac.schemas import RECORD_FIELDS
+from tarmac.workspace import materialise
 
 # The later message wins. One without a time is older than any that has one.
 MESSAGE_ORDER = ("sent_at", "message_id")
@@ -74,3 +75,29 @@ def changed_months(flights: DataFrame, feed: DataFrame) -> DataFrame:
             (removed + added > 0).alias("changed"),
         )
     )
+
+
+def feed_audit(feed: DataFrame) -> DataFrame:
+    """What became of the messages sent on each day; those without a time form one more day.
+
+    `copies` counts deliveries beyond a message's first. A message is `unaddressed` without a
+    flight, `superseded` if its flight has a later one, and otherwise stands as a withdrawal or as
+    the flight's current record.
+    """
+    messages = materialise(feed.groupBy("flight_id", *MESSAGE_ORDER, "withdrawn").count())
+    day = F.to_date("sent_at").alias("sent_date")
+    sent = messages.select(day, (F.col("count") - 1).alias("copies"), F.col("flight_id").isNull().alias("unaddressed"))
+    standing = latest_messages(messages).select(day, "withdrawn")
+    total, unaddressed = F.count("copies"), F.count_if("unaddressed")
+    return (
+        sent.unionByName(standing, allowMissingColumns=True)
+        .groupBy("sent_date")
+        .agg(
+            total.alias("messages"),
+            F.sum("copies").alias("copies"),
+            unaddressed.alias("unaddressed"),
+            (total - unaddressed - F.count("withdrawn")).alias("superseded"),
+            F.count_if("withdrawn").alias("withdrawals"),
+            F.count_if(~F.col("withdrawn")).alias("current_records"),
+        )
+    )

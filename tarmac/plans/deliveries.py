@@ -11,6 +11,7 @@ from tarmac.operators.fingerprint import group_fingerprints
 from tarmac.operators.lookup import Lookup
 from tarmac.plans.cleaning import typed_flights
 from tarmac.schemas import CSV_COLUMNS, CSV_HEADER, RECORD_FIELDS
+from tarmac.workspace import materialise
 
 _LINE_KINDS = ("blank", "header", "good", "malformed")
 _HEADER_START = f"{next(iter(CSV_COLUMNS))},"
@@ -65,7 +66,8 @@ def inferred_schemas(lines: DataFrame) -> DataFrame:
     A single 'NA' makes a column text, and so does having no values at all.
     """
     line = F.col("line")
-    headers = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(F.min_by(line, "line_id").alias("header"))
+    first_lines = lines.where(F.col("line_no") == 1)
+    headers = materialise(first_lines.groupBy("file_name").agg(F.min_by(line, "line_id").alias("header")))
     data = Lookup.measured(headers).attach(lines, ["file_name"]).where(~is_blank(line) & (line != F.col("header")))
     values = (
         data.select("file_name", F.posexplode(split_fields(line)).alias("position", "value"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.logistic import log_loss
@@ -10,7 +10,7 @@ from tarmac.models.features import FLIGHT_FEATURES, LABEL, stack_categories
 from tarmac.models.linear import LinearModels
 from tarmac.operators.ranking import running_totals
 from tarmac.operators.reshaping import for_every, stack
-from tarmac.operators.roc import auroc
+from tarmac.operators.roc import auroc, auroc_of_counts
 from tarmac.plans.figures import is_late
 from tarmac.workspace import local_table
 
@@ -19,6 +19,7 @@ MIN_AUROC = 0.5
 PASSED, FAILED = "passed", "failed"
 
 CUT_OFF_PERCENTS = range(5, 100, 5)
+HISTORY_DAYS = (1, 7, 28, 365)
 
 # The departure delay is listed to show what leakage looks like: it is not known in advance.
 BASELINE_SCORES = (*FLIGHT_FEATURES.numeric, "dep_delay")
@@ -80,6 +81,35 @@ def column_baselines(clean: DataFrame, scores: Sequence[str] = BASELINE_SCORES)
     return measured.select("score_name", _rows().alias("scored_rows"), F.col("positives").alias("late_rows"), "auroc")
 
 
+def history_baselines(clean: DataFrame, spans: Sequence[int] = HISTORY_DAYS) -> DataFrame:
+    """The AUROC of scoring a flight by its carrier's or origin's late share over the days before.
+
+    A flight's own day is left out, so nothing is used that was unknown the evening before. Flights
+    without a date, or without any flights in the span, are not scored. All flights of one category
+    and day share a score, so the flights are counted once and never joined to their history.
+    """
+    dated = clean.where(F.col("flight_date").isNotNull()).withColumn("late", is_late())
+    days = (
+        stack_categories(dated, FLIGHT_FEATURES, "flight_date", "late")
+        .groupBy("feature", "category", F.unix_date("flight_date").alias("day"))
+        .agg(F.count_if("late").alias("positives"), F.count_if(~F.col("late")).alias("negatives"))
+    )
+    history = Window.partitionBy("feature", "category").orderBy("day")
+
+    def in_span(amount: Column, span: int) -> Column:
+        """A difference of running sums, since Spark adds up a sliding frame anew for every row."""
+        recent, older = (F.sum(amount).over(history.rangeBetween(Window.unboundedPreceding, -n)) for n in (1, span + 1))
+        return recent - F.coalesce(older, F.lit(0))
+
+    late = F.col("positives")
+    shares = {f"share_{span}": F.try_divide(in_span(late, span), in_span(_rows(), span)) for span in spans}
+    variants = [{"history_days": F.lit(span), "score": F.col(f"share_{span}")} for span in spans]
+    scored = stack(days.withColumns(shares), ["feature", "positives", "negatives"], variants)
+    return auroc_of_counts(scored, ["feature", "history_days"], "score").select(
+        "feature", "history_days", _rows().alias("scored_rows"), late.alias("late_rows"), "auroc"
+    )
+
+
 def confusion_by_cut_off(scored: DataFrame, percents: Sequence[int] = CUT_OFF_PERCENTS) -> DataFrame:
     """The confusion matrix, precision, recall and F1 if flights above each probability were flagged."""
     late = _labelled_late()

@@ -1,6 +1,7 @@
 """Every job that has a statement in SQL returns exactly what that statement does."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.registry import JOBS
 from tests.support import STATEMENTS, assert_same, physical_plan, run_sql
@@ -9,7 +10,7 @@ SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "
 
 
 def test_statements_are_found():
-    assert len(STATEMENTS) >= 52
+    assert len(STATEMENTS) >= 55
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
@@ -19,3 +20,48 @@ def test_job_matches_sql(spark, request, tables, name):
     result = JOBS[name](spark, folder)
     assert not [operator for operator in SLOW_OPERATORS if operator in physical_plan(result)]
     assert_same(result, run_sql(folder, STATEMENTS[name]))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_flights",
+        "quarantine_incomplete_flights",
+        "infer_file_schemas",
+        "find_repeated_flights",
+        "refresh_daily_report",
+        "assemble_feature_vectors",
+        "compare_model_versions",
+        "stream_prepare_training_set",
+        "stream_daily_report",
+        "stream_model_monitor",
+    ],
+)
+def test_job_gives_the_same_result_when_no_lookup_may_be_broadcast(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("tarmac.operators.lookup.BROADCAST_LIMIT_BYTES", 0)
+    assert_same(JOBS[name](spark, odd_dir), run_sql(odd_dir, STATEMENTS[name]))
+
+
+@pytest.mark.parametrize("name", ["clean_flights", "score_holdout"])
+def test_flights_are_cleaned_and_scored_without_a_shuffle(spark, data_dir, name):
+    plan = physical_plan(JOBS[name](spark, data_dir))
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_report_reads_only_its_columns_and_filters_at_the_scan(spark, data_dir):
+    plan = physical_plan(JOBS["label_threshold_sweep"](spark, data_dir))
+    (scan,) = [line for line in plan.splitlines() if "FileScan" in line and "arr_delay" in line]
+    assert "PushedFilters: [IsNotNull" in scan
+    assert not [name for name in ("tail_num", "dest#", "dep_delay", "flight_id") if name in scan]
+
+
+@pytest.mark.parametrize("encoding", ["INT96", "TIMESTAMP_MICROS"])
+def test_feed_written_with_zoned_timestamps_is_read_as_utc(spark, odd_dir, tmp_path, encoding):
+    writer = spark.newSession()
+    writer.conf.set("spark.sql.session.timeZone", "UTC")
+    writer.conf.set("spark.sql.parquet.outputTimestampType", encoding)
+    feed = writer.read.parquet(f"{odd_dir}/flight_feed.parquet")
+    feed.withColumn("sent_at", F.col("sent_at").cast("timestamp")).write.parquet(str(tmp_path / "flight_feed.parquet"))
+    name = "stream_airport_hourly_delays"
+    assert_same(JOBS[name](spark, str(tmp_path)), run_sql(odd_dir, STATEMENTS[name]))

@@ -1,7 +1,6 @@
 """The encoders, the fitting of many models at once, online updates and the model store."""
 
 import math
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -17,7 +16,7 @@ from tarmac.models.online import update_model
 from tarmac.sources.catalog import load
 from tarmac.workspace import local_table
 from tests import brute_force
-from tests.support import assert_same, physical_plan, rows_of
+from tests.support import assert_same, rows_of
 
 
 def test_vocabulary_ranks_by_frequency_then_by_code_point(spark):
@@ -67,13 +66,6 @@ def test_too_many_categories_are_refused_before_they_are_collected(spark, monkey
         classifier.fit_classifier(rows, Features((), ("code",)))
 
 
-def test_weights_too_large_to_broadcast_give_the_same_scores(spark, odd_dir):
-    models, test = store.all_versions(load(spark, odd_dir, "model_weights")), load(spark, odd_dir, "holdout_flights")
-    shuffled = replace(models, broadcast_limit=0).score(test)
-    assert "Broadcast" not in physical_plan(shuffled)
-    assert_same(shuffled, models.score(test))
-
-
 def fit_three_ways(train, test):
     def plan(months):
         return {0: ModelSpec(months, 0.01), 1: ModelSpec(months[1:], 0.5, without="origin"), 2: ModelSpec([])}

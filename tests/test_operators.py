@@ -126,10 +126,12 @@ def test_enrich_keeps_unmatched_facts_and_repeats_doubly_listed_ones(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_lookup_beyond_the_limit_is_joined_without_a_broadcast(spark, how):
+def test_lookup_beyond_the_limit_is_joined_without_a_broadcast(spark, monkeypatch, how):
     facts = spark.range(3000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 7, nullif(id % 50, 1)) AS key")
     lookup = spark.range(40).selectExpr("id % 30 AS key", "repeat('x', 100) AS name")
-    small, large = Lookup.measured(lookup), Lookup.measured(lookup, limit_bytes=4000)
+    small = Lookup.measured(lookup)
+    monkeypatch.setattr("tarmac.operators.lookup.BROADCAST_LIMIT_BYTES", 4000)
+    large = Lookup.measured(lookup)
     assert "BroadcastHashJoin" in physical_plan(small.attach(facts, ["key"], how))
     assert "Broadcast" not in physical_plan(large.attach(facts, ["key"], how))
     assert rows_of(large.attach(facts, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
