@@ -104,14 +104,20 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def publish_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
-    file_system, location = _locate(spark, path)
+    """Create a JSON file that appears whole or not at all."""
     folder, name = path.rsplit("/", 1)
-    _, draft = _locate(spark, join(folder, f".{name}.{uuid.uuid4().hex}"))
-    stream = file_system.create(draft, False)
+    draft = join(folder, f".{name}.{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(bytearray(json.dumps(value, indent=2).encode()))
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its final name in one step. An existing file is never replaced."""
+    (file_system, source), (_, target) = _locate(spark, draft), _locate(spark, path)
+    if file_system.exists(target) or not file_system.rename(source, target):
         raise FileExistsError(f"{path} was written by another job")

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac import files
+from tarmac import __version__, files
 from tarmac.jobs import stages
 from tarmac.jobs.stages import DEFAULTS, GATE_METRICS, ReleasePaths, Settings
 from tarmac.models.features import LABEL
@@ -91,9 +92,10 @@ def release_stages(
 def run_stages(spark: SparkSession, steps: Sequence[Stage], records_path: str | None = None) -> dict[str, str]:
     """Run the stages in order, starting none after one has failed. Returns each one's action.
 
-    With `records_path`, a finished stage records its parameters and the fingerprints of what it
-    read and wrote, and is skipped for as long as all of these still hold. Fingerprints go by
-    content, so rewriting an input unchanged reruns nothing, while damaged output is made again.
+    With `records_path`, a finished stage records the library's version, its parameters and the
+    fingerprints of what it read and wrote, and is skipped for as long as all of these still hold.
+    Fingerprints go by content, so rewriting an input unchanged reruns nothing, while damaged output
+    is made again.
     """
     actions = {stage.name: NOT_REACHED for stage in steps}
     contents = _Contents(spark)
@@ -164,8 +166,8 @@ class _Contents:
             return False
         try:
             return self.of(datasets) == recorded
-        except AnalysisException:
-            # A stop between clearing a folder and filling it leaves nothing that can be read.
+        except (PySparkException, Py4JJavaError) as error:
+            log.warning("earlier output cannot be read and will be made again: %s", str(error).splitlines()[0])
             return False
 
     def forget(self, datasets: Sequence[Dataset]) -> None:
@@ -174,7 +176,7 @@ class _Contents:
 
 
 def _resume(stage: Stage, journal: Journal, contents: _Contents) -> str:
-    conditions = {"parameters": dict(stage.parameters), "inputs": contents.of(stage.inputs)}
+    conditions = {"code": __version__, "parameters": dict(stage.parameters), "inputs": contents.of(stage.inputs)}
     last = journal.last_number()
     if last is not None:
         record = journal.read(last)

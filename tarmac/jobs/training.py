@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import files
-from tarmac.jobs.inputs import load_clean
 from tarmac.models import classifier, store
 from tarmac.models.features import FLIGHT_FEATURES, LABEL
-from tarmac.models.fitting import fit_model
+from tarmac.models.fitting import OVERALL, fit_model
 from tarmac.operators.roc import auroc
-from tarmac.operators.sampling import assign_split
-from tarmac.plans.cleaning import model_inputs
+from tarmac.operators.sampling import split_rows
+from tarmac.plans.cleaning import clean_flights, model_inputs
 from tarmac.plans.evaluation import MIN_AUROC
 from tarmac.plans.experiments import RIDGE_PENALTY
 from tarmac.sources.catalog import load
 from tarmac.sources.tables import write_metrics, write_table
-from tarmac.workspace import local_table, materialise, output_folder
+from tarmac.workspace import local_table, output_folder
 
 # With a weight of its own for each month and each hour, a model can follow the seasons and the
 # build-up of delays through the day, which a single slope cannot.
@@ -51,11 +50,16 @@ def export_model_weights(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def train_on_all_flights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and save the classifier on all clean flights rather than a sample, and score the test part."""
-    labelled = materialise(assign_split(model_inputs(load_clean(spark, data_dir)), key="flight_id"))
-    model = classifier.fit_classifier(labelled.where(F.col("split") == "train"))
-    classifier.save_model(spark, model, files.join(output_folder(spark, out_dir), "model"))
-    return one_per_flight(classifier.score(model, labelled.where(F.col("split") == "test")))
+    """Train and store the classifier on all clean flights rather than a sample, and score the test part.
+
+    The raw flights are split first, so each is cleaned once and no clean copy has to be kept.
+    """
+    carriers = load(spark, data_dir, "carriers")
+    sides = split_rows(load(spark, data_dir, "flights"), key="flight_id")
+    train, test = (model_inputs(clean_flights(side, carriers)) for side in sides)
+    model = fit_model(train, FLIGHT_FEATURES, tolerance=OVERALL)
+    store.register(model.weights(), files.join(output_folder(spark, out_dir), "all_flights_model_store"))
+    return one_per_flight(model.score(test))
 
 
 def train_nonlinear_challenger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,7 +97,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, out_dir: str | None
     incumbent = store.current_version(store.read_store(spark, store_path))
     (version,) = incumbent.names
 
-    weights = classifier.weights_table(spark, classifier.fit_classifier(load(spark, data_dir, "labelled_flights")))
+    weights = fit_model(load(spark, data_dir, "labelled_flights"), FLIGHT_FEATURES, tolerance=OVERALL).weights()
     candidate = weights.select(incumbent.literal(version + 1), "*")
     rivals = store.all_versions(incumbent.table.unionByName(candidate))
     measured = auroc(rivals.score(load(spark, data_dir, "holdout_flights")), [store.VERSION])

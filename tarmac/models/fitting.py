@@ -113,9 +113,9 @@ def fit_models(
     return Fitted(LinearModels.from_weights(rows.sparkSession, weights, key, features), training)
 
 
-def fit_model(rows: DataFrame, features: Features, penalty: float = 0.0) -> LinearModels:
-    """Fit a single model on all the rows."""
-    models = fit_models(rows, features, lambda parts: {0: ModelSpec(parts, penalty)}).models
+def fit_model(rows: DataFrame, features: Features, penalty: float = 0.0, tolerance: Tolerance = EXACT) -> LinearModels:
+    """Fit a single model on all the rows, which are read only once."""
+    models = fit_models(rows, features, lambda parts: {0: ModelSpec(parts, penalty)}, tolerance=tolerance).models
     if not models.names:
         raise NoTrainingRowsError
     return models

@@ -76,6 +76,10 @@ class LinearModels:
     def only(self, name: Any) -> "LinearModels":
         return replace(self, table=self.table.where(F.col(self.key) == name), summaries={name: self.summaries[name]})
 
+    def weights(self) -> DataFrame:
+        """The table without its key, as a single model is registered."""
+        return self.table.select("feature", "category", "weight")
+
     def literal(self, name: Any) -> Column:
         """A model's name as a value of the key column."""
         return F.lit(name).cast(self._key_type).alias(self.key)

@@ -3,6 +3,8 @@
 Versions are only ever added, and the highest is the current one.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def highest_version(spark: SparkSession, path: str) -> int | None:
 def seed_store(source: DataFrame, path: str) -> None:
     """Start a store as a copy of another. A store that holds a model already is left as it is."""
     if highest_version(source.sparkSession, path) is None:
-        _append(source, path)
+        _add_file(source, path, "seed")
 
 
 def register(weights: DataFrame, path: str, version: int | None = None) -> int:
@@ -53,11 +55,14 @@ def register(weights: DataFrame, path: str, version: int | None = None) -> int:
     highest = highest_version(weights.sparkSession, path) or 0
     version = highest + 1 if version is None else version
     if version > highest:
-        _append(weights.withColumn(VERSION, F.lit(version).cast("bigint")), path)
+        _add_file(weights.withColumn(VERSION, F.lit(version).cast("bigint")), path, f"version-{version}")
     return version
 
 
-def _append(weights: DataFrame, path: str) -> None:
-    # All weights of a version go into one file, so a reader sees all of them or none.
-    ordered = weights.select(VERSION, "feature", "category", "weight").repartition(VERSION)
-    ordered.write.parquet(path, mode="append")
+def _add_file(weights: DataFrame, path: str, name: str) -> None:
+    """Readers see all of the weights or none, and two jobs cannot both add the same version."""
+    spark, drafts = weights.sparkSession, files.join(path, f"_draft-{uuid.uuid4().hex}")
+    weights.select(VERSION, "feature", "category", "weight").coalesce(1).write.parquet(drafts)
+    files.remove_at_exit(spark, drafts)
+    (part,) = [part for part in files.list_names(spark, drafts) if part.startswith("part-")]
+    files.publish(spark, files.join(drafts, part), files.join(path, f"{name}.parquet"))

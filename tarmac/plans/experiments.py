@@ -20,7 +20,7 @@ from tarmac.models.linear import LinearModels
 from tarmac.operators.reshaping import repeat_for
 from tarmac.operators.roc import auroc
 from tarmac.operators.sampling import SEED, fold_number, sample_bucket
-from tarmac.workspace import local_table, materialise
+from tarmac.workspace import local_table
 
 RIDGE_PENALTY = 0.01
 CANDIDATE_PENALTIES = (0.001, 0.01, 0.1, 1.0)
@@ -40,11 +40,10 @@ def backtest(labelled: DataFrame) -> DataFrame:
     def plan(years: Sequence[int]) -> dict[int, ModelSpec]:
         return {year: ModelSpec(years[:position]) for position, year in enumerate(years) if position > 0}
 
-    rows = materialise(labelled.select(F.col("flight_year").alias("test_year"), *FLIGHT_FEATURES.columns, LABEL))
-    fitted = fit_models(rows, FLIGHT_FEATURES, plan, F.col("test_year"), "test_year int", OVERALL)
+    fitted = fit_models(labelled, FLIGHT_FEATURES, plan, F.col("flight_year"), "flight_year int", OVERALL)
     results = [
         (year, fitted.training[year].rows, test.rows, test.positives, test.auroc)
-        for year, test in _test(fitted, fitted.models.score_assigned(rows)).items()
+        for year, test in _test(fitted, fitted.models.score_assigned(labelled)).items()
     ]
     schema = "test_year int, train_rows bigint, test_rows bigint, test_late bigint, auroc double"
     return local_table(labelled.sparkSession, results, schema)

@@ -107,6 +107,15 @@ class KeyedTable:
         changes = paired.where(~F.col("old").eqNullSafe(F.col("new")))
         return self.upsert(changes.select(*self.keys, "new.*", F.col("new").isNull().alias(DELETED)), version)
 
+    def compact(self) -> int:
+        """Fold all changes into the base as a new version, so that reading is a plain scan again.
+
+        Worth doing after a large merge. It uses up a version number, so not for a stream's table.
+        """
+        version = self._journal.next_number()
+        self._journal.add(version, self._rewritten(self._entry(version - 1)))
+        return version
+
     def unused_folders(self, oldest_needed: int) -> list[str]:
         """The folders of rows that no version from `oldest_needed` on reads, for a retention job.
 
@@ -127,11 +136,14 @@ class KeyedTable:
     def _compacted(self, entry: dict) -> dict:
         changed_bytes = sum(part["bytes"] for part in entry["changes"])
         if changed_bytes >= _REWRITE_AT_SHARE * entry["base"]["bytes"]:
-            return {**entry, "base": self._write(self._resolve(entry)), "changes": []}
+            return self._rewritten(entry)
         if len(entry["changes"]) >= _MAX_CHANGE_FOLDERS:
             return {**entry, "changes": [self._write(self._newest(self._scan(entry, entry["changes"])))]}
         return entry
 
+    def _rewritten(self, entry: dict) -> dict:
+        return {**entry, "base": self._write(self._resolve(entry)), "changes": []}
+
     def _resolve(self, entry: dict) -> DataFrame:
         base = self._scan(entry, [entry["base"]])
         if not entry["changes"]:

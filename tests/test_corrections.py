@@ -3,7 +3,7 @@
 from tarmac.jobs import corrections
 from tarmac.sources.keyed_table import KeyedTable
 from tests import odd_tables
-from tests.support import STATEMENTS, add_file, assert_same, run_sql, write_tables
+from tests.support import STATEMENTS, add_file, assert_same, physical_plan, run_sql, write_tables
 
 TABLES = odd_tables.build()
 RAW = {name: TABLES[name] for name in ("flights", "carriers")}
@@ -17,6 +17,9 @@ def test_feed_may_be_merged_in_any_parts_and_again(spark, odd_dir, tmp_path):
     archive = KeyedTable(spark, str(tmp_path / "out" / "archive"), ["flight_id"])
     assert archive.written(archive.latest_version()).isEmpty()
 
+    assert "Join" not in physical_plan(archive.read(archive.compact()))
+    assert_same(corrections.merge_flight_corrections(spark, folder, tmp_path / "out"), merged)
+
 
 def test_report_follows_a_growing_feed_and_then_stays_as_it_is(spark, tmp_path):
     folder, out = write_tables(tmp_path / "data", RAW), tmp_path / "out"

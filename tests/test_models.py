@@ -59,6 +59,12 @@ def test_one_categorical_feature_predicts_each_category_s_late_rate(spark):
     assert probabilities == pytest.approx({"a": 1 / 4, "": 2 / 3})
 
 
+def test_a_category_that_is_always_null_gets_no_weight(spark):
+    rows = local_table(spark, [("none", None, 1.0), ("b", None, 0.0)], "code string, unknown string, label double")
+    weights = classifier.list_weights(classifier.fit_classifier(rows, Features((), ("unknown", "code"))))
+    assert [weight[:2] for weight in weights] == [("intercept", None), ("code", "b"), ("code", "none")]
+
+
 def test_too_many_categories_are_refused_before_they_are_collected(spark, monkeypatch):
     monkeypatch.setattr(classifier, "MAX_CATEGORIES", 50)
     rows = spark.range(200).selectExpr("cast(id AS string) AS code", "cast(id % 2 AS double) AS label")
@@ -149,3 +155,14 @@ def test_store_adds_versions_and_never_changes_one(spark, tmp_path):
     assert rows_of(store.read_store(spark, path)) == [(1, "intercept", None, 1.0), (2, "intercept", None, 2.0)]
     with pytest.raises(ValueError, match="empty"):
         store.current_version(store.read_store(spark, path).limit(0))
+
+
+def test_a_registration_that_stops_leaves_no_trace_in_the_store(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr("tarmac.files.publish", stop)
+        store.register(local_table(spark, [("intercept", None, 1.0)], WEIGHT_COLUMNS), str(tmp_path))
+    assert store.register(local_table(spark, [("intercept", None, 2.0)], WEIGHT_COLUMNS), str(tmp_path)) == 1
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(1, "intercept", None, 2.0)]

@@ -180,6 +180,10 @@ def test_resuming_redoes_only_what_is_no_longer_current(spark, tmp_path):
     shutil.rmtree(out / "metrics")
     assert resume() == "evaluate"
 
+    part = max((out / "processed").glob("part-*"), key=lambda path: path.stat().st_size)
+    part.write_bytes(part.read_bytes()[:100])
+    assert resume() == "prepare"
+
     strict = replace(DEFAULTS, min_auroc=0.999)
     with pytest.raises(GateFailedError):
         resume(settings=strict)
@@ -190,7 +194,7 @@ def test_resuming_redoes_only_what_is_no_longer_current(spark, tmp_path):
     assert modified() == untouched
 
 
-def test_output_of_a_stopped_stage_is_not_taken_as_finished(spark, odd_dir, tmp_path):
+def test_output_of_a_stopped_stage_is_not_taken_as_finished(spark, odd_dir, tmp_path, monkeypatch):
     paths = ReleasePaths.within(str(tmp_path))
     (prepare, *_), (larger, *_) = (
         release.release_stages(spark, *inputs(odd_dir), paths, replace(DEFAULTS, sample_fraction=share))
@@ -206,6 +210,10 @@ def test_output_of_a_stopped_stage_is_not_taken_as_finished(spark, odd_dir, tmp_
         release.run_stages(spark, [replace(larger, run=write_then_stop)], paths.records)
     assert release.run_stages(spark, [prepare], paths.records) == {"prepare": "ran"}
 
+    assert release.run_stages(spark, [prepare], paths.records) == {"prepare": "skipped"}
+    monkeypatch.setattr(release, "__version__", "the next")
+    assert release.run_stages(spark, [prepare], paths.records) == {"prepare": "ran"}
+
 
 def test_jobs_can_be_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     assert run("list") == 0

@@ -80,11 +80,13 @@ def test_ridge_classifier_reaches_the_optimum(spark, folder, train, test):
     np.testing.assert_allclose(result["probability"], sigmoid(fit(train, penalty=0.01)(test)), atol=1e-6)
 
 
-def test_training_on_all_flights_scores_the_test_part(spark, folder):
+def test_training_on_all_flights_scores_the_test_part(spark, folder, tmp_path):
     rows = clean_labelled(folder)
     trains = buckets(rows, "split") < 8000
     test = rows[~trains]
-    result, best = aligned(training.train_on_all_flights(spark, folder), test), fit(rows[trains])(test)
+    result, best = aligned(training.train_on_all_flights(spark, folder, tmp_path), test), fit(rows[trains])(test)
+    stored = pd.read_parquet(tmp_path / "all_flights_model_store")
+    np.testing.assert_allclose(sigmoid(brute_force.stored_margins(test, stored)), result["probability"])
     assert auroc(result["probability"], test["label"]) == pytest.approx(auroc(best, test["label"]), abs=0.02)
     assert result["probability"].mean() == pytest.approx(sigmoid(best).mean(), abs=0.01)
 
