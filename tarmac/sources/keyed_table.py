@@ -23,8 +23,8 @@ DELETED = "deleted"
 _VERSION = "_version"
 _FOLDER_PREFIX = "rows-"
 
-# Changes are folded into the base once they reach this share of its size. Rewriting then costs a
-# constant factor of what was committed, however large the table grows.
+# Changes are folded into the base once they reach this share of its size. The cost of rewriting
+# then follows what was committed, however large the table grows.
 _REWRITE_AT_SHARE = 0.5
 _MAX_CHANGE_FOLDERS = 32
 
@@ -134,12 +134,15 @@ class KeyedTable:
         return self._journal.read(number)
 
     def _compacted(self, entry: dict) -> dict:
-        changed_bytes = sum(part["bytes"] for part in entry["changes"])
-        if changed_bytes >= _REWRITE_AT_SHARE * entry["base"]["bytes"]:
+        sizes = [part["bytes"] for part in entry["changes"]]
+        if sum(sizes) >= _REWRITE_AT_SHARE * entry["base"]["bytes"]:
             return self._rewritten(entry)
-        if len(entry["changes"]) >= _MAX_CHANGE_FOLDERS:
-            return {**entry, "changes": [self._write(self._newest(self._scan(entry, entry["changes"])))]}
-        return entry
+        if len(sizes) < _MAX_CHANGE_FOLDERS:
+            return entry
+        # Merge the recent folders, leaving alone the old ones that outweigh all after them.
+        start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
+        merged = self._write(self._newest(self._scan(entry, entry["changes"][start:])))
+        return {**entry, "changes": [*entry["changes"][:start], merged]}
 
     def _rewritten(self, entry: dict) -> dict:
         return {**entry, "base": self._write(self._resolve(entry)), "changes": []}
