@@ -4,9 +4,9 @@ Nothing else in the library depends on this subpackage. All operators read a nul
 one, and bytes that are not UTF-8 as replacement characters.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import tarmac
+
 # Task code travels with its job, so executors need the third-party libraries but no copy of this one.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(tarmac)

@@ -1,9 +1,21 @@
 """Each operator applied, with its production settings, to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import main_text, repetition, sharding, warc
+from tarmac.llm import (
+    bpe,
+    decontamination,
+    lm_scoring,
+    main_text,
+    near_duplicates,
+    personal_data,
+    repeated_spans,
+    repetition,
+    sharding,
+    warc,
+)
+from tarmac.llm.frames import broadcast_if_small
 from tarmac.sources.catalog import table_path
 from tarmac.workspace import materialise, output_folder
 
@@ -46,3 +58,70 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: its main text and that text's length."""
     articles = read(spark, data_dir, "pages").select("page_id", "url", main_text.main_text("html").alias("text"))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group of near copies by two-word shingles, and whether it is the one that stays."""
+    similarity = near_duplicates.Similarity(shingle_words=2)
+    return near_duplicates.find_near_duplicates(read(spark, data_dir, "documents"), similarity)
+
+
+def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds a passage of the benchmark, and of how many items."""
+    docs = read(spark, data_dir, "documents")
+    overlaps = decontamination.find_overlaps(docs, read(spark, data_dir, "benchmark"))
+    leaks = materialise(overlaps.groupBy(F.col("doc_id").alias("leaked_id")).count())
+    flagged = docs.select("doc_id").join(broadcast_if_small(leaks), F.expr("doc_id <=> leaked_id"), "left")
+    n_items = F.coalesce("count", F.lit(0))
+    return flagged.select("doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"))
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Per document: its token count, digests of its ids and of the text they decode to, and the ids."""
+    tokenizer = bpe.ByteLevelBpe(spark, tokenizer_path)
+    return tokenizer.encode(docs).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
+def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its token count and the digests of a round trip through the tokenizer."""
+    return tokenize(spark, read(spark, data_dir, "documents")).drop("token_ids")
+
+
+def score_against_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its cross-entropy difference, with the documents labelled good and not toxic as the target."""
+    labels = read(spark, data_dir, "labels").where((F.col("quality") == 1) & (F.col("toxic") == 0))
+    good = materialise(labels.select("doc_id", F.lit(True).alias("good")).distinct())
+    docs = read(spark, data_dir, "documents").select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left")
+    return lm_scoring.score_documents(docs, F.col("good"))
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many bytes lie in 200-byte strings that occur elsewhere, and a digest of the rest."""
+    return repeated_spans.summarise(repeated_spans.remove_repeats(read(spark, data_dir, "documents")))
+
+
+def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the count of pattern matches by kind, a digest of them, and all spans as kind:start:end."""
+    docs = read(spark, data_dir, "documents")
+    model = personal_data.fit_tagger_to_corpus(docs)
+    found = docs.select("doc_id", personal_data.find_personal_data("text", model).alias("found"))
+    base = F.filter("found", lambda span: span["base"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(counted, personal_data.BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
