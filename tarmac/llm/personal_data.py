@@ -45,7 +45,7 @@ class Training:
     max_rows: int = 2_000
     examples: int = 20_000
     steps: int = 900
-    hidden: int = 16
+    hidden: int = 12
     embedding: int = 8
     seed: int = 7
 
