@@ -2,6 +2,8 @@
 
 import json
 import os
+import re
+import unicodedata
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +22,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ENCODE_BATCH = 20_000
+# Every code point below this one has long been assigned.
+_MAYBE_UNASSIGNED = re.compile("[\u0378-\U0010ffff]")
 
 
 class ByteLevelBpe:
@@ -114,7 +118,7 @@ def _split(texts: pa.Array, added: list[str]) -> dict[str, np.ndarray]:
             before = len(words)
             pieces = cut_at_added(text) if any(token in text for token in added) else [text]
             for place, piece in enumerate(pieces):
-                words += [piece] if place % 2 else find_words(piece)
+                words += [piece] if place % 2 or _has_unassigned(piece) else find_words(piece)
             counts.append(len(words) - before)
         parts.append(pa.array(words, pa.string()))
     coded = pa.concat_arrays(parts).dictionary_encode()
@@ -127,6 +131,11 @@ def _split(texts: pa.Array, added: list[str]) -> dict[str, np.ndarray]:
     }
 
 
+def _has_unassigned(text: str) -> bool:
+    """Libraries disagree on whether such new characters are letters, so the tokenizer splits these texts itself."""
+    return any(unicodedata.category(char) == "Cn" for char in set(_MAYBE_UNASSIGNED.findall(text)))
+
+
 def _strings(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(arrays.bounds_of(sizes)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_string(), len(sizes), buffers)

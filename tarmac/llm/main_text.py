@@ -31,7 +31,7 @@ class BlockWeights(NamedTuple):
     heading: float = 1.5
     frame_tag: float = -16.0
     frame_name: float = -16.0
-    main_tag: float = 4.0
+    main_tag: float = 5.0
     main_name: float = 2.0
     outside_main: float = -6.0
 
