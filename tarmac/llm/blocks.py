@@ -8,7 +8,7 @@ bucket holds about one block's worth of keys at any corpus size.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,7 @@ COUNT_REQUESTS = "block long, bucket int, keys binary, counts binary"
 
 # What a row adds to its block besides its text, so that a flood of empty texts also ends a block.
 _ROW_BYTES = 256
+_ROWS_PER_BATCH = 512
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -86,7 +87,7 @@ class BlockTable:
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(batch.num_rows):
-                    yield from function(Block(batch.slice(row, 1))).to_batches()
+                    yield from _in_small_batches(function(Block(batch.slice(row, 1)))).to_batches()
 
         return self.frame.select("block", *columns).mapInArrow(apply, schema)
 
@@ -96,14 +97,14 @@ class BlockTable:
         """Like `each`, but the function also gets the answers to its block, in order of bucket."""
 
         def apply(row: pa.Table, received: pa.Table) -> pa.Table:
-            return function(Block(row), received.sort_by("bucket"))
+            return _in_small_batches(function(Block(row), received.sort_by("bucket")))
 
         blocks = self.frame.select("block", *columns).groupBy("block")
         return blocks.cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
 
 
 def store_blocks(
-    docs: DataFrame, columns: list[str], build: Callable[[pa.RecordBatch], Mapping[str, np.ndarray]], block_bytes: int
+    docs: DataFrame, columns: list[str], build: Callable[[pa.RecordBatch], dict[str, np.ndarray]], block_bytes: int
 ) -> BlockTable:
     """Cut rows with a doc_id and a text into blocks, and store the named arrays that `build` makes of each.
 
@@ -115,7 +116,8 @@ def store_blocks(
         for number, rows in enumerate(_regroup(batches, block_bytes), TaskContext.get().partitionId() << 32):
             built = build(rows)
             head = {"block": [number], "doc_ids": pa.ListArray.from_arrays([0, rows.num_rows], rows["doc_id"])}
-            yield pa.record_batch(head | {name: [pack(built[name])] for name in columns})
+            stored = pa.table(head | {name: [pack(built.pop(name))] for name in columns})
+            yield from _in_small_batches(stored).to_batches()
 
     spark = docs.sparkSession
     partitions = shuffle_partitions(spark)
@@ -161,6 +163,12 @@ def total_counts(requests: DataFrame) -> DataFrame:
     return requests.groupBy("bucket").applyInArrow(add_up, "block long, bucket int, totals binary")
 
 
+def _in_small_batches(result: pa.Table) -> pa.Table:
+    """Spare the JVM a buffer of a block's size, and hand back what the block's work left in Arrow's pool."""
+    pa.default_memory_pool().release_unused()
+    return pa.Table.from_batches(result.to_batches(_ROWS_PER_BATCH), result.schema)
+
+
 def _regroup(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     held, room = [], block_bytes
     for batch in batches:
