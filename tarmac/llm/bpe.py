@@ -21,7 +21,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How byte-level tokenizers cut a text into words; no merge crosses a cut.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_ENCODE_BATCH = 20_000
+_ENCODE_BATCH, _DECODE_BATCH = 20_000, 128
 # Every code point below this one has long been assigned.
 _MAYBE_UNASSIGNED = re.compile("[\u0378-\U0010ffff]")
 
@@ -44,7 +44,12 @@ class ByteLevelBpe:
         self.pieces = spark.sparkContext.broadcast(_piece_table(tokenizer))
 
     def encode(
-        self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = blocks.BLOCK_BYTES
+        self,
+        docs: DataFrame,
+        id_col: str = "doc_id",
+        text_col: str = "text",
+        decode_as: str | None = None,
+        block_bytes: int = blocks.BLOCK_BYTES,
     ) -> DataFrame:
         """(doc_id, token_ids) for every row, whether its id is null, repeated or neither.
 
@@ -52,8 +57,11 @@ class ByteLevelBpe:
         distinct words. Those words are gathered by hash over the whole corpus and encoded once; their ids
         return to the block and are joined to the positions. A null or empty text has no ids, and the text
         of an added token, such as an end-of-text mark, becomes that token.
+
+        `decode_as` names a further column with what `decode` makes of the ids, which saves sending them
+        to a second Python worker.
         """
-        added, tokenizer = self.added, self.tokenizer
+        added, tokenizer, pieces = self.added, self.tokenizer, self.pieces
         words = ["word_bytes", "word_sizes"]
         layout = ["word_counts", "positions"]
         table = blocks.store_blocks(
@@ -67,7 +75,14 @@ class ByteLevelBpe:
             lambda received: _encode_words(received, tokenizer.value),
             "block long, bucket int, ids binary, id_counts binary",
         )
-        return table.answered(["doc_ids", *words, *layout], answers, _join_ids, "doc_id long, token_ids array<int>")
+
+        def finish(block: blocks.Block, received: pa.Table) -> pa.Table:
+            ids = _join_ids(block, received)
+            decoded = {decode_as: _decode(ids, pieces.value)} if decode_as else {}
+            return pa.table({"doc_id": block.doc_ids, "token_ids": ids} | decoded)
+
+        schema = "doc_id long, token_ids array<int>" + (f", `{decode_as}` string" if decode_as else "")
+        return table.answered(["doc_ids", *words, *layout], answers, finish, schema)
 
     def decode(self, token_ids: str | Column) -> Column:
         """The text of an array of ids, by a map-side join of the ids with the broadcast table of pieces.
@@ -79,8 +94,7 @@ class ByteLevelBpe:
 
         @F.arrow_udf("string")
         def decoded(ids: pa.Array) -> pa.Array:
-            steps = range(0, len(ids), 256)
-            return pa.concat_arrays([_join_pieces(ids.slice(at, 256), pieces.value) for at in steps])
+            return _decode(ids, pieces.value)
 
         return decoded(token_ids)
 
@@ -177,7 +191,7 @@ def _encode_words(received: pa.Table, tokenizer: Tokenizer) -> pa.Table:
     )
 
 
-def _join_ids(block: blocks.Block, answers: pa.Table) -> pa.Table:
+def _join_ids(block: blocks.Block, answers: pa.Table) -> pa.Array:
     asked = np.argsort(_word_hashes(block["word_bytes"], block["word_sizes"]), kind="stable")
     place = np.empty(len(asked), np.int32)
     place[asked] = np.arange(len(asked))
@@ -185,7 +199,12 @@ def _join_ids(block: blocks.Block, answers: pa.Table) -> pa.Table:
     by_word = pa.ListArray.from_arrays(arrays.bounds_of(blocks.gathered(answers, "id_counts")), ids)
     by_position = by_word.take(place[block["positions"]])
     offsets = by_position.offsets.take(arrays.bounds_of(block["word_counts"]))
-    return pa.table({"doc_id": block.doc_ids, "token_ids": pa.ListArray.from_arrays(offsets, by_position.values)})
+    return pa.ListArray.from_arrays(offsets, by_position.values)
+
+
+def _decode(ids: pa.Array, pieces: pa.Array) -> pa.Array:
+    steps = range(0, len(ids), _DECODE_BATCH)
+    return pa.concat_arrays([_join_pieces(ids.slice(at, _DECODE_BATCH), pieces) for at in steps])
 
 
 def _join_pieces(ids: pa.Array, pieces: pa.Array) -> pa.Array:
