@@ -3,31 +3,64 @@
 After Kiveris and others, "Connected Components in MapReduce and Beyond" (2014).
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.frames import shuffle_partitions
 from tarmac.workspace import materialise
 
+_LINKS_AT_ONCE = 1 << 20
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of the two-column links that is not the smallest of its component.
 
-    The number of rounds grows with the logarithm of the longest path. A node's neighbours are reduced by
-    a partial aggregate and never gathered, and each round is stored, so a lost executor costs one round.
+    Links are first thinned to a forest within each task, which leaves about one per node; put the end
+    with fewer links first. The number of rounds then grows with the logarithm of the longest path. A node's
+    neighbours are reduced by a partial aggregate and never gathered, and each step is stored, so a lost
+    executor costs one step and adaptive execution can split the join on a hot node.
     """
-    edges = materialise(_downward(links))
+    by_node = links.toDF("a", "b").repartition(shuffle_partitions(links.sparkSession), "a")
+    edges = materialise(_downward(by_node.mapInArrow(_forests, "a long, b long")))
     while not _is_stars(edges):
-        edges = materialise(_small_star(_large_star(edges)))
+        edges = materialise(_small_star(materialise(_large_star(edges))))
     return edges
 
 
+def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.num_rows) >= _LINKS_AT_ONCE:
+            yield _forest(pa.concat_batches(held))
+            held, size = [], 0
+    if held:
+        yield _forest(pa.concat_batches(held))
+
+
+def _forest(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Links from each node to the smallest that these links connect it with."""
+    nodes, ends = np.unique([column.to_numpy() for column in links.columns], return_inverse=True)
+    root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends[:, root[ends[0]] != root[ends[1]]]]
+    return pa.record_batch({"a": nodes, "b": nodes[root]})
+
+
 def _downward(links: DataFrame) -> DataFrame:
     links = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     return links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    return materialise(edges.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
