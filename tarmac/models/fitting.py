@@ -3,30 +3,26 @@
 Cross-validation, backtests and per-carrier models need dozens of fits. MLlib runs one at a time,
 each with tens to hundreds of passes. Here every pass takes a Newton step for all models at once,
 and five to ten passes fit them all. The objective is MLlib's, so the results are the same.
+The one method serves every size, and a fit either converges or raises.
 """
 
-import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.models.classifier import NoTrainingRowsError, fit_classifier, list_weights
-from tarmac.models.features import LABEL, Features
+from tarmac.models.classifier import NoTrainingRowsError
+from tarmac.models.features import Features
 from tarmac.models.linear import INTERCEPT, LinearModels, Weight
-from tarmac.models.newton import Descent, Layout, Sums
-from tarmac.models.packed import MAX_NAMES, PackedRows, packed
+from tarmac.models.newton import Curvature, Descent, Layout, Sums
+from tarmac.models.passes import TrainingRows, training_rows
 
-log = logging.getLogger(__name__)
-
-MAX_PASSES = 60
-
-# The most numbers that a pass may sum for all its models together; MLlib fits anything larger.
-MAX_SUMS = 16_000_000
-_MLLIB_TO_CONVERGENCE = {"maxIter": 2_000, "tol": 1e-12}
+# Far more than any fit has needed. One that is still moving after this many is an error.
+MAX_PASSES = 500
 
 # A weight that makes a class certain to within a billionth.
 _CERTAIN = 21.0
@@ -35,6 +31,10 @@ _CERTAIN = 21.0
 _LEAST_VARIANCE = 1e-12
 
 
+class NotConvergedError(RuntimeError):
+    """A fit did not reach its tolerance, so there are no weights to return."""
+
+
 @dataclass(frozen=True)
 class Tolerance:
     """The gain in total log loss below which a fit has converged: `total` plus `per_row` a row."""
@@ -102,14 +102,9 @@ def fit_models(
     `key` is the name and type of the column that will hold the models' names.
     """
     part = F.lit(0) if part is None else part
-    with packed(rows, features, part) as data:
-        if data.parts is not None:
-            specs, layout = plan(data.parts), Layout((INTERCEPT, *features.numeric), data.categories)
-            if len(specs) * layout.sums_size <= MAX_SUMS:
-                weights, training = _fit_together(data, layout, specs, tolerance)
-                return Fitted(LinearModels.from_weights(rows.sparkSession, weights, key, features), training)
-    log.warning("the models are too large for Newton steps; fitting them one at a time")
-    weights, training = _fit_in_turn(rows.withColumn("_part", part), features, plan)
+    with training_rows(rows, features, part) as data:
+        layout = Layout((INTERCEPT, *features.numeric), data.categories)
+        weights, training = _fit_together(data, layout, plan(data.parts), tolerance)
     return Fitted(LinearModels.from_weights(rows.sparkSession, weights, key, features), training)
 
 
@@ -121,27 +116,27 @@ def fit_model(rows: DataFrame, features: Features, penalty: float = 0.0, toleran
     return models
 
 
-def descend(data: PackedRows, layout: Layout, descents: Mapping[Any, Descent], parts: Mapping[Any, Collection]) -> None:
+def descend(
+    data: TrainingRows, layout: Layout, descents: Mapping[Any, Descent], parts: Mapping[Any, Collection]
+) -> None:
     """Make passes over the rows until every model has converged; finished ones drop out."""
-    for _ in range(MAX_PASSES):
+    for passes in count():
         unfinished = {name: (descent.weights, parts[name]) for name, descent in descents.items() if not descent.done}
         if not unfinished:
             return
+        if passes == MAX_PASSES:
+            raise NotConvergedError(f"the models {list(unfinished)} have not converged after {MAX_PASSES} passes")
         for name, sums in data.sums(layout, unfinished).items():
             descents[name].advance(sums)
-    for name, descent in descents.items():
-        if not descent.done:
-            log.warning("model %s has not converged after %d passes", name, MAX_PASSES)
-            descent.give_up()
 
 
 def named_weights(layout: Layout, weights: np.ndarray) -> list[Weight]:
-    listed = zip(layout.names, weights.tolist(), layout.weighted(), strict=True)
+    listed = zip(layout.names, weights.tolist(), layout.weighted, strict=True)
     return [(*name, weight) for name, weight, is_weighted in listed if is_weighted]
 
 
 def _fit_together(
-    data: PackedRows, layout: Layout, specs: Mapping[Any, ModelSpec], tolerance: Tolerance
+    data: TrainingRows, layout: Layout, specs: Mapping[Any, ModelSpec], tolerance: Tolerance
 ) -> tuple[dict[Any, list[Weight]], dict[Any, TrainingSet]]:
     at_zero = data.sums(layout, {name: (np.zeros(layout.size), spec.parts) for name, spec in specs.items()})
     training, descents = {}, {}
@@ -164,13 +159,13 @@ def _first_step(layout: Layout, spec: ModelSpec, at_zero: Sums, seen: TrainingSe
 
     Every probability is a half in that pass, so its sums are the features' plain moments.
     """
-    totals, squares = 4 * at_zero.curvature.left[:, 0], 4 * at_zero.curvature.diagonal()
+    totals, squares = 4 * at_zero.curvature.with_intercept(), 4 * at_zero.curvature.diagonal()
     deviations = squares - totals**2 / seen.rows
     varies = deviations > _LEAST_VARIANCE * squares
-    free = varies & layout.weighted() & np.array([feature != spec.without for feature, _ in layout.names])
+    free = varies & layout.weighted & (~layout.of(spec.without) if spec.without else True)
     free[0] = True
     variances = np.where(varies, deviations, 0.0) / max(seen.rows - 1, 1)
-    penalty = layout.diagonal(seen.rows * spec.penalty * variances)
+    penalty = Curvature.of_ridge(layout, seen.rows * spec.penalty * variances)
     descent = Descent(np.zeros(layout.size), penalty, free, tolerance.at(seen.rows))
 
     if not seen.has_both_classes:
@@ -182,22 +177,3 @@ def _first_step(layout: Layout, spec: ModelSpec, at_zero: Sums, seen: TrainingSe
         one_label = free & (np.arange(layout.size) >= layout.scalars) & (2 * np.abs(at_zero.gradient) == totals)
         descent.weights[one_label] = -_CERTAIN * np.sign(at_zero.gradient[one_label])
     return descent
-
-
-def _fit_in_turn(
-    rows: DataFrame, features: Features, plan: Plan
-) -> tuple[dict[Any, list[Weight]], dict[Any, TrainingSet]]:
-    """Fit the same models with MLlib, which takes more passes but needs no Hessian."""
-    rows = features.trainable(rows).where(F.col("_part").isNotNull())
-    counted = rows.groupBy("_part").agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).limit(MAX_NAMES + 1).collect()
-    if len(counted) > MAX_NAMES:
-        raise ValueError(f"the rows fall into more than {MAX_NAMES:,} parts")
-    weights, training = {}, {}
-    for name, spec in plan(sorted(part for part, _, _ in counted)).items():
-        own = [counts for part, *counts in counted if part in spec.parts]
-        training[name] = TrainingSet(sum(total for total, _ in own), sum(positives for _, positives in own))
-        if own:
-            own_rows, own_features = rows.where(F.col("_part").isin(*spec.parts)), features.without(spec.without)
-            model = fit_classifier(own_rows, own_features, regParam=spec.penalty, **_MLLIB_TO_CONVERGENCE)
-            weights[name] = list_weights(model)
-    return weights, training

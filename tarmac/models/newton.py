@@ -1,7 +1,7 @@
 """The arithmetic of Newton's method for logistic regression on numbers and category indicators.
 
-`Layout.add_sums` runs inside Spark tasks and reduces a block of rows to their loss, gradient and
-Hessian. Everything else works on those sums, whose size depends on the model and not on the data.
+It works on sums that Spark takes for each cell: a combination of categories that occurs in the rows.
+The Hessian is never formed, so memory and time are linear in the cells and independent of the rows.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -16,71 +16,28 @@ _DAMPING = 1e-9
 # Sums over many rows differ in their last digits with the order of addition.
 _LOSS_NOISE = 1e-10
 
-
-@dataclass(frozen=True)
-class Curvature:
-    """A symmetric matrix over a layout, as its left columns and the diagonal of the remainder.
-
-    No row has two categories of one feature, so the largest block has nothing off its diagonal.
-    Memory and time are therefore linear in the number of airports.
-    """
-
-    left: np.ndarray
-    tail: np.ndarray
-
-    def __add__(self, other: "Curvature") -> "Curvature":
-        return Curvature(self.left + other.left, self.tail + other.tail)
-
-    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
-        head = self.left.shape[1]
-        return np.concatenate([vector @ self.left, self.left[head:] @ vector[:head] + self.tail * vector[head:]])
-
-    def diagonal(self) -> np.ndarray:
-        return np.concatenate([self.left.diagonal(), self.tail])
-
-    def solve(self, target: np.ndarray, free: np.ndarray) -> np.ndarray:
-        """Solve for the free slots by eliminating the diagonal block; the others get 0."""
-        head = self.left.shape[1]
-        usable = free & (self.diagonal() > 0)
-        scale = usable / np.sqrt(np.where(usable, self.diagonal(), 1.0))
-        scaled, target = self.left * np.outer(scale, scale[:head]), target * scale
-        corner, below = scaled[:head], scaled[head:]
-        np.fill_diagonal(corner, [1.0] + [1 + _DAMPING] * (head - 1))
-        eliminated = below.T / (1 + _DAMPING)
-        top = np.linalg.solve(corner - eliminated @ below, target[:head] - eliminated @ target[head:])
-        return scale * np.concatenate([top, (target[head:] - below @ top) / (1 + _DAMPING)])
-
-
-@dataclass(frozen=True)
-class Sums:
-    """What a pass over a model's rows found at its current weights."""
-
-    rows: int
-    loss: float
-    gradient: np.ndarray
-    curvature: Curvature
+# A linear solve ends when it has cut the size of its residual to this share.
+_RESIDUAL = 1e-10
 
 
 class Layout:
     """Where each weight sits in a model's vector.
 
-    The intercept and the numeric features come first, then a block per categorical feature with
-    the largest block last. Every block starts with a slot for null, whose weight stays 0.
+    The intercept and the numeric features, together the scalars, come first. Then follows a block per
+    categorical feature, which starts with a slot for null whose weight stays 0.
     """
 
     def __init__(self, scalars: Sequence[str], categories: Mapping[str, Collection[str]]):
-        self.numeric = list(scalars[1:])
-        self.categorical = sorted(categories, key=lambda name: len(categories[name]))
+        self.categorical = list(categories)
         self.names = [(name, None) for name in scalars]
-        self.names += [(name, value) for name in self.categorical for value in (None, *sorted(categories[name]))]
+        self.names += [(name, value) for name, values in categories.items() for value in (None, *sorted(values))]
         self.slots = {name: slot for slot, name in enumerate(self.names)}
         self.scalars, self.size = len(scalars), len(self.names)
-        self.head = self.slots[self.categorical[-1], None] if categories else self.size
-        self.sums_size = 2 + self.size + self.size * self.head
+        self.weighted = np.array([slot < self.scalars or name[1] is not None for slot, name in enumerate(self.names)])
 
-    def weighted(self) -> np.ndarray:
-        """Which slots can have a weight."""
-        return np.array([slot < self.scalars or value is not None for slot, (_, value) in enumerate(self.names)])
+    def of(self, feature: str) -> np.ndarray:
+        """Marks the feature's slots."""
+        return np.array([name == feature for name, _ in self.names])
 
     def centred(self, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The same fit with each feature's mean category weight moved into the intercept.
@@ -91,87 +48,112 @@ class Layout:
         weights = weights.copy()
         for feature in self.categorical:
             if counts[self.slots[feature, None]] == 0:
-                seen = np.array([name == feature for name, _ in self.names]) & (counts > 0)
+                seen = self.of(feature) & (counts > 0)
                 shift = np.average(weights[seen], weights=counts[seen])
                 weights[seen] -= shift
                 weights[0] += shift
         return weights
 
-    def add_sums(
-        self,
-        totals: np.ndarray,
-        weights: np.ndarray,
-        values: np.ndarray,
-        slots: Sequence[np.ndarray],
-        labels: np.ndarray,
-    ) -> None:
-        """Add a block of rows to the flat `totals`.
-
-        `values` has a line per scalar, the first being all ones. `slots` has the rows' categories
-        for each feature of `categorical`.
-        """
-        scalars, gradient, left = self.scalars, totals[2 : 2 + self.size], totals[2 + self.size :]
-        margins = weights[:scalars] @ values + sum(weights[block] for block in slots)
-        odds = np.exp(-np.abs(margins))
-        errors = np.where(margins > 0, 1.0, odds) / (1 + odds) - labels
-        scaled = values * (odds / (1 + odds) ** 2)
-
-        totals[:2] += len(labels), np.log1p(odds).sum() + np.maximum(margins, 0).sum() - labels @ margins
-        gradient[:scalars] += values @ errors
-        columns = left.reshape(self.size, self.head)
-        columns[:scalars, :scalars] += scaled @ values.T
-        for position, block in enumerate(slots):
-            gradient += np.bincount(block, errors, self.size)
-            for column in range(scalars):
-                columns[:, column] += np.bincount(block, scaled[column], self.size)
-            for earlier in slots[:position]:
-                np.add.at(left, block * self.head + earlier, scaled[0])
-
-    def read_sums(self, totals: np.ndarray) -> Sums:
-        lower = totals[2 + self.size :].reshape(self.size, self.head)
-        return Sums(int(totals[0]), float(totals[1]), totals[2 : 2 + self.size], self.symmetric(lower))
-
-    def symmetric(self, lower: np.ndarray) -> Curvature:
-        """Complete a Hessian from its lower triangle, in which the indicators' diagonal may be missing.
-
-        An indicator is its own square, so its diagonal entry equals its entry with the intercept.
-        """
-        left = np.tril(lower)
-        left[: self.head] += np.tril(left[: self.head], -1).T
-        indicators = np.arange(self.scalars, self.head)
-        left[indicators, indicators] = left[indicators, 0]
-        return Curvature(left, left[self.head :, 0].copy())
 
-    def diagonal(self, values: np.ndarray) -> Curvature:
-        return Curvature(np.eye(self.size, self.head) * values[: self.head], values[self.head :])
+def spread(slots: np.ndarray, by_cell: np.ndarray, size: int) -> np.ndarray:
+    """From each cell's sums of something times each scalar, the sums of it times each feature of the layout."""
+    total = np.bincount(slots.ravel(), np.repeat(by_cell[:, 0], slots.shape[1]), size).astype(float)
+    total[: by_cell.shape[1]] = by_cell.sum(axis=0)
+    return total
+
+
+@dataclass(frozen=True)
+class Curvature:
+    """A Hessian: the diagonal `ridge`, plus for each cell the weighted products of the scalars.
+
+    `slots` is (cell, categorical feature) and `moments` is (cell, scalar, scalar).
+    """
+
+    slots: np.ndarray
+    moments: np.ndarray
+    ridge: np.ndarray
+
+    @classmethod
+    def of_ridge(cls, layout: Layout, ridge: np.ndarray) -> "Curvature":
+        return cls(np.zeros((0, len(layout.categorical)), int), np.zeros((0, layout.scalars, layout.scalars)), ridge)
+
+    def __add__(self, other: "Curvature") -> "Curvature":
+        slots, moments = np.concatenate([self.slots, other.slots]), np.concatenate([self.moments, other.moments])
+        return Curvature(slots, moments, self.ridge + other.ridge)
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        scalars = self.moments.shape[1]
+        by_cell = (self.moments.reshape(-1, scalars) @ vector[:scalars]).reshape(-1, scalars)
+        by_cell += self.moments[:, 0] * vector[self.slots].sum(axis=1)[:, None]
+        return spread(self.slots, by_cell, len(vector)) + self.ridge * vector
+
+    def with_intercept(self) -> np.ndarray:
+        """The first column, without the ridge."""
+        return spread(self.slots, self.moments[:, 0], len(self.ridge))
+
+    def diagonal(self) -> np.ndarray:
+        return spread(self.slots, self.moments.diagonal(axis1=1, axis2=2), len(self.ridge)) + self.ridge
+
+    def solve(self, target: np.ndarray, free: np.ndarray) -> np.ndarray:
+        """Solve for the free slots by conjugate gradients, scaled to a unit diagonal; the others get 0."""
+        diagonal = self.diagonal()
+        usable = free & (diagonal > 0)
+        scale = usable / np.sqrt(np.where(usable, diagonal, 1.0))
+        residual = scale * target
+        solution, direction, size = np.zeros(len(target)), residual, residual @ residual
+        enough = _RESIDUAL**2 * size
+        for _ in range(10 * np.count_nonzero(usable)):
+            if size <= enough:
+                break
+            pushed = scale * (self @ (scale * direction)) + _DAMPING * direction
+            length = size / (direction @ pushed)
+            solution, residual = solution + length * direction, residual - length * pushed
+            before, size = size, residual @ residual
+            direction = residual + size / before * direction
+        return scale * solution
+
+
+@dataclass(frozen=True)
+class Sums:
+    """What a pass over a model's rows found at its current weights."""
+
+    rows: int
+    loss: float
+    gradient: np.ndarray
+    curvature: Curvature
 
 
 class Descent:
     """One model on its way to the minimum of its total log loss plus a quadratic penalty.
 
-    The penalty is half of (weights - anchor)' `penalty` (weights - anchor). The descent is `done`
+    With d = weights - anchor, the penalty is `tilt`' d + d' `penalty` d / 2. The descent is `done`
     once a full step is expected to lower the objective by less than `tolerance`.
     """
 
-    def __init__(self, anchor: np.ndarray, penalty: Curvature, free: np.ndarray, tolerance: float):
+    def __init__(
+        self, anchor: np.ndarray, penalty: Curvature, free: np.ndarray, tolerance: float, tilt: np.ndarray | float = 0.0
+    ):
         self.weights, self.done = anchor.copy(), False
-        self._anchor, self._penalty, self._free, self._tolerance = anchor, penalty, free, tolerance
-        self._accepted, self._objective = anchor, np.inf
+        self._anchor, self._penalty, self._tilt, self._free, self._tolerance = anchor, penalty, tilt, free, tolerance
+        self._accepted, self._objective, self._gradient = anchor, np.inf, np.zeros(len(anchor))
 
     def advance(self, sums: Sums) -> None:
-        """Take a Newton step from the current weights, or half the last one if it overshot."""
+        """Take a Newton step from the current weights, or shorten the last one if it overshot."""
         offset = self.weights - self._anchor
         pull = self._penalty @ offset
-        objective = sums.loss + offset @ pull / 2
-        if not objective <= self._objective * (1 + _LOSS_NOISE):
-            self.weights = (self._accepted + self.weights) / 2
+        objective = sums.loss + offset @ (self._tilt + pull / 2)
+        if not objective <= self._objective + _LOSS_NOISE * abs(self._objective):
+            self._back_off(objective)
             return
-        gradient = sums.gradient + pull
+        gradient = sums.gradient + self._tilt + pull
         step = -(sums.curvature + self._penalty).solve(gradient, self._free)
-        self._accepted, self._objective = self.weights, objective
-        self.weights = self.weights + step
+        self._accepted, self._objective, self._gradient = self.weights, objective, gradient
         self.done = -gradient @ step / 2 < self._tolerance
+        self.weights = self.weights + step
 
-    def give_up(self) -> None:
-        """Return to the best weights that were checked against the rows."""
-        self.weights = self._accepted
+    def _back_off(self, objective: float) -> None:
+        """Go to the least of the parabola through both ends, but keep a tenth to a half of the step."""
+        step = self.weights - self._accepted
+        fall = -self._gradient @ step
+        share = fall / (2 * (objective - self._objective + fall))
+        self.weights = self._accepted + step * min(max(np.nan_to_num(share), 0.1), 0.5)

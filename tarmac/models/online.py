@@ -1,25 +1,27 @@
 """Updating a linear model with new labelled rows, without revisiting the earlier ones.
 
-What earlier rows taught is kept as evidence: the curvature of their loss for each pair of weights.
-An update minimises the new rows' loss while that curvature holds the weights near their old
-values. Well-attested weights thus barely move and doubtful ones learn fast, and a series of
-updates ends close to one fit on all the rows.
+What earlier rows taught is kept as evidence: the curvature of their loss, a fixed number of sums for
+each combination of categories that has occurred. An update minimises the new rows' loss while that
+curvature holds the weights near their old values. Well-attested weights thus barely move and doubtful
+ones learn fast, and a series of updates ends close to one fit on all the rows.
 """
 
 import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.models.fitting import MAX_SUMS, OVERALL, descend, named_weights
+from tarmac.models.fitting import OVERALL, descend, named_weights
 from tarmac.models.linear import INTERCEPT, WEIGHT_COLUMNS, LinearModels
 from tarmac.models.newton import Curvature, Descent, Layout
-from tarmac.models.packed import packed
+from tarmac.models.passes import cell_slots, training_rows
 from tarmac.workspace import local_table
 
-EVIDENCE_COLUMNS = "feature string, category string, other_feature string, other_category string, curvature double"
+# The column that tells a row to learn, 1, from an earlier one to take back, -1.
+SIGN = "sign"
 
 # How firmly each weight is held even without evidence: as if known to within 0.1 of margin.
 INERTIA = 100.0
@@ -28,19 +30,15 @@ INERTIA = 100.0
 MEMORY_ROWS = 10_000_000
 
 
-class ModelTooLargeError(ValueError):
-    def __init__(self) -> None:
-        super().__init__("the model has too many categories to be updated in place; retrain it instead")
-
-
 @dataclass(frozen=True)
 class Update:
-    """The new weights and evidence, and how the old model did on the rows before learning them."""
+    """The new weights and evidence, and how the old model did on the new rows before learning them."""
 
     weights: DataFrame
     evidence: DataFrame
     rows: int
-    log_loss_before: float
+    rows_taken_back: int
+    log_loss_before: float | None
 
 
 def update_model(
@@ -52,47 +50,60 @@ def update_model(
 ) -> Update | None:
     """Learn from the rows, given the evidence of the last update if there was one.
 
-    Returns None if no row is usable.
+    If they have the column `SIGN`, those where it is negative were learned before and no longer hold:
+    their pull on the weights and their share of the evidence are taken back. Returns None if no row is usable.
     """
     features, spark = model.features, rows.sparkSession
-    with packed(rows, features, F.lit(0)) as data:
-        if data.parts is None or not model.is_small:
-            raise ModelTooLargeError
+    with training_rows(rows, features, F.col(SIGN) > 0 if SIGN in rows.columns else F.lit(True)) as data:
         if not data.parts:
             return None
-        stored = {(row.feature, row.category): row.weight for row in model.table.collect()}
+        stored = {(row["feature"], row["category"]): row["weight"] for row in model.table.toArrow().to_pylist()}
+        cells, moments = _read_evidence(evidence, 1 + len(features.numeric))
         categories = {
-            name: seen | {category for feature, category in stored if feature == name and category is not None}
-            for name, seen in data.categories.items()
+            name: {*seen, *(cell[at] for cell in cells), *(value for of, value in stored if of == name)} - {None}
+            for at, (name, seen) in enumerate(data.categories.items())
         }
         layout = Layout((INTERCEPT, *features.numeric), categories)
-        if layout.sums_size > MAX_SUMS:
-            raise ModelTooLargeError
-
-        anchor = np.array([stored.get(name, 0.0) for name in layout.names]) * layout.weighted()
-        before = data.sums(layout, {0: (anchor, data.parts)})[0]
-        known = _read_evidence(layout, evidence, math.exp(-before.rows / memory_rows))
-        combined = known + before.curvature
+        anchor = np.array([stored.get(name, 0.0) for name in layout.names]) * layout.weighted
+        new, old = data.sums(layout, {"new": (anchor, [True]), "old": (anchor, [False])}).values()
+        known = Curvature(cell_slots(layout, cells), moments * math.exp(-new.rows / memory_rows), np.zeros(layout.size))
+        known = _less(known, old.curvature)
 
         # A numeric weight moves a margin by its feature's typical size, an indicator's by 1.
+        squares = (known + new.curvature + old.curvature).diagonal()
         typical_squares = np.ones(layout.size)
-        typical_squares[1 : layout.scalars] = combined.diagonal()[1 : layout.scalars] / (combined.left[0, 0] or 1.0)
-        penalty = known + layout.diagonal(inertia * typical_squares)
-        descent = Descent(anchor, penalty, layout.weighted(), OVERALL.at(before.rows))
-        descent.advance(before)
-        descend(data, layout, {0: descent}, {0: data.parts})
-
-    lower = np.tril(combined.left)
-    entries = [(*layout.names[row], *layout.names[column], lower[row, column]) for row, column in np.argwhere(lower)]
-    weights = local_table(spark, named_weights(layout, descent.weights), WEIGHT_COLUMNS)
-    return Update(weights, local_table(spark, entries, EVIDENCE_COLUMNS), before.rows, before.loss / before.rows)
-
+        typical_squares[1 : layout.scalars] = squares[1 : layout.scalars] / (squares[0] or 1.0)
+        penalty = known + Curvature.of_ridge(layout, inertia * typical_squares)
+        descent = Descent(anchor, penalty, layout.weighted, OVERALL.at(new.rows), tilt=-old.gradient)
+        descent.advance(new)
+        descend(data, layout, {0: descent}, {0: [True]})
 
-def _read_evidence(layout: Layout, evidence: DataFrame | None, retained: float) -> Curvature:
-    """The evidence fits in memory, as the update that wrote it held it there."""
-    lower = np.zeros((layout.size, layout.head))
-    for feature, category, other_feature, other_category, curvature in [] if evidence is None else evidence.collect():
-        slots = layout.slots.get((feature, category)), layout.slots.get((other_feature, other_category))
-        if None not in slots and min(slots) < layout.head:
-            lower[max(slots), min(slots)] = retained * curvature
-    return layout.symmetric(lower)
+    weights = local_table(spark, named_weights(layout, descent.weights), WEIGHT_COLUMNS)
+    loss = new.loss / new.rows if new.rows else None
+    return Update(weights, _evidence_table(spark, layout, known + new.curvature), new.rows, old.rows, loss)
+
+
+def _read_evidence(evidence: DataFrame | None, scalars: int) -> tuple[list[tuple], np.ndarray]:
+    if evidence is None:
+        return [], np.zeros((0, scalars, scalars))
+    table = evidence.toArrow()
+    moments = table["moments"].combine_chunks().flatten().to_numpy()
+    return list(map(tuple, table["cell"].to_pylist())), moments.reshape(-1, scalars, scalars)
+
+
+def _evidence_table(spark: SparkSession, layout: Layout, curvature: Curvature) -> DataFrame:
+    """A row per cell: its categories, and its moments row by row."""
+    slots, cell = np.unique(curvature.slots, axis=0, return_inverse=True)
+    moments = np.zeros((len(slots), layout.scalars**2))
+    np.add.at(moments, cell.ravel(), curvature.moments.reshape(-1, layout.scalars**2))
+    cells = pa.array([[layout.names[slot][1] for slot in own] for own in slots.tolist()], pa.list_(pa.string()))
+    return spark.createDataFrame(pa.table({"cell": cells, "moments": pa.array(list(moments), pa.list_(pa.float64()))}))
+
+
+def _less(known: Curvature, taken: Curvature) -> Curvature:
+    """Shrink each cell by the share of its weight that is taken back, which unlike subtracting keeps it convex."""
+    _, cell = np.unique(np.concatenate([known.slots, taken.slots]), axis=0, return_inverse=True)
+    own, theirs = np.split(cell.ravel(), [len(known.slots)])
+    weight, lost = known.moments[:, 0, 0], np.bincount(theirs, taken.moments[:, 0, 0], len(cell))[own]
+    share = np.divide(weight - lost, weight, out=np.zeros(len(own)), where=weight > lost)
+    return Curvature(known.slots, known.moments * share[:, None, None], known.ridge)

@@ -20,7 +20,7 @@ from tarmac.models.linear import LinearModels
 from tarmac.operators.reshaping import repeat_for
 from tarmac.operators.roc import auroc
 from tarmac.operators.sampling import SEED, fold_number, sample_bucket
-from tarmac.workspace import local_table
+from tarmac.workspace import cached, local_table
 
 RIDGE_PENALTY = 0.01
 CANDIDATE_PENALTIES = (0.001, 0.01, 0.1, 1.0)
@@ -76,7 +76,7 @@ def ablation(train: DataFrame, test: DataFrame) -> DataFrame:
     def plan(parts: Sequence[int]) -> dict[int, ModelSpec]:
         return {number: ModelSpec(parts, without=name) for number, name in enumerate(left_out)}
 
-    fitted = fit_models(train, FLIGHT_FEATURES, plan, tolerance=OVERALL)
+    fitted = fit_models(train, FLIGHT_FEATURES, plan)
     tests = _test(fitted, fitted.models.score(test))
     full = tests[0].auroc
     results = [
@@ -108,8 +108,8 @@ def cross_validation(
     rows = labelled.withColumn("fold", fold_number("flight_id", folds, seed))
     fitted = fit_models(rows, FLIGHT_FEATURES, plan, F.col("fold"))
     held_out = repeat_for(rows, "first", first.values(), "int").withColumn("model", F.col("first") + F.col("fold"))
-    scored = fitted.models.score_assigned(held_out)
-    tests, losses = _test(fitted, scored), dict(scored.groupBy("model").agg(F.avg(_loss())).collect())
+    with cached(fitted.models.score_assigned(held_out).select("model", "margin", LABEL)) as scored:
+        tests, losses = _test(fitted, scored), dict(scored.groupBy("model").agg(F.avg(_loss())).collect())
 
     means = []
     for penalty in penalties:

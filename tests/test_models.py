@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tarmac.models import classifier, fitting, packed, store
+from tarmac.models import classifier, fitting, passes, store
 from tarmac.models.features import FLIGHT_FEATURES, Features, Vocabulary
 from tarmac.models.fitting import ModelSpec, fit_model, fit_models
 from tarmac.models.linear import WEIGHT_COLUMNS
@@ -65,13 +65,6 @@ def test_a_category_that_is_always_null_gets_no_weight(spark):
     assert [weight[:2] for weight in weights] == [("intercept", None), ("code", "b"), ("code", "none")]
 
 
-def test_too_many_categories_are_refused_before_they_are_collected(spark, monkeypatch):
-    monkeypatch.setattr(classifier, "MAX_CATEGORIES", 50)
-    rows = spark.range(200).selectExpr("cast(id AS string) AS code", "cast(id % 2 AS double) AS label")
-    with pytest.raises(ValueError, match="too many"):
-        classifier.fit_classifier(rows, Features((), ("code",)))
-
-
 def fit_three_ways(train, test):
     def plan(months):
         return {0: ModelSpec(months, 0.01), 1: ModelSpec(months[1:], 0.5, without="origin"), 2: ModelSpec([])}
@@ -80,32 +73,60 @@ def fit_three_ways(train, test):
     return fitted.training, fitted.models.score(test).orderBy("model", "flight_id").toPandas()["probability"]
 
 
-@pytest.mark.parametrize(
-    ("module", "limit", "value"),
-    [(fitting, "MAX_SUMS", 10), (packed, "MAX_NAMES", 10), (packed, "_MAX_FAN_IN", 2), (packed, "_ROWS_PER_BLOCK", 7)],
-    ids=["mllib_for_large_sums", "mllib_for_many_categories", "summing_as_a_tree", "tiny_blocks"],
-)
-def test_fits_are_the_same_beyond_each_size_limit(spark, odd_dir, monkeypatch, module, limit, value):
+def test_fits_are_the_same_when_no_weights_may_be_broadcast(spark, odd_dir, monkeypatch):
     train, test = load(spark, odd_dir, "labelled_flights").repartition(5), load(spark, odd_dir, "holdout_flights")
     usual_training, usual = fit_three_ways(train, test)
-    monkeypatch.setattr(module, limit, value)
+    monkeypatch.setattr("tarmac.operators.lookup.BROADCAST_LIMIT_BYTES", 0)
     training, probabilities = fit_three_ways(train, test)
     assert training == usual_training
     assert training[2].rows == 0
     np.testing.assert_allclose(probabilities, usual, atol=1e-6)
 
 
+def test_two_features_of_many_categories_meet_the_conditions_of_the_optimum(spark):
+    codes = ["cast(id % 6000 AS string) AS a", "cast(pmod(hash(id), 5000) AS string) AS b"]
+    rows = spark.range(90_000).selectExpr(*codes, "double(id % 7) AS x", "double(pmod(hash(id, 1), 3) = 0) AS label")
+    model = fit_model(rows, Features(("x",), ("a", "b")), penalty=0.05)
+    scored, weights = model.score(rows).toPandas(), model.weights().toPandas()
+    for name in "ab":
+        groups = (scored["probability"] - scored["label"]).groupby(scored[name])
+        share, own = groups.size() / len(scored), weights[weights["feature"] == name].set_index("category")["weight"]
+        pull = 0.05 * len(scored) ** 2 / (len(scored) - 1) * share * (1 - share) * own
+        np.testing.assert_allclose(groups.sum() + pull, 0, atol=1e-6)
+
+
+def test_thousands_of_models_are_fitted_in_the_same_passes(spark):
+    rows = spark.range(20_000).selectExpr("id div 10 AS code", "double(id % 10 <= id div 10 % 9) AS label")
+    fitted = fit_models(rows, Features(()), lambda codes: {code: ModelSpec([code]) for code in codes}, F.col("code"))
+    late_rates = [1 / (1 + math.exp(-summary.scalars[0])) for summary in fitted.models.summaries.values()]
+    assert late_rates == pytest.approx([(code % 9 + 1) / 10 for code in range(2_000)], abs=1e-6)
+
+
+@pytest.mark.parametrize("outlier", [1e5, 1e9])
+def test_separable_rows_with_an_absurd_outlier_converge(spark, outlier):
+    points = [(float(x), float(x > 50)) for x in range(100)] + [(outlier, 1.0)]
+    rows = local_table(spark, points, "x double, label double")
+    scored = fit_model(rows, Features(("x",))).score(rows).toPandas()
+    np.testing.assert_allclose(scored["probability"], scored["label"], atol=1e-3)
+
+
+def test_a_fit_that_has_not_converged_raises(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_PASSES", 1)
+    with pytest.raises(fitting.NotConvergedError):
+        fit_model(load(spark, odd_dir, "labelled_flights"), FLIGHT_FEATURES)
+
+
 def test_fit_survives_losing_its_cached_rows_between_passes(spark, odd_dir, monkeypatch):
     train, test = load(spark, odd_dir, "labelled_flights"), load(spark, odd_dir, "holdout_flights")
     _, usual = fit_three_ways(train, test)
-    one_pass = packed.PackedRows.sums
+    one_pass = passes.TrainingRows.sums
 
     def pass_then_lose_cache(*arguments):
         sums = one_pass(*arguments)
         spark.catalog.clearCache()
         return sums
 
-    monkeypatch.setattr(packed.PackedRows, "sums", pass_then_lose_cache)
+    monkeypatch.setattr(passes.TrainingRows, "sums", pass_then_lose_cache)
     np.testing.assert_allclose(fit_three_ways(train, test)[1], usual, atol=1e-12)
 
 

@@ -9,6 +9,7 @@ import pytest
 from tarmac.jobs import experiments, stages, training
 from tarmac.jobs.common_sql import CLEAN
 from tarmac.models import classifier
+from tarmac.plans.experiments import ablation
 from tests import brute_force, odd_tables
 from tests.brute_force import CATEGORICAL, NUMERIC, auroc, buckets, fit, log_loss, sigmoid
 from tests.support import run_sql, write_tables
@@ -135,6 +136,16 @@ def test_ablation_refits_without_each_feature(spark, folder, train, test):
         assert (row.test_rows, row.auroc_drop) == (len(test), result["none"].auroc - row.auroc)
 
 
+@pytest.mark.parametrize("rows", [2_000, 3_000])
+def test_ablation_is_close_to_the_converged_fits_on_few_rows_with_unseen_categories(spark, data_dir, rows):
+    train, test = (brute_force.labelled(data_dir, name) for name in ("labelled_flights", "holdout_flights"))
+    train = train.head(rows)
+    assert not test["origin"].isin(train["origin"]).all()
+    for row in ablation(spark.createDataFrame(train), spark.createDataFrame(test)).collect():
+        numeric, categorical = ([name for name in names if name != row.left_out] for names in (NUMERIC, CATEGORICAL))
+        assert row.auroc == pytest.approx(auroc(fit(train, numeric, categorical)(test), test["label"]), abs=0.01)
+
+
 def test_penalty_is_chosen_by_held_out_auroc(spark, folder, train):
     result = experiments.tune_penalty(spark, folder).collect()
     folds = buckets(train, "fold") % 3
