@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,9 @@ DELETED = "deleted"
 _VERSION = "_version"
 _FOLDER_PREFIX = "rows-"
 
+# Zone numbers wrap around at this many, which bounds the folders of a commit and the lists of them.
+_ZONE, _ZONES = "zone", 1_024
+
 # Changes are folded into the base once they reach this share of its size. The cost of rewriting
 # then follows what was committed, however large the table grows.
 _REWRITE_AT_SHARE = 0.5
@@ -34,12 +37,16 @@ class KeyedTable:
 
     It has one writer at a time. A stream passes its batch id as the version and checks `has`
     first, which makes a replayed batch harmless.
+
+    `zone` is a whole number that never changes for a key. The rows are partitioned by it, and a
+    lookup opens only the zones of the rows it is given.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], zone: Column | None = None):
         self.path = str(path)
         self.keys = list(keys)
         self._spark = spark
+        self._zone = None if zone is None else F.coalesce(F.pmod(zone, F.lit(_ZONES)), F.lit(0)).alias(_ZONE)
         self._journal = Journal(spark, files.join(self.path, "_journal"))
 
     def latest_version(self) -> int | None:
@@ -48,16 +55,16 @@ class KeyedTable:
     def has(self, version: int) -> bool:
         return self._journal.has(version)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the latest."""
-        return _live(self._resolve(self._entry(version)))
+    def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows of a version, by default the latest; with `near`, only those in the zones of its rows."""
+        return _live(self._resolve(self._entry(version, near)))
 
     def find(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows whose key occurs in `wanted`, deleted ones included and marked as such.
 
         The table is filtered before versions are resolved, so only the matches are regrouped.
         """
-        entry = self._entry(version)
+        entry = self._entry(version, near=wanted)
         stored = self._scan(entry, [entry["base"], *entry["changes"]])
         matches = self._match(stored, wanted, "left_semi")
         return (self._newest(matches) if entry["changes"] else matches).drop(_VERSION)
@@ -126,12 +133,15 @@ class KeyedTable:
         stored = [name for name in files.list_names(self._spark, self.path) if name.startswith(_FOLDER_PREFIX)]
         return [files.join(self.path, name) for name in sorted(stored) if name not in used]
 
-    def _entry(self, version: int | None) -> dict:
+    def _entry(self, version: int | None, near: DataFrame | None = None) -> dict:
         number = self.latest_version() if version is None else version
         if number is None or not self.has(number):
             wanted = "committed version" if version is None else f"version {version}"
             raise FileNotFoundError(f"the table at {self.path} has no {wanted}")
-        return self._journal.read(number)
+        entry = self._journal.read(number)
+        if near is not None and self._zone is not None:
+            entry["wanted"] = {f"{_ZONE}={zone}" for (zone,) in near.select(self._zone).distinct().collect()}
+        return entry
 
     def _compacted(self, entry: dict) -> dict:
         sizes = [part["bytes"] for part in entry["changes"]]
@@ -164,14 +174,23 @@ class KeyedTable:
         return rows.join(other_keys, same_key, how)
 
     def _scan(self, entry: dict, parts: Sequence[dict]) -> DataFrame:
-        folders = [files.join(self.path, part["folder"]) for part in parts]
+        folders = [
+            files.join(self.path, part["folder"], zone)
+            for part in parts
+            for zone in part.get("zones", [""])
+            if not zone or zone in entry.get("wanted", [zone])
+        ]
         return self._spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*folders)
 
     def _write(self, rows: DataFrame) -> dict:
         folder = _FOLDER_PREFIX + uuid.uuid4().hex
         path = files.join(self.path, folder)
-        rows.write.parquet(path)
-        return {"folder": folder, "bytes": files.size_in_bytes(self._spark, path)}
+        if self._zone is None:
+            rows.write.parquet(path)
+            return {"folder": folder, "bytes": files.size_in_bytes(self._spark, path)}
+        rows.select("*", self._zone).write.partitionBy(_ZONE).parquet(path)
+        zones = sorted(name for name in files.list_names(self._spark, path) if name.startswith(_ZONE))
+        return {"folder": folder, "bytes": files.size_in_bytes(self._spark, path), "zones": zones}
 
 
 def _stamp(rows: DataFrame, version: int) -> DataFrame:

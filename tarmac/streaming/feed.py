@@ -21,6 +21,13 @@ from tarmac.workspace import output_folder
 # All that the scorecard needs to know of a flight.
 _CONTRIBUTION = ("unique_carrier", "arr_delay", "is_cancelled")
 
+_IDS_PER_ZONE_BITS = 18
+
+
+def by_flight(spark: SparkSession, path: str) -> KeyedTable:
+    """A table keyed by flight. Ids that are close share a zone, so a batch reads little more than its own flights."""
+    return KeyedTable(spark, path, ["flight_id"], zone=F.shiftright("flight_id", _IDS_PER_ZONE_BITS))
+
 
 def current_flights_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, files.join(folder, "current_flights"), ["flight_id"])
@@ -59,7 +66,7 @@ def start_carrier_scorecard(
     is exact for any value and the tally stays small.
     """
     spark = feed.sparkSession
-    contributions = KeyedTable(spark, files.join(folder, "scorecard_flights"), ["flight_id"])
+    contributions = by_flight(spark, files.join(folder, "scorecard_flights"))
     tally = KeyedTable(spark, files.join(folder, "scorecard_tally"), _CONTRIBUTION)
     scorecard = scorecard_table(spark, folder)
 

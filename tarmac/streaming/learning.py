@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac import files
 from tarmac.models import store
 from tarmac.models.features import FLIGHT_FEATURES, LABEL
-from tarmac.models.online import update_model
+from tarmac.models.online import SIGN, update_model
 from tarmac.plans.cleaning import model_inputs, typed_flights
 from tarmac.sources.catalog import load, load_stream
 from tarmac.sources.journal import Journal
 from tarmac.sources.keyed_table import KeyedTable
 from tarmac.sources.tables import read_table, write_table
-from tarmac.streaming.feed import current_records
+from tarmac.streaming.feed import by_flight, current_records
 from tarmac.streaming.runner import start_upsert
 from tarmac.workspace import output_folder
 
@@ -25,15 +25,16 @@ log = logging.getLogger(__name__)
 def start_model_updates(feed: DataFrame, store_path: str, folder: str, every: str | None = None) -> StreamingQuery:
     """Add a version to the model store for every batch that brings new outcomes.
 
-    A flight teaches the model when its current record changes. Repeats, restatements, withdrawals
-    and messages that were overtaken teach nothing, so a flight with many messages has no more say
-    in a batch than any other. The stream is the store's only writer.
+    A flight teaches the model when its current record changes, and what its earlier record taught is
+    taken back, also on a withdrawal. Repeats, restatements and messages that were overtaken teach
+    nothing, so a flight with many messages has no more say than any other. The stream is the store's
+    only writer.
 
     Each batch's result goes into the journal `model_updates` before it is registered, with the log
     loss that the model had on the batch before learning from it.
     """
     spark = feed.sparkSession
-    outcomes = KeyedTable(spark, files.join(folder, "learned_outcomes"), ["flight_id"])
+    outcomes = by_flight(spark, files.join(folder, "learned_outcomes"))
     journal = Journal(spark, files.join(folder, "model_updates"))
 
     def learn(batch_id: int) -> dict:
@@ -46,11 +47,12 @@ def start_model_updates(feed: DataFrame, store_path: str, folder: str, every: st
         state = files.join("model_state", str(batch_id))
         write_table(update.weights, files.join(folder, state, "weights"))
         write_table(update.evidence, files.join(folder, state, "evidence"))
-        log.info("batch %d: %d flights, log loss %.4f before learning", batch_id, update.rows, update.log_loss_before)
+        log.info("batch %d: %d flights learned, %d taken back", batch_id, update.rows, update.rows_taken_back)
         return {
             "state": state,
             "model_version": model.names[0] + 1,
             "flights": update.rows,
+            "taken_back": update.rows_taken_back,
             "log_loss_before": update.log_loss_before,
         }
 
@@ -80,8 +82,8 @@ def stream_update_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _changed_outcomes(outcomes: KeyedTable, version: int) -> DataFrame:
-    """The flights whose features or label are new in this version."""
+    """The features and labels that this version added, with sign 1, and those it displaced, with sign -1."""
     arrived = outcomes.difference(version).where(F.col("arr_delay").isNotNull())
     columns = ["flight_id", *FLIGHT_FEATURES.columns, LABEL]
-    net = model_inputs(arrived, ["flight_id", "sign"]).groupBy(*columns).agg(F.sum("sign").alias("sign"))
-    return net.where(F.col("sign") > 0).select(*columns)
+    net = model_inputs(arrived, ["flight_id", SIGN]).groupBy(*columns).agg(F.sum(SIGN).alias(SIGN))
+    return net.where(F.col(SIGN) != 0)

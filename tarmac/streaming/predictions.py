@@ -62,16 +62,17 @@ def start_model_monitor(
 
     Both streams update one state row per flight, which holds its prediction and its latest outcome.
     Unlike a stream-to-stream join, that keeps no superseded message and lets either side come first.
+    The matched flights are stored by month, and a batch reads only the months that it touches.
     """
     spark = schedule.sparkSession
-    matched = KeyedTable(spark, files.join(folder, "matched_flights"), ["flight_id"])
+    matched = KeyedTable(spark, files.join(folder, "matched_flights"), ["flight_id"], zone=F.hash(*_MONTH))
     monitor = monitor_table(spark, folder)
 
     def update_months(version: int) -> None:
         if monitor.has(version):
             return
         months = matched.written(version).select(*_MONTH).distinct()
-        measured = auroc(Lookup.measured(months).restrict(matched.read(version)), _MONTH).select(
+        measured = auroc(Lookup.measured(months).restrict(matched.read(version, near=months)), _MONTH).select(
             *_MONTH,
             (F.col("positives") + F.col("negatives")).alias("matched_flights"),
             F.col("positives").alias("late_flights"),

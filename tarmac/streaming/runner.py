@@ -1,10 +1,8 @@
 """Starting streams so that they write exactly once and can hold more state than fits in memory."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,20 +18,18 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LANES = 256
+
 
 def once_per_key(stream: DataFrame, key: str) -> DataFrame:
     """The first row of each non-null key that the stream has ever had.
 
     A streaming `dropDuplicates` sends every copy of a key to the one task that holds its state.
-    Copies are therefore thinned out where they are read, so that a flood of them fills no task.
+    Copies are therefore first thinned out within lanes, which follow the files they were read from,
+    so that a flood of them spreads over many tasks and only one per lane goes on.
     """
-
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(first_rows)
-
-    return stream.where(F.col(key).isNotNull()).mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    laned = stream.where(F.col(key).isNotNull()).withColumn("_lane", F.spark_partition_id() % _LANES)
+    return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
 
 
 def start_append(stream: DataFrame, folder: str, name: str, every: str | None = None) -> StreamingQuery:

@@ -9,16 +9,39 @@ from tests.support import STATEMENTS, assert_same, physical_plan, run_sql
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of everything that is written during the test, since a job may return a mere scan of its output."""
+    plans, frame = [], type(spark.range(0))
+
+    def watch(name, describe):
+        open_writer = getattr(frame, name).fget
+        monkeypatch.setattr(frame, name, property(lambda rows: plans.append(describe(rows)) or open_writer(rows)))
+
+    watch("write", lambda rows: rows._jdf.queryExecution().sparkPlan().toString())
+    watch("writeStream", lambda rows: rows._jdf.queryExecution().analyzed().toString())
+    return plans
+
+
+def slow_operators(plans):
+    return [operator for operator in SLOW_OPERATORS if any(operator in plan for plan in plans)]
+
+
+def test_python_behind_a_write_is_noticed(spark, written_plans, tmp_path):
+    spark.range(1).mapInArrow(lambda batches: batches, "id long").write.parquet(str(tmp_path / "rows"))
+    assert slow_operators(written_plans) == ["InArrow"]
+
+
 def test_statements_are_found():
     assert len(STATEMENTS) >= 55
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_sql(spark, request, tables, name):
+def test_job_matches_sql(spark, request, written_plans, tables, name):
     folder = request.getfixturevalue(tables)
     result = JOBS[name](spark, folder)
-    assert not [operator for operator in SLOW_OPERATORS if operator in physical_plan(result)]
+    assert not slow_operators([*written_plans, physical_plan(result)])
     assert_same(result, run_sql(folder, STATEMENTS[name]))
 
 

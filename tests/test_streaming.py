@@ -145,3 +145,40 @@ def test_model_learns_each_outcome_once_despite_stops_and_repeats(spark, tmp_pat
     deliver(folder, 0, 1)
     assert_same(learning.stream_update_model(spark, folder, stopped), expected)
     assert sorted(pd.read_parquet(stopped / "model_store")["model_version"].unique()) == [1, 3, 4, 10, 11, 12]
+
+
+@pytest.mark.parametrize("change", [{"arr_delay": "5"}, {"withdrawn": True}], ids=["label_flipped", "withdrawn"])
+def test_a_later_batch_takes_back_what_a_flight_taught(spark, tmp_path, change):
+    start = STATIC | {"model_weights": [{"model_version": 1, "feature": "intercept", "weight": 0.0}]}
+    first = [message(number, number, arr_delay="60" if number % 2 else "5") for number in range(2_000)]
+    second = [message(2_000 + number, number, **change) for number in range(1, 800, 2)]
+    margins = []
+    for name, deliveries in {"apart": [first, second], "together": [first + second]}.items():
+        folder = write_tables(tmp_path / name, start)
+        for delivery in deliveries:
+            add_file(folder, "flight_feed", delivery)
+            weights = learning.stream_update_model(spark, folder, tmp_path / name / "out").toPandas()
+        flight = pd.DataFrame([first[0] | {"distance": 1.0, "carrier_code": "AA"}])
+        margins.append(brute_force.stored_margins(flight, weights)[0])
+    assert margins[1] < -0.4
+    # Earlier rows are remembered to second order only, which leaves a few percent of a move this large.
+    assert margins[0] == pytest.approx(margins[1], rel=0.05)
+
+
+def test_a_small_batch_does_not_read_the_rest_of_the_history(spark, tmp_path):
+    folder, out = write_tables(tmp_path / "data", STATIC | {"flight_schedule": []}), tmp_path / "out"
+    names = ("stream_carrier_scorecard", "stream_model_monitor", "stream_update_model")
+    far = [message(number, 2**20 + number, flight_month=2) for number in range(10, 2_000)]
+    for table in ("flight_feed", "flight_schedule"):
+        add_file(folder, table, [message(1, 1), *far])
+    for name in names:
+        JOBS[name](spark, folder, out)
+    # Damaged on purpose: a job that opened the files of the other flights would fail.
+    damaged = [zone for zone in out.glob("*/rows-*/zone=*") if 1 not in set(pd.read_parquet(zone)["flight_id"])]
+    assert len({zone.parents[1] for zone in damaged}) == len(names)
+    for path in (path for zone in damaged for path in zone.glob("*.parquet")):
+        path.write_bytes(b"not Parquet")
+    add_file(folder, "flight_feed", [message(5_000, 1, arr_delay="60")])
+    for name in names[:2]:
+        assert_same(JOBS[name](spark, folder, out), run_sql(folder, STATEMENTS[name]))
+    JOBS[names[2]](spark, folder, out)
