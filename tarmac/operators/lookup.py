@@ -1,5 +1,6 @@
 """Joining a large fact table, whose keys may be badly skewed, to a lookup table."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -8,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from tarmac.workspace import cached
+
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
-_SALTS = 32
+_STREAM_SALTS = 8
 _BYTES_PER_FIELD = 16
 
 
@@ -46,14 +49,18 @@ class Lookup:
     def attach(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join the facts to the lookup on columns of the same name.
 
-        A small lookup is broadcast and the facts stay where they are. A large one is copied once
-        per salt, so that the facts of one frequent key spread over many tasks; adaptive execution
-        splits those further if it must. A key listed twice matches twice.
+        A small lookup is broadcast and the facts stay where they are. For a large one the facts' keys
+        are counted first. The facts of a hot key spread over as many salts as their share of the tasks,
+        and only that key's lookup rows are copied for them. A stream cannot be counted, so each of its
+        keys gets a few salts. A key listed twice matches twice.
         """
         if self.small:
             return facts.join(F.broadcast(self.table), list(on), how)
-        salted = facts.withColumn("_salt", F.spark_partition_id() % _SALTS)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        # Both sides must hash a key alike, so the lookup's is taken in the facts' types.
+        key_hash = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
+        salts = F.lit(_STREAM_SALTS) if facts.isStreaming else _salt_count(facts, key_hash)
+        salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
     def restrict(self, facts: DataFrame) -> DataFrame:
@@ -69,3 +76,18 @@ def enrich(
     """Add the lookup's columns, its key among them, to each fact. Null keys match nothing."""
     keyed = lookup.withColumn(fact_key, F.col(lookup_key))
     return Lookup.measured(keyed).attach(facts, [fact_key], how)
+
+
+def _salt_count(facts: DataFrame, key_hash: Column) -> Column:
+    """1 for most keys. For one that would fill several tasks, that number rounded up to a power of two.
+
+    Fewer keys can be that frequent than there are tasks, which bounds what is collected.
+    """
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with cached(facts.groupBy(key_hash).count()) as counts:
+        per_task = (counts.agg(F.sum("count")).first()[0] or 0) / tasks
+        hot = counts.where(F.col("count") > per_task).collect()
+    by_salts: dict[int, list[int]] = {}
+    for key, rows in hot:
+        by_salts.setdefault(2 ** math.ceil(math.log2(rows / per_task)), []).append(key)
+    return F.coalesce(*(F.when(key_hash.isin(keys), salts) for salts, keys in by_salts.items()), F.lit(1))

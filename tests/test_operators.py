@@ -137,6 +137,18 @@ def test_lookup_beyond_the_limit_is_joined_without_a_broadcast(spark, monkeypatc
     assert rows_of(large.attach(facts, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
 
 
+def test_only_hot_keys_are_salted(spark):
+    facts = spark.range(9_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id % 500) AS key")
+    joined = Lookup(spark.range(-1, 500).toDF("key"), small=False).attach(facts, ["key"])
+    assert joined.count() == 9_000
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = joined.select("key", F.spark_partition_id().alias("task")).toPandas().groupby("key")["task"].nunique()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert tasks[tasks > 1].index.tolist() == [-1]
+
+
 @pytest.mark.parametrize("small", [True, False])
 def test_restricting_to_keys_matches_null_with_null(spark, small):
     values = [(1, None, "kept"), (1, 2, "dropped"), (None, None, "dropped")]
