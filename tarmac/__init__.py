@@ -1,3 +1,3 @@
 """Flight-delay reports, data checks and late-arrival models on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

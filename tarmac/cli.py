@@ -10,7 +10,7 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from tarmac import registry
-from tarmac.jobs import release, stages
+from tarmac.jobs import ingestion, release, serving, stages
 from tarmac.jobs.stages import DEFAULTS, GateFailedError, Settings
 from tarmac.sources.deliveries import read_delivery_lines
 from tarmac.sources.tables import write_table
@@ -28,7 +28,11 @@ _PATH_HELP = {
     "reports": "the folder of the CSV reports",
     "folder": "the folder for everything that the stages write",
     "files": "delivered text files: a file, a folder or a glob",
-    "table": "the Parquet table to write",
+    "table": "the table to write",
+    "deliveries": "delivered CSV files, or a Parquet table of their lines",
+    "schedule": "the Parquet table of upcoming flights",
+    "store": "the model store",
+    "predictions": "the Parquet table of predictions",
     "data": "the folder of the input tables",
 }
 
@@ -89,6 +93,16 @@ def _import_lines(arguments: argparse.Namespace) -> None:
     write_table(read_delivery_lines(_session(), arguments.files), arguments.table)
 
 
+def _ingest(arguments: argparse.Namespace) -> None:
+    """Add the clean flights of new files to a table, once, and show its ledger of files."""
+    ingestion.ingest(_session(), arguments.deliveries, arguments.carriers, arguments.table).show(truncate=False)
+
+
+def _serve(arguments: argparse.Namespace) -> None:
+    """Score upcoming flights with the latest model that passed its gate."""
+    serving.serve(_session(), arguments.schedule, arguments.store, arguments.predictions).show()
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     """Run a job on a folder of tables, and show or save its result."""
     job = registry.JOBS[arguments.name]
@@ -119,6 +133,9 @@ def _parser() -> argparse.ArgumentParser:
             default = getattr(DEFAULTS, setting)
             option = f"--{setting.replace('_', '-')}"
             sub.add_argument(option, type=type(default), default=default, help=f"{_SETTING_HELP[setting]} ({default})")
+        if "seed" in settings:
+            keyless = {"action": "store_const", "const": None, "default": DEFAULTS.key}
+            sub.add_argument("--no-key", dest="key", **keyless, help="draw each row at random rather than by its id")
         return sub
 
     fitting = ("train_share", "seed", "max_iterations")
@@ -130,6 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     all_stages.add_argument("--resume", action="store_true", help="record each stage, and skip those still current")
     command("analyse", _analyse, ("flights", "carriers", "reports", "model", "metrics"), ("sample_fraction", *fitting))
     command("import-lines", _import_lines, ("files", "table"))
+    command("ingest", _ingest, ("deliveries", "carriers", "table"))
+    command("serve", _serve, ("schedule", "store", "predictions"))
     job = command("job", _run_job, ("data",))
     job.add_argument("name", choices=registry.JOBS, metavar="name", help="see the command 'list'")
     job.add_argument("--out", metavar="PATH", help="the folder for what the job stores; a stream resumes from it")

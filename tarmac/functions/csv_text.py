@@ -9,6 +9,9 @@ from tarmac.functions.parsing import is_decimal
 # enclosed in quotes, or else everything up to the comma. Possessive loops keep it linear.
 _FIELD_PATTERN = r'(?:"(?=(?:[^"]++|"")*+",))?((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
 
+# The same where a pair of quotes protects commas anywhere in a field.
+_PAIRED_FIELD_PATTERN = r'((?:[^",]++|"[^"]*+")*+),'
+
 # Column types from narrowest to widest; each holds every value of those before it.
 TYPE_NAMES = ("int", "bigint", "double", "string")
 
@@ -24,6 +27,13 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 
 
+def split_paired_fields(line: Column) -> Column:
+    """Like `split_fields` for a line whose quotes all have partners, which protect commas wherever they stand."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_PAIRED_FIELD_PATTERN), 1)
+    unquoted = F.transform(fields, lambda field: F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+
+
 def field_value(fields: Column, position: int) -> Column:
     """One field of `split_fields` with doubled quotes undone; null if it is empty or absent."""
     field = F.get(fields, position)

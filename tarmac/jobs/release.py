@@ -70,14 +70,14 @@ def release_stages(
             partial(stages.prepare, spark, flights_path, carriers_path, paths.processed, settings),
             inputs=raw,
             outputs=[processed],
-            parameters=chosen("sample_fraction", "seed"),
+            parameters=chosen("sample_fraction", "seed", "key"),
         ),
         Stage(
             "train",
             partial(stages.train, spark, paths.processed, paths.test, paths.model, paths.model_store, settings),
             inputs=[processed],
             outputs=trained,
-            parameters=chosen("train_share", "seed", "max_iterations"),
+            parameters=chosen("train_share", "seed", "max_iterations", "key"),
         ),
         Stage(
             "evaluate",

@@ -5,6 +5,7 @@ its own. Running one again replaces its output.
 """
 
 from dataclasses import dataclass, fields
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,9 @@ from tarmac.jobs.reports import publish
 from tarmac.jobs.training import one_per_flight
 from tarmac.models import classifier, store
 from tarmac.operators.roc import auroc
-from tarmac.operators.sampling import SAMPLE_FRACTION, SEED, TRAIN_SHARE, assign_split, split_rows
+from tarmac.operators.sampling import SAMPLE_FRACTION, SEED, TRAIN_SHARE, assign_split, assign_stored_split, split_sides
 from tarmac.plans.cleaning import clean_flights, training_sample
-from tarmac.plans.evaluation import MIN_AUROC, PASSED, quality_gate
+from tarmac.plans.evaluation import MIN_AUROC, quality_gate
 from tarmac.plans.reports import AIRPORT_REPORT, CARRIER_REPORT, DAILY_REPORT, standing_reports
 from tarmac.sources.catalog import table_path
 from tarmac.sources.raw import read_carriers, read_flights
@@ -26,6 +27,9 @@ from tarmac.workspace import cached, local_table, output_folder
 
 GATE_METRICS = "model_version bigint, test_rows bigint, auroc double, status string"
 
+# Beside a saved classifier, the note of the store and version under which it was registered.
+_REGISTRATION = "_registration.json"
+
 _ANALYSIS_METRICS = """clean_rows bigint, report_days bigint, report_carriers bigint,
     report_airports bigint, train_rows bigint, test_rows bigint, auroc double"""
 
@@ -37,6 +41,8 @@ class Settings:
     seed: int = SEED
     max_iterations: int = classifier.MAX_ITERATIONS
     min_auroc: float = MIN_AUROC
+    # The column whose hash samples and splits the flights; with None, each row is drawn at random.
+    key: str | None = "flight_id"
 
 
 DEFAULTS = Settings()
@@ -68,7 +74,8 @@ def prepare(
     """Store a labelled sample of the clean flights. The inputs may be Parquet tables or CSV files."""
     files.require_apart(spark, [flights_path, carriers_path], [processed_path])
     flights, carriers = read_flights(spark, flights_path), read_carriers(spark, carriers_path)
-    return write_table(training_sample(flights, carriers, settings.sample_fraction, settings.seed), processed_path)
+    sample = training_sample(flights, carriers, settings.sample_fraction, settings.seed, settings.key)
+    return write_table(sample, processed_path)
 
 
 def train(
@@ -79,15 +86,18 @@ def train(
     store_path: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> PipelineModel:
-    """Set the test rows aside, fit and save the classifier on the rest, and register it in the store."""
+    """Set the test rows aside, fit and save the classifier on the rest, and register it whole in the store.
+
+    A table without the key column is split at random. The new version is not served until it passes `evaluate`.
+    """
     files.require_apart(spark, [processed_path], filter(None, [test_path, model_path, store_path]))
-    labelled = read_table(spark, processed_path)
-    train_rows, test_rows = split_rows(labelled, settings.train_share, settings.seed, key="flight_id")
+    train_rows, test_rows = split_sides(_with_split(read_table(spark, processed_path), settings))
     model = classifier.fit_classifier(train_rows, maxIter=settings.max_iterations)
     write_table(test_rows, test_path)
     classifier.save_model(spark, model, model_path)
     if store_path:
-        store.register(classifier.weights_table(spark, model), store_path)
+        version = store.register_classifier(spark, model, store_path)
+        files.publish_json(spark, files.join(model_path, _REGISTRATION), {"store": str(store_path), "version": version})
     return model
 
 
@@ -97,7 +107,8 @@ def evaluate(
     """Score the test rows and store the gate's verdict as JSON, whichever it is.
 
     `model_path` holds a saved classifier, which has no version number, or a model store, whose
-    current version is used. Follow this with `enforce_gate` to stop a release.
+    current version is used. If `train` registered the classifier, the verdict is also kept with that
+    version in its store. Follow this with `enforce_gate` to stop a release.
     """
     files.require_apart(spark, [test_path, model_path], [metrics_path])
     test = read_table(spark, test_path)
@@ -107,13 +118,17 @@ def evaluate(
         model = store.current_version(store.read_store(spark, model_path))
         version, scored = model.names[0], model.score(test)
     verdict = quality_gate(scored, settings.min_auroc)
-    return write_metrics(verdict.select(F.lit(version).cast("bigint").alias(store.VERSION), "*"), metrics_path)
+    metrics = write_metrics(verdict.select(F.lit(version).cast("bigint").alias(store.VERSION), "*"), metrics_path)
+    if files.exists(spark, note := files.join(model_path, _REGISTRATION)):
+        registered, result = files.read_json(spark, note), metrics.first()
+        store.record_gate(spark, registered["store"], registered["version"], result.auroc, result.status)
+    return metrics
 
 
 def enforce_gate(spark: SparkSession, metrics_path: str) -> None:
     """Raise unless the stored metrics say that the model passed."""
     (metrics,) = read_metrics(spark, metrics_path, GATE_METRICS).collect()
-    if metrics.status != PASSED:
+    if metrics.status != store.PASSED:
         raise GateFailedError(f"the model failed the gate with AUROC {metrics.auroc} on {metrics.test_rows} test rows")
 
 
@@ -136,15 +151,17 @@ def analyse(
     reports = standing_reports(clean_flights(flights, carriers))
     for report, rows in reports.items():
         publish(report, rows, reports_path)
-    clean_rows, days = reports[DAILY_REPORT].agg(F.sum("total_flights"), F.count("*")).collect()[0]
 
-    sample = training_sample(flights, carriers, settings.sample_fraction, settings.seed)
-    with cached(assign_split(sample, settings.train_share, settings.seed, key="flight_id")) as labelled:
-        train_rows, test_rows = (labelled.where(F.col("split") == side) for side in ("train", "test"))
+    sample = training_sample(flights, carriers, settings.sample_fraction, settings.seed, settings.key)
+    with cached(assign_split(sample, settings.train_share, settings.seed, settings.key)) as labelled:
+        train_rows, test_rows = split_sides(labelled)
         model = classifier.fit_classifier(train_rows, maxIter=settings.max_iterations)
         classifier.save_model(spark, model, model_path)
         ((late, other, area),) = auroc(classifier.score(model, test_rows)).collect()
-        sizes = (clean_rows, days, reports[CARRIER_REPORT].count(), reports[AIRPORT_REPORT].count(), train_rows.count())
+        counted = [*(reports[report] for report in (DAILY_REPORT, CARRIER_REPORT, AIRPORT_REPORT)), train_rows]
+        totals = [reports[DAILY_REPORT].agg(F.sum("total_flights")), *(rows.agg(F.count("*")) for rows in counted)]
+        numbered = [total.select(F.lit(number), "*") for number, total in enumerate(totals)]
+        sizes = [size for _, size in sorted(reduce(DataFrame.union, numbered).collect())]
     return write_metrics(local_table(spark, [(*sizes, late + other, area)], _ANALYSIS_METRICS), metrics_path)
 
 
@@ -163,6 +180,16 @@ def train_delay_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     return one_per_flight(classifier.score(model, labelled), "split")
 
 
+def train_without_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Prepare, train and evaluate without using an id, and show each sampled row with its side and probability."""
+    paths, settings = ReleasePaths.within(output_folder(spark, out_dir)), Settings(key=None)
+    prepare(spark, table_path(data_dir, "flights"), table_path(data_dir, "carriers"), paths.processed, settings)
+    train(spark, paths.processed, paths.test, paths.model, paths.model_store, settings)
+    evaluate(spark, paths.test, paths.model, paths.metrics, settings)
+    sample = _with_split(read_table(spark, paths.processed), settings)
+    return classifier.score(classifier.load_model(spark, paths.model), sample).select(*sample.columns, "probability")
+
+
 def evaluate_stored_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage three: record the current model's AUROC on the test flights and whether it passes the gate."""
     paths = ReleasePaths.within(output_folder(spark, out_dir))
@@ -175,3 +202,8 @@ def analyse_flights(spark: SparkSession, data_dir: str, out_dir: str | None = No
     folder = output_folder(spark, out_dir)
     inputs = table_path(data_dir, "flights"), table_path(data_dir, "carriers")
     return analyse(spark, *inputs, *[files.join(folder, name) for name in ("reports", "model", "analysis")])
+
+
+def _with_split(labelled: DataFrame, settings: Settings) -> DataFrame:
+    key = settings.key if settings.key in labelled.columns else None
+    return assign_stored_split(labelled, settings.train_share, settings.seed, key)

@@ -44,7 +44,7 @@ def save_and_reload_model(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def export_model_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the classifier and store its weights by feature and category, for use outside MLlib."""
-    model = classifier.fit_classifier(load(spark, data_dir, "labelled_flights"))
+    model = classifier.fit_classifier(FLIGHT_FEATURES.trainable(load(spark, data_dir, "labelled_flights")))
     weights = classifier.weights_table(spark, model).coalesce(1)
     return write_table(weights, files.join(output_folder(spark, out_dir), "weights"))
 
@@ -104,7 +104,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, out_dir: str | None
     areas = dict(measured.select(store.VERSION, "auroc").collect())
     to_beat, achieved = areas.get(version), areas.get(version + 1)
 
-    promoted = achieved is not None and achieved >= MIN_AUROC and achieved > to_beat
+    promoted = achieved is not None and achieved >= MIN_AUROC and (to_beat is None or achieved > to_beat)
     current = store.register(weights, store_path) if promoted else version
     decision = local_table(spark, [(version, to_beat, achieved, promoted, current)], _DECISION_COLUMNS)
     return write_metrics(decision, files.join(folder, "promotion"))

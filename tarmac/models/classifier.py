@@ -15,13 +15,10 @@ from pyspark.sql import functions as F
 from tarmac import files
 from tarmac.models.features import FLIGHT_FEATURES, LABEL, Features
 from tarmac.models.linear import INTERCEPT, WEIGHT_COLUMNS, Weight, with_prediction
-from tarmac.workspace import local_table
+from tarmac.workspace import cached, local_table
 
 MAX_ITERATIONS = 10
 
-# MLlib holds every category and its weight in one process and sends them to each executor.
-MAX_CATEGORIES = 1_000_000
-
 # MLlib names vector slots after their categories. It refuses an empty name and reserves a few
 # others, so every category is prefixed before it is indexed.
 _PREFIX = "="
@@ -47,7 +44,8 @@ def fit_classifier(
 ) -> PipelineModel:
     """Learn categories and weights from these rows alone.
 
-    The rows are scanned four times before MLlib has cached them, so store or cache costly ones.
+    The rows are read once and their few columns cached. Those without a label or a finite number for
+    every numeric feature count for the category lists, but not for the weights.
 
     `derived` adds categorical features computed from the given ones, as a name and a SQL expression
     each; they are part of the saved pipeline. `params` go to MLlib's `LogisticRegression`, which by
@@ -55,9 +53,11 @@ def fit_classifier(
     """
     categories = {name: f"`{name}`" for name in features.categorical} | dict(derived or {})
     regression = LogisticRegression(**{"labelCol": LABEL, "family": "binomial", "maxIter": MAX_ITERATIONS, **params})
-    rows = features.trainable(train).select(*features.columns, LABEL)
-    _check_size(rows, categories)
-    return Pipeline(stages=[*encoding_stages(features.numeric, categories), regression]).fit(rows)
+    with cached(train.select(*features.columns, LABEL)) as rows:
+        if features.trainable(rows).isEmpty():
+            raise NoTrainingRowsError
+        encoder = Pipeline(stages=encoding_stages(features.numeric, categories)).fit(rows)
+        return PipelineModel([*encoder.stages, regression.fit(encoder.transform(features.trainable(rows)))])
 
 
 def encoding_stages(numeric: Sequence[str], categories: Mapping[str, str]) -> list:
@@ -75,10 +75,15 @@ def encoding_stages(numeric: Sequence[str], categories: Mapping[str, str]) -> li
     ]
 
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add `margin`, `probability` and `prediction`. Rows that lack a numeric feature are skipped."""
+def score(model: PipelineModel, rows: DataFrame, indices: Mapping[str, str] | None = None) -> DataFrame:
+    """Add `margin`, `probability` and `prediction`. Rows that lack a numeric feature are skipped.
+
+    `indices` names a column for a categorical feature, to hold the position of the row's category in
+    the model's list: most training rows first, and the length of the list for unseen and null ones.
+    """
+    positions = [F.col(feature + _INDEX).cast("int").alias(name) for feature, name in (indices or {}).items()]
     margin = vector_to_array(F.col("rawPrediction"))[1].alias("margin")
-    return with_prediction(model.transform(rows).select(*rows.columns, margin))
+    return with_prediction(model.transform(rows).select(*rows.columns, *positions, margin))
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
@@ -116,12 +121,3 @@ def list_weights(model: PipelineModel) -> list[Weight]:
 def weights_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """The model as a weights table, which scores the same without MLlib."""
     return local_table(spark, list_weights(model), WEIGHT_COLUMNS)
-
-
-def _check_size(rows: DataFrame, categories: Mapping[str, str]) -> None:
-    estimates = [F.approx_count_distinct(F.expr(value)) for value in categories.values()]
-    row_count, *sizes = rows.agg(F.count("*"), *estimates).collect()[0]
-    if row_count == 0:
-        raise NoTrainingRowsError
-    if sum(sizes) > MAX_CATEGORIES:
-        raise ValueError(f"about {sum(sizes):,} distinct values in {', '.join(categories)} are too many for indicators")

@@ -1,19 +1,31 @@
 """The model store: a Parquet table of weights with a `model_version` column.
 
-Versions are only ever added, and the highest is the current one.
+Versions are only ever added. The highest is the current one, which training builds on; the highest that
+has passed its gate is the served one. Beside the table, in folders that Parquet readers pass over, lie
+each version's whole pipeline, if it has one, and its gate results.
 """
 
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import files
+from tarmac.models import classifier
 from tarmac.models.features import FLIGHT_FEATURES, Features
 from tarmac.models.linear import LinearModels
 from tarmac.schemas import TABLES
+from tarmac.sources.journal import Journal
 
 VERSION = "model_version"
+PASSED, FAILED = "passed", "failed"
+
+_PIPELINES, _GATES = "_pipelines", "_gates"
+
+
+class UnknownVersionError(LookupError):
+    """The store does not hold what was asked for."""
 
 
 def all_versions(store: DataFrame, features: Features = FLIGHT_FEATURES) -> LinearModels:
@@ -24,10 +36,28 @@ def all_versions(store: DataFrame, features: Features = FLIGHT_FEATURES) -> Line
     return models
 
 
+def one_version(store: DataFrame, version: int | None, features: Features = FLIGHT_FEATURES) -> LinearModels:
+    """The weights of one version. Versions added later do not affect it."""
+    models = LinearModels.from_table(store.where(F.col(VERSION) == version), VERSION, features)
+    if not models.names:
+        raise UnknownVersionError(f"the model store has no version {version}")
+    return models
+
+
 def current_version(store: DataFrame, features: Features = FLIGHT_FEATURES) -> LinearModels:
-    """The newest model of the store. Versions added later do not affect it."""
-    models = all_versions(store, features)
-    return models.only(max(models.names))
+    """The newest model of the store, whether or not it has passed a gate."""
+    newest = store.agg(F.max(VERSION)).first()[0]
+    if newest is None:
+        raise ValueError("the model store is empty")
+    return one_version(store, newest, features)
+
+
+def served_model(spark: SparkSession, path: str, features: Features = FLIGHT_FEATURES) -> LinearModels | None:
+    """The highest version whose latest gate result is a pass; None if there is none."""
+    for version in sorted(map(int, files.list_names(spark, files.join(path, _GATES))), reverse=True):
+        if (gate_result(spark, path, version) or {}).get("status") == PASSED:
+            return one_version(read_store(spark, path), version, features)
+    return None
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -44,25 +74,67 @@ def highest_version(spark: SparkSession, path: str) -> int | None:
 def seed_store(source: DataFrame, path: str) -> None:
     """Start a store as a copy of another. A store that holds a model already is left as it is."""
     if highest_version(source.sparkSession, path) is None:
-        _add_file(source, path, "seed")
+        _add_file(source.select(VERSION, "feature", "category", "weight"), path, "seed")
 
 
-def register(weights: DataFrame, path: str, version: int | None = None) -> int:
+def register(weights: DataFrame, path: str, version: int | None = None, pipeline: str | None = None) -> int:
     """Add a model's weights to the store as its next version, and return that version.
 
     A caller that may repeat itself passes the version it means; one that exists is not added again.
+    `pipeline` is the folder within the store that holds the whole model.
     """
-    highest = highest_version(weights.sparkSession, path) or 0
-    version = highest + 1 if version is None else version
-    if version > highest:
-        _add_file(weights.withColumn(VERSION, F.lit(version).cast("bigint")), path, f"version-{version}")
+    highest = highest_version(weights.sparkSession, path)
+    version = (highest or 0) + 1 if version is None else version
+    if highest is None or version > highest:
+        rows = weights.select(F.lit(version).cast("bigint").alias(VERSION), "feature", "category", "weight")
+        _add_file(rows.withColumn("pipeline", F.lit(pipeline)) if pipeline else rows, path, f"version-{version}")
     return version
 
 
+def register_classifier(spark: SparkSession, model: PipelineModel, path: str) -> int:
+    """Add a fitted classifier whole, category lists and encoders included, as the next version.
+
+    The pipeline goes into a folder of its own, which only the version's weights file names. So a stop
+    leaves either a whole version or none.
+    """
+    pipeline = files.join(_PIPELINES, uuid.uuid4().hex)
+    classifier.save_model(spark, model, files.join(path, pipeline))
+    return register(classifier.weights_table(spark, model), path, pipeline=pipeline)
+
+
+def load_classifier(spark: SparkSession, path: str, version: int) -> PipelineModel:
+    """The pipeline that was registered as this version."""
+    weights_file = files.join(path, f"version-{version}.parquet")
+    if not files.exists(spark, weights_file):
+        raise UnknownVersionError(f"the model store at {path} has no registered version {version}")
+    pipeline = spark.read.schema("pipeline string").parquet(weights_file).first()[0]
+    if pipeline is None:
+        raise UnknownVersionError(f"version {version} at {path} was registered as weights only")
+    return classifier.load_model(spark, files.join(path, pipeline))
+
+
+def gate_result(spark: SparkSession, path: str, version: int) -> dict | None:
+    """The version's latest `auroc` and `status`; None if its gate has not run."""
+    results = _gate_results(spark, path, version)
+    last = results.last_number()
+    return None if last is None else results.read(last)
+
+
+def record_gate(spark: SparkSession, path: str, version: int, auroc: float | None, status: str) -> None:
+    """Keep a gate's verdict with its version. The same verdict is not recorded twice."""
+    results, result = _gate_results(spark, path, version), {"auroc": auroc, "status": status}
+    if gate_result(spark, path, version) != result:
+        results.add(results.next_number(), result)
+
+
+def _gate_results(spark: SparkSession, path: str, version: int) -> Journal:
+    return Journal(spark, files.join(path, _GATES, str(version)))
+
+
 def _add_file(weights: DataFrame, path: str, name: str) -> None:
     """Readers see all of the weights or none, and two jobs cannot both add the same version."""
     spark, drafts = weights.sparkSession, files.join(path, f"_draft-{uuid.uuid4().hex}")
-    weights.select(VERSION, "feature", "category", "weight").coalesce(1).write.parquet(drafts)
+    weights.coalesce(1).write.parquet(drafts)
     files.remove_at_exit(spark, drafts)
     (part,) = [part for part in files.list_names(spark, drafts) if part.startswith("part-")]
     files.publish(spark, files.join(drafts, part), files.join(path, f"{name}.parquet"))

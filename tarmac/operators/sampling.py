@@ -52,7 +52,25 @@ def split_rows(
         # The two halves are computed apart, and randomSplit fixes the row order so that they agree.
         train, test = rows.randomSplit([float(train_share), 1.0 - train_share], seed)
         return train, test
-    marked = assign_split(rows, train_share, seed, key)
+    return split_sides(assign_split(rows, train_share, seed, key))
+
+
+def assign_stored_split(
+    table: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED, key: str | None = None
+) -> DataFrame:
+    """`assign_split` for a Parquet table as it was read, giving the same split on every read.
+
+    Without a key, a row's place in its file stands in for one. Equal rows are thus drawn independently,
+    and no row's side depends on how the files are dealt to tasks.
+    """
+    if key is not None:
+        return assign_split(table, train_share, seed, key)
+    place = F.xxhash64("_metadata.file_size", "_metadata.row_index", *table.columns)
+    return assign_split(table.withColumn("_place", place), train_share, seed, "_place").drop("_place")
+
+
+def split_sides(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training rows and the test rows of a table that has `split`."""
     train, test = (marked.where(F.col("split") == side).drop("split") for side in ("train", "test"))
     return train, test
 

@@ -113,10 +113,13 @@ def training_sample(
     carriers: DataFrame,
     fraction: float = SAMPLE_FRACTION,
     seed: int = SEED,
-    key: str = "flight_id",
+    key: str | None = "flight_id",
 ) -> DataFrame:
     """A reproducible labelled sample of the clean flights.
 
-    The sample depends on the key alone, so it is drawn first and only its rows are cleaned.
+    With a key, the sample depends on it alone, so it is drawn first and only its rows are cleaned.
+    Without one, every clean row is drawn on its own, even if it equals another.
     """
+    if key is None:
+        return sample_rows(model_inputs(clean_flights(flights, carriers), []), fraction, seed)
     return model_inputs(clean_flights(sample_rows(flights, fraction, seed, key), carriers), [key])

@@ -6,13 +6,25 @@ All work is per line or aggregated per file, so one very large file spreads over
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.csv_text import TYPE_NAMES, count_fields, field_value, is_blank, narrowest_type, split_fields
+from tarmac.functions.csv_text import (
+    TYPE_NAMES,
+    count_fields,
+    field_value,
+    is_blank,
+    narrowest_type,
+    split_fields,
+    split_paired_fields,
+)
 from tarmac.operators.fingerprint import group_fingerprints
 from tarmac.operators.lookup import Lookup
-from tarmac.plans.cleaning import typed_flights
+from tarmac.plans.cleaning import clean_flights, typed_flights, with_rejection_reasons
 from tarmac.schemas import CSV_COLUMNS, CSV_HEADER, RECORD_FIELDS
 from tarmac.workspace import materialise
 
+LOADED, RESENT, REJECTED = "loaded", "resent", "rejected"
+MALFORMED = "malformed"
+
+_CONTENT = ["row_count", "digest"]
 _LINE_KINDS = ("blank", "header", "good", "malformed")
 _HEADER_START = f"{next(iter(CSV_COLUMNS))},"
 
@@ -98,3 +110,41 @@ def resent_files(lines: DataFrame) -> DataFrame:
         "same_as",
         (F.col("same_as") != F.col("file_name")).alias("is_resent"),
     )
+
+
+def file_statuses(lines: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """The `status`, `row_count` and `digest` of each file that the ledger of earlier files lacks.
+
+    Of new files with the same lines, the first by name is loaded, unless the ledger has them as loaded.
+    """
+    if ledger is not None:
+        lines = Lookup.measured(ledger.select("file_name")).attach(lines, ["file_name"], "left_anti")
+    headed = lines.where((F.col("line_no") == 1) & (F.col("line") == CSV_HEADER))
+    headed = headed.select("file_name", F.lit(True).alias("headed")).distinct()
+    contents = materialise(group_fingerprints(lines, ["file_name"], "line").join(headed, "file_name", "left"))
+    claims = contents.where("headed").select(*_CONTENT, F.struct(F.lit(1).alias("turn"), "file_name").alias("claim"))
+    if ledger is not None:
+        earlier = ledger.where(F.col("status") == LOADED)
+        claims = claims.union(earlier.select(*_CONTENT, F.struct(F.lit(0).alias("turn"), "file_name")))
+    first = claims.groupBy(*_CONTENT).agg(F.min("claim")["file_name"].alias("first"))
+    status = F.when(F.isnull("headed"), REJECTED).when(F.col("first") == F.col("file_name"), LOADED).otherwise(RESENT)
+    return contents.join(first, _CONTENT, "left").select("file_name", status.alias("status"), *_CONTENT)
+
+
+def checked_records(lines: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Each line that is neither blank nor the header, with its record fields as text and its `reason`.
+
+    That is 'malformed', or the fields for which cleaning drops it, or empty for a good record.
+    """
+    data = classify_lines(lines).where(F.col("kind").isin("good", MALFORMED))
+    fields = F.when(F.col("kind") == "good", split_paired_fields(F.col("line")))
+    split = data.select("file_name", "line_no", "line", F.explode(F.array(fields)).alias("fields"))
+    values = {name: field_value(F.col("fields"), position) for position, name in enumerate(RECORD_FIELDS)}
+    records = with_rejection_reasons(split.withColumns(values), carriers)
+    reason = F.when(F.isnull("fields"), MALFORMED).otherwise(F.col("reasons"))
+    return records.select("file_name", "line_no", "line", *RECORD_FIELDS, reason.alias("reason"))
+
+
+def accepted_flights(records: DataFrame, carriers: DataFrame) -> DataFrame:
+    """The good ones of `checked_records`, typed, with their date, carrier name and place in their file."""
+    return clean_flights(records.where(F.col("reason") == "").drop("line", "reason"), carriers)

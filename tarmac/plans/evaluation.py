@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.logistic import log_loss
 from tarmac.models.features import FLIGHT_FEATURES, LABEL, stack_categories
 from tarmac.models.linear import LinearModels
+from tarmac.models.store import FAILED, PASSED
 from tarmac.operators.ranking import running_totals
 from tarmac.operators.reshaping import for_every, stack
 from tarmac.operators.roc import auroc, auroc_of_counts
@@ -16,7 +17,6 @@ from tarmac.workspace import local_table
 
 # A model is fit for release from this AUROC on. Chance, and any constant model, scores exactly 0.5.
 MIN_AUROC = 0.5
-PASSED, FAILED = "passed", "failed"
 
 CUT_OFF_PERCENTS = range(5, 100, 5)
 HISTORY_DAYS = (1, 7, 28, 365)

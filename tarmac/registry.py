@@ -14,10 +14,12 @@ from tarmac.jobs import (
     evaluation,
     experiments,
     features,
+    ingestion,
     quality,
     release,
     reports,
     scoring,
+    serving,
     stages,
     training,
 )
@@ -27,6 +29,7 @@ Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
     deliveries,
+    ingestion,
     cleaning,
     quality,
     corrections,
@@ -38,6 +41,7 @@ JOB_MODULES = (
     training,
     experiments,
     scoring,
+    serving,
     evaluation,
     archive,
     feed,

@@ -19,7 +19,8 @@ def read_flights(spark: SparkSession, path: str) -> DataFrame:
 
     CSV fields stay text until cleaning, which saves the pass that inferring types would take. A
     record without a readable id gets a hash of its fields: reruns then sample the same flights,
-    and copies of a record stay on the same side of the train/test split.
+    and copies of a record stay on the same side of the train/test split. Where equal records are
+    distinct flights, run the stages without a key instead.
     """
     flights = rename_columns(_read(spark, path), {"FlightId": "flight_id", **CSV_COLUMNS})
     absent = [name for name in (*_OPTIONAL_FIELDS, "flight_id") if name not in flights.columns]
