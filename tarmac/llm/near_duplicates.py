@@ -110,14 +110,18 @@ def _collision_clusters(table: blocks.BlockTable, similarity: Similarity, cell_m
         return block.count_requests(*np.unique(block["postings"], return_counts=True), n_buckets)
 
     def prefix_postings(block: blocks.Block, answers: pa.Table) -> pa.Table:
-        postings = block["postings"].reshape(-1, k)
+        postings = block["postings"].reshape(-1, k + 1)
         doc_ids = block.doc_ids.filter(block["sizes"] > 0).drop_null()
-        lengths = blocks.gathered(answers, "totals")[np.unique(postings, return_inverse=True)[1]].reshape(-1, k)
+        lengths = blocks.gathered(answers, "totals")[np.unique(postings, return_inverse=True)[1]].reshape(-1, k + 1)
         # Ties go by coordinate, so that all documents rank the lists in the same order.
-        prefix = np.argsort(lengths, axis=1, kind="stable")[:, : k - needed + 1]
-        doc, place = np.nonzero(np.take_along_axis(lengths, prefix, axis=1) > 1)
-        groups = postings[doc, prefix[doc, place]].view(np.int64)
-        return pa.table({"group": groups, "doc_id": doc_ids.take(doc), "marks": _marks(postings).take(doc)})
+        prefix = np.argsort(lengths[:, :k], axis=1, kind="stable")[:, : k - needed + 1]
+        posted = np.zeros(postings.shape, bool)
+        np.put_along_axis(posted, prefix, True, axis=1)
+        # Equal signatures meet in their own list, so another list that holds nothing but them adds no pair.
+        posted &= lengths > lengths[:, k:]
+        posted[:, k] = lengths[:, k] > 1
+        doc, marks = np.nonzero(posted)[0], _marks(postings[:, :k])
+        return pa.table({"group": postings[posted].view(np.int64), "doc_id": doc_ids.take(doc), "marks": marks.take(doc)})
 
     def matcher(members: pa.RecordBatch) -> Callable:
         marks = arrays.utf8(members["marks"])[0].reshape(-1, k)
@@ -162,11 +166,13 @@ def _marks(postings: np.ndarray) -> pa.Array:
 
 
 def _sketch(rows: pa.RecordBatch, similarity: Similarity) -> dict[str, np.ndarray]:
+    """Each row's set size and, if it has an id and shingles, its postings, with one more for its whole signature."""
     has_id, sizes, postings = rows["doc_id"].is_valid().to_pylist(), [], []
     for texts in arrays.slices(rows["text"], arrays.SLICE_BYTES // 4):
         sets = _shingle_sets(texts, similarity.shingle_words)
         posted = [shingles for at, shingles in enumerate(sets, len(sizes)) if has_id[at] and len(shingles)]
-        postings.append(_postings(posted, similarity.coordinates).ravel())
+        by_coordinate = _postings(posted, similarity.coordinates)
+        postings.append(np.column_stack([by_coordinate, by_coordinate.sum(axis=1)]).ravel())
         sizes += map(len, sets)
     return {"sizes": np.array(sizes, np.int64), "postings": np.concatenate(postings)}
 
