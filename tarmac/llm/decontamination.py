@@ -81,7 +81,8 @@ def find_overlaps(
 
     @F.arrow_udf("first int, stop int")
     def verify(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        return _verify(*(arrays.utf8(side)[0].view(np.uint32).reshape(len(side), -1) for side in (ours, theirs)), scheme)
+        contexts = (arrays.utf8(side)[0].view(np.uint32).reshape(len(side), -1) for side in (ours, theirs))
+        return _verify(*contexts, scheme)
 
     checked = hits.join(broadcast_if_small(items), "seed").withColumn("overlap", verify("context", "theirs"))
     overlaps = checked.groupBy(F.col("id").alias("doc_id"), "item_id").agg(

@@ -124,3 +124,17 @@ def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
+
+
+JOBS = (
+    archive_pages,
+    extract_articles,
+    judge_quality,
+    group_near_duplicates,
+    cut_repeated_passages,
+    flag_benchmark_leaks,
+    locate_personal_data,
+    score_against_good_text,
+    tokenize_documents,
+    shard_documents,
+)

@@ -73,7 +73,8 @@ def _tiles(placed: DataFrame, links: DataFrame, payload: list[str]) -> DataFrame
     labelled = labelled.join(broadcast_if_small(materialise(split.where(F.col("strips") > 0))), "group")
 
     def tiled(rows: DataFrame, turn: int, tiles: Column) -> DataFrame:
-        return rows.select("group", "doc_id", *payload, "label", F.lit(turn).alias("turn"), F.explode(tiles).alias("cell"))
+        placing = F.lit(turn).alias("turn"), F.explode(tiles).alias("cell")
+        return rows.select("group", "doc_id", *payload, "label", *placing)
 
     outside = labelled.where(F.col("label") != F.col("main")).withColumn("strip", _lane("strips", "strip"))
     of_strip = F.transform(_below("cells"), lambda cell: F.col("strip") * F.col("cells") + cell)

@@ -148,7 +148,9 @@ def _anchors(data: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     return anchors, first, np.append(first[1:], len(least)) - 1, hashes[anchors]
 
 
-def _sorted_suffixes(block: blocks.Block, totals: np.ndarray, window: int, hot_anchor: int, n_buckets: int) -> _Suffixes:
+def _sorted_suffixes(
+    block: blocks.Block, totals: np.ndarray, window: int, hot_anchor: int, n_buckets: int
+) -> _Suffixes:
     text, keys, anchors = block["text"].tobytes(), block["anchor_keys"], block["anchors"]
     starts, ends = anchors - block["farthest"], anchors - block["nearest"] + window
     occurrences = totals[np.unique(keys, return_inverse=True)[1]].astype(np.int64)

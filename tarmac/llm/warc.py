@@ -139,7 +139,8 @@ def _record(date: str) -> Column:
         line("WARC-Target-URI", F.coalesce(F.regexp_replace("url", r"[\x00-\x20\x7f]", "%20"), F.lit("about:blank"))),
         line("WARC-Page-ID", F.col("page_id")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_of_sha1(F.col("sha1")))),
-        F.when(revisit, F.concat(line("WARC-Profile", REVISIT_PROFILE), line("WARC-Refers-To", _record_id("first_id")))),
+        F.when(revisit, line("WARC-Profile", REVISIT_PROFILE)),
+        F.when(revisit, line("WARC-Refers-To", _record_id("first_id"))),
         line("Content-Type", "application/http; msgtype=response"),
         line("Content-Length", F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("size"))),
         F.lit(_CRLF),
@@ -158,8 +159,8 @@ def _reachable(starts: DataFrame, links: DataFrame, longest_chain: int) -> DataF
     reached, span = starts, 1
     while span < longest_chain:
         if span > 1:
-            onward = links.toDF("file", "next", "after")
-            links = materialise(links.join(onward, ["file", "next"]).select("file", "offset", F.col("after").alias("next")))
+            two_steps = links.join(links.toDF("file", "next", "after"), ["file", "next"])
+            links = materialise(two_steps.select("file", "offset", F.col("after").alias("next")))
         ahead = reached.join(links, ["file", "offset"]).select("file", F.col("next").alias("offset"))
         reached, span = materialise(reached.union(ahead)), 2 * span
     return reached

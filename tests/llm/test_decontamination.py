@@ -40,7 +40,8 @@ def test_overlaps_match_all_alignments(spark):
 def test_case_and_punctuation_hide_nothing_and_clean_rows_stay(spark):
     draw = random.Random(8)
     item = "one two three four five six seven eight nine ten eleven twelve thirteen"
-    texts = [item.upper().replace(" ", ",\n"), prose(draw, 99), item, prose(draw, 99), None, f"{prose(draw, 300_000)} {item}"]
+    shouted, buried = item.upper().replace(" ", ",\n"), f"{prose(draw, 300_000)} {item}"
+    texts = [shouted, prose(draw, 99), item, prose(draw, 99), None, buried]
     docs = documents(spark, texts, [1, 2, None, None, 3, 4])
     kept = drop_contaminated(docs, benchmark(spark, [item]))
     assert kept.columns == docs.columns

@@ -45,7 +45,8 @@ def test_held_out_target_text_ranks_first(spark):
     draw = random.Random(18)
     texts = [prose(draw, 200, vocabulary=60) for _ in range(60)] + [prose(draw, 200, vocabulary=900) for _ in range(60)]
     scores = by_id(score_documents(documents(spark, texts), F.col("doc_id") < 30))
-    assert max(scores[at]["loss_difference"] for at in range(30, 60)) < min(scores[at]["loss_difference"] for at in range(60, 120))
+    differences = [scores[at]["loss_difference"] for at in range(len(texts))]
+    assert max(differences[30:60]) < min(differences[60:])
 
 
 def test_repeated_null_and_no_rows(spark):

@@ -19,8 +19,8 @@ BODY = f"<h1>Title</h1><p><b>{LONG}<br><p>Yes.</p><p> A&amp;B\n <a href=x>ca</a>
 EXPECTED = f"Title\n\n{LONG}\n\nYes.\n\nA&B café! 1 < 2 {LONG}"
 
 
-def extract(page, weights=BlockWeights()):
-    return extract_main_text(page, weights)
+def extract(page, weights=None):
+    return extract_main_text(page, weights or BlockWeights())
 
 
 @pytest.mark.parametrize("wrap", ["<article>{}</article>", "<div class='post-content'>{}</div>", "<div>{}</div>"])
@@ -29,7 +29,8 @@ def test_article_is_kept_and_its_frame_dropped(wrap):
 
 
 def test_adverts_and_comments_inside_an_article_go():
-    assert extract(f"<article>{BODY}<div class='advert'>{LONG}</div><div id=comments><p>{LONG}</div></article>") == EXPECTED
+    extras = f"<div class='advert'>{LONG}</div><div id=comments><p>{LONG}</div>"
+    assert extract(f"<article>{BODY}{extras}</article>") == EXPECTED
 
 
 def test_a_short_line_follows_its_neighbours():

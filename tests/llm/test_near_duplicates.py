@@ -41,7 +41,8 @@ def test_components_match_all_pairs(spark, words, cell_members):
     sets = [shingles(text, words) for text in texts]
     pairs = combinations(range(len(sets)), 2)
     links = [(a, b) for a, b in pairs if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
-    found = find_near_duplicates(documents(spark, texts), Similarity(words), cell_members=cell_members, block_bytes=30_000)
+    docs = documents(spark, texts)
+    found = find_near_duplicates(docs, Similarity(words), cell_members=cell_members, block_bytes=30_000)
     expected = [(len(sets[at]), root, root == at) for at, root in enumerate(smallest_reachable(len(sets), links))]
     assert [tuple(row.values())[1:] for _, row in sorted(by_id(found).items())] == expected
 

@@ -27,7 +27,7 @@ def model(spark):
 
 
 def found(spark, model, texts):
-    rows = by_id(documents(spark, texts).select("doc_id", personal_data.find_personal_data("text", model).alias("spans")))
+    rows = by_id(documents(spark, texts).withColumn("spans", personal_data.find_personal_data("text", model)))
     return [[tuple(span.values()) for span in rows[at]["spans"]] for at in range(len(texts))]
 
 

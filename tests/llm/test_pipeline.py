@@ -13,7 +13,8 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, k
 def write_tables(spark, folder, texts, items):
     rows = [(doc_id, text, None, "web", len(text or ""), "clash") for doc_id, text in texts]
     local_table(spark, rows, COLUMNS).write.parquet(str(folder / "documents.parquet"))
-    local_table(spark, list(enumerate(items)), "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    benchmark = local_table(spark, list(enumerate(items)), "item_id long, text string")
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 
@@ -31,7 +32,8 @@ def test_each_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     assert survivors == [[0, 1, 1, 2, 3, 4, 5], [0, 1, 2, 4, 5], [0, 1, 2, 5], [0, 1, 2, 5]]
 
     expected = {**dict(enumerate(clean)), 5: f"{lead} [EMAIL]"}
-    assert {row.doc_id: (row.text, row.n_chars) for row in docs.collect()} == {n: (t, len(t)) for n, t in expected.items()}
+    assert {row.doc_id: row.text for row in docs.collect()} == expected
+    assert all(row.n_chars == len(row.text) for row in docs.collect())
     digests = {n: row["decoded_sha256"] for n, row in by_id(corpus_pipeline.STAGES[-1][1](spark, docs, folder)).items()}
     assert digests == {n: hashlib.sha256(text.encode()).hexdigest() for n, text in expected.items()}
 

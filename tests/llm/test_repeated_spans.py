@@ -29,7 +29,8 @@ def corpus():
     texts += [edited(draw, passage, 6) for _ in range(20)]
     for _ in range(150):
         start = draw.randrange(len(passage))
-        texts.append(prose(draw, draw.randrange(40)) + passage[start : start + draw.randrange(150, 260)] + prose(draw, 9))
+        lead = prose(draw, draw.randrange(40))
+        texts.append(lead + passage[start : start + draw.randrange(150, 260)] + prose(draw, 9))
     texts += ["".join(draw.choices("\0a", k=draw.randrange(300))) for _ in range(40)]
     exact = "".join(draw.choices("xyz", k=399))
     return [*texts, f"1{exact[:200]}2", f"3{exact[:200]}4", f"5{exact[200:]}6", f"7{exact[200:]}8"]
@@ -61,7 +62,8 @@ def test_nothing_to_compare(spark, texts):
 def test_loser_tree_sorts_and_reports_common_prefixes():
     draw = random.Random(22)
     for count in [*range(10)] * 20:
-        runs = [sorted(bytes(draw.choices(b"\0ab", k=draw.randrange(7))) for _ in range(draw.randrange(9))) for _ in range(count)]
+        sizes = [draw.randrange(9) for _ in range(count)]
+        runs = [sorted(bytes(draw.choices(b"\0ab", k=draw.randrange(7))) for _ in range(size)) for size in sizes]
         pending, previous, merged = list(map(iter, runs)), b"", []
         for run, shared in loser_tree.merge(list(map(loser_tree.front_code, runs))):
             merged.append(next(pending[run]))

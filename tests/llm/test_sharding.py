@@ -22,7 +22,8 @@ def test_shares_follow_weights(spark):
 
 
 def test_a_shard_in_a_new_region_takes_rows_only_into_itself(spark):
-    moved = {pair: n for pair, n in moves(spark, regular_topology(16), regular_topology(17)).items() if len(set(pair)) > 1}
+    grown = moves(spark, regular_topology(16), regular_topology(17))
+    moved = {(before, after): count for (before, after), count in grown.items() if before != after}
     assert {after for _, after in moved} == {16}
     assert sum(moved.values()) / KEYS == pytest.approx(1 / 17, abs=0.005)
 
@@ -37,10 +38,8 @@ def test_rows_move_only_into_the_subtree_that_gained_weight(spark):
 
 def test_slots_are_gapless_and_do_not_depend_on_the_layout(spark, tmp_path):
     texts, ids = ODD_TEXTS * 60, [None, 1, 1, *range(3, 360), *[7] * 180]
-    results = [
-        assign_shards(documents(spark, texts, ids, partitions).withColumn("slot", F.lit("old")), "doc_id", regular_topology(4), 8)
-        for partitions in (1, 5)
-    ]
+    layouts = [documents(spark, texts, ids, partitions).withColumn("slot", F.lit("old")) for partitions in (1, 5)]
+    results = [assign_shards(docs, "doc_id", regular_topology(4), lanes_per_shard=8) for docs in layouts]
     assert "Python" not in physical_plan(results[0])
     first, second = (sorted(map(tuple, result.collect()), key=repr) for result in results)
     assert first == second and len(first) == len(texts)

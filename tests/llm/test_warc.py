@@ -21,7 +21,8 @@ def digest(html):
 def test_round_trip_with_revisits_and_archives_inside_payloads(spark, tmp_path, split_bytes):
     quoting = (record(b"x" * 300, "response") * 9).decode()
     htmls = [quoting, None, "", "é😀\r\n\r\n", quoting, "WARC/1.1\r\n", "<p>" * 2_000, "é😀\r\n\r\n"]
-    rows = [(at, None if at % 2 else f"http://example.com/{at}\r\nX: y", html, "clash") for at, html in enumerate(htmls)]
+    urls = ["http://example.com/a\r\nX: y", None, "http://example.com/WARC/1.1"]
+    rows = [(at, urls[at % 3], html, "clash") for at, html in enumerate(htmls)]
     rows += [rows[0], (None, None, htmls[3], None), (None, None, "alone", None)]
     path = str(tmp_path / "two words")
     write_warc(local_table(spark, rows, COLUMNS).repartition(2), path)
