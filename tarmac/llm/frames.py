@@ -1,6 +1,6 @@
 """Small DataFrame helpers shared by the operators."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # The most that a table may hold, as measured, to be sent to every executor.
@@ -33,5 +33,14 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> Data
     return docs.join(broadcast_if_small(ids.toDF(id_col)), id_col, "left_anti").select(docs["*"])
 
 
+def training_sample(rows: DataFrame, max_rows: int) -> list[Row]:
+    """At most `max_rows` distinct rows, chosen by their hash and so the same for any layout of the table.
+
+    A hash filter comes first, since a plain top-k would have every task send that many rows to this process.
+    """
+    draw, one_in = F.xxhash64(*rows.columns), max(1, rows.count() // (2 * max_rows))
+    return rows.where(F.pmod(draw, F.lit(one_in)) == 0).distinct().orderBy(draw).limit(max_rows).collect()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.frames import whole_text
+from tarmac.llm.frames import training_sample, whole_text
 from tarmac.llm.html_blocks import Block, parse_blocks
 from tarmac.llm.min_cut import Edge, label_by_min_cut
 
@@ -74,7 +74,7 @@ def fit_block_weights(labelled: DataFrame, max_pages: int = 2_000, shrinkage: fl
     """
     pages = labelled.select(whole_text("html").alias("html"), whole_text("text").alias("text"))
     features, labels = [], []
-    for page, text in pages.orderBy(F.xxhash64("html")).limit(max_pages).collect():
+    for page, text in training_sample(pages, max_pages):
         blocks, content = parse_blocks(page), set(text.split("\n\n"))
         features += block_features(blocks)
         labels += [block.text in content for block in blocks]

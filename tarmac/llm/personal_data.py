@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm import arrays, tagger
-from tarmac.llm.frames import whole_text
+from tarmac.llm.frames import training_sample, whole_text
 from tarmac.llm.personal_data_examples import Span, planted_examples
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -35,14 +35,17 @@ _SHAPES = {
 }
 _DIGIT = re.compile(r"[0-9]")
 _TRAINING_WINDOW, _TRAINING_WINDOWS = 96, 48
-_BACKGROUND_CHARS = 1_000
 
 
 @dataclass(frozen=True)
 class Training:
-    """`max_rows` bounds the sample of rows that training collects."""
+    """`max_rows` bounds the sample of rows that training collects.
+
+    Where values are planted, `background_chars` of each sampled row serve as the text around them.
+    """
 
     max_rows: int = 2_000
+    background_chars: int = 1_000
     examples: int = 20_000
     steps: int = 900
     hidden: int = 12
@@ -56,16 +59,15 @@ def fit_tagger(labelled: DataFrame, training: Training | None = None) -> tagger.
     At most `max_rows` rows, chosen by hash, are used. Null texts and null arrays count as empty.
     """
     training = training or Training()
-    sample = labelled.select(whole_text("text").alias("text"), "spans").orderBy(F.xxhash64("text"))
-    rows = sample.limit(training.max_rows).collect()
+    rows = training_sample(labelled.select(whole_text("text").alias("text"), "spans"), training.max_rows)
     return _fit(((text, [tuple(span)[:3] for span in spans or []]) for text, spans in rows), training)
 
 
 def fit_tagger_to_corpus(docs: DataFrame, text_col: str = "text", training: Training | None = None) -> tagger.Tagger:
     """Train without given labels, on made-up values planted in pieces of at most `max_rows` of the texts."""
     training = training or Training()
-    pieces = docs.select(whole_text(F.substring(text_col, 1, _BACKGROUND_CHARS)).alias("text"))
-    backgrounds = [row.text for row in pieces.orderBy(F.xxhash64("text")).limit(training.max_rows).collect()]
+    pieces = docs.select(whole_text(F.substring(text_col, 1, training.background_chars)).alias("text"))
+    backgrounds = [row.text for row in training_sample(pieces, training.max_rows)]
     return _fit(planted_examples(backgrounds, training.examples, training.seed), training)
 
 
@@ -79,9 +81,8 @@ def find_personal_data(text: str | Column, model: tagger.Tagger) -> Column:
     """
 
     def of_slice(texts: pa.Array) -> pa.Array:
-        found = [[dict(zip(("kind", "start", "end", "base"), span, strict=True)) for span in spans] for spans in _spans(texts, model)]
         fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_()}
-        return pa.array(found, pa.list_(pa.struct(fields)))
+        return pa.array(list(_spans(texts, model)), pa.list_(pa.struct(fields)))
 
     @F.arrow_udf(SPANS_TYPE)
     def personal_data(texts: pa.Array) -> pa.Array:
