@@ -15,6 +15,8 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 
 _STREAM_SALTS = 8
 _BYTES_PER_FIELD = 16
+# A nested value takes a slot of 8 bytes, and at least 2 as JSON.
+_BYTES_PER_JSON_BYTE = 4
 
 
 def may_broadcast(size_in_bytes: int) -> bool:
@@ -27,7 +29,7 @@ def row_bytes(schema: StructType) -> Column:
     for field in schema:
         value = F.col(field.name)
         if isinstance(field.dataType, ArrayType | MapType | StructType):
-            size += _BYTES_PER_FIELD * F.coalesce(F.octet_length(F.to_json(value)), F.lit(0))
+            size += _BYTES_PER_JSON_BYTE * F.coalesce(F.octet_length(F.to_json(value)), F.lit(0))
         elif isinstance(field.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(value), F.lit(0))
     return size
