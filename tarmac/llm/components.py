@@ -4,6 +4,7 @@ After Kiveris and others, "Connected Components in MapReduce and Beyond" (2014).
 """
 
 from collections.abc import Iterator
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours are reduced by a partial aggregate and never gathered, and each step is stored, so a lost
     executor costs one step and adaptive execution can split the join on a hot node.
     """
-    by_node = links.toDF("a", "b").repartition(shuffle_partitions(links.sparkSession), "a")
-    edges = materialise(_downward(by_node.mapInArrow(_forests, "a long, b long")))
+    # The second pass merges the trees that different tasks grew around the same node.
+    edges, steps = materialise(_downward(_thinned(_thinned(links)))), cycle([_large_star, _small_star])
     while not _is_stars(edges):
-        edges = materialise(_small_star(materialise(_large_star(edges))))
+        edges = materialise(next(steps)(edges))
     return edges
 
 
+def _thinned(links: DataFrame) -> DataFrame:
+    by_node = links.toDF("a", "b").repartition(shuffle_partitions(links.sparkSession), "a")
+    return by_node.mapInArrow(_forests, "a long, b long")
+
+
 def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:
