@@ -1,4 +1,4 @@
-"""Links that connect the matching members of each group, without listing its pairs or gathering it.
+"""Connecting the matching members of each group, without listing its pairs or gathering it.
 
 Only connectivity is wanted, so members that are already joined are never compared, and a group of n
 copies costs n comparisons and n links. A large group is cut into cells that share a few hub members.
@@ -7,6 +7,7 @@ tile, with the whole group. No pair that could change a component is left out.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm import arrays
+from tarmac.llm.components import connected_components
 from tarmac.llm.frames import broadcast_if_small, shuffle_partitions
-from tarmac.workspace import materialise
+from tarmac.workspace import cached
 
 # Given a table of members, a test of which of the rows `others` match the row `member`.
 Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
@@ -26,20 +28,35 @@ CELL_BYTES = 32 << 20
 _HUBS = 8
 
 
-def spanning_links(members: DataFrame, matcher: Matcher, cell_members: int = CELL_MEMBERS) -> DataFrame:
-    """(doc_id, label) links with the same components as all matching pairs within the groups.
+def matching_components(members: DataFrame, matcher: Matcher, cell_members: int = CELL_MEMBERS) -> DataFrame:
+    """The `connected_components` of all matching pairs within the groups.
 
-    `members` is a stored table of `group`, `doc_id` and the binary columns that the matcher reads.
+    `members` has `group`, `doc_id` and the binary columns that the matcher reads. The tables on the way are
+    only cached; each follows from the members alone, so what a lost executor held is computed again.
     """
     payload = [name for name in members.columns if name not in ("group", "doc_id")]
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.sum(sum(map(F.length, payload))).alias("bytes"))
-    cells = F.ceil(F.greatest(F.col("size") / cell_members, F.col("bytes") / CELL_BYTES))
-    large = materialise(sizes.select("group", "size", cells.alias("cells")).where(F.col("cells") > 1))
-    placed = members.join(broadcast_if_small(large), "group", "left").fillna({"size": 0, "cells": 1})
-    placed = placed.withColumn("cell", _lane("cells", "cell"))
-
+    with ExitStack() as stack:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return stack.enter_context(cached(rows))
+
+        weight = F.sum(sum(map(F.length, payload))).alias("bytes")
+        sizes = keep(members).groupBy("group").agg(F.count("*").alias("size"), weight)
+        cells = F.ceil(F.greatest(F.col("size") / cell_members, F.col("bytes") / CELL_BYTES))
+        large = keep(sizes.select("group", "size", cells.alias("cells")).where(F.col("cells") > 1))
+        placed = members.join(broadcast_if_small(large), "group", "left").fillna({"size": 0, "cells": 1})
+        placed = placed.withColumn("cell", _lane("cells", "cell"))
+        links = _link_cells(_cells_with_hubs(placed, payload), matcher)
+        if large.count():
+            tiles = _tiles(placed.where(F.col("cells") > 1), keep(links), payload, keep)
+            links = links.union(_link_cells(tiles, matcher))
+        return connected_components(links.select("doc_id", "label"))
+
+
+def _cells_with_hubs(placed: DataFrame, payload: list[str]) -> DataFrame:
+    """Each member in its own cell, and a hub in every cell of its group, where it takes the first turn."""
     is_hub = (F.col("cells") > 1) & (_lane(F.ceil(F.col("size") / _HUBS), "hub") == 0)
-    first = placed.select(
+    return placed.select(
         "group",
         "doc_id",
         *payload,
@@ -47,10 +64,6 @@ def spanning_links(members: DataFrame, matcher: Matcher, cell_members: int = CEL
         F.when(is_hub, 0).otherwise(1).alias("turn"),
         F.explode(F.when(is_hub, _below("cells")).otherwise(F.array("cell"))).alias("cell"),
     )
-    links = materialise(_link_cells(first, matcher))
-    if not large.isEmpty():
-        links = links.union(_link_cells(_tiles(placed.where(F.col("cells") > 1), links, payload), matcher))
-    return links.select("doc_id", "label")
 
 
 def _lane(count: str | Column, purpose: str) -> Column:
@@ -61,16 +74,15 @@ def _below(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
-def _tiles(placed: DataFrame, links: DataFrame, payload: list[str]) -> DataFrame:
+def _tiles(placed: DataFrame, links: DataFrame, payload: list[str], keep: Callable) -> DataFrame:
     """Each strip of the members outside a group's largest class, together with each cell of the group."""
     labels = links.groupBy("group", "doc_id").agg(F.min("label").alias("label"))
-    labelled = placed.join(labels, ["group", "doc_id"], "left").withColumn("label", F.coalesce("label", "doc_id"))
-    labelled = materialise(labelled)
+    labelled = keep(placed.join(labels, ["group", "doc_id"], "left").withColumn("label", F.coalesce("label", "doc_id")))
     classes = labelled.groupBy("group", "size", "cells", "label").count()
     largest = classes.groupBy("group", "size", "cells").agg(F.max(F.struct("count", "label")).alias("main"))
     strips = F.ceil(F.col("cells") * (F.col("size") - F.col("main.count")) / F.col("size"))
     split = largest.select("group", F.col("main.label").alias("main"), strips.alias("strips"))
-    labelled = labelled.join(broadcast_if_small(materialise(split.where(F.col("strips") > 0))), "group")
+    labelled = labelled.join(broadcast_if_small(keep(split.where(F.col("strips") > 0))), "group")
 
     def tiled(rows: DataFrame, turn: int, tiles: Column) -> DataFrame:
         placing = F.lit(turn).alias("turn"), F.explode(tiles).alias("cell")

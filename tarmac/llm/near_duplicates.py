@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm import arrays, blocks, linking
-from tarmac.llm.components import connected_components
 from tarmac.llm.frames import broadcast_if_small, id_and_text, without_ids
 from tarmac.workspace import materialise
 
@@ -70,9 +69,8 @@ def find_near_duplicates(
     table = blocks.store_blocks(texts, ["sizes", "postings"], lambda rows: _sketch(rows, similarity), block_bytes)
     clusters = _collision_clusters(table, similarity, cell_members)
     suspects = texts.join(broadcast_if_small(clusters), "doc_id")
-    members = materialise(suspects.mapInArrow(_with_sets(similarity), "group long, doc_id long, marks binary, set binary"))
-    links = linking.spanning_links(members, _set_matcher(similarity), cell_members)
-    components = connected_components(links).toDF("doc_id", "root")
+    members = suspects.mapInArrow(_with_sets(similarity), "group long, doc_id long, marks binary, set binary")
+    components = linking.matching_components(members, _set_matcher(similarity), cell_members).toDF("doc_id", "root")
     sizes = table.each(
         ["doc_ids", "sizes"],
         lambda block: pa.table({"doc_id": block.doc_ids, "n_shingles": block["sizes"]}),
@@ -98,7 +96,8 @@ def drop_near_duplicates(
     if repeated.isEmpty():
         return untouched
     row = F.struct(*(docs[f"`{name}`"] for name in docs.columns))
-    twins = docs.join(broadcast_if_small(repeated), id_col, "left_semi").select(F.col(id_col).alias("id"), row.alias("row"))
+    twins = docs.join(broadcast_if_small(repeated), id_col, "left_semi")
+    twins = twins.select(F.col(id_col).alias("id"), row.alias("row"))
     return untouched.union(twins.groupBy("id").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
@@ -120,8 +119,8 @@ def _collision_clusters(table: blocks.BlockTable, similarity: Similarity, cell_m
         # Equal signatures meet in their own list, so another list that holds nothing but them adds no pair.
         posted &= lengths > lengths[:, k:]
         posted[:, k] = lengths[:, k] > 1
-        doc, marks = np.nonzero(posted)[0], _marks(postings[:, :k])
-        return pa.table({"group": postings[posted].view(np.int64), "doc_id": doc_ids.take(doc), "marks": marks.take(doc)})
+        doc, groups = np.nonzero(posted)[0], postings[posted].view(np.int64)
+        return pa.table({"group": groups, "doc_id": doc_ids.take(doc), "marks": _marks(postings[:, :k]).take(doc)})
 
     def matcher(members: pa.RecordBatch) -> Callable:
         marks = arrays.utf8(members["marks"])[0].reshape(-1, k)
@@ -131,7 +130,7 @@ def _collision_clusters(table: blocks.BlockTable, similarity: Similarity, cell_m
     lists = table.answered(
         ["doc_ids", "sizes", "postings"], lengths, prefix_postings, "group long, doc_id long, marks binary"
     )
-    joined = connected_components(linking.spanning_links(materialise(lists), matcher, cell_members))
+    joined = linking.matching_components(lists, matcher, cell_members)
     return joined.union(joined.select("root", "root").distinct()).toDF("doc_id", "group")
 
 
@@ -206,7 +205,8 @@ def _set_matcher(similarity: Similarity) -> linking.Matcher:
             matched &= below * np.minimum(sizes[others], size) >= above * np.maximum(sizes[others], size)
             others = others[matched]
             theirs = shingles[arrays.ranges(starts[others], sizes[others])]
-            shared = arrays.sums(own.take(own.searchsorted(theirs), mode="clip") == theirs, arrays.bounds_of(sizes[others]))
+            in_both = own.take(own.searchsorted(theirs), mode="clip") == theirs
+            shared = arrays.sums(in_both, arrays.bounds_of(sizes[others]))
             matched[matched] = below * shared >= above * (size + sizes[others] - shared)
             return matched
 
