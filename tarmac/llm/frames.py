@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-# The most that a table may hold, as measured, to be sent to every executor.
-BROADCAST_BYTES = 32 << 20
+from tarmac.operators.lookup import Lookup
 
 
 def whole_text(column: str | Column) -> Column:
@@ -18,14 +17,12 @@ def id_and_text(rows: DataFrame, id_col: str, text_col: str, id_name: str = "doc
     return rows.select(F.col(id_col).cast("long").alias(id_name), whole_text(text_col).alias("text"))
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Hint a broadcast join if the rows measure at most `max_bytes`; larger ones are joined by a shuffle.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Hint a broadcast join if the rows measure within the library's limit; larger ones are joined by a shuffle.
 
-    The columns are numbers, text or binary. Measuring computes the rows, so pass cheap or stored ones.
+    Measuring computes the rows, so pass cheap or stored ones.
     """
-    varying = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    size = rows.agg(F.sum(sum(varying, F.lit(8 * (len(rows.columns) + 1)).cast("long")))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+    return F.broadcast(rows) if Lookup.measured(rows).small else rows
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:

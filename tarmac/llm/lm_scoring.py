@@ -58,7 +58,8 @@ def score_documents(
     ones as often as they occur. Tokens are the words, with A-Z in lower case, and a closing end mark, so
     an empty or null text has one. Losses are bits per token. Each token is scored without its own
     occurrence, which keeps a model from favouring the documents it has counted. Without target rows
-    every word is unknown and the difference says little. All counts stay distributed.
+    every word is unknown and the difference says little. The background model partly memorises a text
+    that has copies, which raises its difference, so deduplicate first. All counts stay distributed.
     """
     settings = settings or ModelSettings()
     flag = F.coalesce(in_target, F.lit(False)).alias("in_target")

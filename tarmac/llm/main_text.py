@@ -8,6 +8,7 @@ and a long sentence among menus goes.
 
 import math
 from collections.abc import Iterator, Sequence
+from operator import mul
 from typing import NamedTuple
 
 import numpy as np
@@ -61,7 +62,7 @@ def main_text(html: str | Column, weights: BlockWeights | None = None) -> Column
 
 def extract_main_text(page: str, weights: BlockWeights) -> str:
     blocks = parse_blocks(page)
-    gains = [round(_SCALE * math.sumprod(weights, features)) for features in block_features(blocks)]
+    gains = [round(_SCALE * sum(map(mul, weights, features))) for features in block_features(blocks)]
     labels = label_by_min_cut(gains, list(_smoothness_edges(blocks)))
     return "\n\n".join(block.text for block, is_content in zip(blocks, labels, strict=True) if is_content)
 
