@@ -10,7 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm import arrays
@@ -21,7 +21,7 @@ from tarmac.workspace import materialise
 MAX_FILTER_BITS = 27
 
 _IN_WORD = np.array([chr(byte).isalnum() or byte > 127 for byte in range(256)])
-_SEED_COLUMNS = "id long, position long, seed long, context binary"
+_SEED_COLUMNS = "id long, position long, seed long, context array<int>"
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,8 @@ class SeedScheme:
     def __post_init__(self) -> None:
         if any(len(mask) != self.span for mask in self.masks):
             raise ValueError("the masks must be of one length")
+        if len(self.context) > 62:
+            raise ValueError("twice the window, less a mask, must be at most 62 words")
         placings = [
             {shift + at for at in hashed} for hashed in self.hashed for shift in range(self.window - self.span + 1)
         ]
@@ -78,16 +80,9 @@ def find_overlaps(
     items = id_and_text(benchmark, "item_id", "text", "id").mapInArrow(_seeder(scheme, None), _SEED_COLUMNS)
     items = materialise(items.select(F.col("id").alias("item_id"), "seed", F.col("context").alias("theirs")).distinct())
     hits = id_and_text(docs, id_col, text_col, "id").mapInArrow(_seeder(scheme, _seed_filter(items)), _SEED_COLUMNS)
-
-    @F.arrow_udf("first int, stop int")
-    def verify(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        contexts = (arrays.utf8(side)[0].view(np.uint32).reshape(len(side), -1) for side in (ours, theirs))
-        return _verify(*contexts, scheme)
-
-    checked = hits.join(broadcast_if_small(items), "seed").withColumn("overlap", verify("context", "theirs"))
+    checked = _with_overlap(hits.join(broadcast_if_small(items), "seed"), scheme)
     overlaps = checked.groupBy(F.col("id").alias("doc_id"), "item_id").agg(
-        F.min(F.col("position") + F.col("overlap.first")).alias("first_word"),
-        F.max(F.col("position") + F.col("overlap.stop")).alias("end_word"),
+        F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word")
     )
     return overlaps.where(F.col("first_word").isNotNull())
 
@@ -162,22 +157,36 @@ def _seeds(ids: pa.Array, texts: pa.Array, scheme: SeedScheme, passing: Callable
         if len(starts):
             around = starts[:, None] + np.array(scheme.context)
             present = (around >= words.bounds[owners, None]) & (around < words.bounds[owners + 1, None])
-            context = ((hashes.take(around, mode="clip") >> 32).astype(np.uint32) | 1) * present
-            contexts = pa.array([row.tobytes() for row in context], pa.binary())
+            context = ((hashes.take(around, mode="clip") >> 32).astype(np.int32) | 1) * present
+            contexts = pa.ListArray.from_arrays(np.arange(0, context.size + 1, context.shape[1]), context.ravel())
             columns = [ids.take(owners), starts - words.bounds[owners], seeds[starts].view(np.int64), contexts]
             yield pa.record_batch(columns, names=["id", "position", "seed", "context"])
 
 
-def _verify(ours: np.ndarray, theirs: np.ndarray, scheme: SeedScheme) -> pa.Array:
-    """The first and the end position of the overlaps around each hit, counted from its seed; null if none."""
-    differs, absent = ours != theirs, (ours == 0) | (theirs == 0)
-    in_item = theirs != 0
-    whole_short_item = (in_item.sum(axis=1) < scheme.window) & ~(differs & in_item).any(axis=1)
-    overlap = in_item & whole_short_item[:, None]
+def _with_overlap(pairs: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """Add where the overlaps around each hit begin and end, as `first_word` and `end_word`; null if there are none.
+
+    The two contexts are compared into bit masks with a bit per word, of which each window is a slice.
+    """
+
+    def bits(test: Callable[[Column, Column], Column]) -> Column:
+        places = range(len(scheme.context))
+        return sum(test(F.col("context")[at], F.col("theirs")[at]).cast("long") * (1 << at) for at in places)
+
+    masks = {
+        "differs": bits(lambda ours, theirs: ours != theirs),
+        "absent": bits(lambda ours, theirs: (ours == 0) | (theirs == 0)),
+        "in_item": bits(lambda _, theirs: theirs != 0),
+    }
+    differs, absent, in_item = map(F.col, masks)
+    whole_short_item = (F.bit_count(in_item) < scheme.window) & (differs.bitwiseAND(in_item) == 0)
+    item_start = F.bit_count(in_item.bitwiseAND(-in_item) - 1)
+    overlaps = [(whole_short_item, item_start, item_start + F.bit_count(in_item))]
     for shift in range(len(scheme.context) - scheme.window + 1):
-        window = slice(shift, shift + scheme.window)
-        close = (differs[:, window].sum(axis=1) <= scheme.substitutions) & ~absent[:, window].any(axis=1)
-        overlap[close, window] = True
-    ends = scheme.context.start + overlap.argmax(axis=1), scheme.context.stop - overlap[:, ::-1].argmax(axis=1)
-    columns = [pa.array(end, pa.int32(), mask=~overlap.any(axis=1)) for end in ends]
-    return pa.StructArray.from_arrays(columns, ["first", "stop"])
+        window = (1 << scheme.window) - 1 << shift
+        close = (F.bit_count(differs.bitwiseAND(window)) <= scheme.substitutions) & (absent.bitwiseAND(window) == 0)
+        overlaps.append((close, shift, shift + scheme.window))
+    origin = F.col("position") + scheme.context.start
+    first = origin + F.least(*(F.when(found, start) for found, start, _ in overlaps))
+    end = origin + F.greatest(*(F.when(found, stop) for found, _, stop in overlaps))
+    return pairs.withColumns(masks).withColumns({"first_word": first, "end_word": end})
