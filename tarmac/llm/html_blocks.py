@@ -57,6 +57,11 @@ class Element:
     main_tag: bool = False
     main_name: bool = False
 
+    @property
+    def is_main(self) -> bool:
+        """Whether the markup itself calls this main text."""
+        return self.main_tag and not (self.frame_tag or self.frame_name)
+
 
 @dataclass(slots=True)
 class Block:

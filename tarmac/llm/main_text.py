@@ -22,7 +22,7 @@ from tarmac.llm.min_cut import Edge, label_by_min_cut
 
 
 class BlockWeights(NamedTuple):
-    """The classifier's log-odds per unit of each feature. The defaults are set by hand; see `fit_block_weights`."""
+    """The classifier's log-odds per unit of each feature. The defaults are the prior of `fit_block_weights`."""
 
     bias: float = -4.0
     log_length: float = 0.9
@@ -41,6 +41,7 @@ class BlockWeights(NamedTuple):
 NEIGHBOUR_COST, SIBLING_COST = 0.3, 1.2
 # Capacities are whole hundredths, so that the flow is exact.
 _SCALE = 100
+_FIT_STEPS = 1_000
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _SENTENCE_ENDS = ".!?…。！？\"”»"
 
@@ -67,25 +68,29 @@ def extract_main_text(page: str, weights: BlockWeights) -> str:
     return "\n\n".join(block.text for block, is_content in zip(blocks, labels, strict=True) if is_content)
 
 
-def fit_block_weights(labelled: DataFrame, max_pages: int = 2_000, shrinkage: float = 0.1) -> BlockWeights:
-    """Adapt the classifier to rows of (html, text), where `text` is the page's true main text.
+def fit_block_weights(pages: DataFrame, max_pages: int = 1_000, shrinkage: float = 0.01) -> BlockWeights:
+    """Train the classifier on at most `max_pages` rows with `html`, chosen by hash.
 
-    At most `max_pages` pages, chosen by hash, are used. The fit is a logistic regression that
-    `shrinkage` pulls towards the default weights, which are also the result if there are no blocks.
+    Where a row has a `text`, that is its true main text. Otherwise its own markup labels it, provided it
+    has an article or main element: content is what lies in there and in no frame. The fit is a logistic
+    regression on the mean loss, which `shrinkage` pulls towards the default weights. Those are also the
+    result if no block has a label.
     """
-    pages = labelled.select(whole_text("html").alias("html"), whole_text("text").alias("text"))
+    truth = F.col("text") if "text" in pages.columns else F.lit(None).cast("string")
     features, labels = [], []
-    for page, text in training_sample(pages, max_pages):
-        blocks, content = parse_blocks(page), set(text.split("\n\n"))
-        features += block_features(blocks)
-        labels += [block.text in content for block in blocks]
+    for page, text in training_sample(pages.select(whole_text("html").alias("html"), truth.alias("text")), max_pages):
+        blocks, content = parse_blocks(page), set((text or "").split("\n\n"))
+        own = [block.element.is_main if text is None else block.text in content for block in blocks]
+        if text is not None or any(own):
+            features += block_features(blocks)
+            labels += own
     prior = np.array(BlockWeights())
-    x, weights = np.array(features, float).reshape(-1, len(prior)), prior.copy()
+    x, y, weights = np.array(features, float).reshape(-1, len(prior)), np.array(labels, float), prior.copy()
+    pull = shrinkage * max(len(y), 1)
     # The logistic loss never curves more than this, so every step that divides by it lowers the loss.
-    step = np.linalg.inv(x.T @ x / 4 + shrinkage * np.eye(len(prior)))
-    for _ in range(2_000):
-        errors = (1 + np.tanh(x @ weights / 2)) / 2 - np.array(labels, float)
-        weights -= step @ (x.T @ errors + shrinkage * (weights - prior))
+    step = np.linalg.inv(x.T @ x / 4 + pull * np.eye(len(prior)))
+    for _ in range(_FIT_STEPS):
+        weights -= step @ (x.T @ ((1 + np.tanh(x @ weights / 2)) / 2 - y) + pull * (weights - prior))
     return BlockWeights(*weights.tolist())
 
 

@@ -6,7 +6,8 @@ links reaches it from the start of its file.
 """
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -28,7 +29,10 @@ RECORD_COLUMNS = (
 
 _CRLF, _BLANK_LINE = "\r\n", b"\r\n\r\n"
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
+_MAGIC_LINE = re.compile(b"\r\n" + _MAGIC.pattern)
+_GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 _MAGIC_BYTES = 10
+_GZIP_WINDOW, _INFLATE_BYTES = 16 + zlib.MAX_WBITS, 1 << 14
 _MAX_HEADER_BYTES = 1 << 20
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _PAGE_ID = re.compile(r"-?\d{1,19}")
@@ -61,8 +65,9 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date: st
 
 
 def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, strict: bool = True) -> DataFrame:
-    """The records of the uncompressed archives in a file, folder or glob, as `RECORD_COLUMNS`.
+    """The records of the archives in a file, folder or glob, as `RECORD_COLUMNS`.
 
+    An archive is plain, or has each record in a gzip member of its own, as crawlers write them.
     `payload` is the body of an HTTP message, or else the whole block; headers that a record lacks are
     null. A file whose chain breaks is an error, or with `strict=False` yields the records before the
     break. Empty files yield nothing. Tasks read byte ranges through `pyarrow.fs`.
@@ -167,13 +172,28 @@ def _reachable(starts: DataFrame, links: DataFrame, longest_chain: int) -> DataF
 
 
 class _Frame(NamedTuple):
-    """Where a record's block begins and ends, and where its successor begins."""
+    """A record's header, a way to fetch its block, and where its successor begins."""
 
-    block: int
-    end: int
+    header: bytes
+    block: Callable[[], bytes]
     successor: int
 
 
+def _frame_at(read: Callable[[int, int], bytes], offset: int) -> _Frame | None:
+    """The record at the offset, if it has the magic, a header, a length and a blank line after its block."""
+    for reach in (1024, _MAX_HEADER_BYTES):
+        head = read(offset, offset + reach)
+        if (blank := head.find(_BLANK_LINE)) >= 0 or _MAGIC_LINE.search(head):
+            break
+    length = _CONTENT_LENGTH.search(head, 0, blank + 2)
+    if not (length and _MAGIC.match(head)):
+        return None
+    start = offset + blank + len(_BLANK_LINE)
+    end = start + int(length[1])
+    successor = end + len(_BLANK_LINE)
+    return _Frame(head[:blank], lambda: read(start, end), successor) if read(end, successor) == _BLANK_LINE else None
+
+
 class _Split:
     """A byte range of an archive, held in memory, with reads beyond it for records that cross its end."""
 
@@ -187,6 +207,7 @@ class _Split:
         self.size = self.file.size()
         self.start, self.stop = start, min(start + size, self.size)
         self.data = self.file.read_at(size + _MAGIC_BYTES - 1, start)
+        self.compressed = bool(_GZIP_MAGIC.match(self.file.read_at(_MAGIC_BYTES, 0)))
 
     def __enter__(self) -> "_Split":
         return self
@@ -195,29 +216,32 @@ class _Split:
         self.file.close()
 
     def read(self, start: int, stop: int) -> bytes:
+        stop = min(stop, self.size)
         if stop <= self.start + len(self.data):
             return self.data[start - self.start : stop - self.start]
-        return self.file.read_at(stop - start, start)
+        return self.file.read_at(stop - start, start) if start < stop else b""
 
     def frame(self, offset: int) -> _Frame | None:
-        """The record at the offset, if it has the magic, a header, a length and a blank line after its block."""
-        for reach in (1024, _MAX_HEADER_BYTES):
-            head = self.read(offset, min(offset + reach, self.size))
-            if (blank := head.find(_BLANK_LINE)) >= 0:
-                break
-        length = _CONTENT_LENGTH.search(head, 0, blank + 2)
-        if not (length and _MAGIC.match(head)):
-            return None
-        block = offset + blank + len(_BLANK_LINE)
-        end = block + int(length[1])
-        successor = end + len(_BLANK_LINE)
-        closed = successor <= self.size and self.read(end, successor) == _BLANK_LINE
-        return _Frame(block, end, successor) if closed else None
+        """The record at the offset, if there is a whole one. In a compressed file it is one gzip member."""
+        if not self.compressed:
+            return _frame_at(self.read, offset)
+        inflater, parts, position = zlib.decompressobj(_GZIP_WINDOW), [], offset
+        while not inflater.eof and (chunk := self.read(position, position + _INFLATE_BYTES)):
+            try:
+                parts.append(inflater.decompress(chunk))
+            except zlib.error:
+                return None
+            position += len(chunk)
+        member = b"".join(parts)
+        frame = _frame_at(lambda start, stop: member[start:stop], 0)
+        whole = inflater.eof and frame and frame.successor == len(member)
+        return frame._replace(successor=position - len(inflater.unused_data)) if whole else None
 
     def candidate_links(self) -> tuple[np.ndarray, np.ndarray]:
         """The candidates whose chain of successors leaves the split, each with the offset where it lands."""
-        found = (self.start + match.start() for match in _MAGIC.finditer(self.data))
-        links = [(offset, frame.successor) for offset in found if (frame := self.frame(offset))]
+        magic = _GZIP_MAGIC if self.compressed else _MAGIC
+        found = (self.start + match.start() for match in magic.finditer(self.data))
+        links = [(offset, frame.successor) for offset in found if offset < self.stop and (frame := self.frame(offset))]
         offsets, successors = np.array(links, np.int64).reshape(-1, 2).T
         index = np.minimum(np.searchsorted(offsets, successors), len(offsets) - 1)
         last = np.where(offsets[index] == successors, index, np.arange(len(offsets)))
@@ -231,7 +255,7 @@ class _Split:
         """The records that begin in the split, whose own start is known to be a record boundary."""
         offset = self.start
         while offset < self.stop and (frame := self.frame(offset)):
-            yield self.uri, offset, *_parse(self.read(offset, frame.block), self.read(frame.block, frame.end))
+            yield self.uri, offset, *_parse(frame.header, frame.block())
             offset = frame.successor
         if strict and offset < self.stop:
             raise ValueError(f"{self.uri} has no whole WARC record at byte {offset}")

@@ -69,3 +69,10 @@ def test_cut_is_the_best_labelling():
             gain = sum(gain for gain, label in zip(gains, labels, strict=True) if label)
             ranked.append((sum(weight for a, b, weight in edges if labels[a] != labels[b]) - gain, sum(labels), labels))
         assert label_by_min_cut(gains, edges) == list(min(ranked)[2])
+
+
+def test_weights_trained_on_markup_carry_over_to_pages_without_it(spark, data_dir):
+    weights = fit_block_weights(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    assert weights != BlockWeights()
+    for wrap in ("<article>{}</article>", "<div>{}</div>"):
+        assert extract(f"{FRAME}{wrap.format(BODY)}{FRAME}", weights) == EXPECTED

@@ -1,4 +1,5 @@
 import base64
+import gzip
 import hashlib
 
 import pytest
@@ -35,6 +36,15 @@ def test_round_trip_with_revisits_and_archives_inside_payloads(spark, tmp_path,
     assert sorted(map(tuple, captures), key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("split_bytes", [90, 1 << 24])
+def test_gzip_members_inside_a_stored_member_are_not_records(spark, tmp_path, split_bytes):
+    blocks = [b"first", gzip.compress(record(b"quoted")) * 5, b"", bytes(range(256)) * 200, b"WARC/1.0\r\n" * 20_000]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(record(block), len(block) > 999) for block in blocks))
+    (tmp_path / "b.warc").write_bytes(record(blocks[-1][:3_000]))
+    records = read_warc(spark, str(tmp_path), split_bytes).orderBy("file", "offset").collect()
+    assert [row.payload for row in records] == [*blocks, blocks[-1][:3_000]]
+
+
 def test_small_payloads_are_not_revisited(spark, tmp_path):
     write_warc(local_table(spark, [(at, "u", "ab", None) for at in range(2)], COLUMNS), str(tmp_path / "a"), 3)
     assert [row.payload for row in read_warc(spark, str(tmp_path / "a")).collect()] == [b"ab", b"ab"]
