@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tarmac import files
 from tarmac.operators.ranking import latest_per_key
 from tarmac.sources.journal import Journal
+from tarmac.workspace import cached
 
 DELETED = "deleted"
 _VERSION = "_version"
@@ -188,7 +189,9 @@ class KeyedTable:
         if self._zone is None:
             rows.write.parquet(path)
             return {"folder": folder, "bytes": files.size_in_bytes(self._spark, path)}
-        rows.select("*", self._zone).write.partitionBy(_ZONE).parquet(path)
+        # Ranges give a zone few files yet split a large one. They are sampled, so the rows are read twice.
+        with cached(rows.select("*", self._zone)) as zoned:
+            zoned.repartitionByRange(_ZONE, *self.keys).write.partitionBy(_ZONE).parquet(path)
         zones = sorted(name for name in files.list_names(self._spark, path) if name.startswith(_ZONE))
         return {"folder": folder, "bytes": files.size_in_bytes(self._spark, path), "zones": zones}
 
