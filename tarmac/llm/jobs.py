@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac import files
 from tarmac.llm import (
     bpe,
     decontamination,
@@ -21,14 +22,24 @@ from tarmac.workspace import materialise, output_folder
 
 SHARDS = 16
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table, dealt over all cores if it is one small file, whose single row group would be one task."""
+    rows, path = read(spark, data_dir, name), table_path(data_dir, name)
+    lone = files.is_file(spark, path) and files.size_in_bytes(spark, path) < _ROW_GROUP_BYTES
+    return rows.repartition(spark.sparkContext.defaultParallelism) if lone else rows
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its word, symbol and repetition counts, and whether the quality rules keep it."""
-    measured = read(spark, data_dir, "documents").select("doc_id", repetition.measure_quality("text").alias("quality"))
+    docs = read_spread(spark, data_dir, "documents")
+    measured = docs.select("doc_id", repetition.measure_quality("text").alias("quality"))
     leading = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     others = [name for name in measured.schema["quality"].dataType.names if name not in leading]
     return measured.select("doc_id", *(f"quality.{name}" for name in leading + others))
@@ -56,7 +67,7 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: its main text and that text's length."""
-    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    pages = read_spread(spark, data_dir, "pages").select("page_id", "url", "html")
     text = main_text.main_text("html", main_text.fit_block_weights(pages))
     articles = pages.select("page_id", "url", text.alias("text"))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
@@ -65,7 +76,7 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its group of near copies by two-word shingles, and whether it is the one that stays."""
     similarity = near_duplicates.Similarity(shingle_words=2)
-    return near_duplicates.find_near_duplicates(read(spark, data_dir, "documents"), similarity)
+    return near_duplicates.find_near_duplicates(read_spread(spark, data_dir, "documents"), similarity)
 
 
 def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,25 +102,25 @@ def tokenize(spark: SparkSession, docs: DataFrame, tokenizer_path: str | None =
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its token count and the digests of a round trip through the tokenizer."""
-    return tokenize(spark, read(spark, data_dir, "documents")).drop("token_ids")
+    return tokenize(spark, read_spread(spark, data_dir, "documents")).drop("token_ids")
 
 
 def score_against_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its cross-entropy difference, with the documents labelled good and not toxic as the target."""
     labels = read(spark, data_dir, "labels").where((F.col("quality") == 1) & (F.col("toxic") == 0))
     good = materialise(labels.select("doc_id", F.lit(True).alias("good")).distinct())
-    docs = read(spark, data_dir, "documents").select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left")
-    return lm_scoring.score_documents(docs, F.col("good"))
+    docs = read_spread(spark, data_dir, "documents").select("doc_id", "text")
+    return lm_scoring.score_documents(docs.join(broadcast_if_small(good), "doc_id", "left"), F.col("good"))
 
 
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many bytes lie in 200-byte strings that occur elsewhere, and a digest of the rest."""
-    return repeated_spans.summarise(repeated_spans.remove_repeats(read(spark, data_dir, "documents")))
+    return repeated_spans.summarise(repeated_spans.remove_repeats(read_spread(spark, data_dir, "documents")))
 
 
 def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the count of pattern matches by kind, a digest of them, and all spans as kind:start:end."""
-    docs = read(spark, data_dir, "documents")
+    docs = read_spread(spark, data_dir, "documents")
     model = personal_data.fit_tagger_to_corpus(docs)
     found = docs.select("doc_id", personal_data.find_personal_data("text", model).alias("found"))
     base = F.filter("found", lambda span: span["base"])
