@@ -49,7 +49,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, each result written as Parquet to the shared folder and read back."""
-    docs = jobs.read(spark, sf_dir, "documents")
+    docs = jobs.read_spread(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
