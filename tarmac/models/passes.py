@@ -103,4 +103,10 @@ def training_rows(rows: DataFrame, features: Features, part: Column) -> Iterator
     # Spark's hash passes over nulls, so their positions are hashed too.
     group = F.xxhash64("part", *(value for name in features.categorical for value in (F.isnull(name), name)))
     with cached(usable.where(F.col("part").isNotNull()).withColumn("group", group)) as kept:
-        yield TrainingRows(kept, features)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if not features.categorical or kept.rdd.getNumPartitions() > 1:
+            yield TrainingRows(kept, features)
+            return
+        # Rows that fit one task would leave the other cores idle in every pass. Whole cells aggregate best.
+        with cached(kept.repartition(cores, *features.categorical)) as dealt:
+            yield TrainingRows(dealt, features)
