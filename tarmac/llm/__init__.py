@@ -1,7 +1,8 @@
 """Operators that turn a crawl into training data for language models.
 
 Nothing else in the library depends on this subpackage. All operators read a null text as an empty
-one, and bytes that are not UTF-8 as replacement characters.
+one, and bytes that are not UTF-8 as replacement characters. They take texts of any length whole, give
+an empty result for an empty table, and are not disturbed by other columns, whatever their names.
 """
 
 from pyspark import cloudpickle

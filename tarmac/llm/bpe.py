@@ -56,7 +56,8 @@ class ByteLevelBpe:
         Each block of documents is split into words and keeps, for every position, an index into its
         distinct words. Those words are gathered by hash over the whole corpus and encoded once; their ids
         return to the block and are joined to the positions. A null or empty text has no ids, and the text
-        of an added token, such as an end-of-text mark, becomes that token.
+        of an added token, such as an end-of-text mark, becomes that token. Nothing is truncated, other
+        columns are ignored, and no rows give no rows.
 
         `decode_as` names a further column with what `decode` makes of the ids, which saves sending them
         to a second Python worker.

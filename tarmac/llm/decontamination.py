@@ -75,6 +75,8 @@ def find_overlaps(
     spacing do not matter. The range of words, end exclusive, encloses all their overlaps in the document.
     An item shorter than the window must occur whole and unchanged; one shorter than a mask, or null, is too
     little evidence and matches nothing. Rows that share an id, or that all lack one, are reported together.
+    Texts are searched whole, a null one holds nothing, other columns are ignored, and if either table is
+    empty there is no overlap.
     """
     scheme = scheme or SeedScheme()
     items = id_and_text(benchmark, "item_id", "text", "id").mapInArrow(_seeder(scheme, None), _SEED_COLUMNS)

@@ -60,6 +60,7 @@ def score_documents(
     occurrence, which keeps a model from favouring the documents it has counted. Without target rows
     every word is unknown and the difference says little. The background model partly memorises a text
     that has copies, which raises its difference, so deduplicate first. All counts stay distributed.
+    Texts are scored whole, a null `in_target` is false, other columns are ignored, and no rows give no rows.
     """
     settings = settings or ModelSettings()
     flag = F.coalesce(in_target, F.lit(False)).alias("in_target")

@@ -50,7 +50,8 @@ def main_text(html: str | Column, weights: BlockWeights | None = None) -> Column
     """The page's content blocks in page order, joined by blank lines.
 
     Null, empty and contentless pages give an empty text. Broken and cut-off markup is read as far as
-    it goes, and pages of any size are read whole. Each row is handled alone.
+    it goes, and pages of any size are read whole. Each row is handled alone, so repeated rows get the same
+    text and other columns play no part. Of equally good labellings, that with the least content wins.
     """
     weights = weights or BlockWeights()
 

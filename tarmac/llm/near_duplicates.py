@@ -63,6 +63,7 @@ def find_near_duplicates(
     shingle has its whole sequence as one. A text without words, or null, is linked with nothing. Rows
     that share an id are one document, linked wherever one of its texts is. A row without an id is linked
     with nothing, has no component and is kept. The input is read twice and must give the same rows.
+    Texts of any length are shingled whole, other columns are ignored, and no rows give no rows.
     """
     similarity = similarity or Similarity()
     texts = id_and_text(docs, id_col, text_col)

@@ -77,7 +77,8 @@ def find_personal_data(text: str | Column, model: tagger.Tagger) -> Column:
     `base` spans come from the patterns, the leftmost and non-overlapping matches of each kind: an e-mail
     address, an IPv4 address with parts up to 255, 14 to 19 digits that pass the Luhn check, or a plus and
     10 to 15 digits. The tagger reads every character and adds a span wherever it marks something beyond
-    them that has the rough shape of a kind. A null or empty text has no spans.
+    them that has the rough shape of a kind. A null or empty text has no spans. Each row is read
+    alone and whole, however long, so repeated rows get the same spans and other columns play no part.
     """
 
     def of_slice(texts: pa.Array) -> pa.Array:

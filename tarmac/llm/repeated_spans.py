@@ -61,6 +61,7 @@ def remove_repeats(
     A byte goes if a string of `min_bytes` that covers it also starts anywhere else, in the same text or
     another; so all copies go, the first included. Matches never cross texts. Every row is a text of its
     own, even if its id is null or repeated, and a null text is empty. `kept` may cut through a character.
+    Texts of any length are searched whole, other columns are ignored, and no rows give no rows.
 
     An anchor with more than `hot_anchor` occurrences has each window sorted as a suffix of its own and
     routed by its whole content. That spreads it over all buckets and does not change the result.

@@ -41,7 +41,8 @@ def measure_quality(text: str | Column, rules: QualityRules | None = None) -> Co
     counts if it holds a word, and is a duplicate if it equals an earlier line. `dup_<n>gram_chars` is
     the characters of the words inside n-word windows that occur twice or more. `base_failed` says that
     the text is too short or repeats most of its words; `kept` that it meets every rule. A null or empty
-    text has all counts 0 and is not kept. Texts of any length are measured whole.
+    text has all counts 0 and is not kept. Texts of any length are measured whole, and each row alone, so
+    repeated rows get the same figures and other columns play no part. A figure exactly at a limit passes.
     """
     rules = rules or QualityRules()
     lengths = sorted({BASE_WINDOW, *rules.max_ngram_share})

@@ -42,7 +42,8 @@ def assign_shards(rows: DataFrame, key_col: str, topology: Topology, lanes_per_s
     A shard's rows are dealt over lanes by a hash of the whole row, so that no task numbers a whole
     shard or all rows of one key. Slots follow that hash: they shuffle the shard, the same way on every
     run. Repeated rows get consecutive slots, and columns named `shard` or `slot` are replaced. The
-    input is read twice and must give the same rows both times.
+    input is read twice and must give the same rows both times. Null keys share a shard, and no rows give
+    no rows.
     """
     n_shards = sum(len(rack) for region in topology.values() for rack in region.values())
     if n_shards * lanes_per_shard > MAX_LANES:

@@ -53,7 +53,8 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date: st
     Among rows with equal payloads of at least `min_revisit_bytes`, those with the smallest page_id are
     responses and the others revisit them; a null id comes last. Null html is an empty payload, a null
     url is `about:blank`, and white space and control characters in a url are percent-encoded as spaces.
-    Other columns are ignored. `date` is the capture time that every record states.
+    Other columns are ignored. `date` is the capture time that every record states. Repeated rows each get
+    a record, payloads of any size are written whole, and an empty table gives an archive without records.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", whole_text("html").alias("payload"))
     rows = rows.withColumns({"sha1": F.sha1("payload"), "size": F.octet_length("payload")})
