@@ -4,6 +4,7 @@ After Moore and Lewis, "Intelligent Selection of Language Model Training Data" (
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,8 @@ SCORE_COLUMNS = (
 # Keys that stand in for a word's hash: the end of a text, which also precedes the next, and any rare word.
 _END, _UNKNOWN = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 _COLUMNS = ["words", "positions", "token_counts", "in_target"]
+# What the totals that return to a block are of.
+_SUBJECTS = ("words", "bigrams", "texts")
 
 
 @dataclass(frozen=True)
@@ -57,15 +60,16 @@ def score_documents(
     The target model counts the rows where `in_target` is true, the background model all rows, repeated
     ones as often as they occur. Tokens are the words, with A-Z in lower case, and a closing end mark, so
     an empty or null text has one. Losses are bits per token. Each token is scored without its own
-    occurrence, which keeps a model from favouring the documents it has counted. Without target rows
-    every word is unknown and the difference says little. The background model partly memorises a text
-    that has copies, which raises its difference, so deduplicate first. All counts stay distributed.
+    occurrence in the text and in every copy of it, a copy being a row with the same tokens. That keeps a
+    model from favouring the texts it has counted, and gives copies equal losses. Near copies are still
+    partly memorised by the background model, which raises their difference, so drop them first. Without
+    target rows every word is unknown and the difference says little. All counts stay distributed.
     Texts are scored whole, a null `in_target` is false, other columns are ignored, and no rows give no rows.
     """
     settings = settings or ModelSettings()
     flag = F.coalesce(in_target, F.lit(False)).alias("in_target")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text"), flag)
-    table = blocks.store_blocks(rows, _COLUMNS, _tokenise, block_bytes)
+    table = blocks.store_blocks(rows, [*_COLUMNS, "text_hashes"], _tokenise, block_bytes)
     n_buckets = table.n_buckets
 
     def ask_words(block: blocks.Block) -> pa.Table:
@@ -76,22 +80,28 @@ def score_documents(
         bigrams, index = _bigrams(block, _known(block, _totals(answers), settings))
         return block.count_requests(bigrams, _counts(block, index, len(bigrams)), n_buckets)
 
+    def ask_copies(block: blocks.Block) -> pa.Table:
+        texts, index = np.unique(block["text_hashes"], return_inverse=True)
+        return block.count_requests(texts, _tally(index, block["in_target"], len(texts)), n_buckets)
+
     words = materialise(blocks.total_counts(table.each(_COLUMNS, ask_words, blocks.COUNT_REQUESTS)))
     corpus = _summarise(table, words, settings)
     bigrams = blocks.total_counts(table.answered(_COLUMNS, words, ask_bigrams, blocks.COUNT_REQUESTS))
-    answers = words.withColumn("order", F.lit(1)).unionByName(bigrams.withColumn("order", F.lit(2)))
-    return table.answered(
-        ["doc_ids", *_COLUMNS], answers, lambda block, got: _score(block, got, corpus, settings), SCORE_COLUMNS
-    )
+    copies = blocks.total_counts(table.each(["text_hashes", "in_target"], ask_copies, blocks.COUNT_REQUESTS))
+    parts = zip(_SUBJECTS, (words, bigrams, copies), strict=True)
+    answers = reduce(DataFrame.unionByName, (totals.withColumn("of", F.lit(subject)) for subject, totals in parts))
+    columns = ["doc_ids", "text_hashes", *_COLUMNS]
+    return table.answered(columns, answers, lambda block, got: _score(block, got, corpus, settings), SCORE_COLUMNS)
 
 
 def _tokenise(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-    tokens, counts = [], []
+    tokens, counts, text_hashes = [], [], []
     for texts in arrays.slices(rows["text"]):
         data, offsets = arrays.utf8(texts)
         words = arrays.split_words(data, offsets)
         tokens.append(np.insert(arrays.span_hashes(arrays.lower_ascii(data), words), words.bounds[1:], _END))
         counts.append(np.diff(words.bounds) + 1)
+        text_hashes.append(_sequence_hashes(tokens[-1], counts[-1]))
     coded = pa.array(np.concatenate(tokens)).dictionary_encode()
     distinct, place = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
     return {
@@ -99,12 +109,23 @@ def _tokenise(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
         "positions": place.astype(np.int32)[coded.indices.to_numpy()],
         "token_counts": np.concatenate(counts),
         "in_target": rows["in_target"].to_numpy(zero_copy_only=False),
+        "text_hashes": np.concatenate(text_hashes),
     }
 
 
+def _sequence_hashes(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash of each text's tokens in their order. No text is without a token."""
+    starts = arrays.bounds_of(counts)[:-1]
+    places = (np.arange(len(tokens)) - np.repeat(starts, counts)).astype(np.uint64)
+    return np.add.reduceat(arrays.mix(tokens + places * arrays.BASE), starts)
+
+
 def _counts(block: blocks.Block, index: np.ndarray, size: int) -> np.ndarray:
     """(target, background) counts of the values that `index` gives to the block's tokens."""
-    targeted = np.repeat(block["in_target"], block["token_counts"])
+    return _tally(index, np.repeat(block["in_target"], block["token_counts"]), size)
+
+
+def _tally(index: np.ndarray, targeted: np.ndarray, size: int) -> np.ndarray:
     columns = np.bincount(index[targeted], minlength=size), np.bincount(index, minlength=size)
     return np.stack(columns, axis=1, dtype=np.int32)
 
@@ -137,12 +158,14 @@ def _summarise(table: blocks.BlockTable, word_totals: DataFrame, settings: Model
 
 
 def _score(block: blocks.Block, answers: pa.Table, corpus: _Corpus, settings: ModelSettings) -> pa.Table:
-    word_totals, bigram_totals = (_totals(answers.filter(pc.field("order") == order)) for order in (1, 2))
+    word_totals, bigram_totals, text_totals = (_totals(answers.filter(pc.field("of") == of)) for of in _SUBJECTS)
+    copies = text_totals[np.unique(block["text_hashes"], return_inverse=True)[1]]
     known = _known(block, word_totals, settings)
     positions, sizes, in_target = block["positions"], block["token_counts"], block["in_target"]
     bigram_index, starts = _bigrams(block, known)[1], arrays.bounds_of(sizes)[:-1]
     losses = []
-    for model, own in enumerate((np.repeat(in_target, sizes).astype(float), 1.0)):
+    for model in range(2):
+        own = np.repeat(copies[:, model].astype(float), sizes)
         seen = np.where(known, word_totals[:, model], corpus.unknown[model])[positions] - own
         unigram = (seen + 1) / (corpus.tokens[model] - own + corpus.vocabulary)
         # A text's first token follows its own end mark, whose count is that of the texts.

@@ -22,7 +22,7 @@ def brute_force(texts, targeted):
         pairs = Counter(pair for at in training for pair in bigrams[at])
         words = Counter(word for at in training for _, word in bigrams[at])
         for at, own_pairs in enumerate(bigrams):
-            own, bits = at in training, 0.0
+            own, bits = sum(raw[other] == raw[at] for other in training), 0.0
             for before, word in own_pairs:
                 unigram = (words[word] - own + 1) / (words.total() - own + len(vocabulary) + 2)
                 bigram = (pairs[before, word] - own) / (words[before] - own) if words[before] > own else unigram
@@ -36,6 +36,7 @@ def brute_force(texts, targeted):
 def test_losses_match_brute_force(spark, targets):
     draw = random.Random(17)
     texts = [*ODD_TEXTS, *(prose(draw, draw.randrange(60), vocabulary=300) for _ in range(100))]
+    texts += [texts[20], texts[20].upper(), texts[60], " ".join(reversed(texts[60].split()))]
     scores = by_id(score_documents(documents(spark, texts), F.col("doc_id") < targets, block_bytes=4_000))
     for doc_id, expected in enumerate(brute_force(texts, range(targets))):
         assert (scores[doc_id]["target_loss"], scores[doc_id]["background_loss"]) == pytest.approx(expected)
@@ -49,6 +50,16 @@ def test_held_out_target_text_ranks_first(spark):
     assert max(differences[30:60]) < min(differences[60:])
 
 
+def test_a_flood_of_copies_does_not_condemn_good_text(spark):
+    draw = random.Random(20)
+    texts = [prose(draw, 200, vocabulary=60) for _ in range(60)] + [prose(draw, 200, vocabulary=900) for _ in range(60)]
+    texts += [texts[45]] * 60
+    scores = by_id(score_documents(documents(spark, texts), F.col("doc_id") < 30, block_bytes=20_000))
+    differences = [scores[at]["loss_difference"] for at in range(len(texts))]
+    assert differences[120:] == pytest.approx([differences[45]] * 60)
+    assert differences[45] < min(differences[60:120])
+
+
 def test_repeated_null_and_no_rows(spark):
     scores = score_documents(documents(spark, ["a b"] * 3, [1, 1, None]), F.col("doc_id") == 1).collect()
     assert sorted((row.doc_id or 0, row.in_target) for row in scores) == [(0, False), (1, True), (1, True)]
