@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm import arrays
-from tarmac.llm.frames import broadcast_if_small, id_and_text, without_ids
+from tarmac.llm.frames import id_and_text, join_on_content, without_ids
 from tarmac.workspace import materialise
 
 # The bit filter that spares most training seeds the shuffle has at most 2 ** this many bits (16 MB).
@@ -82,7 +82,7 @@ def find_overlaps(
     items = id_and_text(benchmark, "item_id", "text", "id").mapInArrow(_seeder(scheme, None), _SEED_COLUMNS)
     items = materialise(items.select(F.col("id").alias("item_id"), "seed", F.col("context").alias("theirs")).distinct())
     hits = id_and_text(docs, id_col, text_col, "id").mapInArrow(_seeder(scheme, _seed_filter(items)), _SEED_COLUMNS)
-    checked = _with_overlap(hits.join(broadcast_if_small(items), "seed"), scheme)
+    checked = _with_overlap(join_on_content(hits, items, "seed"), scheme)
     overlaps = checked.groupBy(F.col("id").alias("doc_id"), "item_id").agg(
         F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word")
     )

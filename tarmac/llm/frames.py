@@ -25,6 +25,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if Lookup.measured(rows).small else rows
 
 
+def join_on_content(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on a key that any number of the rows may share, such as a digest or a group of copies.
+
+    A table that measures small is broadcast. Beyond that the rows' keys are counted and the hot ones are
+    salted. Both sides are thus read twice, so pass cheap or stored ones.
+    """
+    return Lookup.measured(table).attach(rows, [key], how)
+
+
 def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows whose id is not in the one-column table `ids`, with their columns in the same order."""
     return docs.join(broadcast_if_small(ids.toDF(id_col)), id_col, "left_anti").select(docs["*"])

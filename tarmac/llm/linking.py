@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import arrays
 from tarmac.llm.components import connected_components
-from tarmac.llm.frames import broadcast_if_small, shuffle_partitions
+from tarmac.llm.frames import join_on_content, shuffle_partitions
 from tarmac.workspace import cached
 
 # Given a table of members, a test of which of the rows `others` match the row `member`.
@@ -44,7 +44,7 @@ def matching_components(members: DataFrame, matcher: Matcher, cell_members: int
         sizes = keep(members).groupBy("group").agg(F.count("*").alias("size"), weight)
         cells = F.ceil(F.greatest(F.col("size") / cell_members, F.col("bytes") / CELL_BYTES))
         large = keep(sizes.select("group", "size", cells.alias("cells")).where(F.col("cells") > 1))
-        placed = members.join(broadcast_if_small(large), "group", "left").fillna({"size": 0, "cells": 1})
+        placed = join_on_content(members, large, "group", "left").fillna({"size": 0, "cells": 1})
         placed = placed.withColumn("cell", _lane("cells", "cell"))
         links = _link_cells(_cells_with_hubs(placed, payload), matcher)
         if large.count():
@@ -82,7 +82,7 @@ def _tiles(placed: DataFrame, links: DataFrame, payload: list[str], keep: Callab
     largest = classes.groupBy("group", "size", "cells").agg(F.max(F.struct("count", "label")).alias("main"))
     strips = F.ceil(F.col("cells") * (F.col("size") - F.col("main.count")) / F.col("size"))
     split = largest.select("group", F.col("main.label").alias("main"), strips.alias("strips"))
-    labelled = labelled.join(broadcast_if_small(keep(split.where(F.col("strips") > 0))), "group")
+    labelled = join_on_content(labelled, keep(split.where(F.col("strips") > 0)), "group")
 
     def tiled(rows: DataFrame, turn: int, tiles: Column) -> DataFrame:
         placing = F.lit(turn).alias("turn"), F.explode(tiles).alias("cell")

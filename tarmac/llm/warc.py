@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.frames import broadcast_if_small, whole_text
+from tarmac.llm.frames import join_on_content, whole_text
 from tarmac.workspace import materialise
 
 SPLIT_BYTES = 16 << 20
@@ -61,8 +61,7 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date: st
     copies = rows.where(F.col("size") >= min_revisit_bytes).groupBy("sha1")
     copies = copies.agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))
     originals = materialise(copies.where(F.col("copies") > 1).drop("copies"))
-    rows = rows.join(broadcast_if_small(originals), "sha1", "left")
-    rows.select(_record(date)).write.option("lineSep", _CRLF * 2).text(path)
+    join_on_content(rows, originals, "sha1", "left").select(_record(date)).write.option("lineSep", _CRLF * 2).text(path)
 
 
 def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, strict: bool = True) -> DataFrame:
@@ -106,11 +105,11 @@ def describe_captures(records: DataFrame) -> DataFrame:
     measured = F.octet_length("payload").cast("long").alias("size"), F.sha1("payload").alias("sha1")
     captures = materialise(captures.select("page_id", "record_type", "record_id", "refers_to", *measured))
     is_response = F.col("record_type") == "response"
-    originals = captures.where(is_response).groupBy(F.col("record_id").alias("refers_to"))
-    originals = originals.agg(F.min(F.struct("page_id", "size", "sha1")).alias("source"))
     responses = captures.where(is_response).withColumn("source", F.struct("page_id", "size", "sha1"))
-    revisits = captures.where(~is_response).join(originals, "refers_to", "left")
-    return responses.unionByName(revisits).select(
+    revisits = captures.where(~is_response)
+    originals = responses.groupBy(F.col("record_id").alias("refers_to")).agg(F.min("source").alias("source"))
+    revisited = materialise(originals.join(revisits.select("refers_to").distinct(), "refers_to", "left_semi"))
+    return responses.unionByName(join_on_content(revisits, revisited, "refers_to", "left")).select(
         "page_id",
         F.col("source.size").alias("payload_bytes"),
         base32_of_sha1(F.col("source.sha1")).alias("payload_digest"),
