@@ -18,14 +18,16 @@ BLOCK = frozenset(
 # Elements whose text is a control or a picture rather than prose.
 UNSEEN = frozenset("button canvas datalist object select svg template".split())
 # Elements, roles, and words of a class or id, that mark the frame of a page.
-FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
+FRAME_TAGS = frozenset("aside dialog footer header menu nav".split())
 FRAME_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies copyright footer header masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related replies reply search share sidebar social sponsor sponsored subscribe
     widget""".split()
 )
-# The same for its main text.
+# Words that make a class describe its element rather than name it, as in `has-sidebar` or `tag-social`.
+DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Elements, and words of a class or id, that mark the main text.
 MAIN_TAGS = frozenset("article main".split())
 MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
 # A start tag on the left ends an open element on the right.
@@ -52,15 +54,20 @@ class Element:
     box: "Element | None" = None
     unseen: bool = False
     link: bool = False
+    form: bool = False
     frame_tag: bool = False
     frame_name: bool = False
     main_tag: bool = False
     main_name: bool = False
 
+    @property
+    def is_frame(self) -> bool:
+        return self.form or self.frame_tag or self.frame_name
+
     @property
     def is_main(self) -> bool:
         """Whether the markup itself calls this main text."""
-        return self.main_tag and not (self.frame_tag or self.frame_name)
+        return self.main_tag and not self.is_frame
 
 
 @dataclass(slots=True)
@@ -154,9 +161,10 @@ def _child(parent: Element, tag: str, attributes: str) -> Element:
         parent.box,
         unseen=parent.unseen or tag in UNSEEN,
         link=parent.link or tag == "a",
+        form=parent.form or tag == "form",
         frame_tag=parent.frame_tag or tag in FRAME_TAGS,
         frame_name=parent.frame_name,
-        main_tag=parent.main_tag or tag in MAIN_TAGS,
+        main_tag=parent.main_tag,
         main_name=parent.main_name,
     )
     if tag in BLOCK:
@@ -164,8 +172,14 @@ def _child(parent: Element, tag: str, attributes: str) -> Element:
     if attributes and tag not in ("html", "body"):
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         element.unseen |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-        if names := " ".join(filter(None, map(values.get, ("class", "id", "role", "itemprop")))):
-            words = set(map(str.lower, _NAME_WORD.findall(names)))
-            element.frame_name |= not (words.isdisjoint(FRAME_WORDS) or tag == "main" or words & {"has", "with"})
+        for name in " ".join(filter(None, map(values.get, ("class", "id", "role", "itemprop")))).split():
+            words = set(map(str.lower, _NAME_WORD.findall(name)))
+            element.frame_name |= not words.isdisjoint(FRAME_WORDS) and words.isdisjoint(DESCRIBING_WORDS)
             element.main_name |= not words.isdisjoint(MAIN_WORDS)
+        tag = "main" if values.get("role") == "main" else tag
+    # A form that holds an article, or anything that holds the page's one main element, merely wraps the page.
+    if tag in MAIN_TAGS:
+        element.main_tag, element.form = True, False
+    if tag == "main":
+        element.frame_tag = element.frame_name = False
     return element

@@ -97,7 +97,7 @@ def fit_block_weights(pages: DataFrame, max_pages: int = 1_000, shrinkage: float
 
 def block_features(blocks: Sequence[Block]) -> list[tuple]:
     """A row per block, in the order of the fields of `BlockWeights`."""
-    inside = [b.element for b in blocks if not (b.element.frame_tag or b.element.frame_name)]
+    inside = [b.element for b in blocks if not b.element.is_frame]
     has_main_tag = any(element.main_tag for element in inside)
     has_main_name = any(element.main_name for element in inside)
     return [
@@ -108,7 +108,7 @@ def block_features(blocks: Sequence[Block]) -> list[tuple]:
             block.link_share,
             (element := block.element).tag == "p",
             element.tag in _HEADINGS,
-            element.frame_tag,
+            element.frame_tag or element.form,
             element.frame_name,
             element.main_tag,
             element.main_name,

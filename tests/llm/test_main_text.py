@@ -28,6 +28,21 @@ def test_article_is_kept_and_its_frame_dropped(wrap):
     assert extract(f"<html><head><title>No</title></head><body>{FRAME}{wrap.format(BODY)}{FRAME}") == EXPECTED
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form id=page>{frame}<article>{body}</article>{frame}</form>",
+        "<div class='layout sidebar-left'>{frame}<main>{body}</main>{frame}</div>",
+        "<div class='layout sidebar-left'>{frame}<div role=main>{body}</div>{frame}</div>",
+        "<header>An unclosed header<main>{body}</main>{frame}",
+        "{frame}<article class='post tag-social no-comments'>{body}<p class='ad has-border'>Buy.</article>",
+        "<aside><form><article><p>A teaser.</article></form></aside><article>{body}{frame}</article>",
+    ],
+)
+def test_wrappers_and_describing_classes_do_not_hide_the_article(page):
+    assert extract(page.format(frame=FRAME, body=BODY)) == EXPECTED
+
+
 def test_adverts_and_comments_inside_an_article_go():
     extras = f"<div class='advert'>{LONG}</div><div id=comments><p>{LONG}</div>"
     assert extract(f"<article>{BODY}{extras}</article>") == EXPECTED
