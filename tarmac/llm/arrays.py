@@ -68,6 +68,18 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def strings(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The texts of these sizes whose bytes lie end to end."""
+    buffers = [None, pa.py_buffer(bounds_of(sizes)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(sizes), buffers)
+
+
+def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values in each range."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def starts_character(data: np.ndarray) -> np.ndarray:
     return (data & 0xC0) != 0x80
 
@@ -125,6 +137,11 @@ def span_hashes(data: np.ndarray, spans: Spans) -> np.ndarray:
     return hashes
 
 
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    data, offsets = utf8(texts)
+    return span_hashes(np.append(data, np.uint8(0)), Spans(offsets[:-1], offsets[1:], offsets))
+
+
 def repeats(keys: np.ndarray) -> np.ndarray:
     """Marks every key that occurs more than once, its first occurrence included."""
     order = np.argsort(keys)

@@ -92,12 +92,17 @@ class BlockTable:
         return self.frame.select("block", *columns).mapInArrow(apply, schema)
 
     def answered(
-        self, columns: list[str], answers: DataFrame, function: Callable[[Block, pa.Table], pa.Table], schema: str
+        self,
+        columns: list[str],
+        answers: DataFrame,
+        function: Callable[[Block, pa.Table], pa.Table],
+        schema: str,
+        order: str = "bucket",
     ) -> DataFrame:
-        """Like `each`, but the function also gets the answers to its block, in order of bucket."""
+        """Like `each`, but the function also gets the answers to its block, sorted by the column `order`."""
 
         def apply(row: pa.Table, received: pa.Table) -> pa.Table:
-            return _in_small_batches(function(Block(row), received.sort_by("bucket")))
+            return _in_small_batches(function(Block(row), received.sort_by(order)))
 
         blocks = self.frame.select("block", *columns).groupBy("block")
         return blocks.cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
@@ -113,7 +118,7 @@ def store_blocks(
     """
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, rows in enumerate(_regroup(batches, block_bytes), TaskContext.get().partitionId() << 32):
+        for number, rows in enumerate(regroup(batches, block_bytes), TaskContext.get().partitionId() << 32):
             built = build(rows)
             head = {"block": [number], "doc_ids": pa.ListArray.from_arrays([0, rows.num_rows], rows["doc_id"])}
             stored = pa.table(head | {name: [pack(built.pop(name))] for name in columns})
@@ -169,7 +174,8 @@ def _in_small_batches(result: pa.Table) -> pa.Table:
     return pa.Table.from_batches(result.to_batches(_ROWS_PER_BATCH), result.schema)
 
 
-def _regroup(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def regroup(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows again, in batches whose texts just reach the size."""
     held, room = [], block_bytes
     for batch in batches:
         ends, start = arrays.bounds_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES), 0

@@ -34,14 +34,10 @@ class ByteLevelBpe:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
-        source = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
-        self.added = _added_tokens(json.loads(source))
-        tokenizer = Tokenizer.from_str(source)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer, self.added = load_tokenizer(path)
         # Both are as large as the tokenizer file, whatever the corpus.
         self.tokenizer = spark.sparkContext.broadcast(tokenizer)
-        self.pieces = spark.sparkContext.broadcast(_piece_table(tokenizer))
+        self.pieces = spark.sparkContext.broadcast(piece_table(tokenizer))
 
     def encode(
         self,
@@ -100,6 +96,16 @@ class ByteLevelBpe:
         return decoded(token_ids)
 
 
+def load_tokenizer(path: str | None = None) -> tuple[Tokenizer, list[str]]:
+    """A byte-level BPE tokenizer that neither truncates nor pads, and its added tokens."""
+    source = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
+    added = _added_tokens(json.loads(source))
+    tokenizer = Tokenizer.from_str(source)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, added
+
+
 def _added_tokens(config: dict) -> list[str]:
     """The added tokens, longest first. Raises for a tokenizer whose words `WORD_PATTERN` would not give."""
     splitter, added = config["pre_tokenizer"] or {}, config["added_tokens"]
@@ -110,7 +116,7 @@ def _added_tokens(config: dict) -> list[str]:
     return sorted((token["content"] for token in added), key=len, reverse=True)
 
 
-def _piece_table(tokenizer: Tokenizer) -> pa.Array:
+def piece_table(tokenizer: Tokenizer) -> pa.Array:
     """The bytes of each id, followed by an empty piece for ids that are not in the vocabulary."""
     # A byte that prints is written as itself; the others take the code points from 256 on, in order.
     printing = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
@@ -151,11 +157,6 @@ def _has_unassigned(text: str) -> bool:
     return any(unicodedata.category(char) == "Cn" for char in set(_MAYBE_UNASSIGNED.findall(text)))
 
 
-def _strings(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(arrays.bounds_of(sizes)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_string(), len(sizes), buffers)
-
-
 def _word_hashes(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     bounds = arrays.bounds_of(sizes)
     return arrays.span_hashes(data, arrays.Spans(bounds[:-1], bounds[1:], bounds))
@@ -165,7 +166,7 @@ def _ask(block: blocks.Block, n_buckets: int) -> pa.Table:
     data, sizes = block["word_bytes"], block["word_sizes"]
     hashes = _word_hashes(data, sizes)
     order = np.argsort(hashes, kind="stable")
-    words = _strings(data, sizes).take(order)
+    words = arrays.strings(data, sizes).take(order)
     return block.messages(
         blocks.bucket_of(hashes[order], n_buckets),
         word_bytes=lambda part: arrays.utf8(words[part])[0],
@@ -177,7 +178,7 @@ def _encode_words(received: pa.Table, tokenizer: Tokenizer) -> pa.Table:
     # Spark already runs a task on every core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     sizes = blocks.unpack_all(received["word_sizes"])
-    coded = _strings(blocks.gathered(received, "word_bytes"), np.concatenate(sizes)).dictionary_encode()
+    coded = arrays.strings(blocks.gathered(received, "word_bytes"), np.concatenate(sizes)).dictionary_encode()
     encoded = []
     for at in range(0, len(coded.dictionary), _ENCODE_BATCH):
         words = coded.dictionary.slice(at, _ENCODE_BATCH).to_pylist()

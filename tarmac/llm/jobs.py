@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tarmac import files
 from tarmac.llm import (
+    alignment,
     bpe,
+    collocations,
     decontamination,
     lm_scoring,
     main_text,
@@ -14,13 +16,22 @@ from tarmac.llm import (
     repeated_spans,
     repetition,
     sharding,
+    url_filter,
     warc,
 )
 from tarmac.llm.frames import broadcast_if_small
 from tarmac.sources.catalog import table_path
-from tarmac.workspace import materialise, output_folder
+from tarmac.workspace import local_table, materialise, output_folder
 
 SHARDS = 16
+# The crawl's allow and block rules, as (host, path, verdict).
+URL_RULES = (
+    ("org", "/", url_filter.ALLOW),
+    ("example.org", "/es/", url_filter.BLOCK),
+    ("example.org", "/en/1", url_filter.BLOCK),
+    ("com", "/fr/", url_filter.ALLOW),
+    ("com", "/de/", url_filter.BLOCK),
+)
 
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -139,7 +150,23 @@ def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: the 2,000 phrases of two to four words that hold together best."""
+    return collocations.find_collocations(read_spread(spark, data_dir, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how the tokens of two tokenizers line up, and how usual its pairs of tokens are."""
+    return alignment.TokenAligner(spark).align_corpus(read_spread(spark, data_dir, "documents")).documents
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: whether its URL is allowed or blocked, by a rule or else by its host's links."""
+    return url_filter.judge_urls(read(spark, data_dir, "pages"), local_table(spark, URL_RULES, url_filter.RULE_COLUMNS))
+
+
 JOBS = (
+    filter_urls,
     archive_pages,
     extract_articles,
     judge_quality,
@@ -148,6 +175,8 @@ JOBS = (
     flag_benchmark_leaks,
     locate_personal_data,
     score_against_good_text,
+    mine_collocations,
     tokenize_documents,
+    align_tokenizers,
     shard_documents,
 )

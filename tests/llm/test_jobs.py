@@ -12,9 +12,18 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from tarmac.llm import bpe, jobs, personal_data
+from tarmac.llm import bpe, collocations, jobs, personal_data
 from tests.brute_force import auroc
-from tests.llm import test_near_duplicates, test_personal_data, test_repeated_spans, test_repetition, test_warc
+from tests.llm import (
+    test_alignment,
+    test_collocations,
+    test_near_duplicates,
+    test_personal_data,
+    test_repeated_spans,
+    test_repetition,
+    test_url_filter,
+    test_warc,
+)
 from tests.llm.corpus import by_id
 from tests.support import rows_of
 
@@ -123,3 +132,23 @@ def test_shards(spark, data_dir, texts):
     assert sorted(placed["shard"].unique()) == list(range(jobs.SHARDS))
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard")["slot"])
     assert set(placed["grown_shard"][placed["grown_shard"] != placed["shard"]]) == {jobs.SHARDS}
+
+
+def test_mined_collocations(spark, data_dir):
+    rows = table(data_dir, "documents")[["lang", "text"]].values
+    expected = test_collocations.brute_force(rows, collocations.CollocationRules())
+    assert expected and rows_of(jobs.mine_collocations(spark, data_dir)) == expected
+
+
+def test_aligned_tokenizers(spark, data_dir, texts):
+    figures = test_alignment.brute_force(texts.values())[0]
+    assert rows_of(jobs.align_tokenizers(spark, data_dir)) == [(n, *row) for n, row in zip(texts, figures, strict=True)]
+
+
+def test_filtered_urls(spark, data_dir):
+    urls = dict(table(data_dir, "pages")[["page_id", "url"]].values)
+    judged = rows_of(jobs.filter_urls(spark, data_dir))
+    assert [row[0] for row in judged] == list(urls)
+    for page_id, *found, trust, distrust in judged:
+        *expected, verdict = test_url_filter.plain_rule(urls[page_id], jobs.URL_RULES)
+        assert found == [*expected, verdict or ("block" if distrust >= 0.05 and distrust > 2 * trust else "allow")]
