@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -20,6 +20,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -52,23 +58,27 @@ def require_replaceable(spark: SparkSession, path: str, own_names: Collection[st
 
 def require_apart(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
     """Raise if replacing one of the outputs would remove an input or another output."""
-
-    def qualified(path: str) -> str:
-        file_system, location = _locate(spark, path)
-        return join(file_system.makeQualified(location).toString(), "")
-
-    taken, written = list(map(qualified, inputs)), list(map(qualified, outputs))
+    taken, written = ([join(qualified(spark, path), "") for path in paths] for paths in (inputs, outputs))
     for position, output in enumerate(written):
         for other in (*taken, *written[:position], *written[position + 1 :]):
             if other.startswith(output):
                 raise ValueError(f"writing {output} would remove {other}")
 
 
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Have a folder that this application has just made removed when the application ends."""
+def remove_at_exit(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Have a folder that this application has just made removed when the application ends.
+
+    The function that is returned removes it sooner.
+    """
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
 
+    def remove_now() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return remove_now
+
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from tarmac import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives each of them.
@@ -42,17 +45,39 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder until the application ends.
+    """Compute the rows once and keep them in the shared folder until the `scratch` block or the application ends.
 
     Unlike a cache, they survive the loss of any executor and are never computed a second time.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "intermediate")
     rows.write.parquet(path)
-    files.remove_at_exit(spark, path)
+    mark_intermediate(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def mark_intermediate(spark: SparkSession, path: str) -> None:
+    """Have a `fresh_folder` that was just written removed when the `scratch` block or the application ends."""
+    remove = files.remove_at_exit(spark, path)
+    if (block := _SCRATCH.get()) is not None:
+        block.callback(remove)
+
+
+@contextmanager
+def scratch() -> Iterator[ExitStack]:
+    """Remove the intermediates that this thread makes within the block when it ends.
+
+    A stream that makes some for every batch would otherwise fill the shared folder. `pop_all` on the block's
+    value hands those made so far to the caller, to close later.
+    """
+    with ExitStack() as block:
+        outer = _SCRATCH.set(block)
+        try:
+            yield block
+        finally:
+            _SCRATCH.reset(outer)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block that scans them repeatedly.
