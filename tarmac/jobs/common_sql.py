@@ -99,6 +99,10 @@ LATEST_MESSAGES = """(
     SELECT * REPLACE (coalesce(withdrawn, false) AS withdrawn) FROM flight_feed WHERE flight_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY sent_at DESC NULLS LAST, message_id DESC) = 1)"""
 
+FRESH_MESSAGES = f"""(
+    SELECT * FROM {typed("(SELECT DISTINCT * FROM flight_feed)")}
+    WHERE withdrawn IS NOT TRUE AND origin IS NOT NULL AND CAST(sent_at AS DATE) - flight_date IN (0, 1))"""
+
 SCHEDULED = f"""(
     SELECT flight_id, flight_year, {FLIGHT_DATE} AS flight_date, flight_month, day_of_month,
            {number("distance")} AS distance, crs_dep_time, unique_carrier AS carrier_code, origin

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac import files
 from tarmac.models.features import FLIGHT_FEATURES, Vocabulary
 from tarmac.operators.sampling import assign_split
 from tarmac.plans import feature_checks
+from tarmac.plans.disruption import known_delays
 from tarmac.plans.schedule import scheduled_flights
 from tarmac.sources.catalog import load
+from tarmac.sources.tables import write_table
+from tarmac.workspace import output_folder
 
 
 def _vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
@@ -48,3 +52,9 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each feature of the upcoming flights has drifted from the training data."""
     upcoming = scheduled_flights(load(spark, data_dir, "flight_schedule"))
     return feature_checks.feature_drift(load(spark, data_dir, "labelled_flights"), upcoming)
+
+
+def build_point_in_time_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store what was known of its airport's delays when each upcoming flight was published, and nothing later."""
+    known = known_delays(load(spark, data_dir, "flight_schedule"), load(spark, data_dir, "flight_feed"))
+    return write_table(known, files.join(output_folder(spark, out_dir), "point_in_time_features"))

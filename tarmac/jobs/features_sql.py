@@ -1,6 +1,6 @@
 """The feature jobs in DuckDB SQL."""
 
-from tarmac.jobs.common_sql import SCHEDULED, bucket, count_where
+from tarmac.jobs.common_sql import FRESH_MESSAGES, SCHEDULED, bucket, count_where
 
 _CATEGORIES = """(
     SELECT 'carrier_code' AS feature, carrier_code AS category, * FROM labelled_flights
@@ -75,3 +75,14 @@ SELECT feature, count(*) AS bins, sum((q - p) * ln(q / p)) AS psi,
        CAST(coalesce(sum(scheduled) FILTER (trained = 0), 0) AS BIGINT) AS unseen_flights
 FROM shares GROUP BY feature
 """
+
+BUILD_POINT_IN_TIME_FEATURES = f"""
+SELECT s.flight_id, last(message_id ORDER BY sent_at, message_id) AS last_message_id,
+       last(dep_delay ORDER BY sent_at, message_id) AS last_dep_delay,
+       min(epoch_us(published_at) - epoch_us(sent_at)) // 1000000 AS age_seconds,
+       {count_where("sent_at >= published_at - INTERVAL 24 HOUR")} AS reports_24h,
+       avg(CAST(dep_delay AS DOUBLE)) FILTER (sent_at >= published_at - INTERVAL 24 HOUR) AS avg_dep_delay_24h
+FROM (SELECT DISTINCT * FROM flight_schedule) s
+LEFT JOIN {FRESH_MESSAGES} m ON m.origin = s.origin AND sent_at < published_at AND dep_delay IS NOT NULL
+GROUP BY s.flight_id
+"""
