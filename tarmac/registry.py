@@ -23,7 +23,7 @@ from tarmac.jobs import (
     stages,
     training,
 )
-from tarmac.streaming import archive, feed, learning, predictions
+from tarmac.streaming import alerts, archive, disruption, feed, learning, predictions
 
 Job = Callable[..., DataFrame]
 
@@ -45,7 +45,9 @@ JOB_MODULES = (
     evaluation,
     archive,
     feed,
+    disruption,
     predictions,
+    alerts,
     learning,
 )
 

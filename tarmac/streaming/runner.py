@@ -10,26 +10,32 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tarmac import files
 from tarmac.sources.keyed_table import KeyedTable
 
-# State without a watermark grows with the data, so it belongs on disk and not on the heap.
-_STATE_ON_DISK = {
+_STREAM_SETTINGS = {
+    # State without a watermark grows with the data, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Each task merges its own sessions first, so that a busy key sends few rows to the task that holds it.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 _LANES = 256
 
 
-def once_per_key(stream: DataFrame, key: str) -> DataFrame:
+def once_per_key(stream: DataFrame, key: str, event_time: str | None = None) -> DataFrame:
     """The first row of each non-null key that the stream has ever had.
 
     A streaming `dropDuplicates` sends every copy of a key to the one task that holds its state.
     Copies are therefore first thinned out within lanes, which follow the files they were read from,
     so that a flood of them spreads over many tasks and only one per lane goes on.
+
+    `event_time` names a watermarked column in which copies agree. A key is then forgotten once the
+    watermark has passed it, and rows behind the watermark are dropped.
     """
+    keys = [key, event_time] if event_time else [key]
     laned = stream.where(F.col(key).isNotNull()).withColumn("_lane", F.spark_partition_id() % _LANES)
-    return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
+    return laned.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(keys)
 
 
 def start_append(stream: DataFrame, folder: str, name: str, every: str | None = None) -> StreamingQuery:
@@ -65,7 +71,7 @@ def start_upsert(
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(spark, _STATE_ON_DISK):
+    with _defaults(spark, _STREAM_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
