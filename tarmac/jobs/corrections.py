@@ -10,7 +10,8 @@ from tarmac.plans.cleaning import clean_flights, flight_date
 from tarmac.plans.corrections import MESSAGE_ORDER
 from tarmac.plans.reports import DAILY_REPORT
 from tarmac.schemas import RECORD_FIELDS
-from tarmac.sources.catalog import load
+from tarmac.sources.bucketed import bucketed_copy
+from tarmac.sources.catalog import load, table_path
 from tarmac.sources.keyed_table import DELETED, KeyedTable
 from tarmac.workspace import materialise, output_folder
 
@@ -71,6 +72,17 @@ def find_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.changed_months(load(spark, data_dir, "flights"), load(spark, data_dir, "flight_feed"))
 
 
+def measure_correction_impact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count each carrier's archived flights that the feed withdraws or edits, and the labels that it flips.
+
+    The first run with an output folder stores the archive there as a catalog table bucketed by flight. Later
+    runs shuffle only the feed.
+    """
+    folder = files.join(output_folder(spark, out_dir), "bucketed_archive")
+    archive = bucketed_copy(load(spark, data_dir, "flights"), table_path(data_dir, "flights"), "flight_id", folder)
+    return corrections.correction_impact(spark.table(archive), load(spark, data_dir, "flight_feed"))
+
+
 def merge_flight_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge late records, corrections and withdrawals into the stored archive.
 

@@ -1,6 +1,6 @@
 """The correction jobs in DuckDB SQL."""
 
-from tarmac.jobs.common_sql import CLEAN, LATEST_MESSAGES, RECORD_FIELDS, clean, mean
+from tarmac.jobs.common_sql import CLEAN, LATEST_MESSAGES, RECORD_FIELDS, clean, count_where, mean, number
 
 AUDIT_FLIGHT_FEED = f"""
 SELECT CAST(sent_at AS DATE) AS sent_date, count(DISTINCT message_id) AS messages, count(*) - messages AS copies,
@@ -45,3 +45,16 @@ FROM (SELECT flight_date, {mean("dep_delay")} AS avg_dep_delay, {mean("arr_delay
 LEFT JOIN (SELECT flight_date, count(*) AS total_flights FROM {CLEAN} GROUP BY flight_date) earlier
        ON rebuilt.flight_date IS NOT DISTINCT FROM earlier.flight_date
 """
+
+_RECORD = f"""flight_id, unique_carrier, to_json(struct_pack({RECORD_FIELDS})) AS record,
+    coalesce({number("arr_delay")} > 15, false) AS late"""
+
+MEASURE_CORRECTION_IMPACT = f"""
+SELECT a.unique_carrier, count(*) AS flights, {count_where("m.withdrawn")} AS withdrawn,
+       {count_where("NOT m.withdrawn AND a.record = m.record")} AS restated,
+       {count_where("NOT m.withdrawn AND a.record <> m.record")} AS edited,
+       {count_where("NOT m.withdrawn AND m.late > a.late")} AS became_late,
+       {count_where("NOT m.withdrawn AND m.late < a.late")} AS no_longer_late
+FROM (SELECT {_RECORD} FROM flights) a JOIN (SELECT {_RECORD}, withdrawn FROM {LATEST_MESSAGES}) m USING (flight_id)
+GROUP BY a.unique_carrier
+"""

@@ -7,9 +7,10 @@ so both sides of every join have unique keys however often one flight is mention
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.parsing import lenient_float
 from tarmac.operators.ranking import latest_per_key
 from tarmac.plans.cleaning import flight_date
-from tarmac.schemas import RECORD_FIELDS
+from tarmac.schemas import LATE_AFTER_MINUTES, RECORD_FIELDS
 from tarmac.workspace import materialise
 
 # The later message wins. One without a time is older than any that has one.
@@ -101,3 +102,27 @@ def feed_audit(feed: DataFrame) -> DataFrame:
             F.count_if(~F.col("withdrawn")).alias("current_records"),
         )
     )
+
+
+def correction_impact(archive: DataFrame, feed: DataFrame) -> DataFrame:
+    """For each carrier as archived: its flights that have a message, and what their latest ones did to them.
+
+    A flight is `withdrawn`, `restated` without a change, or `edited`. Edits that give or take the label late,
+    that is an arrival delay above the limit, are `became_late` and `no_longer_late`; they are the ones that
+    matter to a trained model. An archive that is bucketed by flight_id is not shuffled.
+    """
+    record = F.struct(*RECORD_FIELDS)
+    corrections = latest_messages(feed).select("flight_id", "withdrawn", record.alias("new"))
+    pairs = archive.select("flight_id", record.alias("old")).join(corrections, "flight_id")
+    was_late, is_late = (
+        (lenient_float(F.col(f"{side}.arr_delay")) > LATE_AFTER_MINUTES).eqNullSafe(True) for side in ("old", "new")
+    )
+    stands, is_same = ~F.col("withdrawn"), F.col("old").eqNullSafe(F.col("new"))
+    return pairs.groupBy(F.col("old.unique_carrier").alias("unique_carrier")).agg(
+        F.count("*").alias("flights"),
+        F.count_if("withdrawn").alias("withdrawn"),
+        F.count_if(stands & is_same).alias("restated"),
+        F.count_if(stands & ~is_same).alias("edited"),
+        F.count_if(stands & is_late & ~was_late).alias("became_late"),
+        F.count_if(stands & was_late & ~is_late).alias("no_longer_late"),
+    )

@@ -3,7 +3,8 @@
 from tarmac.jobs import corrections
 from tarmac.sources.keyed_table import KeyedTable
 from tests import odd_tables
-from tests.support import STATEMENTS, add_file, assert_same, physical_plan, run_sql, write_tables
+from tests.live_tables import flight, message
+from tests.support import STATEMENTS, add_file, assert_same, physical_plan, rows_of, run_sql, write_tables
 
 TABLES = odd_tables.build()
 RAW = {name: TABLES[name] for name in ("flights", "carriers")}
@@ -46,3 +47,23 @@ def test_refresh_touches_only_the_dates_of_corrected_flights(spark, tmp_path):
     written = KeyedTable(spark, str(tmp_path / "corrected_daily_report"), ["flight_date"]).written(1)
     deleted_by_day = {row.flight_date.day: row.deleted for row in written.collect()}
     assert deleted_by_day == {2: True, 3: False, 4: False}
+
+
+def test_corrections_meet_a_bucketed_archive_that_is_stored_once_and_never_shuffled(spark, tmp_path):
+    delays = {1: "15", 2: "16", 3: "NA", 4: "30", 5: "30", 6: "0"}
+    archive = [flight(flight_id, arr_delay=delay) for flight_id, delay in delays.items()]
+    feed = [message(1, 1, 1, arr_delay="16"), message(2, 1, 2, arr_delay="NA"), message(3, 1, 3, arr_delay="NA")]
+    feed += [message(4, 1, 4, withdrawn=True), message(5, 2, 5, arr_delay="31"), message(6, 1, 5), message(7, 1, 9)]
+    folder, out = write_tables(tmp_path / "data", {"flights": archive, "flight_feed": feed}, parts=2), tmp_path / "it's"
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for _ in range(2):
+        impact = corrections.measure_correction_impact(session, folder, out)
+        plan = physical_plan(impact)
+        assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning(flight_id") == 1
+        assert rows_of(impact) == [("AA", 5, 1, 1, 3, 1, 1)]
+        session.sql("DROP DATABASE tarmac CASCADE")
+    assert len(list(out.glob("bucketed_archive/*/_SUCCESS"))) == 1
+
+    add_file(folder, "flights", [flight(9)])
+    assert rows_of(corrections.measure_correction_impact(session, folder, out)) == [("AA", 6, 1, 2, 3, 1, 1)]
