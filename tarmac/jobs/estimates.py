@@ -31,3 +31,8 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many aircraft and routes each carrier flew, per year and overall."""
     return estimates.distinct_traffic(load(spark, data_dir, "flights"))
+
+
+def approx_busiest_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten tail numbers with most flights, per year and overall, which also exposes placeholders."""
+    return estimates.busiest_aircraft(load(spark, data_dir, "flights"))

@@ -16,6 +16,11 @@ _RANK_ACCURACY = 5_000
 # 2^14 registers give a standard error of 0.8%, in at most 16 KB per group.
 _SKETCH_BITS = 14
 
+# The aircraft that a frequent-items sketch follows at once, which takes a few megabytes.
+TRACKED_AIRCRAFT = 20_000
+# Such a sketch overcounts by at most this many times the rows it has seen, divided by that number.
+_OVERCOUNT_FACTOR = 2.625
+
 
 def delay_percentiles(clean: DataFrame) -> DataFrame:
     """The median and tail of each airport's arrival delay. Each is a delay that occurred there."""
@@ -50,6 +55,31 @@ def distinct_traffic(flights: DataFrame) -> DataFrame:
     )
 
 
+def busiest_aircraft(flights: DataFrame, places: int = 10, tracked: int = TRACKED_AIRCRAFT) -> DataFrame:
+    """The aircraft with most records in each year, and over all years with a null year.
+
+    Each task sends one frequent-items sketch a year, whatever the size of the fleet, and the overall list
+    merges the yearly sketches. `est_flights` is never below the true count nor more than `max_overcount`
+    above it, and is exact while a sketch has seen at most `tracked` aircraft. An aircraft whose count could
+    be all error is not listed, so a large fleet that flies evenly gives a shorter list.
+    """
+    flown = flights.where(F.col("tail_num").isNotNull() & F.col("flight_year").isNotNull())
+    sketch = F.call_function("approx_top_k_accumulate", "tail_num", F.lit(tracked))
+    yearly = flown.groupBy("flight_year").agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(tracked))
+    levels = yearly.rollup("flight_year").agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
+    counted = f"approx_top_k_estimate(sketch, {tracked})"
+    ranked = F.expr(f"sort_array(transform({counted}, one -> struct(-one.count AS negated, one.item AS tail)))")
+    listed = levels.select("flight_year", "rows", F.posexplode(F.slice(ranked, 1, places)).alias("before", "aircraft"))
+    return listed.select(
+        "flight_year",
+        (F.col("before") + 1).alias("place"),
+        F.col("aircraft.tail").alias("tail_num"),
+        (-F.col("aircraft.negated")).alias("est_flights"),
+        F.floor(_OVERCOUNT_FACTOR * F.col("rows") / tracked).alias("max_overcount"),
+    )
+
+
 def carrier_preview(
     flights: DataFrame, carriers: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED
 ) -> DataFrame:

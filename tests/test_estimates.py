@@ -8,7 +8,7 @@ import pytest
 
 from tarmac.jobs import estimates
 from tarmac.jobs.common_sql import CLEAN
-from tarmac.plans.estimates import distinct_traffic
+from tarmac.plans.estimates import busiest_aircraft, distinct_traffic
 from tests.support import assert_same, rows_of, run_sql
 
 
@@ -86,3 +86,23 @@ def test_preview_is_within_its_stated_error(spark, folder):
         if size >= 1000:
             assert abs(result[code].est_flights - size) <= 15 * math.sqrt(size)
             assert abs(result[code].est_late_share - share) <= 8 / math.sqrt(size)
+
+
+def test_busiest_aircraft_are_exact_while_the_fleet_fits_the_sketch(spark, odd_dir):
+    exact = """
+        SELECT flight_year, row_number() OVER (PARTITION BY flight_year ORDER BY count(*) DESC, tail_num) AS place,
+               tail_num, count(*)
+        FROM flights WHERE flight_year IS NOT NULL AND tail_num IS NOT NULL
+        GROUP BY tail_num, ROLLUP (flight_year) QUALIFY place <= 10"""
+    found = estimates.approx_busiest_aircraft(spark, odd_dir).drop("max_overcount")
+    assert rows_of(found) == rows_of(run_sql(odd_dir, exact))
+
+
+def test_busiest_aircraft_of_a_larger_fleet_stay_within_the_stated_error(spark):
+    tail = "if(id % 3 = 0, concat('busy', id % 4), concat('N', pmod(hash(id), 20000))) AS tail_num"
+    flights = spark.range(0, 90_000, numPartitions=7).selectExpr("int(2020 + id % 5 % 2) AS flight_year", tail)
+    exact = Counter(key for year, name in rows_of(flights) for key in ((year, name), (None, name)))
+    found = rows_of(busiest_aircraft(flights, places=4, tracked=200))
+    assert {(year, name) for year, _, name, _, _ in found} == {key for key in exact if key[1].startswith("busy")}
+    assert all(0 <= estimate - exact[year, name] <= most < 1_200 for year, _, name, estimate, most in found)
+    assert busiest_aircraft(flights.limit(0)).count() == 0
