@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac import files
 from tarmac.jobs.inputs import load_clean
 from tarmac.plans import reports, trends
+from tarmac.plans.network import hub_reach
 from tarmac.plans.reports import AIRPORT_REPORT, CARRIER_REPORT, DAILY_REPORT, Report
 from tarmac.sources.catalog import load
 from tarmac.sources.tables import write_csv, write_report
@@ -70,3 +71,8 @@ def worst_airports_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each carrier's share of late flights depends on how many minutes count as late."""
     return trends.lateness_by_threshold(load_clean(spark, data_dir))
+
+
+def legs_from_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the fewest legs from each carrier's hub to every airport it reaches: how far a hub's delays must travel."""
+    return hub_reach(load(spark, data_dir, "flights"))

@@ -93,3 +93,27 @@ SELECT carrier_code, threshold_minutes, count(*) AS total_flights,
 FROM (SELECT *, unnest([0, 15, 30, 60, 120, 180]) AS threshold_minutes FROM {CLEAN})
 GROUP BY carrier_code, threshold_minutes
 """
+
+LEGS_FROM_HUBS = """
+WITH RECURSIVE flown AS (
+    SELECT unique_carrier, origin, dest FROM flights
+    WHERE cancelled IS DISTINCT FROM 1 AND unique_carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL),
+routes AS MATERIALIZED (SELECT DISTINCT * FROM flown),
+hubs AS (
+    SELECT unique_carrier, origin AS hub FROM flown GROUP BY unique_carrier, origin
+    QUALIFY row_number() OVER (PARTITION BY unique_carrier ORDER BY count(*) DESC, origin) = 1),
+within_reach AS (
+    SELECT unique_carrier, 0 AS legs, [hub] AS airports FROM hubs
+    UNION ALL
+    SELECT unique_carrier, legs + 1, airports || list(DISTINCT dest)
+    FROM within_reach JOIN routes USING (unique_carrier)
+    WHERE list_contains(airports, origin) AND NOT list_contains(airports, dest)
+    GROUP BY unique_carrier, legs, airports),
+fewest AS (
+    SELECT unique_carrier, airport, min(legs) AS legs
+    FROM (SELECT unique_carrier, legs, unnest(airports) AS airport FROM within_reach) GROUP BY unique_carrier, airport)
+SELECT unique_carrier, hub, airport, legs,
+       (SELECT min(origin) FROM routes r JOIN fewest p ON p.unique_carrier = r.unique_carrier AND p.airport = r.origin
+        WHERE r.unique_carrier = f.unique_carrier AND r.dest = f.airport AND p.legs = f.legs - 1) AS via
+FROM fewest f JOIN hubs USING (unique_carrier)
+"""
