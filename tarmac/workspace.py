@@ -1,10 +1,10 @@
 """Where intermediate results live: the cluster's shared folder, or executor memory."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -16,8 +16,6 @@ from tarmac import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_SCRATCH: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives each of them.
@@ -59,8 +57,8 @@ def materialise(rows: DataFrame) -> DataFrame:
 def mark_intermediate(spark: SparkSession, path: str) -> None:
     """Have a `fresh_folder` that was just written removed when the `scratch` block or the application ends."""
     remove = files.remove_at_exit(spark, path)
-    if (block := _SCRATCH.get()) is not None:
-        block.callback(remove)
+    if _open_blocks():
+        _open_blocks()[-1].callback(remove)
 
 
 @contextmanager
@@ -71,11 +69,16 @@ def scratch() -> Iterator[ExitStack]:
     value hands those made so far to the caller, to close later.
     """
     with ExitStack() as block:
-        outer = _SCRATCH.set(block)
+        _open_blocks().append(block)
         try:
             yield block
         finally:
-            _SCRATCH.reset(outer)
+            _open_blocks().pop()
+
+
+def _open_blocks() -> list[ExitStack]:
+    """Kept on the thread and not in this module, whose functions may be pickled into tasks with their globals."""
+    return vars(threading.current_thread()).setdefault("tarmac_scratch_blocks", [])
 
 
 @contextmanager
