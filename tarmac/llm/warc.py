@@ -29,11 +29,12 @@ RECORD_COLUMNS = (
 
 _CRLF, _BLANK_LINE = "\r\n", b"\r\n\r\n"
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
-_MAGIC_LINE = re.compile(b"\r\n" + _MAGIC.pattern)
+# A header ends at its first line that is neither a field nor the continuation of one. In a record, that is blank.
+_HEADER_END = re.compile(rb"\r\n(?![ \t])[^:\r]*+\r\n")
 _GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 _MAGIC_BYTES = 10
 _GZIP_WINDOW, _INFLATE_BYTES = 16 + zlib.MAX_WBITS, 1 << 14
-_MAX_HEADER_BYTES = 1 << 20
+_FIRST_READ_BYTES = 1 << 10
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _PAGE_ID = re.compile(r"-?\d{1,19}")
 _BATCH_BYTES = 4 << 20
@@ -54,7 +55,7 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date: st
     responses and the others revisit them; a null id comes last. Null html is an empty payload, a null
     url is `about:blank`, and white space and control characters in a url are percent-encoded as spaces.
     Other columns are ignored. `date` is the capture time that every record states. Repeated rows each get
-    a record, payloads of any size are written whole, and an empty table gives an archive without records.
+    a record, urls and payloads are written whole, and an empty table gives an archive without records.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", whole_text("html").alias("payload"))
     rows = rows.withColumns({"sha1": F.sha1("payload"), "size": F.octet_length("payload")})
@@ -180,13 +181,17 @@ class _Frame(NamedTuple):
 
 
 def _frame_at(read: Callable[[int, int], bytes], offset: int) -> _Frame | None:
-    """The record at the offset, if it has the magic, a header, a length and a blank line after its block."""
-    for reach in (1024, _MAX_HEADER_BYTES):
-        head = read(offset, offset + reach)
-        if (blank := head.find(_BLANK_LINE)) >= 0 or _MAGIC_LINE.search(head):
-            break
-    length = _CONTENT_LENGTH.search(head, 0, blank + 2)
-    if not (length and _MAGIC.match(head)):
+    """The record at the offset, if it has the magic, a header, a length and a blank line after its block.
+
+    The header may be of any size: the read grows until it ends or the file does.
+    """
+    reach = _FIRST_READ_BYTES
+    while not (header_end := _HEADER_END.search(head := read(offset, offset + reach))) and len(head) == reach:
+        reach *= 4
+    if not (header_end and header_end[0] == _BLANK_LINE and _MAGIC.match(head)):
+        return None
+    blank = header_end.start()
+    if not (length := _CONTENT_LENGTH.search(head, 0, blank + 2)):
         return None
     start = offset + blank + len(_BLANK_LINE)
     end = start + int(length[1])

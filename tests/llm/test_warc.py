@@ -61,3 +61,10 @@ def test_a_broken_chain_is_an_error_or_ends_the_file(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     write_warc(local_table(spark, [], COLUMNS), str(tmp_path / "none"))
     assert describe_captures(read_warc(spark, str(tmp_path / "none"))).count() == 0
+
+
+def test_a_header_of_megabytes_is_read_whole(spark, tmp_path):
+    rows = [(1, "http://example.com/" + "x" * (2 << 20), "first", None), (2, "http://example.com/WARC/1.1", "", None)]
+    write_warc(local_table(spark, rows, COLUMNS).coalesce(1), str(tmp_path / "long"))
+    records = read_warc(spark, str(tmp_path / "long"), split_bytes=1 << 19).orderBy("page_id").collect()
+    assert [(row.page_id, row.url, row.payload.decode(), None) for row in records] == rows
