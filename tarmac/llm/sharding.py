@@ -1,7 +1,8 @@
 """Shards chosen by descending a weighted tree of regions, racks and shards. Built-in functions only."""
 
+import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +13,15 @@ Topology = Mapping[str, Mapping[str, Mapping[int, float]]]
 # Bounds the table of lane offsets, which is broadcast.
 MAX_LANES = 1 << 20
 _DRAW_BITS = 52
+_LEVEL_TYPE = "array<array<struct<path: string, weight: double, number: int>>>"
 
 
 def regular_topology(shards: int, shards_per_rack: int = 4, racks_per_region: int = 2) -> Topology:
-    """Shards of equal weight, numbered from 0, that fill one rack and one region after another."""
+    """Shards of equal weight, numbered from 0, that fill one rack and one region after another.
+
+    One more shard takes rows only into itself if it opens a new region, as the 17th does by default. Any other
+    makes its region and rack heavier, and some of the rows that those gain go to their older shards.
+    """
     regions: dict[str, dict[str, dict[int, float]]] = {}
     for shard in range(shards):
         rack = shard // shards_per_rack
@@ -33,7 +39,12 @@ def shard_of(key: Column, topology: Topology) -> Column:
     """
     if not _weight(topology) > 0:
         raise ValueError("the topology needs a shard of positive weight")
-    return _descend(key, topology, ())
+    node = F.lit(0)
+    for level in _levels(topology):
+        children = F.from_json(F.lit(json.dumps(level)), _LEVEL_TYPE)[node]
+        draws = F.transform(children, lambda child: F.struct(_waiting_time(key, child), child["number"].alias("node")))
+        node = F.array_min(draws)["node"]
+    return node
 
 
 def assign_shards(rows: DataFrame, key_col: str, topology: Topology, lanes_per_shard: int = 4096) -> DataFrame:
@@ -76,21 +87,26 @@ def _weight(node: Mapping | float) -> float:
     return node
 
 
-def _descend(key: Column, node: Mapping | float, path: Sequence) -> Column:
-    if not isinstance(node, Mapping):
-        return F.lit(path[-1]).cast("int")
-    names = [name for name in sorted(node) if _weight(node[name]) > 0]
-    below = [_descend(key, node[name], (*path, name)) for name in names]
-    if len(names) == 1:
-        return below[0]
-    waits = F.array(*(_waiting_time(key, (*path, name), _weight(node[name])) for name in names))
-    winner = F.array_position(waits, F.array_min(waits))
-    choice = F.when(winner == 1, below[0])
-    for position, shard in enumerate(below[1:-1], 2):
-        choice = choice.when(winner == position, shard)
-    return choice.otherwise(below[-1])
-
-
-def _waiting_time(key: Column, path: Sequence, weight: float) -> Column:
-    bits = F.shiftrightunsigned(F.xxhash64(key, F.lit("/".join(map(str, path)))), 64 - _DRAW_BITS)
-    return -F.log((bits + 0.5) / float(1 << _DRAW_BITS)) / float(weight)
+def _levels(topology: Topology) -> Iterator[list[list[dict]]]:
+    """For each level, the weighted children of each node above it, numbered as the next level's nodes or as shards.
+
+    The tree is thus data to the plan, whose code is the same for any number of shards.
+    """
+    nodes = [((), topology)]
+    while nodes:
+        level, below = [], []
+        for path, node in nodes:
+            level.append([])
+            for name, child in sorted(node.items()):
+                if (weight := _weight(child)) > 0:
+                    own, is_shard = (*path, str(name)), not isinstance(child, Mapping)
+                    number = name if is_shard else len(below)
+                    level[-1].append({"path": "/".join(own), "weight": float(weight), "number": number})
+                    below += [] if is_shard else [(own, child)]
+        yield level
+        nodes = below
+
+
+def _waiting_time(key: Column, child: Column) -> Column:
+    bits = F.shiftrightunsigned(F.xxhash64(key, child["path"]), 64 - _DRAW_BITS)
+    return -F.log((bits + 0.5) / float(1 << _DRAW_BITS)) / child["weight"]

@@ -1,6 +1,8 @@
+import math
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tarmac.llm.sharding import assign_shards, regular_topology, shard_of, write_shards
@@ -15,6 +17,33 @@ def moves(spark, before, after):
     return Counter(map(tuple, placed.collect()))
 
 
+def plain_descent(key, node, path=()):
+    if not isinstance(node, dict):
+        return path[-1]
+
+    def weight(below):
+        return sum(map(weight, below.values())) if isinstance(below, dict) else below
+
+    def wait(name):
+        # Spark's hash starts from 42, and each value's hash seeds the next.
+        seed = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42)
+        draw = xxhash.xxh64_intdigest("/".join(map(str, (*path, name))).encode(), seed) >> 12
+        return -math.log((draw + 0.5) / 2**52) / weight(node[name])
+
+    winner = min((name for name in node if weight(node[name])), key=wait)
+    return plain_descent(key, node[winner], (*path, winner))
+
+
+@pytest.mark.parametrize(
+    "tree", [regular_topology(1_024), {"east": {"a": {0: 1, 1: 3.5}, "b": {5: 0}}, "west": {"c": {9: 2}, "d": {2: 1}}}]
+)
+def test_shards_equal_a_plain_descent(spark, tree):
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.fallback", "false")
+    placed = session.range(-200, 200).select("id", shard_of(F.col("id"), tree))
+    assert dict(placed.collect()) == {key: plain_descent(key, tree) for key in range(-200, 200)}
+
+
 def test_shares_follow_weights(spark):
     tree = {"east": {"a": {0: 1, 1: 3}, "b": {2: 2, 5: 0}}, "west": {"c": {3: 4}}}
     shares = {shard: count / KEYS for (shard, _), count in moves(spark, tree, tree).items()}
