@@ -1,6 +1,6 @@
 """Bytes, words and hashes of many texts at once, as flat numpy arrays."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +10,8 @@ import xxhash
 
 # Texts are worked on in slices of about this many bytes, so that the temporaries stay in cache.
 SLICE_BYTES = 1 << 20
+# Likewise, the words of a long text are worked on this many at a time.
+SLICE_ITEMS = 1 << 19
 # An odd 64-bit number; the base of every polynomial hash.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,6 +47,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
 
 
+def steps(size: int) -> list[slice]:
+    """Consecutive ranges of at most `SLICE_ITEMS` that cover the size."""
+    return [slice(start, min(start + SLICE_ITEMS, size)) for start in range(0, size, SLICE_ITEMS)]
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts; one exceeds the size only if it is a single text."""
     bounds = bounds_of(pc.binary_length(texts).to_numpy())
@@ -100,9 +107,40 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> Spans:
     return Spans(starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets))
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Spans:
+def in_word(data: np.ndarray) -> np.ndarray:
     """Words are separated by spaces and by the control characters from tab to carriage return."""
-    return runs((data != 0x20) & (data - np.uint8(0x09) > 4), offsets)
+    return (data != 0x20) & (data - np.uint8(0x09) > 4)
+
+
+def parts(data: np.ndarray, offsets: np.ndarray, inside: Callable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes and bounds of a slice of texts. A lone long text comes in parts, cut at bytes that are not `inside`."""
+    start = 0
+    for probe in range(SLICE_BYTES, len(data) if len(offsets) == 2 else 0, SLICE_BYTES):
+        marked = inside(data[probe : probe + SLICE_BYTES])
+        if not marked.all():
+            stop = probe + int(marked.argmin())
+            yield data[start:stop], np.array([0, stop - start])
+            start = stop
+    yield data[start:], (offsets - start).clip(min=0)
+
+
+def measure_runs(data: np.ndarray, offsets: np.ndarray, inside: Callable, *measures: Callable) -> list[np.ndarray]:
+    """The bounds of each text's runs of bytes that are `inside`, and then each measure of every run.
+
+    A measure takes bytes and their `Spans`. Only the results are ever held for the whole of a long text.
+    """
+    counts, columns = 0, [[] for _ in measures]
+    for part, own_offsets in parts(data, offsets, inside):
+        spans = runs(inside(part), own_offsets)
+        counts = counts + np.diff(spans.bounds)
+        for column, measure in zip(columns, measures, strict=True):
+            column.append(measure(part, spans))
+    return [bounds_of(counts), *map(np.concatenate, columns)]
+
+
+def word_hashes(texts: pa.Array) -> list[np.ndarray]:
+    """The bounds of each text's words, and the hash of every word with A-Z in lower case."""
+    return measure_runs(*utf8(texts), in_word, lambda data, words: span_hashes(lower_ascii(data), words))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -142,24 +180,52 @@ def text_hashes(texts: pa.Array) -> np.ndarray:
     return span_hashes(np.append(data, np.uint8(0)), Spans(offsets[:-1], offsets[1:], offsets))
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys in ascending order. The given array is sorted in place."""
+    keys.sort()
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    return keys[is_first]
+
+
+def numbered(key_parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all the parts in ascending order, and the place of each key among them."""
+    coded = [pa.array(keys).dictionary_encode() for keys in key_parts]
+    known, places = np.unique(np.concatenate([part.dictionary for part in coded]), return_inverse=True)
+    places = np.split(places.astype(np.int32), np.cumsum([len(part.dictionary) for part in coded[:-1]], dtype=int))
+    return known, np.concatenate([own[part.indices.to_numpy()] for own, part in zip(places, coded, strict=True)])
+
+
 def repeats(keys: np.ndarray) -> np.ndarray:
     """Marks every key that occurs more than once, its first occurrence included."""
-    order = np.argsort(keys)
-    ordered = keys[order]
-    same = np.flatnonzero(ordered[1:] == ordered[:-1])
-    marked = np.zeros(len(keys), bool)
-    marked[order[same]] = marked[order[same + 1]] = True
+    ordered, marked = np.sort(keys), np.zeros(len(keys), bool)
+    opens_repeat = ordered[1:] == ordered[:-1]
+    opens_repeat[1:] &= ~opens_repeat[:-1]
+    repeated = ordered[1:][opens_repeat]
+    for step in steps(len(keys) if len(repeated) else 0):
+        marked[step] = repeated.take(repeated.searchsorted(keys[step]), mode="clip") == keys[step]
     return marked
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Marks the positions below `size` that lie in at least one of the ranges."""
-    steps = np.zeros(size + 1, np.int32)
-    np.add.at(steps, starts, np.int32(1))
-    np.add.at(steps, ends, np.int32(-1))
-    return np.cumsum(steps[:-1], dtype=np.int32) > 0
+    """Marks the positions below `size` that lie in at least one of the ranges, none of which may be empty."""
+    starts, ends, switches = np.sort(starts), np.sort(ends), np.zeros(size + 1, bool)
+    gaps = starts[1:] > ends[:-1]
+    switches[np.concatenate([starts[:1], starts[1:][gaps], ends[:-1][gaps], ends[-1:]])] = True
+    return np.logical_xor.accumulate(switches[:-1])
+
+
+def totals_before(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The sum of the whole numbers before each of the ascending positions."""
+    totals, reached = np.zeros(len(positions), np.int64), 0
+    for step in steps(len(values)):
+        running = np.cumsum(values[step], dtype=np.int64)
+        own = slice(*np.searchsorted(positions, [step.start, step.stop], "right"))
+        totals[own] = reached + running[positions[own] - step.start - 1]
+        reached += running[-1]
+    return totals
 
 
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of the whole numbers in each range, which may be empty."""
-    return np.diff(bounds_of(values)[bounds])
+    return np.diff(totals_before(values, bounds))

@@ -2,14 +2,19 @@
 
 The corpus is cut into blocks of some megabytes, each stored once in a table bucketed by block. A block
 sends each of its distinct keys once, packed with the others of the same hash bucket. A bucket answers
-in the same order, and the answers travel back to the block, which never moves. A key that fills a third
-of the corpus thus costs one entry per block, and there are at least as many buckets as blocks, so a
-bucket holds about one block's worth of keys at any corpus size.
+in the same order, and the answers travel back to the block, which never moves.
+
+A block writes to at most `FAN_OUT` buckets. Where there are more blocks than that, relays stand in between:
+each takes one bucket's messages from a team of blocks, merges equal keys, and asks on in finer buckets. So
+at any corpus size a receiver hears from about `FAN_OUT` senders at most and holds about one block's worth of
+keys, however common some of them are, and each level's messages grow in proportion to the blocks.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +22,20 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tarmac import files
 from tarmac.llm import arrays
 from tarmac.llm.frames import shuffle_partitions
-from tarmac.workspace import fresh_folder
+from tarmac.workspace import fresh_folder, mark_intermediate, materialise
 
 BLOCK_BYTES = 16 << 20
+FAN_OUT = 256
 COUNT_REQUESTS = "block long, bucket int, keys binary, counts binary"
 
 # What a row adds to its block besides its text, so that a flood of empty texts also ends a block.
 _ROW_BYTES = 256
 _ROWS_PER_BATCH = 512
+_RECEIVERS_PER_TASK = 4
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -61,25 +68,28 @@ class Block:
     def doc_ids(self) -> pa.Array:
         return self.row["doc_ids"][0].values
 
-    def messages(self, buckets: np.ndarray, **columns: Callable[[slice], np.ndarray]) -> pa.Table:
-        """A row for each bucket in the ascending `buckets`, with each column's packed values for its items."""
-        numbers, starts = np.unique(buckets, return_index=True)
-        parts = list(map(slice, starts, [*starts[1:], len(buckets)]))
-        packed = {name: pa.array([pack(of(part)) for part in parts], pa.binary()) for name, of in columns.items()}
-        address = {"block": np.full(len(parts), self.number, np.int64), "bucket": numbers.astype(np.int32)}
-        return pa.table(address | packed)
 
-    def count_requests(self, keys: np.ndarray, counts: np.ndarray, n_buckets: int) -> pa.Table:
-        """Ask for the totals of ascending distinct hashes, giving this block's row of counts for each."""
-        return self.messages(bucket_of(keys, n_buckets), keys=keys.__getitem__, counts=lambda at: counts[at].ravel())
+class Protocol(NamedTuple):
+    """How one kind of request is answered. Each function first takes the messages that one receiver got.
+
+    `resolve` gives the answers of a last receiver, which have the `answer_columns`. A relay uses the other two,
+    which also take the number of buckets at the next level: `forward`, with the relay's number as sender,
+    asks for its distinct keys, and `hand_down` turns what it is then told into answers of its own.
+    """
+
+    answer_columns: str
+    resolve: Callable[[pa.Table], pa.Table]
+    forward: Callable[[pa.Table, int, int], pa.Table]
+    hand_down: Callable[[pa.Table, int, pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
 class BlockTable:
-    """Stored blocks: `block`, `doc_ids` and packed arrays."""
+    """Stored blocks: `block`, `doc_ids` and packed arrays. Each of the `levels` fans out to `n_buckets`."""
 
     frame: DataFrame
     n_buckets: int
+    levels: int
 
     def each(self, columns: list[str], function: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """The rows that the function makes from the named columns of each block."""
@@ -107,14 +117,45 @@ class BlockTable:
         blocks = self.frame.select("block", *columns).groupBy("block")
         return blocks.cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
 
+    def exchange(self, requests: DataFrame, protocol: Protocol, level: int = 1) -> DataFrame:
+        """An answer to each of the `messages`, under the same block and bucket."""
+        receivers, finer = self.n_buckets**self.levels, self.n_buckets ** (level + 1)
+        tasks = min(receivers, max(shuffle_partitions(requests.sparkSession), receivers // _RECEIVERS_PER_TASK))
+        schema = f"block long, bucket int, {protocol.answer_columns}"
+        if level == self.levels:
+            return requests.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(protocol.resolve, schema)
+
+        def forward(received: pa.Table) -> pa.Table:
+            return protocol.forward(received.sort_by("block"), finer, received["team"][0].as_py())
+
+        def hand_down(received: pa.Table, told: pa.Table) -> pa.Table:
+            return protocol.hand_down(received.sort_by("block"), finer, told.sort_by("bucket"))
+
+        team = F.pmod(F.xxhash64("block"), F.lit(self.n_buckets ** (self.levels - level)))
+        relays = materialise(requests).withColumn("team", team).repartition(tasks, "team", "bucket")
+        relays = relays.groupBy("team", "bucket")
+        told = self.exchange(relays.applyInArrow(forward, requests.schema), protocol, level + 1)
+        told = told.withColumn("coarser", F.expr(f"int(bucket div {self.n_buckets})"))
+        return relays.cogroup(told.groupBy("block", "coarser")).applyInArrow(hand_down, schema)
+
+    def total_counts(self, requests: DataFrame) -> DataFrame:
+        """Answer `count_requests` with the `totals` of each key over all blocks."""
+        protocol = Protocol(
+            "totals binary",
+            lambda received: _answer_counts(received, None),
+            lambda received, n_buckets, sender: count_requests(sender, *_add_up(received)[:2], n_buckets),
+            lambda received, _, told: _answer_counts(received, told),
+        )
+        return self.exchange(requests, protocol)
+
 
 def store_blocks(
     docs: DataFrame, columns: list[str], build: Callable[[pa.RecordBatch], dict[str, np.ndarray]], block_bytes: int
 ) -> BlockTable:
     """Cut rows with a doc_id and a text into blocks, and store the named arrays that `build` makes of each.
 
-    The table lies in the shared folder until the application ends, so later stages see the same blocks
-    however often they are retried.
+    The table is an intermediate in the shared folder, so later stages see the same blocks however often
+    they are retried.
     """
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,14 +168,19 @@ def store_blocks(
     spark = docs.sparkSession
     partitions = shuffle_partitions(spark)
     schema = ", ".join(["block long", "doc_ids array<long>", *(f"{name} binary" for name in columns)])
-    name, path = f"tarmac_blocks_{uuid.uuid4().hex}", fresh_folder(spark, "blocks")
+    database, path = f"tarmac_{uuid.uuid4().hex}", fresh_folder(spark, "blocks")
     writer = docs.mapInArrow(make, schema).write.format("parquet").option("parquet.enable.dictionary", "false")
-    writer.bucketBy(partitions, "block").saveAsTable(name, path=path)
-    files.remove_at_exit(spark, path)
-    frame = spark.table(name)
-    # The files of an external table outlive its name, and the frame has already resolved them.
-    spark.sql(f"DROP TABLE {name}")
-    return BlockTable(frame, max(partitions, frame.count()))
+    # Only a catalog table can be bucketed. Its files outlive its name, and the frame has already resolved them.
+    spark.sql(f"CREATE DATABASE {database}")
+    try:
+        writer.bucketBy(partitions, "block").saveAsTable(f"{database}.blocks", path=path)
+        mark_intermediate(spark, path)
+        frame = spark.table(f"{database}.blocks")
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+    receivers = max(frame.count(), min(partitions, FAN_OUT))
+    levels = max(1, math.ceil(math.log2(receivers) / math.log2(FAN_OUT)))
+    return BlockTable(frame, math.ceil(receivers ** (1 / levels)), levels)
 
 
 def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -142,6 +188,20 @@ def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(n_buckets) >> 32).astype(np.int32)
 
 
+def messages(sender: int, buckets: np.ndarray, **columns: Callable[[slice], np.ndarray]) -> pa.Table:
+    """A row for each bucket in the ascending `buckets`, with each column's packed values for its items."""
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    parts = list(map(slice, starts, [*starts[1:], len(buckets)]))
+    packed = {name: pa.array([pack(of(part)) for part in parts], pa.binary()) for name, of in columns.items()}
+    address = {"block": np.full(len(parts), sender, np.int64), "bucket": buckets[starts].astype(np.int32)}
+    return pa.table(address | packed)
+
+
+def count_requests(sender: int, keys: np.ndarray, counts: np.ndarray, n_buckets: int) -> pa.Table:
+    """Ask for the totals of ascending distinct hashes, giving the sender's row of counts for each."""
+    return messages(sender, bucket_of(keys, n_buckets), keys=keys.__getitem__, counts=lambda at: counts[at].ravel())
+
+
 def answer(requests: pa.Table, **columns: list[np.ndarray]) -> pa.Table:
     """The answers of a bucket: for each column, an array per request."""
     packed = {name: pa.array(list(map(pack, parts)), pa.binary()) for name, parts in columns.items()}
@@ -153,19 +213,20 @@ def gathered(answers: pa.Table, column: str) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint8), *unpack_all(answers[column])])
 
 
-def total_counts(requests: DataFrame) -> DataFrame:
-    """Answer `Block.count_requests` with the `totals` of each key over all blocks."""
+def _add_up(received: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of some `count_requests`, their rows of totals, and the places among them of each request's."""
+    keys = unpack_all(received["keys"])
+    distinct, index = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = gathered(received, "counts").reshape(len(index), -1)
+    totals = np.stack([np.bincount(index, column, len(distinct)) for column in counts.T], axis=1)
+    places = np.split(index, np.cumsum(list(map(len, keys)))[:-1])
+    return distinct, totals.astype(np.min_scalar_type(int(totals.max()))), places
 
-    def add_up(received: pa.Table) -> pa.Table:
-        keys = unpack_all(received["keys"])
-        distinct, index = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = gathered(received, "counts").reshape(len(index), -1)
-        totals = np.stack([np.bincount(index, column, len(distinct)) for column in counts.T], axis=1)
-        totals = totals.astype(np.min_scalar_type(int(totals.max())))
-        parts = np.split(totals[index], np.cumsum(list(map(len, keys)))[:-1])
-        return answer(received, totals=[part.ravel() for part in parts])
 
-    return requests.groupBy("bucket").applyInArrow(add_up, "block long, bucket int, totals binary")
+def _answer_counts(received: pa.Table, told: pa.Table | None) -> pa.Table:
+    _, totals, places = _add_up(received)
+    totals = totals if told is None else gathered(told, "totals").reshape(totals.shape)
+    return answer(received, totals=[totals[own].ravel() for own in places])
 
 
 def _in_small_batches(result: pa.Table) -> pa.Table:

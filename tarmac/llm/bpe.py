@@ -3,13 +3,12 @@
 import json
 import os
 import re
-import unicodedata
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,12 +17,17 @@ from tarmac.llm import arrays, blocks
 from tarmac.llm.frames import id_and_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# How byte-level tokenizers cut a text into words; no merge crosses a cut.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+_BLANKS = [char for char in map(chr, range(0x3001)) if char.isspace() or char == "\u180e"]
+# Marks the bytes in which no white space ends.
+ENDS_VISIBLE = ~np.isin(np.arange(256), [char.encode()[-1] for char in _BLANKS])
 
 _ENCODE_BATCH, _DECODE_BATCH = 20_000, 128
-# Every code point below this one has long been assigned.
-_MAYBE_UNASSIGNED = re.compile("[\u0378-\U0010ffff]")
+# A word ends between two bytes that have a bit in common: a visible one and then ASCII white space, or an
+# ASCII letter or digit and then any other ASCII. A byte-level tokenizer always cuts there, whatever its
+# version of Unicode, so no merge crosses such a place.
+_CLOSES = np.uint8([ENDS_VISIBLE[byte] + 2 * bytes([byte]).isalnum() for byte in range(256)])
+_OPENS = np.uint8([bytes([byte]).isspace() + 2 * (byte < 128 and not chr(byte).isalnum()) for byte in range(256)])
 
 
 class ByteLevelBpe:
@@ -66,11 +70,15 @@ class ByteLevelBpe:
         )
         n_buckets = table.n_buckets
         requests = table.each(
-            words, lambda block: _ask(block, n_buckets), "block long, bucket int, word_bytes binary, word_sizes binary"
+            words,
+            lambda block: _ask(arrays.strings(block["word_bytes"], block["word_sizes"]), n_buckets, block.number),
+            "block long, bucket int, word_bytes binary, word_sizes binary",
         )
-        answers = requests.groupBy("bucket").applyInArrow(
-            lambda received: _encode_words(received, tokenizer.value),
-            "block long, bucket int, ids binary, id_counts binary",
+        protocol = blocks.Protocol(
+            "ids binary, id_counts binary",
+            lambda received: _answer(received, lambda distinct: _encode_words(distinct, tokenizer.value)),
+            lambda received, finer, sender: _ask(_distinct_asked(received)[0], finer, sender),
+            lambda received, _, told: _answer(received, lambda _: _ids_told(told)),
         )
 
         def finish(block: blocks.Block, received: pa.Table) -> pa.Table:
@@ -79,7 +87,7 @@ class ByteLevelBpe:
             return pa.table({"doc_id": block.doc_ids, "token_ids": ids} | decoded)
 
         schema = "doc_id long, token_ids array<int>" + (f", `{decode_as}` string" if decode_as else "")
-        return table.answered(["doc_ids", *words, *layout], answers, finish, schema)
+        return table.answered(["doc_ids", *layout], table.exchange(requests, protocol), finish, schema)
 
     def decode(self, token_ids: str | Column) -> Column:
         """The text of an array of ids, by a map-side join of the ids with the broadcast table of pieces.
@@ -129,63 +137,58 @@ def piece_table(tokenizer: Tokenizer) -> pa.Array:
     return pa.array(pieces, pa.large_binary())
 
 
+def split_words(texts: pa.Array, added: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The words of the texts, which joined are the texts again, and how many each has. No added token is cut."""
+    data, offsets = arrays.utf8(texts)
+    opens = np.zeros(len(data) + 1, bool)
+    opens[1:-1] = _CLOSES[data[:-1]] & _OPENS[data[1:]]
+    for token in map(str.encode, added):
+        search, start = re.compile(re.escape(token)).search, 0
+        while found := search(memoryview(data), start):
+            start = found.start() + 1
+            opens[start : found.end()] = False
+    opens[offsets] = True
+    bounds = np.flatnonzero(opens)
+    return arrays.binaries(data, bounds), np.diff(np.searchsorted(bounds, offsets))
+
+
 def _split(texts: pa.Array, added: list[str]) -> dict[str, np.ndarray]:
-    find_words = regex.compile(WORD_PATTERN).findall
-    cut_at_added = regex.compile(f"({'|'.join(map(regex.escape, added)) or '(?!)'})").split
-    parts, counts = [], []
-    for part in arrays.slices(texts):
-        words = []
-        for text in part.to_pylist():
-            before = len(words)
-            pieces = cut_at_added(text) if any(token in text for token in added) else [text]
-            for place, piece in enumerate(pieces):
-                words += [piece] if place % 2 or _has_unassigned(piece) else find_words(piece)
-            counts.append(len(words) - before)
-        parts.append(pa.array(words, pa.string()))
-    coded = pa.concat_arrays(parts).dictionary_encode()
-    data, offsets = arrays.utf8(coded.dictionary)
-    return {
-        "word_bytes": data,
-        "word_sizes": np.diff(offsets).astype(np.int32),
-        "word_counts": np.array(counts, np.int32),
-        "positions": coded.indices.to_numpy(),
-    }
-
-
-def _has_unassigned(text: str) -> bool:
-    """Libraries disagree on whether such new characters are letters, so the tokenizer splits these texts itself."""
-    return any(unicodedata.category(char) == "Cn" for char in set(_MAYBE_UNASSIGNED.findall(text)))
-
-
-def _word_hashes(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    bounds = arrays.bounds_of(sizes)
-    return arrays.span_hashes(data, arrays.Spans(bounds[:-1], bounds[1:], bounds))
-
-
-def _ask(block: blocks.Block, n_buckets: int) -> pa.Table:
-    data, sizes = block["word_bytes"], block["word_sizes"]
-    hashes = _word_hashes(data, sizes)
-    order = np.argsort(hashes, kind="stable")
-    words = arrays.strings(data, sizes).take(order)
-    return block.messages(
-        blocks.bucket_of(hashes[order], n_buckets),
+    words, counts = split_words(texts, added)
+    distinct, positions = _in_hash_order(words)
+    data, offsets = arrays.utf8(distinct)
+    sizes = np.diff(offsets).astype(np.int32)
+    return {"word_bytes": data, "word_sizes": sizes, "word_counts": counts.astype(np.int32), "positions": positions}
+
+
+def _in_hash_order(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words in the order of their hashes, and the place of each word among them."""
+    coded = words.dictionary_encode()
+    order = np.argsort(arrays.text_hashes(coded.dictionary), kind="stable")
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
+    return coded.dictionary.take(order), place[coded.indices.to_numpy()]
+
+
+def _ask(words: pa.Array, n_buckets: int, sender: int) -> pa.Table:
+    """Ask for the ids of distinct words that are in hash order."""
+    return blocks.messages(
+        sender,
+        blocks.bucket_of(arrays.text_hashes(words), n_buckets),
         word_bytes=lambda part: arrays.utf8(words[part])[0],
-        word_sizes=sizes[order].__getitem__,
+        word_sizes=pc.binary_length(words).to_numpy().astype(np.int32).__getitem__,
     )
 
 
-def _encode_words(received: pa.Table, tokenizer: Tokenizer) -> pa.Table:
-    # Spark already runs a task on every core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+def _distinct_asked(received: pa.Table) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct words of some requests, and the places among them of each request's."""
     sizes = blocks.unpack_all(received["word_sizes"])
-    coded = arrays.strings(blocks.gathered(received, "word_bytes"), np.concatenate(sizes)).dictionary_encode()
-    encoded = []
-    for at in range(0, len(coded.dictionary), _ENCODE_BATCH):
-        words = coded.dictionary.slice(at, _ENCODE_BATCH).to_pylist()
-        ids = [word.ids for word in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        encoded.append(pa.array(ids, pa.list_(pa.int32())))
-    ids, bounds = pa.concat_arrays(encoded), arrays.bounds_of(list(map(len, sizes)))
-    parts = [ids.take(coded.indices[start:stop]) for start, stop in zip(bounds[:-1], bounds[1:], strict=True)]
+    distinct, places = _in_hash_order(arrays.strings(blocks.gathered(received, "word_bytes"), np.concatenate(sizes)))
+    return distinct, np.split(places, np.cumsum(list(map(len, sizes)))[:-1])
+
+
+def _answer(received: pa.Table, ids_of: Callable[[pa.Array], pa.Array]) -> pa.Table:
+    distinct, places = _distinct_asked(received)
+    parts = list(map(ids_of(distinct).take, places))
     return blocks.answer(
         received,
         ids=[part.flatten().to_numpy() for part in parts],
@@ -193,15 +196,27 @@ def _encode_words(received: pa.Table, tokenizer: Tokenizer) -> pa.Table:
     )
 
 
-def _join_ids(block: blocks.Block, answers: pa.Table) -> pa.Array:
-    asked = np.argsort(_word_hashes(block["word_bytes"], block["word_sizes"]), kind="stable")
-    place = np.empty(len(asked), np.int32)
-    place[asked] = np.arange(len(asked))
+def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+    # Spark already runs a task on every core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    encoded = []
+    for at in range(0, len(words), _ENCODE_BATCH):
+        batch = tokenizer.encode_batch_fast(words.slice(at, _ENCODE_BATCH).to_pylist(), add_special_tokens=False)
+        encoded.append(pa.array([word.ids for word in batch], pa.list_(pa.int32())))
+    return pa.concat_arrays(encoded)
+
+
+def _ids_told(answers: pa.Table) -> pa.Array:
     ids = pa.array(blocks.gathered(answers, "ids").astype(np.int32))
-    by_word = pa.ListArray.from_arrays(arrays.bounds_of(blocks.gathered(answers, "id_counts")), ids)
-    by_position = by_word.take(place[block["positions"]])
-    offsets = by_position.offsets.take(arrays.bounds_of(block["word_counts"]))
-    return pa.ListArray.from_arrays(offsets, by_position.values)
+    return pa.ListArray.from_arrays(arrays.bounds_of(blocks.gathered(answers, "id_counts")), ids)
+
+
+def _join_ids(block: blocks.Block, answers: pa.Table) -> pa.Array:
+    by_word, positions = _ids_told(answers), block["positions"]
+    ids = [by_word.take(positions[step]).values for step in arrays.steps(len(positions))]
+    sizes = by_word.value_lengths().to_numpy()[positions]
+    offsets = arrays.totals_before(sizes, arrays.bounds_of(block["word_counts"]))
+    return pa.ListArray.from_arrays(offsets, pa.chunked_array(ids, pa.int32()).combine_chunks())
 
 
 def _decode(ids: pa.Array, pieces: pa.Array) -> pa.Array:
@@ -212,7 +227,10 @@ def _decode(ids: pa.Array, pieces: pa.Array) -> pa.Array:
 def _join_pieces(ids: pa.Array, pieces: pa.Array) -> pa.Array:
     unknown = len(pieces) - 1
     flat = pc.fill_null(ids.flatten(), -1).to_numpy()
-    data, offsets = arrays.utf8(pieces.take(np.where((flat >= 0) & (flat < unknown), flat, unknown)))
-    ends = offsets[arrays.bounds_of(pc.fill_null(ids.value_lengths(), 0).to_numpy())].tolist()
+    flat, data = np.where((flat >= 0) & (flat < unknown), flat, unknown), bytearray()
+    for step in arrays.steps(len(flat)):
+        data += arrays.utf8(pieces.take(flat[step]))[0].data
+    sizes = pc.binary_length(pieces).to_numpy().astype(np.int32)[flat]
+    ends = arrays.totals_before(sizes, arrays.bounds_of(pc.fill_null(ids.value_lengths(), 0).to_numpy())).tolist()
     view = memoryview(data)
     return pa.array([str(view[a:b], "utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())

@@ -1,65 +1,62 @@
 """Finding benchmark passages in training text with spaced seeds, so that a changed word hides nothing.
 
-A seed is the hash of a few words under a mask that ignores the others. Benchmark and training seeds are
-joined, and the words around each hit are then compared position by position.
+Benchmark and training seeds are joined, and the words around each hit are then compared position by position.
+
+Many items may share a passage, such as their instructions, that many documents hold too. To keep that from
+multiplying, a hit is joined to each distinct context only once, for the whole set of items that have it. Where
+one seed has many contexts, both sides refine it into longer seeds that only true overlaps share.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm import arrays
+from tarmac.llm import spaced_seeds
 from tarmac.llm.frames import id_and_text, join_on_content, without_ids
+from tarmac.llm.spaced_seeds import CROWDED, SEED_COLUMNS, SeedFilter, SeedScheme
+from tarmac.operators.lookup import Lookup
 from tarmac.workspace import materialise
 
-# The bit filter that spares most training seeds the shuffle has at most 2 ** this many bits (16 MB).
+# The bit filter that spares most training seeds the join has at most 2 ** this many bits (16 MB).
 MAX_FILTER_BITS = 27
-
-_IN_WORD = np.array([chr(byte).isalnum() or byte > 127 for byte in range(256)])
-_SEED_COLUMNS = "id long, position long, seed long, context array<int>"
+# A seed with more distinct contexts than this is refined.
+MAX_CONTEXTS = 64
 
 
-@dataclass(frozen=True)
-class SeedScheme:
-    """An overlap is `window` aligned words of which at most `substitutions` differ.
+class Overlaps(NamedTuple):
+    """`by_set` is (doc_id, item_set, set_size, first_word, end_word) for each document and set of items it overlaps.
 
-    In a mask, `#` is a word that is hashed and `-` one that is ignored. The masks must be lossless: wherever
-    the substitutions fall in a window, some mask has to fit between them.
+    `members` lists each such set as (item_set, item_id). Sets may have items in common. A range of words, end
+    exclusive, encloses all the overlaps that its row stands for.
     """
 
-    masks: tuple[str, ...] = ("####--##", "##-#-###")
-    window: int = 13
-    substitutions: int = 2
-
-    def __post_init__(self) -> None:
-        if any(len(mask) != self.span for mask in self.masks):
-            raise ValueError("the masks must be of one length")
-        if len(self.context) > 62:
-            raise ValueError("twice the window, less a mask, must be at most 62 words")
-        placings = [
-            {shift + at for at in hashed} for hashed in self.hashed for shift in range(self.window - self.span + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placing.isdisjoint(changed) for placing in placings):
-                raise ValueError(f"the masks miss a window whose words {changed} are changed")
-
-    @property
-    def span(self) -> int:
-        return len(self.masks[0])
-
-    @property
-    def hashed(self) -> list[list[int]]:
-        return [[at for at, mark in enumerate(mask) if mark == "#"] for mask in self.masks]
-
-    @property
-    def context(self) -> range:
-        """The positions, counted from a seed's first word, of all windows that hold the seed."""
-        return range(self.span - self.window, self.window)
+    by_set: DataFrame
+    members: DataFrame
+
+    def item_counts(self) -> DataFrame:
+        """(doc_id, n_items) for each document that overlaps any, without listing its items.
+
+        A document's sets are taken from the largest down, and each adds the items that none before it had.
+        That number is worked out once for all documents whose sets agree up to there.
+        """
+        in_turn = Window.partitionBy("doc").orderBy(F.desc("set_size"), "item_set")
+        turns = self.by_set.withColumn("doc", F.xxhash64("doc_id"))
+        turns = turns.withColumns({"turn": F.row_number().over(in_turn), "so_far": F.bit_xor("item_set").over(in_turn)})
+        members = materialise(self.members.select("item_set", F.xxhash64("item_id").alias("item")))
+        example = F.min(F.struct("doc", F.col("turn").alias("own_turn"), "item_set")).alias("example")
+        examples = turns.where(F.col("turn") > 1).groupBy("so_far").agg(example).select("so_far", "example.*")
+        elsewhere = examples.join(members, "item_set").drop("item_set").join(members, "item")
+        earlier = elsewhere.join(turns.drop("so_far"), ["doc", "item_set"]).where(F.col("turn") < F.col("own_turn"))
+        known = earlier.groupBy("so_far").agg(F.count_distinct("item").alias("known"))
+        added = F.col("set_size") - F.coalesce("known", F.lit(0))
+        return turns.join(known, "so_far", "left").groupBy("doc_id").agg(F.sum(added).alias("n_items"))
+
+    def by_item(self) -> DataFrame:
+        """(doc_id, item_id, first_word, end_word), for audits. Unlike the rest, it can be documents times items."""
+        pairs = join_on_content(self.by_set, self.members, "item_set").groupBy("doc_id", "item_id")
+        return pairs.agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"))
 
 
 def find_overlaps(
@@ -68,25 +65,32 @@ def find_overlaps(
     scheme: SeedScheme | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
-) -> DataFrame:
-    """(doc_id, item_id, first_word, end_word) for each document and benchmark item (item_id, text) that overlap.
-
-    Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case, so punctuation and
-    spacing do not matter. The range of words, end exclusive, encloses all their overlaps in the document.
-    An item shorter than the window must occur whole and unchanged; one shorter than a mask, or null, is too
-    little evidence and matches nothing. Rows that share an id, or that all lack one, are reported together.
-    Texts are searched whole, a null one holds nothing, other columns are ignored, and if either table is
-    empty there is no overlap.
+) -> Overlaps:
+    """Which documents overlap which items of a benchmark of (item_id, text), as the scheme defines it.
+
+    Words are runs of letters, digits and combining marks of any script, and each kana or Han character is one.
+    Case, compatibility forms, invisible characters, punctuation and spacing do not matter. Every item with a
+    word is searched for, however short, so leave trivial ones out of the benchmark. Rows that share an id, or
+    that all lack one, are reported together. Texts are searched whole, a null one holds nothing, other columns
+    are ignored, and if either table is empty there is no overlap.
     """
     scheme = scheme or SeedScheme()
-    items = id_and_text(benchmark, "item_id", "text", "id").mapInArrow(_seeder(scheme, None), _SEED_COLUMNS)
-    items = materialise(items.select(F.col("id").alias("item_id"), "seed", F.col("context").alias("theirs")).distinct())
-    hits = id_and_text(docs, id_col, text_col, "id").mapInArrow(_seeder(scheme, _seed_filter(items)), _SEED_COLUMNS)
-    checked = _with_overlap(join_on_content(hits, items, "seed"), scheme)
-    overlaps = checked.groupBy(F.col("id").alias("doc_id"), "item_id").agg(
+    items, crowded = _item_seeds(benchmark, scheme)
+    item_set = F.xxhash64(F.bit_xor(F.xxhash64("item_id"))).alias("item_set")
+    known = materialise(items.groupBy("seed", "window", "theirs").agg(item_set, F.count("*").alias("set_size")))
+    n_seeds, windows = known.agg(F.count("*"), F.collect_set("window")).first()
+    marked = crowded.select(F.explode(F.array("seed", F.col("seed").bitwiseXOR(CROWDED))))
+    passing = _seed_filter(known.select("seed").union(marked), n_seeds)
+
+    texts = id_and_text(docs, id_col, text_col, "id")
+    hits = texts.mapInArrow(lambda rows: spaced_seeds.document_seeds(rows, scheme, windows, passing), SEED_COLUMNS)
+    checked = _with_overlap(join_on_content(hits, known.drop("window"), "seed"), scheme)
+    by_set = checked.groupBy(F.col("id").alias("doc_id"), "item_set", "set_size").agg(
         F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word")
     )
-    return overlaps.where(F.col("first_word").isNotNull())
+    one_of_each = known.groupBy("item_set").agg(F.min(F.struct("seed", "theirs")).alias("key"))
+    members = items.join(one_of_each.select("item_set", "key.*"), ["seed", "theirs"]).select("item_set", "item_id")
+    return Overlaps(materialise(by_set.where(F.col("first_word").isNotNull())), members)
 
 
 def drop_contaminated(
@@ -100,25 +104,40 @@ def drop_contaminated(
 
     Rows that share an id go together. A row without an id is judged by its own text.
     """
-    leaked = materialise(find_overlaps(docs, benchmark, scheme, id_col, text_col).select("doc_id").distinct())
-    clean = without_ids(docs, leaked, id_col)
+    leaked = find_overlaps(docs, benchmark, scheme, id_col, text_col).by_set.select("doc_id")
+    clean = without_ids(docs, leaked.distinct(), id_col)
     if leaked.where(F.col("doc_id").isNull()).isEmpty():
         return clean
     by_text = F.xxhash64(F.col(text_col))
     unnamed = docs.where(F.col(id_col).isNull()).select(by_text.alias("doc_id"), F.col(text_col).alias("text"))
-    found = find_overlaps(unnamed, benchmark, scheme).select("doc_id")
+    found = find_overlaps(unnamed, benchmark, scheme).by_set.select("doc_id")
     return clean.join(found, clean[id_col].isNull() & (F.xxhash64(clean[text_col]) == found["doc_id"]), "left_anti")
 
 
-def _seed_filter(items: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A Bloom filter of the benchmark's seeds. However full it gets, it only passes more seeds on to the join."""
-    bits = min(MAX_FILTER_BITS, max(16, (256 * items.count()).bit_length()))
+def _item_seeds(benchmark: DataFrame, scheme: SeedScheme) -> tuple[DataFrame, DataFrame]:
+    """The distinct (item_id, seed, window, theirs), and the crowded seeds for which refined ones stand there."""
+    texts = id_and_text(benchmark, "item_id", "text", "id")
+    seeds = materialise(texts.mapInArrow(lambda rows: spaced_seeds.item_seeds(rows, scheme), SEED_COLUMNS))
+    contexts = seeds.groupBy("seed").agg(F.count_distinct("context").alias("contexts"))
+    crowded = materialise(contexts.where(F.col("contexts") > MAX_CONTEXTS).select("seed"))
+    if not crowded.isEmpty():
+        lookup = Lookup.measured(crowded)
+        coarse = lookup.attach(seeds, ["seed"], "left_semi")
+        refined = coarse.mapInArrow(lambda rows: spaced_seeds.refine_item_seeds(rows, scheme), SEED_COLUMNS)
+        seeds = lookup.attach(seeds, ["seed"], "left_anti").unionByName(materialise(refined))
+    items = seeds.select(F.col("id").alias("item_id"), "seed", "window", F.col("context").alias("theirs"))
+    return items.distinct(), crowded
+
+
+def _seed_filter(seeds: DataFrame, n_seeds: int) -> SeedFilter:
+    """A Bloom filter of the seeds. However full it gets, it only passes more seeds on to the join."""
+    bits = min(MAX_FILTER_BITS, max(16, (256 * n_seeds).bit_length()))
     places = F.array(F.shiftrightunsigned("seed", 64 - bits), F.col("seed").bitwiseAND((1 << bits) - 1))
-    marks = items.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
+    marks = seeds.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
     marks = marks.agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits")).toArrow()
     words = np.zeros(1 << bits - 6, "<i8")
     words[marks["word"].to_numpy()] = marks["bits"].to_numpy()
-    table = items.sparkSession.sparkContext.broadcast(words.view(np.uint8))
+    table = seeds.sparkSession.sparkContext.broadcast(words.view(np.uint8))
 
     def is_set(places: np.ndarray) -> np.ndarray:
         return (table.value[(places >> 3).view(np.int64)] >> (places.astype(np.uint8) & 7) & 1).view(bool)
@@ -130,65 +149,22 @@ def _seed_filter(items: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return passing
 
 
-def _seeder(scheme: SeedScheme, passing: Callable | None) -> Callable:
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for texts in arrays.slices(batch["text"], arrays.SLICE_BYTES // 4):
-                yield from _seeds(batch["id"].slice(done, len(texts)), texts, scheme, passing)
-                done += len(texts)
-
-    return seeds
-
-
-def _seeds(ids: pa.Array, texts: pa.Array, scheme: SeedScheme, passing: Callable | None) -> Iterator[pa.RecordBatch]:
-    """Seeds with their context: a 32-bit hash of each word around them, or 0 beyond the ends of the text."""
-    data, offsets = arrays.utf8(texts)
-    words = arrays.runs(_IN_WORD[data], offsets)
-    hashes = arrays.span_hashes(arrays.lower_ascii(data), words)
-    count = max(len(hashes) - scheme.span + 1, 0)
-    for number, hashed in enumerate(scheme.hashed, 1):
-        seeds = np.full(count, number, np.uint64)
-        for at in hashed:
-            seeds *= arrays.BASE
-            seeds += hashes[at : at + count]
-        starts = passing(seeds) if passing else np.arange(count)
-        owners = np.searchsorted(words.bounds, starts, "right") - 1
-        inside = starts + scheme.span <= words.bounds[owners + 1]
-        starts, owners = starts[inside], owners[inside]
-        if len(starts):
-            around = starts[:, None] + np.array(scheme.context)
-            present = (around >= words.bounds[owners, None]) & (around < words.bounds[owners + 1, None])
-            context = ((hashes.take(around, mode="clip") >> 32).astype(np.int32) | 1) * present
-            contexts = pa.ListArray.from_arrays(np.arange(0, context.size + 1, context.shape[1]), context.ravel())
-            columns = [ids.take(owners), starts - words.bounds[owners], seeds[starts].view(np.int64), contexts]
-            yield pa.record_batch(columns, names=["id", "position", "seed", "context"])
-
-
 def _with_overlap(pairs: DataFrame, scheme: SeedScheme) -> DataFrame:
     """Add where the overlaps around each hit begin and end, as `first_word` and `end_word`; null if there are none.
 
     The two contexts are compared into bit masks with a bit per word, of which each window is a slice.
     """
 
-    def bits(test: Callable[[Column, Column], Column]) -> Column:
-        places = range(len(scheme.context))
-        return sum(test(F.col("context")[at], F.col("theirs")[at]).cast("long") * (1 << at) for at in places)
-
-    masks = {
-        "differs": bits(lambda ours, theirs: ours != theirs),
-        "absent": bits(lambda ours, theirs: (ours == 0) | (theirs == 0)),
-        "in_item": bits(lambda _, theirs: theirs != 0),
-    }
-    differs, absent, in_item = map(F.col, masks)
-    whole_short_item = (F.bit_count(in_item) < scheme.window) & (differs.bitwiseAND(in_item) == 0)
-    item_start = F.bit_count(in_item.bitwiseAND(-in_item) - 1)
-    overlaps = [(whole_short_item, item_start, item_start + F.bit_count(in_item))]
-    for shift in range(len(scheme.context) - scheme.window + 1):
-        window = (1 << scheme.window) - 1 << shift
-        close = (F.bit_count(differs.bitwiseAND(window)) <= scheme.substitutions) & (absent.bitwiseAND(window) == 0)
-        overlaps.append((close, shift, shift + scheme.window))
+    def bits(test: str) -> Column:
+        return F.expr(" + ".join(f"if({test.format(at=at)}, {1 << at}L, 0L)" for at in range(len(scheme.context))))
+
+    masks = {"differs": bits("context[{at}] != theirs[{at}]"), "absent": bits("context[{at}] = 0 OR theirs[{at}] = 0")}
+    shifts = []
+    for shift in range(1 - scheme.context.start):
+        window = F.expr(f"shiftleft(shiftleft(1L, window) - 1, {shift})")
+        differing, absent = (F.bit_count(F.col(name).bitwiseAND(window)) for name in masks)
+        is_close = differing * scheme.window <= F.col("window") * scheme.substitutions
+        shifts.append(F.when(is_close & (absent == 0), shift))
     origin = F.col("position") + scheme.context.start
-    first = origin + F.least(*(F.when(found, start) for found, start, _ in overlaps))
-    end = origin + F.greatest(*(F.when(found, stop) for found, _, stop in overlaps))
+    first, end = origin + F.array_min(F.array(*shifts)), origin + F.array_max(F.array(*shifts)) + F.col("window")
     return pairs.withColumns(masks).withColumns({"first_word": first, "end_word": end})

@@ -94,7 +94,7 @@ def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it holds a passage of the benchmark, and of how many items."""
     docs = read(spark, data_dir, "documents")
     overlaps = decontamination.find_overlaps(docs, read(spark, data_dir, "benchmark"))
-    leaks = materialise(overlaps.groupBy(F.col("doc_id").alias("leaked_id")).count())
+    leaks = materialise(overlaps.item_counts().toDF("leaked_id", "count"))
     flagged = docs.select("doc_id").join(broadcast_if_small(leaks), F.expr("doc_id <=> leaked_id"), "left")
     n_items = F.coalesce("count", F.lit(0))
     return flagged.select("doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"))

@@ -2,12 +2,13 @@
 
 Only connectivity is wanted, so members that are already joined are never compared, and a group of n
 copies costs n comparisons and n links. A large group is cut into cells that share a few hub members.
-Whatever the hubs join is settled in that one pass; only the remaining members are then compared, tile by
-tile, with the whole group. No pair that could change a component is left out.
+Whatever the hubs join is settled in that one pass. If the remaining members fit one cell, they are compared
+with the whole group, tile by tile. If there are more, the group is first split into finer ones, between
+which no pair can match. No pair that could change a component is left out.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,10 @@ from tarmac.llm.components import connected_components
 from tarmac.llm.frames import join_on_content, shuffle_partitions
 from tarmac.workspace import cached
 
-# Given a table of members, a test of which of the rows `others` match the row `member`.
-Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
+# Given a table of members, a test of which of the rows `others` match the row `member`, all within the rows `cell`.
+Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray, range], np.ndarray]]
+# Given members, those that may match another, under a `group` that all their matches share.
+Splitter = Callable[[DataFrame], DataFrame]
 
 CELL_MEMBERS = 2_048
 CELL_BYTES = 32 << 20
@@ -28,29 +31,69 @@ CELL_BYTES = 32 << 20
 _HUBS = 8
 
 
-def matching_components(members: DataFrame, matcher: Matcher, cell_members: int = CELL_MEMBERS) -> DataFrame:
+def matching_components(
+    members: DataFrame, matcher: Matcher, splitter: Splitter, cell_members: int = CELL_MEMBERS
+) -> DataFrame:
     """The `connected_components` of all matching pairs within the groups.
 
     `members` has `group`, `doc_id` and the binary columns that the matcher reads. The tables on the way are
     only cached; each follows from the members alone, so what a lost executor held is computed again.
     """
-    payload = [name for name in members.columns if name not in ("group", "doc_id")]
-    with ExitStack() as stack:
+    with _caching() as keep:
+        return connected_components(_links(members, matcher, splitter, cell_members, keep))
+
+
+def possible_components(members: DataFrame, matcher: Matcher, cell_members: int = CELL_MEMBERS) -> DataFrame:
+    """(doc_id, group), such that any two members that match within a group of theirs now share one.
+
+    This is for a first sieve. A group too large for one cell is taken as connected without comparing its
+    members, so the work is linear in the members. Those that are connected with no other are left out.
+    """
+    with _caching() as keep:
+        placed = _placed(members, cell_members, keep)[0]
+        links = _link_cells(_cells_with_hubs(placed.where(F.col("cells") == 1), _payload(members)), matcher)
+        assumed = placed.where(F.col("cells") > 1).select("doc_id", "least_id")
+        joined = connected_components(links.select("doc_id", "label").union(assumed))
+    return joined.union(joined.select("root", "root").distinct()).toDF("doc_id", "group")
 
-        def keep(rows: DataFrame) -> DataFrame:
-            return stack.enter_context(cached(rows))
 
-        weight = F.sum(sum(map(F.length, payload))).alias("bytes")
-        sizes = keep(members).groupBy("group").agg(F.count("*").alias("size"), weight)
-        cells = F.ceil(F.greatest(F.col("size") / cell_members, F.col("bytes") / CELL_BYTES))
-        large = keep(sizes.select("group", "size", cells.alias("cells")).where(F.col("cells") > 1))
-        placed = join_on_content(members, large, "group", "left").fillna({"size": 0, "cells": 1})
-        placed = placed.withColumn("cell", _lane("cells", "cell"))
-        links = _link_cells(_cells_with_hubs(placed, payload), matcher)
-        if large.count():
-            tiles = _tiles(placed.where(F.col("cells") > 1), keep(links), payload, keep)
-            links = links.union(_link_cells(tiles, matcher))
-        return connected_components(links.select("doc_id", "label"))
+@contextmanager
+def _caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    with ExitStack() as stack:
+        yield lambda rows: stack.enter_context(cached(rows))
+
+
+def _payload(members: DataFrame) -> list[str]:
+    return [name for name in members.columns if name not in ("group", "doc_id")]
+
+
+def _placed(members: DataFrame, cell_members: int, keep: Callable) -> tuple[DataFrame, DataFrame]:
+    """The members with their `cell` and their group's number of `cells`, and the groups that have several."""
+    weight = F.sum(sum(map(F.length, _payload(members)))).alias("bytes")
+    sizes = keep(members).groupBy("group").agg(F.count("*").alias("size"), F.min("doc_id").alias("least_id"), weight)
+    cells = F.ceil(F.greatest(F.col("size") / cell_members, F.col("bytes") / CELL_BYTES))
+    large = keep(sizes.select("group", "size", "least_id", cells.alias("cells")).where(F.col("cells") > 1))
+    placed = join_on_content(members, large, "group", "left").fillna({"size": 0, "cells": 1})
+    return placed.withColumn("cell", _lane("cells", "cell")), large
+
+
+def _links(
+    members: DataFrame, matcher: Matcher, splitter: Splitter | None, cell_members: int, keep: Callable
+) -> DataFrame:
+    payload, (placed, large) = _payload(members), _placed(members, cell_members, keep)
+    links = _link_cells(_cells_with_hubs(placed, payload), matcher)
+    if not large.count():
+        return links.drop("group")
+    labelled, unsettled = _unsettled(placed.where(F.col("cells") > 1), keep(links), keep)
+    links, is_crowded = links.drop("group"), (F.col("strips") > 1) & F.lit(splitter is not None)
+    crowded, others = unsettled.agg(F.count_if(is_crowded), F.count_if(~is_crowded)).first()
+    if others:
+        tiles = _tiles(join_on_content(labelled, unsettled.where(~is_crowded), "group"), payload)
+        links = links.union(_link_cells(tiles, matcher).drop("group"))
+    if crowded:
+        coarse = join_on_content(members, unsettled.where(is_crowded).select("group"), "group")
+        links = links.union(_links(splitter(coarse), matcher, None, cell_members, keep))
+    return links
 
 
 def _cells_with_hubs(placed: DataFrame, payload: list[str]) -> DataFrame:
@@ -74,15 +117,22 @@ def _below(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
-def _tiles(placed: DataFrame, links: DataFrame, payload: list[str], keep: Callable) -> DataFrame:
-    """Each strip of the members outside a group's largest class, together with each cell of the group."""
+def _unsettled(placed: DataFrame, links: DataFrame, keep: Callable) -> tuple[DataFrame, DataFrame]:
+    """The members with the `label` of their class, and the groups that have several classes.
+
+    Each such group has the label of its `main` class, and the number of cell-sized `strips` of the other members.
+    """
     labels = links.groupBy("group", "doc_id").agg(F.min("label").alias("label"))
     labelled = keep(placed.join(labels, ["group", "doc_id"], "left").withColumn("label", F.coalesce("label", "doc_id")))
     classes = labelled.groupBy("group", "size", "cells", "label").count()
     largest = classes.groupBy("group", "size", "cells").agg(F.max(F.struct("count", "label")).alias("main"))
     strips = F.ceil(F.col("cells") * (F.col("size") - F.col("main.count")) / F.col("size"))
     split = largest.select("group", F.col("main.label").alias("main"), strips.alias("strips"))
-    labelled = join_on_content(labelled, keep(split.where(F.col("strips") > 0)), "group")
+    return labelled, keep(split.where(F.col("strips") > 0))
+
+
+def _tiles(labelled: DataFrame, payload: list[str]) -> DataFrame:
+    """Each strip of the members outside a group's largest class, together with each cell of the group."""
 
     def tiled(rows: DataFrame, turn: int, tiles: Column) -> DataFrame:
         placing = F.lit(turn).alias("turn"), F.explode(tiles).alias("cell")
@@ -116,14 +166,14 @@ def _link_cells(rows: DataFrame, matcher: Matcher) -> DataFrame:
 
 def _classes(labels: np.ndarray, turns: np.ndarray, start: int, test: Callable) -> np.ndarray:
     """For each member of a cell, the first member that it ends up joined with."""
-    first_with: dict[int, int] = {}
+    cell, first_with = range(start, start + len(labels)), {}
     leader = np.array([first_with.setdefault(label, at) for at, label in enumerate(labels.tolist())])
     for member in range(min(np.count_nonzero(turns < 2), len(labels) - 1)):
         others = member + 1 + (leader[member + 1 :] != leader[member]).nonzero()[0]
         if not len(others):
             if not leader.any():
                 break
-        elif len(matched := leader[others[test(start + member, start + others)]]):
+        elif len(matched := leader[others[test(start + member, start + others, cell)]]):
             merging = np.zeros(len(leader), bool)
             merging[matched] = merging[leader[member]] = True
             leader[merging[leader]] = merging.argmax()

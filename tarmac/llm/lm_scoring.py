@@ -3,6 +3,7 @@
 After Moore and Lewis, "Intelligent Selection of Language Model Training Data" (2010).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -74,20 +75,20 @@ def score_documents(
 
     def ask_words(block: blocks.Block) -> pa.Table:
         words = block["words"]
-        return block.count_requests(words, _counts(block, block["positions"], len(words)), n_buckets)
+        return blocks.count_requests(block.number, words, _counts(block, block["positions"], len(words)), n_buckets)
 
     def ask_bigrams(block: blocks.Block, answers: pa.Table) -> pa.Table:
         bigrams, index = _bigrams(block, _known(block, _totals(answers), settings))
-        return block.count_requests(bigrams, _counts(block, index, len(bigrams)), n_buckets)
+        return blocks.count_requests(block.number, bigrams, _counts(block, index, len(bigrams)), n_buckets)
 
     def ask_copies(block: blocks.Block) -> pa.Table:
         texts, index = np.unique(block["text_hashes"], return_inverse=True)
-        return block.count_requests(texts, _tally(index, block["in_target"], len(texts)), n_buckets)
+        return blocks.count_requests(block.number, texts, _tally(index, block["in_target"], len(texts)), n_buckets)
 
-    words = materialise(blocks.total_counts(table.each(_COLUMNS, ask_words, blocks.COUNT_REQUESTS)))
+    words = materialise(table.total_counts(table.each(_COLUMNS, ask_words, blocks.COUNT_REQUESTS)))
     corpus = _summarise(table, words, settings)
-    bigrams = blocks.total_counts(table.answered(_COLUMNS, words, ask_bigrams, blocks.COUNT_REQUESTS))
-    copies = blocks.total_counts(table.each(["text_hashes", "in_target"], ask_copies, blocks.COUNT_REQUESTS))
+    bigrams = table.total_counts(table.answered(_COLUMNS, words, ask_bigrams, blocks.COUNT_REQUESTS))
+    copies = table.total_counts(table.each(["text_hashes", "in_target"], ask_copies, blocks.COUNT_REQUESTS))
     parts = zip(_SUBJECTS, (words, bigrams, copies), strict=True)
     answers = reduce(DataFrame.unionByName, (totals.withColumn("of", F.lit(subject)) for subject, totals in parts))
     columns = ["doc_ids", "text_hashes", *_COLUMNS]
@@ -95,29 +96,34 @@ def score_documents(
 
 
 def _tokenise(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-    tokens, counts, text_hashes = [], [], []
-    for texts in arrays.slices(rows["text"]):
-        data, offsets = arrays.utf8(texts)
-        words = arrays.split_words(data, offsets)
-        tokens.append(np.insert(arrays.span_hashes(arrays.lower_ascii(data), words), words.bounds[1:], _END))
-        counts.append(np.diff(words.bounds) + 1)
-        text_hashes.append(_sequence_hashes(tokens[-1], counts[-1]))
-    coded = pa.array(np.concatenate(tokens)).dictionary_encode()
-    distinct, place = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    counts, text_hashes = [], []
+
+    def token_parts() -> Iterator[np.ndarray]:
+        for texts in arrays.slices(rows["text"]):
+            bounds, tokens = arrays.word_hashes(texts)
+            tokens = np.insert(tokens, bounds[1:], _END)
+            counts.append(np.diff(bounds) + 1)
+            text_hashes.append(_sequence_hashes(tokens, arrays.bounds_of(counts[-1])))
+            yield from (tokens[step] for step in arrays.steps(len(tokens)))
+
+    words, positions = arrays.numbered(token_parts())
     return {
-        "words": distinct,
-        "positions": place.astype(np.int32)[coded.indices.to_numpy()],
+        "words": words,
+        "positions": positions,
         "token_counts": np.concatenate(counts),
         "in_target": rows["in_target"].to_numpy(zero_copy_only=False),
         "text_hashes": np.concatenate(text_hashes),
     }
 
 
-def _sequence_hashes(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A hash of each text's tokens in their order. No text is without a token."""
-    starts = arrays.bounds_of(counts)[:-1]
-    places = (np.arange(len(tokens)) - np.repeat(starts, counts)).astype(np.uint64)
-    return np.add.reduceat(arrays.mix(tokens + places * arrays.BASE), starts)
+def _sequence_hashes(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each text's tokens in their order."""
+    hashes = np.zeros(len(bounds) - 1, np.uint64)
+    for step in arrays.steps(len(tokens)):
+        texts = arrays.owners_of(bounds.clip(step.start, step.stop))
+        places = (np.arange(step.start, step.stop) - bounds[texts]).astype(np.uint64)
+        np.add.at(hashes, texts, arrays.mix(tokens[step] + places * arrays.BASE))
+    return hashes
 
 
 def _counts(block: blocks.Block, index: np.ndarray, size: int) -> np.ndarray:
@@ -126,8 +132,11 @@ def _counts(block: blocks.Block, index: np.ndarray, size: int) -> np.ndarray:
 
 
 def _tally(index: np.ndarray, targeted: np.ndarray, size: int) -> np.ndarray:
-    columns = np.bincount(index[targeted], minlength=size), np.bincount(index, minlength=size)
-    return np.stack(columns, axis=1, dtype=np.int32)
+    columns = np.zeros((2, size), np.int32)
+    for step in arrays.steps(len(index)):
+        np.add.at(columns[0], index[step][targeted[step]], np.int32(1))
+        np.add.at(columns[1], index[step], np.int32(1))
+    return columns.T
 
 
 def _totals(answers: pa.Table) -> np.ndarray:
@@ -140,8 +149,9 @@ def _known(block: blocks.Block, word_totals: np.ndarray, settings: ModelSettings
 
 def _bigrams(block: blocks.Block, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The block's distinct bigrams in ascending order, and the one that ends at each token."""
-    tokens = np.where(known, block["words"], _UNKNOWN)[block["positions"]]
-    return np.unique(arrays.mix(np.roll(tokens, 1) * arrays.BASE + tokens), return_inverse=True)
+    tokens, positions = np.where(known, block["words"], _UNKNOWN), block["positions"]
+    before, steps = np.roll(positions, 1), arrays.steps(len(positions))
+    return arrays.numbered(arrays.mix(tokens[before[step]] * arrays.BASE + tokens[positions[step]]) for step in steps)
 
 
 def _summarise(table: blocks.BlockTable, word_totals: DataFrame, settings: ModelSettings) -> _Corpus:
@@ -162,17 +172,18 @@ def _score(block: blocks.Block, answers: pa.Table, corpus: _Corpus, settings: Mo
     copies = text_totals[np.unique(block["text_hashes"], return_inverse=True)[1]]
     known = _known(block, word_totals, settings)
     positions, sizes, in_target = block["positions"], block["token_counts"], block["in_target"]
-    bigram_index, starts = _bigrams(block, known)[1], arrays.bounds_of(sizes)[:-1]
-    losses = []
-    for model in range(2):
-        own = np.repeat(copies[:, model].astype(float), sizes)
-        seen = np.where(known, word_totals[:, model], corpus.unknown[model])[positions] - own
-        unigram = (seen + 1) / (corpus.tokens[model] - own + corpus.vocabulary)
-        # A text's first token follows its own end mark, whose count is that of the texts.
-        context = np.roll(seen, 1)
-        context[starts] = seen[starts + sizes - 1]
-        bigram = np.divide(bigram_totals[bigram_index, model] - own, context, out=unigram.copy(), where=context > 0)
-        bits = -np.log2(settings.bigram_weight * bigram + (1 - settings.bigram_weight) * unigram)
-        losses.append(np.add.reduceat(bits, starts) / sizes)
+    bigram_index, bounds = _bigrams(block, known)[1], arrays.bounds_of(sizes)
+    # Every text ends in the same mark, so the token before a text's first is that mark too.
+    before, losses = np.roll(positions, 1), np.zeros((2, len(sizes)))
+    for model, loss in enumerate(losses):
+        counts = np.where(known, word_totals[:, model], corpus.unknown[model])
+        for step in arrays.steps(len(positions)):
+            texts = arrays.owners_of(bounds.clip(step.start, step.stop))
+            own = copies[texts, model].astype(float)
+            unigram = (counts[positions[step]] - own + 1) / (corpus.tokens[model] - own + corpus.vocabulary)
+            pairs, context = bigram_totals[bigram_index[step], model] - own, counts[before[step]] - own
+            bigram = np.divide(pairs, context, out=unigram.copy(), where=context > 0)
+            bits = -np.log2(settings.bigram_weight * bigram + (1 - settings.bigram_weight) * unigram)
+            loss += np.bincount(texts, bits, len(sizes)) / sizes
     names = [column.split()[0] for column in SCORE_COLUMNS.split(",")]
     return pa.table([block.doc_ids, sizes, in_target, *losses, losses[0] - losses[1]], names=names)

@@ -8,23 +8,28 @@ for every posting list they share. Pairs with enough collisions are found by pre
    coordinates must share one of their k - min_collisions + 1 shortest lists: their prefix.
 2. Only prefix lists are merged. The long lists, which shared boilerplate fills, are skipped, and their
    collisions are counted by probing the two signatures.
-3. Documents that collisions connect form a cluster, inside which links are confirmed on the full sets.
+3. Documents that collisions connect form a cluster, inside which links are confirmed on the full sets. Texts
+   of one template all collide without being near copies; `set_filters` spares comparing them pair by pair.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm import arrays, blocks, linking
+from tarmac.llm import arrays, blocks, linking, set_filters
 from tarmac.llm.frames import broadcast_if_small, id_and_text, without_ids
 from tarmac.workspace import materialise
 
+# The members of a cell are indexed once this many have had their turn and left at least as many unjoined.
+_TURNS_BEFORE_INDEX = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -39,6 +44,10 @@ class Similarity:
     coordinates: int = 128
     miss_chance: float = 1e-6
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(str(self.threshold)).limit_denominator(10**6)
+
     @property
     def min_collisions(self) -> int:
         k, p, below = self.coordinates, self.threshold, 0.0
@@ -71,13 +80,14 @@ def find_near_duplicates(
     clusters = _collision_clusters(table, similarity, cell_members)
     suspects = texts.join(broadcast_if_small(clusters), "doc_id")
     members = suspects.mapInArrow(_with_sets(similarity), "group long, doc_id long, marks binary, set binary")
-    components = linking.matching_components(members, _set_matcher(similarity), cell_members).toDF("doc_id", "root")
+    splitter = partial(set_filters.split_groups, threshold=similarity.exact_threshold, cell_members=cell_members)
+    components = linking.matching_components(members, _set_matcher(similarity), splitter, cell_members)
     sizes = table.each(
         ["doc_ids", "sizes"],
         lambda block: pa.table({"doc_id": block.doc_ids, "n_shingles": block["sizes"]}),
         "doc_id long, n_shingles long",
     )
-    return sizes.join(broadcast_if_small(components), "doc_id", "left").select(
+    return sizes.join(broadcast_if_small(components.toDF("doc_id", "root")), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), F.col("root").isNull().alias("kept")
     )
 
@@ -103,11 +113,11 @@ def drop_near_duplicates(
 
 
 def _collision_clusters(table: blocks.BlockTable, similarity: Similarity, cell_members: int) -> DataFrame:
-    """(doc_id, group) for the documents that have enough collisions with another, grouped by connection."""
+    """(doc_id, group) for the documents that may have enough collisions with another, grouped by connection."""
     n_buckets, k, needed = table.n_buckets, similarity.coordinates, similarity.min_collisions
 
     def ask_lengths(block: blocks.Block) -> pa.Table:
-        return block.count_requests(*np.unique(block["postings"], return_counts=True), n_buckets)
+        return blocks.count_requests(block.number, *np.unique(block["postings"], return_counts=True), n_buckets)
 
     def prefix_postings(block: blocks.Block, answers: pa.Table) -> pa.Table:
         postings = block["postings"].reshape(-1, k + 1)
@@ -125,28 +135,29 @@ def _collision_clusters(table: blocks.BlockTable, similarity: Similarity, cell_m
 
     def matcher(members: pa.RecordBatch) -> Callable:
         marks = arrays.utf8(members["marks"])[0].reshape(-1, k)
-        return lambda member, others: (marks[others] == marks[member]).sum(axis=1) >= needed
+        return lambda member, others, _: (marks[others] == marks[member]).sum(axis=1) >= needed
 
-    lengths = blocks.total_counts(table.each(["postings"], ask_lengths, blocks.COUNT_REQUESTS))
+    lengths = table.total_counts(table.each(["postings"], ask_lengths, blocks.COUNT_REQUESTS))
     lists = table.answered(
         ["doc_ids", "sizes", "postings"], lengths, prefix_postings, "group long, doc_id long, marks binary"
     )
-    joined = linking.matching_components(lists, matcher, cell_members)
-    return joined.union(joined.select("root", "root").distinct()).toDF("doc_id", "group")
+    return linking.possible_components(lists, matcher, cell_members)
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's shingles."""
-    data, offsets = arrays.utf8(texts)
-    words = arrays.split_words(data, offsets)
-    hashes, counts = arrays.span_hashes(arrays.lower_ascii(data), words), np.diff(words.bounds)
-    sizes = np.where(counts > 0, np.maximum(counts - shingle_words + 1, 1), 0)
-    starts, width = arrays.ranges(words.bounds[:-1], sizes), np.repeat(np.minimum(counts, shingle_words), sizes)
-    rolling = width.astype(np.uint64)
-    for step in range(shingle_words):
-        rolling = np.where(step < width, rolling * arrays.BASE + hashes.take(starts + step, mode="clip"), rolling)
-    sets = [np.sort(part) for part in np.split(arrays.mix(rolling), np.cumsum(sizes)[:-1])]
-    return [part[np.concatenate([[True], part[1:] != part[:-1]])] if len(part) else part for part in sets]
+    bounds, hashes = arrays.word_hashes(texts)
+    # Each word's hash gives way to that of the shingle which it starts, cut short at the end of its text.
+    for part in arrays.steps(len(hashes)):
+        room = bounds[1:][arrays.owners_of(bounds.clip(part.start, part.stop))] - np.arange(part.start, part.stop)
+        words = np.pad(hashes[part.start : part.stop + shingle_words], (0, shingle_words))
+        rolling = np.zeros(len(room), np.uint64)
+        for step in range(shingle_words):
+            rolling *= arrays.BASE
+            rolling += words[step : step + len(room)] * (step < room)
+        hashes[part] = arrays.mix(rolling)
+    ends = np.minimum(np.maximum(bounds[1:] - shingle_words + 1, bounds[:-1] + 1), bounds[1:])
+    return [arrays.distinct(hashes[start:end]) for start, end in zip(bounds[:-1].tolist(), ends.tolist(), strict=True)]
 
 
 def _postings(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
@@ -192,23 +203,19 @@ def _with_sets(similarity: Similarity) -> Callable:
 
 
 def _set_matcher(similarity: Similarity) -> linking.Matcher:
-    k, needed = similarity.coordinates, similarity.min_collisions
-    above, below = Fraction(str(similarity.threshold)).limit_denominator(10**6).as_integer_ratio()
+    k, needed, threshold = similarity.coordinates, similarity.min_collisions, similarity.exact_threshold
 
     def matcher(members: pa.RecordBatch) -> Callable:
-        marks = arrays.utf8(members["marks"])[0].reshape(-1, k)
-        data, offsets = arrays.utf8(members["set"])
-        shingles, starts, sizes = data.view(np.uint64), offsets[:-1] // 8, np.diff(offsets) // 8
-
-        def test(member: int, others: np.ndarray) -> np.ndarray:
-            own, size = shingles[starts[member] : starts[member] + sizes[member]], sizes[member]
-            matched = (marks[others] == marks[member]).sum(axis=1) >= needed
-            matched &= below * np.minimum(sizes[others], size) >= above * np.maximum(sizes[others], size)
-            others = others[matched]
-            theirs = shingles[arrays.ranges(starts[others], sizes[others])]
-            in_both = own.take(own.searchsorted(theirs), mode="clip") == theirs
-            shared = arrays.sums(in_both, arrays.bounds_of(sizes[others]))
-            matched[matched] = below * shared >= above * (size + sizes[others] - shared)
+        marks, sets = arrays.utf8(members["marks"])[0].reshape(-1, k), set_filters.Sets.of(members["set"], threshold)
+        index_of = lru_cache(1)(lambda cell: set_filters.PrefixIndex(sets, cell))
+
+        def test(member: int, others: np.ndarray, cell: range) -> np.ndarray:
+            matched = np.ones(len(others), bool)
+            if min(member - cell.start, len(others)) >= _TURNS_BEFORE_INDEX:
+                matched = index_of(cell).may_match(member, others)
+            matched[matched] = (marks[others[matched]] == marks[member]).sum(axis=1) >= needed
+            if matched.any():
+                matched[matched] = sets.similar(member, others[matched])
             return matched
 
         return test

@@ -5,7 +5,8 @@ under a hash, so equal windows have their anchors at the same depth, and sorting
 is enough to bring them together. The steps:
 
 1. Each block of text finds its anchors and learns how often each one's substring occurs in the corpus.
-   One that occurs once lies in no repeated window.
+   One that occurs once lies in no repeated window. Text that merely echoes itself a few bytes earlier, and
+   would have an anchor every few bytes, is settled on the spot.
 2. The block sorts the suffixes at the other anchors and sends them, front-coded, as one run per bucket.
 3. A bucket merges its runs with a loser tree, which also yields the common prefix of each pair of
    neighbours. Two windows are equal if their suffixes share enough and the bytes before them agree.
@@ -14,6 +15,8 @@ is enough to bring them together. The steps:
 Hashes only choose and route suffixes. Every removal rests on a comparison of the bytes themselves.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -32,22 +35,30 @@ RESULT_COLUMNS = "doc_id long, n_bytes long, spans array<struct<start: long, end
 _ANCHOR_BYTES = 32
 _SEGMENT_BYTES = 1 << 16
 _ANCHORS = ["anchors", "nearest", "farthest", "anchor_keys"]
-_RUN = ["shared", "tail_sizes", "tails", "before", "before_sizes", "twice"]
+_RUN = ["shared", "tail_sizes", "tails", "before", "before_sizes", "twice", "routes"]
 
 
 class _Suffixes(NamedTuple):
-    """A block's distinct suffixes, each with the bytes before it, by bucket and then in byte order.
+    """Distinct suffixes, each with the bytes before it and the hash that routes it, by bucket and then in byte order.
 
-    Occurrence `i` lies at `positions[i]` and is of suffix number `index[i]`.
+    Occurrence `i` is of suffix number `index[i]`.
     """
 
     buckets: np.ndarray
     after: list[bytes]
     before: list[bytes]
-    positions: np.ndarray
+    routes: np.ndarray
     index: np.ndarray
 
 
+class _Occurrences(NamedTuple):
+    """A block's suffixes, where each occurrence lies, and the (start, end) of what it knows to repeat already."""
+
+    suffixes: _Suffixes
+    positions: np.ndarray
+    settled: np.ndarray
+
+
 def remove_repeats(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -70,34 +81,31 @@ def remove_repeats(
         raise ValueError("min_bytes must be from 8 to 32767")
     table = blocks.store_blocks(
         id_and_text(docs, id_col, text_col),
-        ["text", "sizes", *_ANCHORS],
+        ["text", "sizes", "echoes", *_ANCHORS],
         lambda rows: _index(rows["text"], min_bytes),
         block_bytes,
     )
     n_buckets = table.n_buckets
 
     def ask_counts(block: blocks.Block) -> pa.Table:
-        return block.count_requests(*np.unique(block["anchor_keys"], return_counts=True), n_buckets)
+        return blocks.count_requests(block.number, *np.unique(block["anchor_keys"], return_counts=True), n_buckets)
 
-    def suffixes(block: blocks.Block, counts: pa.Table) -> _Suffixes:
-        return _sorted_suffixes(block, blocks.gathered(counts, "totals"), min_bytes, hot_anchor, n_buckets)
+    def occurrences(block: blocks.Block, counts: pa.Table) -> _Occurrences:
+        return _occurrences(block, blocks.gathered(counts, "totals"), min_bytes, hot_anchor, n_buckets)
+
+    def send(block: blocks.Block, counts: pa.Table) -> pa.Table:
+        return _runs(block.number, occurrences(block, counts).suffixes)
 
     def cut(block: blocks.Block, answers: pa.Table) -> pa.Table:
         counts, depths = (answers.filter(pc.field(name).is_valid()) for name in ("totals", "depths"))
-        return _cut(block, suffixes(block, counts), blocks.gathered(depths, "depths"), min_bytes)
-
-    counts = materialise(blocks.total_counts(table.each(["anchor_keys"], ask_counts, blocks.COUNT_REQUESTS)))
-    runs = table.answered(
-        ["text", *_ANCHORS],
-        counts,
-        lambda block, answers: _runs(block, suffixes(block, answers)),
-        ", ".join(["block long", "bucket int", *(f"{name} binary" for name in _RUN)]),
-    )
-    depths = runs.groupBy("bucket").applyInArrow(
-        lambda received: _repeated_depths(received, min_bytes), "block long, bucket int, depths binary"
-    )
+        return _cut(block, *_repeated_ranges(occurrences(block, counts), _depths_told(depths), min_bytes))
+
+    protocol = blocks.Protocol("depths binary", lambda got: _repeated_depths(got, min_bytes), _forward, _hand_down)
+    counts = materialise(table.total_counts(table.each(["anchor_keys"], ask_counts, blocks.COUNT_REQUESTS)))
+    run_columns = ", ".join(["block long", "bucket int", *(f"{name} binary" for name in _RUN)])
+    depths = table.exchange(table.answered(["text", *_ANCHORS], counts, send, run_columns), protocol)
     answers = counts.unionByName(depths, allowMissingColumns=True)
-    return table.answered(["doc_ids", "text", "sizes", *_ANCHORS], answers, cut, RESULT_COLUMNS)
+    return table.answered(["doc_ids", "text", "sizes", "echoes", *_ANCHORS], answers, cut, RESULT_COLUMNS)
 
 
 def summarise(deduplicated: DataFrame) -> DataFrame:
@@ -112,26 +120,50 @@ def summarise(deduplicated: DataFrame) -> DataFrame:
 
 
 def _index(texts: pa.Array, window: int) -> dict[str, np.ndarray]:
-    """The text and its anchors. The windows of an anchor start from `nearest` to `farthest` bytes before it."""
+    """The text, its anchors and a bit for each byte that lies in an echo.
+
+    The windows of an anchor start from `nearest` to `farthest` bytes before it.
+    """
     data, offsets = arrays.utf8(texts)
-    found = [(*np.zeros((3, 0), np.int64), np.zeros(0, np.uint64))]
+    found, echoes = [(*np.zeros((3, 0), np.int64), np.zeros(0, np.uint64))], np.zeros(len(data), bool)
     for start in range(0, len(data) - window + 1, _SEGMENT_BYTES):
-        *places, keys = _anchors(data[start : start + _SEGMENT_BYTES + window - 1], window)
-        found.append((*(place + start for place in places), keys))
-    anchors, first, last, keys = map(np.concatenate, zip(*found, strict=True))
-    text = np.searchsorted(offsets, anchors, "right") - 1
-    first, last = np.maximum(first, offsets[text]), np.minimum(last, offsets[text + 1] - window)
-    inside = first <= last
+        segment = data[start : start + _SEGMENT_BYTES + window - 1]
+        anchors, first, last, keys = _anchors(segment, window)
+        text = np.searchsorted(offsets, start + anchors, "right") - 1
+        earliest = np.maximum(offsets[text] - start, 0)
+        first, last = np.maximum(first, earliest), np.minimum(last, offsets[text + 1] - start - window)
+        # Equal substrings at neighbouring anchors hint at a period, which the bytes then have to bear out.
+        periods = np.diff(anchors, prepend=anchors[0]) * (keys == np.roll(keys, 1))
+        echo = _echoes(segment, first, last + window, periods * ((first <= last) & (first - periods >= earliest)))
+        if echo.any():
+            marked = arrays.covered((first - periods)[echo], last[echo] + window, len(segment))
+            echoes[start : start + len(segment)] |= marked
+        kept = (first <= last) & ~echo
+        found.append((start + anchors[kept], (anchors - last)[kept], (anchors - first)[kept], keys[kept]))
+    anchors, nearest, farthest, keys = map(np.concatenate, zip(*found, strict=True))
     return {
         "text": data,
         "sizes": np.diff(offsets),
-        "anchors": anchors[inside],
-        "nearest": (anchors - last)[inside].astype(np.int16),
-        "farthest": (anchors - first)[inside].astype(np.int16),
-        "anchor_keys": arrays.mix(keys[inside]),
+        "echoes": np.packbits(echoes),
+        "anchors": anchors,
+        "nearest": nearest.astype(np.int16),
+        "farthest": farthest.astype(np.int16),
+        "anchor_keys": arrays.mix(keys),
     }
 
 
+def _echoes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, periods: np.ndarray) -> np.ndarray:
+    """Marks the ranges whose bytes equal those one period earlier; a period of 0 is none.
+
+    All windows of such a range repeat, and the earlier ones stand for them in the search.
+    """
+    echo = np.zeros(len(starts), bool)
+    for period in np.unique(periods[periods > 0]).tolist():
+        differences, own = arrays.bounds_of(data[period:] != data[:-period]), periods == period
+        echo[own] = differences[starts[own] - period] == differences[ends[own] - period]
+    return echo
+
+
 def _anchors(data: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Each anchor's position, the starts of its first and last window, and the hash of its substring."""
     hashes, width = arrays.eight_byte_reads(data) * arrays.BASE, 8
@@ -149,45 +181,54 @@ def _anchors(data: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     return anchors, first, np.append(first[1:], len(least)) - 1, hashes[anchors]
 
 
-def _sorted_suffixes(
-    block: blocks.Block, totals: np.ndarray, window: int, hot_anchor: int, n_buckets: int
-) -> _Suffixes:
+def _occurrences(block: blocks.Block, totals: np.ndarray, window: int, hot_anchor: int, n_buckets: int) -> _Occurrences:
     text, keys, anchors = block["text"].tobytes(), block["anchor_keys"], block["anchors"]
     starts, ends = anchors - block["farthest"], anchors - block["nearest"] + window
-    occurrences = totals[np.unique(keys, return_inverse=True)[1]].astype(np.int64)
-    hot = occurrences > max(hot_anchor, 1)
-    plain = (occurrences > 1) & ~hot
-    hot_windows = arrays.ranges(starts[hot], (ends - starts)[hot] - window + 1)
-
-    seen: dict[tuple[int, bytes, bytes], int] = {}
-    columns = blocks.bucket_of(keys[plain], n_buckets), starts[plain], anchors[plain], ends[plain]
-    index = [
-        seen.setdefault((bucket, text[anchor:end], text[start:anchor]), len(seen))
-        for bucket, start, anchor, end in zip(*(column.tolist() for column in columns), strict=True)
-    ]
-    for start in hot_windows:
-        string = text[start : start + window]
-        index.append(seen.setdefault((xxhash.xxh3_64_intdigest(string) % n_buckets, string, b""), len(seen)))
+    counts = totals[np.unique(keys, return_inverse=True)[1]].astype(np.int64)
+    hot = counts > max(hot_anchor, 1)
+    plain = (counts > 1) & ~hot
+
+    # Of equal stretches around hot anchors, all repeat, and only the first needs its windows sent.
+    stretches, seen = np.stack([starts[hot], ends[hot]], axis=1), {}
+    first = np.int64([seen.setdefault(text[start:end], at) for at, (start, end) in enumerate(stretches)])
+    sent = stretches[first == np.arange(len(first))]
+    hot_windows = arrays.ranges(sent[:, 0], sent[:, 1] - sent[:, 0] - window + 1)
+
+    columns = (column[plain].tolist() for column in (keys >> 32, starts, anchors, ends))
+    at_anchors = ((text[at:end], text[start:at], route) for route, start, at, end in zip(*columns, strict=True))
+    strings = (text[start : start + window] for start in hot_windows)
+    alone = ((string, b"", xxhash.xxh3_64_intdigest(string) >> 32) for string in strings)
+    suffixes = _sorted_suffixes(chain(at_anchors, alone), n_buckets)
+    positions = np.concatenate([anchors[plain], hot_windows])
+    return _Occurrences(suffixes, positions, stretches[arrays.repeats(first)])
+
+
+def _sorted_suffixes(occurrences: Iterable[tuple[bytes, bytes, int]], n_buckets: int) -> _Suffixes:
+    """Each occurrence is its suffix, the bytes before that, and a 32-bit route."""
+    seen: dict[tuple[int, bytes, bytes, int], int] = {}
+    index = np.fromiter((seen.setdefault((one[2] * n_buckets >> 32, *one), len(seen)) for one in occurrences), np.int64)
     ordered = sorted(seen)
     rank = np.argsort([seen[suffix] for suffix in ordered])
-    buckets, after, before = (list(column) for column in zip(*ordered, strict=True)) if ordered else ([], [], [])
-    positions = np.concatenate([anchors[plain], hot_windows])
-    return _Suffixes(np.array(buckets, np.int32), after, before, positions, rank[np.array(index, np.int64)])
+    buckets, after, before, routes = ([suffix[field] for suffix in ordered] for field in range(4))
+    return _Suffixes(np.int32(buckets), after, before, np.uint32(routes), rank[index])
 
 
-def _runs(block: blocks.Block, suffixes: _Suffixes) -> pa.Table:
+def _runs(sender: int, suffixes: _Suffixes, copies: np.ndarray | None = None) -> pa.Table:
+    """A front-coded run for each bucket. `copies` says for how many each occurrence stands, at the least."""
     cuts = [0, *(np.flatnonzero(np.diff(suffixes.buckets)) + 1).tolist(), len(suffixes.after)]
     runs = (loser_tree.front_code(suffixes.after[start:stop]) for start, stop in zip(cuts[:-1], cuts[1:], strict=True))
     coded = [entry for run in runs for entry in run]
     tails = [tail for _, tail in coded]
-    return block.messages(
+    return blocks.messages(
+        sender,
         suffixes.buckets,
         shared=np.array([shared for shared, _ in coded], np.int16).__getitem__,
         tail_sizes=np.array(list(map(len, tails)), np.int16).__getitem__,
         tails=lambda part: np.frombuffer(b"".join(tails[part]), np.uint8),
         before=lambda part: np.frombuffer(b"".join(suffixes.before[part]), np.uint8),
         before_sizes=np.array(list(map(len, suffixes.before)), np.int16).__getitem__,
-        twice=(np.bincount(suffixes.index) > 1).__getitem__,
+        twice=(np.bincount(suffixes.index, copies) > 1).__getitem__,
+        routes=suffixes.routes.__getitem__,
     )
 
 
@@ -196,6 +237,33 @@ def _decode_run(shared: np.ndarray, tail_sizes: np.ndarray, tails: np.ndarray) -
     return zip(shared.tolist(), (data[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)), strict=True)
 
 
+def _relayed(received: pa.Table) -> Iterator[tuple[bytes, bytes, int]]:
+    """The suffixes of the runs in full again, as occurrences."""
+    coded = _decode_run(*(blocks.gathered(received, name) for name in _RUN[:3]))
+    sizes, after = blocks.gathered(received, "before_sizes"), b""
+    before = arrays.binaries(blocks.gathered(received, "before"), arrays.bounds_of(sizes)).to_pylist()
+    for (shared, tail), *rest in zip(coded, before, blocks.gathered(received, "routes").tolist(), strict=True):
+        after = after[:shared] + tail
+        yield after, *rest
+
+
+def _forward(received: pa.Table, n_buckets: int, sender: int) -> pa.Table:
+    return _runs(sender, _sorted_suffixes(_relayed(received), n_buckets), 1 + blocks.gathered(received, "twice"))
+
+
+def _hand_down(received: pa.Table, n_buckets: int, told: pa.Table) -> pa.Table:
+    return _answer(received, _depths_told(told)[_sorted_suffixes(_relayed(received), n_buckets).index])
+
+
+def _depths_told(answers: pa.Table) -> np.ndarray:
+    return blocks.gathered(answers, "depths").reshape(-1, 2)
+
+
+def _answer(received: pa.Table, depths: np.ndarray) -> pa.Table:
+    parts = np.split(depths, np.cumsum(list(map(len, blocks.unpack_all(received["twice"]))))[:-1])
+    return blocks.answer(received, depths=[part.ravel() for part in parts])
+
+
 def _repeated_depths(received: pa.Table, window: int) -> pa.Table:
     """For each suffix, the least and greatest depth at which one of its windows repeats; (window, -1) if none."""
     shared, tail_sizes, tails = (blocks.unpack_all(received[name]) for name in _RUN[:3])
@@ -215,8 +283,7 @@ def _repeated_depths(received: pa.Table, window: int) -> pa.Table:
         repeated = present[arrays.repeats(after_class << 32 | before_class) | twice[present]]
         depths[repeated, 0] = np.minimum(depths[repeated, 0], depth)
         depths[repeated, 1] = depth
-    parts = np.split(depths, np.cumsum(list(map(len, shared)))[:-1])
-    return blocks.answer(received, depths=[part.ravel() for part in parts])
+    return _answer(received, depths)
 
 
 def _sort_backwards(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -231,12 +298,17 @@ def _sort_backwards(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np
     return np.argsort(order), np.concatenate([[0], differs.argmax(axis=1)])
 
 
-def _cut(block: blocks.Block, suffixes: _Suffixes, depths: np.ndarray, window: int) -> pa.Table:
+def _repeated_ranges(found: _Occurrences, depths: np.ndarray, window: int) -> np.ndarray:
+    """The starts and the ends of the ranges that repeated windows cover."""
+    nearest, farthest = depths[found.suffixes.index].T.astype(np.int64)
+    ranges = np.stack([found.positions - farthest, found.positions - nearest + window], axis=1)
+    return np.concatenate([ranges[farthest >= 0], found.settled]).T
+
+
+def _cut(block: blocks.Block, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
     data, offsets = block["text"], arrays.bounds_of(block["sizes"])
-    nearest, farthest = depths.reshape(-1, 2)[suffixes.index].T.astype(np.int64)
-    found = farthest >= 0
-    starts, ends = (suffixes.positions - farthest)[found], (suffixes.positions - nearest + window)[found]
     removed = arrays.covered(starts, ends, len(data))
+    removed |= np.unpackbits(block["echoes"], count=len(data)).view(bool)
     spans = arrays.runs(removed, offsets)
     origin = offsets[spans.owners]
     pairs = pa.StructArray.from_arrays([spans.starts - origin, spans.ends - origin], ["start", "end"])

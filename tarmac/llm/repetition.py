@@ -1,6 +1,6 @@
 """Quality rules that measure how much of a text repeats itself."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -78,52 +78,70 @@ def _verdicts(figures: Mapping[str, np.ndarray], rules: QualityRules) -> tuple[n
 
 def _figures(texts: pa.Array, lengths: list[int]) -> dict[str, np.ndarray]:
     data, offsets = arrays.utf8(texts)
-    words = arrays.split_words(data, offsets)
-    characters_before = arrays.bounds_of(arrays.starts_character(data))
-    word_chars = characters_before[words.ends] - characters_before[words.starts]
-    symbols = np.flatnonzero(np.isin(data, np.frombuffer(SYMBOLS, np.uint8), kind="table"))
-    figures = {
-        "n_words": np.diff(words.bounds),
-        "word_chars": arrays.sums(word_chars, words.bounds),
-        "n_symbols": np.diff(np.searchsorted(symbols, offsets)),
-        **_line_figures(data, offsets, words, word_chars),
-    }
-    for n, inside in _repeated_windows(arrays.span_hashes(data, words), words, lengths):
-        figures[f"dup_{n}gram_chars"] = arrays.sums(word_chars * inside, words.bounds)
+    figures = {"n_symbols": _count_symbols(data, offsets), **_line_figures(data, offsets)}
+    bounds, hashes, chars = arrays.measure_runs(data, offsets, arrays.in_word, arrays.span_hashes, _word_chars)
+    figures |= {"n_words": np.diff(bounds), "word_chars": arrays.sums(chars, bounds)}
+    for n, inside in _repeated_windows(hashes, bounds, lengths):
+        figures[f"dup_{n}gram_chars"] = arrays.sums(chars * inside, bounds)
         if n == BASE_WINDOW:
-            figures["n_repeat_words"] = arrays.sums(inside, words.bounds)
+            figures["n_repeat_words"] = arrays.sums(inside, bounds)
     return figures
 
 
-def _repeated_windows(hashes: np.ndarray, words: arrays.Spans, lengths: list[int]):
+def _count_symbols(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    is_symbol = np.zeros(len(data), bool)
+    for symbol in SYMBOLS:
+        is_symbol |= data == symbol
+    return arrays.sums(is_symbol, offsets)
+
+
+def _word_chars(data: np.ndarray, spans: arrays.Spans) -> np.ndarray:
+    """The characters of the words in each span. Nothing but white space may lie between the spans."""
+    counted = arrays.starts_character(data) & arrays.in_word(data)
+    return arrays.sums(counted, np.append(spans.starts, len(data))).astype(np.int32)
+
+
+def _repeated_windows(hashes: np.ndarray, bounds: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each length, marks the words inside windows that their text holds twice or more.
 
-    A window's rolling hash starts from its text's number and takes in one word at a time. Only
-    windows that repeat can grow into longer ones that repeat, so the others are dropped on the way.
+    Only windows that repeat can grow into longer ones that repeat, so the others are dropped on the way.
     """
-    owners = words.owners
-    starts, room = np.arange(len(hashes)), words.bounds[1:][owners] - np.arange(len(hashes))
-    rolling, taken = arrays.mix(owners), 0
+    opens = np.ones(len(hashes), bool)
     for n in lengths:
-        fits = room[starts] >= n
-        starts, rolling = starts[fits], rolling[fits]
-        for step in range(taken, n):
-            rolling = rolling * arrays.BASE + hashes[starts + step]
-        repeated = arrays.repeats(rolling)
-        starts, rolling, taken = starts[repeated], rolling[repeated], n
-        yield n, arrays.covered(starts, starts + n, len(hashes))
-
-
-def _line_figures(data, offsets, words: arrays.Spans, word_chars: np.ndarray) -> dict[str, np.ndarray]:
-    lines = arrays.runs(data != ord("\n"), offsets)
-    chars_before = arrays.bounds_of(word_chars)
-    chars = chars_before[np.searchsorted(words.starts, lines.ends)]
-    chars -= chars_before[np.searchsorted(words.starts, lines.starts)]
-    keys = arrays.mix(lines.owners) * arrays.BASE + arrays.span_hashes(data, lines)
-    duplicate = chars > 0
-    duplicate[np.unique(keys, return_index=True)[1]] = False
+        too_late = np.minimum(np.diff(bounds), n - 1)
+        opens[arrays.ranges(bounds[1:] - too_late, too_late)] = False
+        opens[opens.copy()] = arrays.repeats(_window_hashes(hashes, bounds, opens, n))
+        inside = opens.copy()
+        for step in range(1, n):
+            inside[step:] |= opens[:-step]
+        yield n, inside
+
+
+def _window_hashes(hashes: np.ndarray, bounds: np.ndarray, opens: np.ndarray, n: int) -> np.ndarray:
+    """The rolling hash of the window at each marked word. It starts from the text's number and takes in n words."""
+    keys, done = np.empty(np.count_nonzero(opens), np.uint64), 0
+    for part in arrays.steps(len(hashes)):
+        starts = np.flatnonzero(opens[part])
+        rolling, done = keys[done : done + len(starts)], done + len(starts)
+        rolling[:] = arrays.mix(arrays.owners_of(bounds.clip(part.start, part.stop))[starts])
+        for step in range(n):
+            rolling *= arrays.BASE
+            rolling += hashes[part.start + step :][starts]
+    return keys
+
+
+def _line_figures(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+    bounds, hashes, chars = arrays.measure_runs(data, offsets, _in_line, arrays.span_hashes, _word_chars)
+    keys = _window_hashes(hashes, bounds, np.ones(len(hashes), bool), 1)
+    firsts = [part.start + np.unique(keys[part], return_index=True)[1] for part in arrays.steps(len(keys))]
+    firsts, duplicate = np.concatenate([np.zeros(0, int), *firsts]), chars > 0
+    duplicate[firsts[np.unique(keys[firsts], return_index=True)[1]]] = False
     return {
-        "n_lines": arrays.sums(chars > 0, lines.bounds),
-        "n_dup_lines": arrays.sums(duplicate, lines.bounds),
-        "dup_line_chars": arrays.sums(chars * duplicate, lines.bounds),
+        "n_lines": arrays.sums(chars > 0, bounds),
+        "n_dup_lines": arrays.sums(duplicate, bounds),
+        "dup_line_chars": arrays.sums(chars * duplicate, bounds),
     }
+
+
+def _in_line(data: np.ndarray) -> np.ndarray:
+    return data != ord("\n")

@@ -21,8 +21,7 @@ _SPACE_MARK = "\u2581"
 _ENCODE_BATCH = 10_000
 _WORDS_PER_BATCH = 25_000
 # Bytes that cannot be the end of white space or of the space mark.
-_BLANKS = [char for char in map(chr, range(0x3001)) if char.isspace() or char in ("\u180e", _SPACE_MARK)]
-_ENDS_WORD = ~np.isin(np.arange(256), [char.encode()[-1] for char in _BLANKS])
+_ENDS_WORD = bpe.ENDS_VISIBLE & (np.arange(256) != _SPACE_MARK.encode()[-1])
 
 
 class Tokens(NamedTuple):

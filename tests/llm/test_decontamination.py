@@ -1,10 +1,13 @@
 import random
+from collections import Counter
 
 import pytest
 
+from tarmac.llm import decontamination
 from tarmac.llm.decontamination import SeedScheme, drop_contaminated, find_overlaps
 from tarmac.workspace import local_table
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
+from tests.support import rows_of
 
 
 def benchmark(spark, items):
@@ -13,28 +16,62 @@ def benchmark(spark, items):
 
 def brute_force(text, item):
     ours, theirs = (text or "").split(), (item or "").split()
-    size, allowed = (13, 2) if len(theirs) >= 13 else (len(theirs), 0)
+    size, allowed = (13, 2) if len(theirs) >= 13 else (len(theirs), int(len(theirs) >= 7))
     starts = [
         a
         for a in range(len(ours) - size + 1)
         for b in range(len(theirs) - size + 1)
-        if size >= 8 and sum(x != y for x, y in zip(ours[a : a + size], theirs[b : b + size], strict=True)) <= allowed
+        if size and sum(x != y for x, y in zip(ours[a : a + size], theirs[b : b + size], strict=True)) <= allowed
     ]
     return (min(starts), max(starts) + size) if starts else None
 
 
-def test_overlaps_match_all_alignments(spark):
+@pytest.mark.parametrize("max_contexts", [decontamination.MAX_CONTEXTS, 1], ids=["plain_seeds", "refined_seeds"])
+def test_overlaps_match_all_alignments(spark, monkeypatch, max_contexts):
+    monkeypatch.setattr(decontamination, "MAX_CONTEXTS", max_contexts)
     draw = random.Random(7)
-    items = [prose(draw, size) for size in (7, 8, 12, 13, 13, 20, 30)]
+    items = [prose(draw, size) for size in (4, 6, 7, 8, 12, 13, 13, 20, 30)]
+    items += [edited(draw, item, 1) for item in items] + [f"{items[5]} {prose(draw, 4)}", f"{items[7]} {items[5]}"]
     texts = list(ODD_TEXTS)
     for _ in range(150):
         passage = edited(draw, draw.choice(items), draw.randrange(5))
         texts.append(f"{prose(draw, draw.randrange(8))} {passage} {prose(draw, draw.randrange(8))}".strip())
-    items += [None, "", items[4]]
+    items += [None, "", items[6], "x"]
+    texts.append(" ".join(items[3:9]))
     pairs = ((d, i, brute_force(text, item)) for d, text in enumerate(texts) for i, item in enumerate(items))
     expected = [(doc_id, item_id, *span) for doc_id, item_id, span in pairs if span]
     assert len(expected) > 40
-    assert sorted(map(tuple, find_overlaps(documents(spark, texts), benchmark(spark, items)).collect())) == expected
+    overlaps = find_overlaps(documents(spark, texts), benchmark(spark, items))
+    assert rows_of(overlaps.by_item()) == expected
+    assert dict(rows_of(overlaps.item_counts())) == Counter(doc_id for doc_id, *_ in expected)
+
+
+def test_typesetting_hides_nothing(spark):
+    items = ["It's the miller's first cafe - and no one's sure that it will last", "Été à Noël", "東京は日本の首都です"]
+    texts = [
+        items[0].replace("'", "\u2019"),
+        items[0].replace(" ", "\xa0"),
+        "\u201c" + items[0].replace(" - ", "\u2014").replace(" ", "\u2009") + "\u201d\u2026",
+        items[0].replace("fi", "\ufb01").replace("ll", "l\xadl").replace("t", "\uff54"),
+        "«E\u0301TÉ À NOËL»",
+        "彼は「東京は日本の首都です」と言った",
+        "Ete a Noel, 東京の天気",
+    ]
+    found = find_overlaps(documents(spark, texts), benchmark(spark, items)).by_item()
+    assert rows_of(found.select("doc_id", "item_id")) == [(0, 0), (1, 0), (2, 0), (3, 0), (4, 1), (5, 2)]
+
+
+def test_a_shared_preamble_does_not_multiply_documents_by_items(spark, monkeypatch):
+    draw, compared, compare = random.Random(9), [], decontamination._with_overlap
+    monkeypatch.setattr(decontamination, "_with_overlap", lambda *given: compared.append(given[0]) or compare(*given))
+    preamble = prose(draw, 20)
+    items = [f"{preamble} {prose(draw, 15)}" for _ in range(400)]
+    texts = [*items[:50], *(f"{preamble} {prose(draw, 15)}" for _ in range(50))]
+    overlaps = find_overlaps(documents(spark, texts), benchmark(spark, items))
+    assert rows_of(overlaps.item_counts()) == [(doc_id, len(items)) for doc_id in range(len(texts))]
+    assert overlaps.by_set.count() < 3 * len(texts)
+    # Unrefined, each of the ten seeds at the end of the preamble would meet every item.
+    assert compared[0].count() < 400 * len(texts)
 
 
 def test_case_and_punctuation_hide_nothing_and_clean_rows_stay(spark):

@@ -39,7 +39,7 @@ def test_revisits_of_one_payload(spark, tmp_path, texts):
 
 def test_one_benchmark_item_in_many_documents(spark, texts):
     benchmark = local_table(spark, [(1, texts[0]), (2, texts[1])], "item_id long, text string")
-    overlaps = find_overlaps(documents(spark, texts), benchmark)
+    overlaps = find_overlaps(documents(spark, texts), benchmark).by_item()
     assert "_salt" in physical_plan(overlaps)
     expected = {at: 1 for at in range(0, ROWS, 3)} | {1: 2}
     assert {at: row["item_id"] for at, row in by_id(overlaps).items()} == expected

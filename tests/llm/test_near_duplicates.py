@@ -1,8 +1,12 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tarmac.llm import set_filters
 from tarmac.llm.components import connected_components
 from tarmac.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from tarmac.workspace import local_table
@@ -47,6 +51,37 @@ def test_components_match_all_pairs(spark, words, cell_members):
     assert [tuple(row.values())[1:] for _, row in sorted(by_id(found).items())] == expected
 
 
+def test_texts_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    draw, comparisons, compare = random.Random(3), spark.sparkContext.accumulator(0), set_filters.Sets.similar
+
+    def counting(sets, member, others):
+        comparisons.add(len(others))
+        return compare(sets, member, others)
+
+    monkeypatch.setattr(set_filters.Sets, "similar", counting)
+    template = prose(draw, 170)
+    texts = [f"{template} {prose(draw, 30)}" for _ in range(20_000)]
+    texts += [edited(draw, text, 2) for text in texts[:1_000]]
+    found = by_id(find_near_duplicates(documents(spark, texts, partitions=8), Similarity(2)))
+    assert [found[at]["component_id"] for at in range(len(texts))] == [*range(20_000), *range(1_000)]
+    assert 1_000 <= comparisons.value < 20 * len(texts)
+
+
+def test_prefix_index_loses_no_similar_pair():
+    draw = random.Random(2)
+    plain = [set(draw.sample(range(14), draw.randint(4, 12))) | {100 + draw.randrange(150)} for _ in range(300)]
+    sets = set_filters.Sets.of(pa.array([np.uint64(sorted(own)).tobytes() for own in plain]), Fraction(4, 5))
+    rows = np.arange(20, 300)
+    index, passed = set_filters.PrefixIndex(sets, range(20, 300)), 0
+    for member in rows:
+        others = rows[rows != member]
+        similar = [5 * len(plain[member] & plain[other]) >= 4 * len(plain[member] | plain[other]) for other in others]
+        assert sets.similar(member, others).tolist() == similar
+        assert index.may_match(member, others)[similar].all()
+        passed += sum(similar)
+    assert passed > 20
+
+
 def test_one_row_of_each_group_and_id_stays(spark):
     draw = random.Random(5)
     first, second = prose(draw, 200), prose(draw, 200)

@@ -32,6 +32,10 @@ def corpus():
         lead = prose(draw, draw.randrange(40))
         texts.append(lead + passage[start : start + draw.randrange(150, 260)] + prose(draw, 9))
     texts += ["".join(draw.choices("\0a", k=draw.randrange(300))) for _ in range(40)]
+    for period in (1, 2, 7, 31, 90, 170, 260):
+        unit = "".join(draw.choices("mnopq", k=period))
+        loop = (unit * 900)[: draw.randrange(190 + period, 900)]
+        texts += [f"<{loop}>", loop[:200], loop[:199], f"{loop[:330]}!{loop[331:]}".upper()]
     exact = "".join(draw.choices("xyz", k=399))
     return [*texts, f"1{exact[:200]}2", f"3{exact[:200]}4", f"5{exact[200:]}6", f"7{exact[200:]}8"]
 
