@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tarmac.llm import arrays
 from tarmac.llm.components import connected_components
 from tarmac.llm.frames import join_on_content, shuffle_partitions
-from tarmac.workspace import cached
+from tarmac.workspace import cached, materialise
 
 # Given a table of members, a test of which of the rows `others` match the row `member`, all within the rows `cell`.
 Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray, range], np.ndarray]]
@@ -91,7 +91,8 @@ def _links(
         tiles = _tiles(join_on_content(labelled, unsettled.where(~is_crowded), "group"), payload)
         links = links.union(_link_cells(tiles, matcher).drop("group"))
     if crowded:
-        coarse = join_on_content(members, unsettled.where(is_crowded).select("group"), "group")
+        # Stored, so that the plans of the finer groups do not each repeat all that led here.
+        coarse = join_on_content(members, materialise(unsettled.where(is_crowded).select("group")), "group")
         links = links.union(_links(splitter(coarse), matcher, None, cell_members, keep))
     return links
 

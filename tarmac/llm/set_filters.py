@@ -100,7 +100,7 @@ def split_groups(members: DataFrame, threshold: Fraction, cell_members: int) ->
     live = join_on_content(postings, postings.where("in_short").select("element").distinct(), "element")
     bitmaps = keyed.mapInArrow(lambda batches: _bitmaps(batches, threshold), "row long, doc_id long, bitmap binary")
     lists = live.join(bitmaps.distinct(), "row").select(F.col("element").alias("group"), "doc_id", "bitmap")
-    finer = linking.possible_components(lists, _bitmap_matcher(above, below), cell_members)
+    finer = linking.possible_components(materialise(lists), _bitmap_matcher(above, below), cell_members)
     return members.drop("group").join(broadcast_if_small(finer), "doc_id")
 
 

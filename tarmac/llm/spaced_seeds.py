@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from tarmac.llm import arrays
 
-SEED_COLUMNS = "id long, position long, window int, seed long, context array<int>"
+SEED_COLUMNS = "id long, position long, window int, mask int, seed long, context array<int>"
 # A seed that is to be refined stands in a filter as its exclusive or with this number.
 CROWDED = 0x5851F42D4C957F2D
 
@@ -28,12 +28,12 @@ _WORD_BY_ITSELF = re.compile("[぀-ヿ㐀-鿿]")
 
 
 class Mask(NamedTuple):
-    """Which of `span` words are hashed, to find `window` aligned words of which `substitutions` may differ."""
+    """Which of `span` words are hashed. `number` tells it from the other masks for windows of the same size."""
 
     hashed: tuple[int, ...]
     span: int
     window: int
-    substitutions: int
+    number: int
 
 
 @dataclass(frozen=True)
@@ -72,12 +72,14 @@ class SeedScheme:
 
     def masks_for(self, window: int) -> list[Mask]:
         """The given masks or, for a short item, one more interleaved comb than it may have substitutions."""
-        allowed = window * self.substitutions // self.window
         if window < self.window:
-            combs = (range(first, window, allowed + 1) for first in range(allowed + 1))
-            return [Mask(tuple(comb), window, window, allowed) for comb in combs]
+            combs = self.substitutions_in(window) + 1
+            return [Mask(tuple(range(first, window, combs)), window, window, first) for first in range(combs)]
         marked = (tuple(at for at, mark in enumerate(mask) if mark == "#") for mask in self.masks)
-        return [Mask(hashed, self.span, window, allowed) for hashed in marked]
+        return [Mask(hashed, self.span, window, number) for number, hashed in enumerate(marked)]
+
+    def substitutions_in(self, window: int) -> int:
+        return window * self.substitutions // self.window
 
 
 def fold(text: str) -> str:
@@ -116,37 +118,39 @@ def document_seeds(
 def refine_item_seeds(batches: Iterator[pa.RecordBatch], scheme: SeedScheme) -> Iterator[pa.RecordBatch]:
     """The refined seeds of rows of `item_seeds`, each with no more context than it has hashed."""
     for batch in batches:
-        windows, contexts = batch["window"].to_numpy(), batch["context"].flatten().to_numpy()
-        columns = batch["id"], batch["position"].to_numpy(), batch["seed"].to_numpy().view(np.uint64)
-        for window in np.unique(windows).tolist():
-            hits = _Hits(*columns, contexts.reshape(len(windows), -1), window).take(np.flatnonzero(windows == window))
+        kinds = np.stack([batch["window"].to_numpy(), batch["mask"].to_numpy()], axis=1)
+        contexts = batch["context"].flatten().to_numpy().reshape(len(kinds), -1)
+        columns = batch["id"], batch["position"].to_numpy(), batch["seed"].to_numpy().view(np.uint64), contexts
+        for window, number in np.unique(kinds, axis=0).tolist():
+            own = np.flatnonzero((kinds == (window, number)).all(axis=1))
+            hits = _Hits(*columns, scheme.masks_for(window)[number]).take(own)
             for finer, hashed in hits.refined(scheme):
                 yield from finer._replace(contexts=hashed).rows()
 
 
 class _Hits(NamedTuple):
-    """Seeds for one size of window, each with its text's id, its first word and the words around it."""
+    """Seeds under one mask, each with its text's id, its first word and the words around it."""
 
     ids: pa.Array
     positions: np.ndarray
     seeds: np.ndarray
     contexts: np.ndarray
-    window: int
+    mask: Mask
 
     def take(self, rows: np.ndarray) -> "_Hits":
-        return _Hits(self.ids.take(rows), self.positions[rows], self.seeds[rows], self.contexts[rows], self.window)
+        return _Hits(self.ids.take(rows), self.positions[rows], self.seeds[rows], self.contexts[rows], self.mask)
 
     def refined(self, scheme: SeedScheme) -> Iterator[tuple["_Hits", np.ndarray]]:
         """Seeds that hash a whole window around each hit, but for each choice of words that may be substituted.
 
         They come with the contexts as hashed. Two hits share such a seed exactly if they lie in an overlap.
         """
-        last = -scheme.context.start
-        for shift in range(last + 1) if self.window == scheme.window else [last]:
-            inside = range(shift, shift + self.window)
+        seed_start, window = -scheme.context.start, self.mask.window
+        for shift in range(seed_start + self.mask.span - window, seed_start + 1):
+            inside = range(shift, shift + window)
             whole = self.take(np.flatnonzero(self.contexts[:, inside].all(axis=1)))
-            choices = combinations(inside, self.window * scheme.substitutions // scheme.window)
-            for ignored in choices if len(whole.seeds) else ():
+            free = [at for at in inside if at - seed_start not in self.mask.hashed]
+            for ignored in combinations(free, scheme.substitutions_in(window)) if len(whole.seeds) else ():
                 hashed = np.zeros_like(whole.contexts)
                 hashed[:, inside] = whole.contexts[:, inside]
                 hashed[:, list(ignored)] = _ANY_WORD
@@ -156,8 +160,9 @@ class _Hits(NamedTuple):
     def rows(self) -> Iterator[pa.RecordBatch]:
         if count := len(self.seeds):
             contexts = pa.ListArray.from_arrays(np.arange(count + 1) * self.contexts.shape[1], self.contexts.ravel())
-            columns = [self.ids, self.positions, np.full(count, self.window, np.int32), self.seeds.view(np.int64)]
-            yield pa.record_batch([*columns, contexts], names=["id", "position", "window", "seed", "context"])
+            kind = (np.full(count, value, np.int32) for value in (self.mask.window, self.mask.number))
+            columns = [self.ids, self.positions, *kind, self.seeds.view(np.int64), contexts]
+            yield pa.record_batch(columns, names=["id", "position", "window", "mask", "seed", "context"])
 
 
 class _Words(NamedTuple):
@@ -185,7 +190,7 @@ class _Words(NamedTuple):
         around = starts[:, None] + np.array(scheme.context)
         present = (around >= self.bounds[owners, None]) & (around < self.bounds[owners + 1, None])
         contexts = ((self.hashes.take(around, mode="clip") >> 32).astype(np.int32) | 1) * present
-        return _Hits(self.ids.take(owners), starts - self.bounds[owners], seeds[inside], contexts, mask.window)
+        return _Hits(self.ids.take(owners), starts - self.bounds[owners], seeds[inside], contexts, mask)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
