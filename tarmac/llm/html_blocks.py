@@ -17,7 +17,7 @@ BLOCK = frozenset(
 )
 # Elements whose text is a control or a picture rather than prose.
 UNSEEN = frozenset("button canvas datalist object select svg template".split())
-# Elements, roles, and words of a class or id, that mark the frame of a page.
+# Elements, roles, and words of a class or id, that suggest the frame of a page.
 FRAME_TAGS = frozenset("aside dialog footer header menu nav".split())
 FRAME_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
@@ -27,7 +27,7 @@ FRAME_WORDS = frozenset(
 )
 # Words that make a class describe its element rather than name it, as in `has-sidebar` or `tag-social`.
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
-# Elements, and words of a class or id, that mark the main text.
+# Elements, and words of a class or id, that suggest the main text.
 MAIN_TAGS = frozenset("article main".split())
 MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
 # A start tag on the left ends an open element on the right.
@@ -41,34 +41,32 @@ _MARKUP = re.compile(
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE) for name in RAW}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_FRAME_STEM = re.compile("|".join(word for word in sorted(FRAME_WORDS) if len(word) > 5))
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{1,8})\d*+")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An open element, with what it inherits from those around it."""
+    """An element, numbered in page order. `unseen` and `link` are inherited; the hints after them are its own.
+
+    `frame_name` says that one of its names ends in a frame word, as `user-comments` does. `frame_part` says that
+    one merely holds such a word, as `social-history` and `commentlist` do.
+    """
 
     tag: str
+    number: int = 0
     parent: "Element | None" = None
     box: "Element | None" = None
     unseen: bool = False
     link: bool = False
-    form: bool = False
     frame_tag: bool = False
     frame_name: bool = False
+    frame_part: bool = False
+    form: bool = False
     main_tag: bool = False
     main_name: bool = False
 
-    @property
-    def is_frame(self) -> bool:
-        return self.form or self.frame_tag or self.frame_name
-
-    @property
-    def is_main(self) -> bool:
-        """Whether the markup itself calls this main text."""
-        return self.main_tag and not self.is_frame
-
 
 @dataclass(slots=True)
 class Block:
@@ -79,8 +77,8 @@ class Block:
     element: Element
 
 
-def parse_blocks(page: str) -> list[Block]:
-    """The visible blocks in page order, references decoded and white space collapsed.
+def parse_page(page: str) -> tuple[list[Block], list[Element]]:
+    """The visible blocks in page order, references decoded and white space collapsed, and all elements by number.
 
     Unclosed elements end with their parent, stray end tags are ignored, and a tag, comment or script
     that the page cuts off is dropped. Time is linear in the length of the page, at any depth of nesting.
@@ -102,13 +100,14 @@ def parse_blocks(page: str) -> list[Block]:
             reader.start(tag, attributes)
     reader.text(page[position:])
     reader.flush()
-    return reader.blocks
+    return reader.blocks, reader.elements
 
 
 class _Reader:
     def __init__(self) -> None:
         self.current = Element("")
         self.current.box = self.current
+        self.elements = [self.current]
         self.open: Counter[str] = Counter()
         self.blocks: list[Block] = []
         self.pieces: list[str] = []
@@ -138,7 +137,8 @@ class _Reader:
         elif tag == "a":
             self.end("a")
         if tag not in VOID and not (tag not in BLOCK and attributes.endswith("/") and tag != "a"):
-            self.current = _child(self.current, tag, attributes)
+            self.current = _child(self.current, len(self.elements), tag, attributes)
+            self.elements.append(self.current)
             self.open[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -154,32 +154,21 @@ class _Reader:
                 return
 
 
-def _child(parent: Element, tag: str, attributes: str) -> Element:
-    element = Element(
-        tag,
-        parent,
-        parent.box,
-        unseen=parent.unseen or tag in UNSEEN,
-        link=parent.link or tag == "a",
-        form=parent.form or tag == "form",
-        frame_tag=parent.frame_tag or tag in FRAME_TAGS,
-        frame_name=parent.frame_name,
-        main_tag=parent.main_tag,
-        main_name=parent.main_name,
-    )
+def _child(parent: Element, number: int, tag: str, attributes: str) -> Element:
+    element = Element(tag, number, parent, parent.box, parent.unseen or tag in UNSEEN, parent.link or tag == "a")
+    element.frame_tag, element.form, element.main_tag = tag in FRAME_TAGS, tag == "form", tag in MAIN_TAGS
     if tag in BLOCK:
         element.box = element
     if attributes and tag not in ("html", "body"):
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         element.unseen |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+        element.main_tag |= values.get("role") == "main"
         for name in " ".join(filter(None, map(values.get, ("class", "id", "role", "itemprop")))).split():
-            words = set(map(str.lower, _NAME_WORD.findall(name)))
-            element.frame_name |= not words.isdisjoint(FRAME_WORDS) and words.isdisjoint(DESCRIBING_WORDS)
-            element.main_name |= not words.isdisjoint(MAIN_WORDS)
-        tag = "main" if values.get("role") == "main" else tag
-    # A form that holds an article, or anything that holds the page's one main element, merely wraps the page.
-    if tag in MAIN_TAGS:
-        element.main_tag, element.form = True, False
-    if tag == "main":
-        element.frame_tag = element.frame_name = False
+            words = list(map(str.lower, _NAME_WORD.findall(name)))
+            if words and DESCRIBING_WORDS.isdisjoint(words):
+                names_frame = words[-1] in FRAME_WORDS
+                holds_frame = not FRAME_WORDS.isdisjoint(words) or bool(_FRAME_STEM.search(name.lower()))
+                element.frame_name |= names_frame
+                element.frame_part |= holds_frame and not names_frame
+                element.main_name |= not holds_frame and not MAIN_WORDS.isdisjoint(words)
     return element

@@ -79,7 +79,7 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: its main text and that text's length."""
     pages = read_spread(spark, data_dir, "pages").select("page_id", "url", "html")
-    text = main_text.main_text("html", main_text.fit_block_weights(pages))
+    text = main_text.main_text("html", main_text.fit_block_model())
     articles = pages.select("page_id", "url", text.alias("text"))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -1,14 +1,13 @@
 """The main text of web pages, found by a minimum cut between content and boilerplate.
 
-A linear classifier gives each block of text its log-odds of being content. Those become the block's
-capacity to the source or the sink. Neighbouring blocks, and blocks that are siblings in the DOM, are
-joined by edges that make it costly to label them differently. So a short line between paragraphs stays,
-and a long sentence among menus goes.
+A small network gives each block of text its log-odds of being content. Those become the block's capacity to
+the source or the sink. Neighbouring blocks, and blocks that are close in the DOM, are joined by edges that make
+it costly to label them differently. So a short line between paragraphs stays, and a long sentence among menus
+goes. Both the network and the costs of the edges are learned, from pages whose main text is known.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from operator import mul
+from collections.abc import Iterable
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,114 +16,111 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.frames import training_sample, whole_text
-from tarmac.llm.html_blocks import Block, parse_blocks
-from tarmac.llm.min_cut import Edge, label_by_min_cut
+from tarmac.llm.min_cut import label_by_min_cut
+from tarmac.llm.page_examples import composed_pages
+from tarmac.llm.page_graph import EDGE_KINDS, FEATURES, page_graph
 
+COMPOSED_PAGES = 2_000
 
-class BlockWeights(NamedTuple):
-    """The classifier's log-odds per unit of each feature. The defaults are the prior of `fit_block_weights`."""
+# Capacities are whole hundredths, so that the flow is exact.
+_SCALE = 100
+_HIDDEN, _STEPS, _BATCH, _RATE, _DECAY = 24, 2_500, 512, 0.02, 1e-4
 
-    bias: float = -4.0
-    log_length: float = 0.9
-    ends_sentence: float = 0.8
-    link_share: float = -5.0
-    paragraph: float = 0.8
-    heading: float = 1.5
-    frame_tag: float = -16.0
-    frame_name: float = -16.0
-    main_tag: float = 5.0
-    main_name: float = 2.0
-    outside_main: float = -6.0
 
+class BlockModel(NamedTuple):
+    """A network with one hidden layer beside a direct path, and what it costs, in log-odds, to cut each kind of edge.
 
-# What it costs, in log-odds, to label two blocks differently.
-NEIGHBOUR_COST, SIBLING_COST = 0.3, 1.2
-# Capacities are whole hundredths, so that the flow is exact.
-_SCALE = 100
-_FIT_STEPS = 1_000
-_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
-_SENTENCE_ENDS = ".!?…。！？\"”»"
+    The last row of `hidden` and of `direct` is the bias.
+    """
+
+    hidden: np.ndarray
+    readout: np.ndarray
+    direct: np.ndarray
+    edge_costs: np.ndarray
 
+    def log_odds(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's log-odds of being content, and its hidden layer."""
+        active = np.maximum(features @ self.hidden[:-1] + self.hidden[-1], 0)
+        return active @ self.readout + features @ self.direct[:-1] + self.direct[-1], active
 
-def main_text(html: str | Column, weights: BlockWeights | None = None) -> Column:
+
+def main_text(html: str | Column, model: BlockModel) -> Column:
     """The page's content blocks in page order, joined by blank lines.
 
     Null, empty and contentless pages give an empty text. Broken and cut-off markup is read as far as
     it goes, and pages of any size are read whole. Each row is handled alone, so repeated rows get the same
     text and other columns play no part. Of equally good labellings, that with the least content wins.
     """
-    weights = weights or BlockWeights()
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:
-        return pa.array((extract_main_text(page.as_py(), weights) for page in pages), pa.string(), size=len(pages))
+        return pa.array((extract_main_text(page.as_py(), model) for page in pages), pa.string(), size=len(pages))
 
     return extract(whole_text(html))
 
 
-def extract_main_text(page: str, weights: BlockWeights) -> str:
-    blocks = parse_blocks(page)
-    gains = [round(_SCALE * sum(map(mul, weights, features))) for features in block_features(blocks)]
-    labels = label_by_min_cut(gains, list(_smoothness_edges(blocks)))
+def extract_main_text(page: str, model: BlockModel) -> str:
+    blocks, features, edges = page_graph(page)
+    odds = model.log_odds(np.array(features, np.float32).reshape(-1, len(FEATURES)))[0]
+    gains, costs = (np.rint(_SCALE * values).astype(int).tolist() for values in (odds, model.edge_costs))
+    labels = label_by_min_cut(gains, [(a, b, costs[kind]) for a, b, kind in edges])
     return "\n\n".join(block.text for block, is_content in zip(blocks, labels, strict=True) if is_content)
 
 
-def fit_block_weights(pages: DataFrame, max_pages: int = 1_000, shrinkage: float = 0.01) -> BlockWeights:
-    """Train the classifier on at most `max_pages` rows with `html`, chosen by hash.
+def fit_block_model(
+    labelled: DataFrame | None = None, max_pages: int = 1_000, n_composed: int = COMPOSED_PAGES, seed: int = 7
+) -> BlockModel:
+    """Train on `n_composed` pages from `page_examples`, and on at most `max_pages` labelled ones, chosen by hash.
 
-    Where a row has a `text`, that is its true main text. Otherwise its own markup labels it, provided it
-    has an article or main element: content is what lies in there and in no frame. The fit is a logistic
-    regression on the mean loss, which `shrinkage` pulls towards the default weights. Those are also the
-    result if no block has a label.
+    `labelled` has each page's `html` and its true main `text`; rows in which that is null are ignored.
+    """
+    pages = []
+    if labelled is not None:
+        known = labelled.where(F.col("text").isNotNull())
+        pages = training_sample(known.select(whole_text("html").alias("html"), "text"), max_pages)
+    return _train(*_examples(chain(composed_pages(n_composed, seed), pages)), seed)
+
+
+def _examples(pages: Iterable[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per block: its features, its label, and by kind of edge how many more neighbours are content than are not."""
+    features, labels, ties = [], [], []
+    for page, text in pages:
+        graph, content, first = page_graph(page), set(text.split("\n\n")), len(labels)
+        features += graph.features
+        labels += [block.text in content for block in graph.blocks]
+        ties += [(first + a, first + b, kind) for a, b, kind in graph.edges]
+    if not labels:
+        raise ValueError("there is no block to train on")
+    labels, (a, b, kinds) = np.float32(labels), np.array(ties, int).reshape(-1, 3).T
+    votes = np.zeros((len(labels), len(EDGE_KINDS)), np.float32)
+    np.add.at(votes, (a, kinds), 2 * labels[b] - 1)
+    np.add.at(votes, (b, kinds), 2 * labels[a] - 1)
+    return np.array(features, np.float32), labels, votes
+
+
+def _train(features: np.ndarray, labels: np.ndarray, votes: np.ndarray, seed: int) -> BlockModel:
+    """Adam on the likelihood of each block's label, for half of the blocks given their neighbours' labels.
+
+    That half is the pseudo-likelihood, which sets the edge costs. The other keeps the network able to judge alone.
     """
-    truth = F.col("text") if "text" in pages.columns else F.lit(None).cast("string")
-    features, labels = [], []
-    for page, text in training_sample(pages.select(whole_text("html").alias("html"), truth.alias("text")), max_pages):
-        blocks, content = parse_blocks(page), set((text or "").split("\n\n"))
-        own = [block.element.is_main if text is None else block.text in content for block in blocks]
-        if text is not None or any(own):
-            features += block_features(blocks)
-            labels += own
-    prior = np.array(BlockWeights())
-    x, y, weights = np.array(features, float).reshape(-1, len(prior)), np.array(labels, float), prior.copy()
-    pull = shrinkage * max(len(y), 1)
-    # The logistic loss never curves more than this, so every step that divides by it lowers the loss.
-    step = np.linalg.inv(x.T @ x / 4 + pull * np.eye(len(prior)))
-    for _ in range(_FIT_STEPS):
-        weights -= step @ (x.T @ ((1 + np.tanh(x @ weights / 2)) / 2 - y) + pull * (weights - prior))
-    return BlockWeights(*weights.tolist())
-
-
-def block_features(blocks: Sequence[Block]) -> list[tuple]:
-    """A row per block, in the order of the fields of `BlockWeights`."""
-    inside = [b.element for b in blocks if not b.element.is_frame]
-    has_main_tag = any(element.main_tag for element in inside)
-    has_main_name = any(element.main_name for element in inside)
-    return [
-        (
-            1,
-            math.log(min(len(block.text), 1_000)),
-            block.text[-1] in _SENTENCE_ENDS,
-            block.link_share,
-            (element := block.element).tag == "p",
-            element.tag in _HEADINGS,
-            element.frame_tag or element.form,
-            element.frame_name,
-            element.main_tag,
-            element.main_name,
-            not element.main_tag if has_main_tag else has_main_name and not element.main_name,
-        )
-        for block in blocks
-    ]
-
-
-def _smoothness_edges(blocks: Sequence[Block]) -> Iterator[Edge]:
-    """Each block is tied to the one before it, and to the last one under the same parent element."""
-    last_child: dict[object, int] = {}
-    for index, block in enumerate(blocks):
-        if index:
-            yield index - 1, index, round(_SCALE * NEIGHBOUR_COST)
-        parent = block.element.parent and block.element.parent.box
-        if parent in last_child:
-            yield last_child[parent], index, round(_SCALE * SIBLING_COST)
-        last_child[parent] = index
+    random, width = np.random.default_rng(seed), len(FEATURES) + 1
+    shapes = (width, _HIDDEN), _HIDDEN, width, len(EDGE_KINDS)
+    model = BlockModel(*(random.normal(0, 0.2, shape).astype(np.float32) for shape in shapes))
+    means, squares = ([np.zeros_like(weight) for weight in model] for _ in range(2))
+    for step in range(1, _STEPS + 1):
+        rows = random.integers(len(labels), size=_BATCH)
+        inputs, seen = np.ones((_BATCH, width), np.float32), votes[rows]
+        inputs[:, :-1], seen[::2] = features[rows], 0
+        odds, active = model.log_odds(inputs[:, :-1])
+        errors = ((1 + np.tanh((odds + seen @ model.edge_costs) / 2)) / 2 - labels[rows]) / _BATCH
+        through_hidden = inputs.T @ (errors[:, None] * model.readout * (active > 0))
+        gradients = through_hidden, errors @ active, errors @ inputs, errors @ seen
+        pace = _RATE * (1 - (step - 1) / _STEPS) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        for weight, gradient, mean, square in zip(model, gradients, means, squares, strict=True):
+            gradient += _DECAY * weight
+            mean += 0.1 * (gradient - mean)
+            square += 0.01 * (gradient**2 - square)
+            weight -= pace * mean / (np.sqrt(square) + 1e-8)
+        # A cut can only be found if no edge rewards it.
+        np.maximum(model.edge_costs, 0, out=model.edge_costs)
+    return model

@@ -1,14 +1,17 @@
 """All pages here are made up for the tests."""
 
 import random
+from functools import cache
 from itertools import product
 
 import pytest
 
-from tarmac.llm.main_text import BlockWeights, extract_main_text, fit_block_weights, main_text
+from tarmac.llm.main_text import extract_main_text, fit_block_model, main_text
 from tarmac.llm.min_cut import label_by_min_cut
+from tarmac.llm.page_examples import composed_pages
 from tarmac.workspace import local_table
 from tests.llm.corpus import by_id
+from tests.llm.layouts import ARTICLE_TEXT, LAYOUTS
 
 LONG = "This sentence is long enough to look like a real paragraph of an article about rivers and their bridges."
 FRAME = f"""<header><p>{LONG}</p></header><nav><ul><li><a href="/a>b">Home<li><a href=/>News</ul></nav>
@@ -18,9 +21,11 @@ FRAME = f"""<header><p>{LONG}</p></header><nav><ul><li><a href="/a>b">Home<li><a
 BODY = f"<h1>Title</h1><p><b>{LONG}<br><p>Yes.</p><p> A&amp;B\n <a href=x>ca</a>f&eacute;&#33; 1 < 2<br>{LONG}</p>"
 EXPECTED = f"Title\n\n{LONG}\n\nYes.\n\nA&B café! 1 < 2 {LONG}"
 
+default_model = cache(fit_block_model)
 
-def extract(page, weights=None):
-    return extract_main_text(page, weights or BlockWeights())
+
+def extract(page, model=None):
+    return extract_main_text(page, model or default_model())
 
 
 @pytest.mark.parametrize("wrap", ["<article>{}</article>", "<div class='post-content'>{}</div>", "<div>{}</div>"])
@@ -43,6 +48,41 @@ def test_wrappers_and_describing_classes_do_not_hide_the_article(page):
     assert extract(page.format(frame=FRAME, body=BODY)) == EXPECTED
 
 
+@pytest.mark.parametrize("frame", ["", FRAME], ids=["bare", "framed"])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content-sidebar-wrap'><article>{body}</article></div>",
+        "<article class='post comments-open'>{body}</article>",
+        "<form id=aspnetForm><div id=content>{body}</div></form>",
+        "<div id=content>{body}</div><article><h3><a href=x>Read this next</a></h3><p>{long}</p></article>",
+        "<article><p>A short teaser.</p></article><div id=content>{body}</div>",
+        "<main>{body}<ol class='commentlist'><li><p>{long}</p></li><li><p>I agree.</p></li></ol></main>",
+    ],
+)
+def test_tags_and_names_are_weighed_against_where_the_text_lies(page, frame):
+    assert extract(frame + page.format(body=BODY, long=LONG) + frame) == EXPECTED
+
+
+@pytest.mark.parametrize("tag", ["h2", "p"])
+def test_a_section_with_a_frame_word_in_its_name_stays(tag):
+    section = f"<section id='social-history'><{tag}>Past</{tag}><p>{LONG}</p></section>"
+    assert extract(f"{FRAME}<article>{BODY}{section}</article>") == f"{EXPECTED}\n\nPast\n\n{LONG}"
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_hand_written_layouts_with_meaningless_names(layout):
+    assert extract(LAYOUTS[layout]) == ARTICLE_TEXT
+
+
+def test_the_edges_put_right_what_the_classifier_alone_gets_wrong():
+    alone = default_model()._replace(edge_costs=0 * default_model().edge_costs)
+    pages = list(composed_pages(600, seed=99))
+    with_edges, without = (sum(extract(page, model) == text for page, text in pages) for model in (None, alone))
+    assert with_edges >= 0.85 * len(pages)
+    assert with_edges >= without + 0.02 * len(pages)
+
+
 def test_adverts_and_comments_inside_an_article_go():
     extras = f"<div class='advert'>{LONG}</div><div id=comments><p>{LONG}</div>"
     assert extract(f"<article>{BODY}{extras}</article>") == EXPECTED
@@ -62,16 +102,19 @@ def test_cut_off_huge_and_deep_pages():
 
 def test_on_spark_with_null_repeated_and_no_rows(spark):
     pages = [None, "", f"<article>{BODY}", f"<article>{BODY}"]
-    rows = local_table(spark, list(enumerate(pages)), "doc_id long, html string").withColumn("text", main_text("html"))
+    rows = local_table(spark, list(enumerate(pages)), "doc_id long, html string")
+    rows = rows.withColumn("text", main_text("html", default_model()))
     assert [row["text"] for _, row in sorted(by_id(rows).items())] == ["", "", EXPECTED, EXPECTED]
     assert rows.where("doc_id < 0").collect() == []
 
 
-def test_weights_learn_a_site_whose_article_lies_in_a_form(spark):
-    pages = [(f"<nav><a>Home</a></nav><form><p>{LONG} {at}</p></form>", f"{LONG} {at}") for at in range(40)]
-    weights = fit_block_weights(local_table(spark, pages[1:], "html string, text string"))
-    assert (extract(pages[0][0]), extract(pages[0][0], weights)) == ("", pages[0][1])
-    assert fit_block_weights(local_table(spark, [], "html string, text string")) == BlockWeights()
+def test_labelled_pages_teach_a_site_whose_article_lies_in_an_aside(spark):
+    layout = f"<nav><a>Home</a></nav><div><p>{LONG}</p><p>{LONG}</p></div><aside><p>{{}}</p></aside>"
+    pages = [(layout.format(f"{LONG} {at}"), f"{LONG} {at}") for at in range(200)]
+    model = fit_block_model(local_table(spark, [*pages[1:], (None, ""), ("<p>x", None)], "html string, text string"))
+    assert extract(pages[0][0]) != extract(pages[0][0], model) == pages[0][1]
+    with pytest.raises(ValueError, match="no block"):
+        fit_block_model(local_table(spark, [], "html string, text string"), n_composed=0)
 
 
 def test_cut_is_the_best_labelling():
@@ -84,10 +127,3 @@ def test_cut_is_the_best_labelling():
             gain = sum(gain for gain, label in zip(gains, labels, strict=True) if label)
             ranked.append((sum(weight for a, b, weight in edges if labels[a] != labels[b]) - gain, sum(labels), labels))
         assert label_by_min_cut(gains, edges) == list(min(ranked)[2])
-
-
-def test_weights_trained_on_markup_carry_over_to_pages_without_it(spark, data_dir):
-    weights = fit_block_weights(spark.read.parquet(f"{data_dir}/pages.parquet"))
-    assert weights != BlockWeights()
-    for wrap in ("<article>{}</article>", "<div>{}</div>"):
-        assert extract(f"{FRAME}{wrap.format(BODY)}{FRAME}", weights) == EXPECTED
