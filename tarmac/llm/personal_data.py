@@ -1,7 +1,7 @@
 """Finding and masking personal data: fixed patterns, plus what a trained character tagger adds to them."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,12 +29,12 @@ _PATTERNS = {
 _SHAPES = {
     "email": re.compile(r"\w(?:@| ?[\[(]at[\])] ?)[\w-]++(?:\.| ?[\[(]dot[\])] ?)\w", re.IGNORECASE),
     "ip": re.compile(r"\b(?:\d{1,3}\.){3}\d|\b(?:[0-9a-f]{1,4}::?){3}[0-9a-f]", re.IGNORECASE),
-    "card": re.compile(r"(?:\d[ -]?){13}"),
+    "card": re.compile(r"(?:\d[ -]?){14}"),
     "phone": re.compile(r"(?:\d[ ().-]{0,2}){9}"),
     "secret": re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z]*+\d)[A-Za-z0-9]{16}"),
 }
 _DIGIT = re.compile(r"[0-9]")
-_TRAINING_WINDOW, _TRAINING_WINDOWS = 96, 48
+_TRAINING_WINDOW, _TRAINING_WINDOWS, _TRAINING_GAP = 80, 40, 8
 
 
 @dataclass(frozen=True)
@@ -47,9 +47,9 @@ class Training:
     max_rows: int = 2_000
     background_chars: int = 1_000
     examples: int = 20_000
-    steps: int = 900
-    hidden: int = 12
-    embedding: int = 8
+    steps: int = 1_600
+    hidden: int = 16
+    embedding: int = 10
     seed: int = 7
 
 
@@ -124,14 +124,15 @@ def _is_valid(kind: str, value: str) -> bool:
 
 def _fit(examples: Iterable[tuple[str, list[Span]]], training: Training) -> tagger.Tagger:
     """Windows are drawn from all examples end to end, with padding between them as at the ends of a text."""
-    gap = np.full(8, tagger.PADDING, np.uint8)
-    symbols, tags = [np.full(_TRAINING_WINDOW, tagger.PADDING, np.uint8)], [np.zeros(_TRAINING_WINDOW, np.uint8)]
-    for text, spans in examples:
-        symbols.append(np.concatenate([tagger.symbols_of(np.frombuffer(text.encode(), np.uint8)), gap]))
-        tags.append(np.zeros(len(symbols[-1]), np.uint8))
+    examples, random = list(examples), np.random.default_rng(training.seed)
+    bounds = arrays.bounds_of([len(text) for text, _ in examples])
+    symbols = tagger.symbols_of(*arrays.utf8(pa.array([text for text, _ in examples], pa.string())))
+    tags = np.zeros(len(symbols), np.uint8)
+    for first, (_, spans) in zip(bounds.tolist(), examples, strict=False):
         for kind, start, end in spans:
-            tags[-1][start:end] = 1 + KINDS.index(kind)
-    symbols, tags, random = np.concatenate(symbols), np.concatenate(tags), np.random.default_rng(training.seed)
+            tags[first + start : first + end] = 1 + KINDS.index(kind)
+    gaps = np.append(np.zeros(_TRAINING_WINDOW, int), np.repeat(bounds[1:], _TRAINING_GAP))
+    symbols, tags = np.insert(symbols, gaps, tagger.PADDING), np.insert(tags, gaps, 0)
 
     def batch() -> tuple[np.ndarray, np.ndarray]:
         starts = random.integers(len(symbols) - _TRAINING_WINDOW + 1, size=_TRAINING_WINDOWS)
@@ -145,7 +146,7 @@ def _fit(examples: Iterable[tuple[str, list[Span]]], training: Training) -> tagg
 def _spans(texts: pa.Array, model: tagger.Tagger) -> Iterator[list[tuple[str, int, int, bool]]]:
     strings = texts.to_pylist()
     bounds = arrays.bounds_of(list(map(len, strings)))
-    tags = model.tag(tagger.symbols_of(arrays.utf8(texts)[0]), bounds)
+    tags = model.tag(tagger.symbols_of(*arrays.utf8(texts)), bounds)
     marked = arrays.runs(tags > 0, bounds)
     for number, text in enumerate(strings):
         base = base_spans(text)
@@ -157,26 +158,38 @@ def _spans(texts: pa.Array, model: tagger.Tagger) -> Iterator[list[tuple[str, in
 
 
 def _added(text: str, tags: np.ndarray, runs: list[list[int]], base: list[Span]) -> Iterator[Span]:
-    """Each tagged run, widened to whole words and cut free of the base spans at its ends, under its likeliest kind."""
+    """Each tagged run, widened to whole words, under its likeliest kind.
+
+    It is cut free of the base spans at its ends, unless what is left of it has the shape of no kind.
+    """
     free, done = np.ones(len(text), bool), 0
     for _, start, end in base:
         free[start:end] = False
     for start, end in runs:
         if end <= done:
             continue
-        votes, start = np.bincount(tags[start:end], minlength=1 + len(KINDS))[1:], max(start, done)
-        while start < end and not (free[start] and (text[start].isalnum() or text[start] in "+(")):
-            start += 1
-        while start < end and not (free[end - 1] and text[end - 1].isalnum()):
-            end -= 1
-        while done < start < end and text[start - 1].isalnum() and free[start - 1]:
-            start -= 1
-        while start < end < len(text) and text[end].isalnum() and free[end]:
-            end += 1
-        likeliest = (KINDS[tag] for tag in np.argsort(-votes, kind="stable"))
-        if kind := next((kind for kind in likeliest if _SHAPES[kind].search(text[start:end])), None):
-            yield kind, start, end
-        done = end
+        votes = np.bincount(tags[start:end], minlength=1 + len(KINDS))[1:]
+        likely = [KINDS[tag] for tag in np.argsort(-votes, kind="stable") if 2 * votes[tag] >= votes.max()]
+        rest = _whole_words(text, max(start, done), end, done, free.__getitem__)
+        tried = [rest, _whole_words(text, max(start, done), end, done, lambda _: True)]
+        shaped = ((kind, a, b) for a, b in tried for kind in likely if _SHAPES[kind].search(text[a:b]))
+        if (span := next(shaped, None)) and (span[1:] == rest or _DIGIT.search(text, *rest)):
+            yield span
+        done = max(done, rest[1])
+
+
+def _whole_words(text: str, start: int, end: int, least: int, is_free: Callable[[int], bool]) -> tuple[int, int]:
+    """The range without signs and taken characters at its ends, and with the rest of the words that it cuts."""
+    while start < end and not (is_free(start) and (text[start].isalnum() or text[start] == "+")):
+        start += 1
+    while start < end and not (is_free(end - 1) and text[end - 1].isalnum()):
+        end -= 1
+    while least < start < end and text[start - 1].isalnum() and is_free(start - 1):
+        start -= 1
+    while start < end < len(text) and text[end].isalnum() and is_free(end):
+        end += 1
+    opens_bracket = start > least and text[start - 1] == "(" and ")" in text[start:end]
+    return start - opens_bracket, end
 
 
 def _masked(text: str, spans: list[tuple]) -> str:

@@ -1,33 +1,64 @@
 """Labelled spans for a corpus that has none: made-up personal data planted in pieces of its own text.
 
-No value here belongs to anyone; all are drawn at random from the formats below.
+No value here belongs to anyone; all are drawn at random from the formats below. As many harmless values are
+planted, above all long numbers that look much the same: times, amounts, book numbers and rows of figures.
 """
 
 import random
 import re
 import string
 from collections.abc import Iterator, Sequence
+from datetime import datetime, timedelta
 
-# In a format, 9 is a digit, x a hex digit, Z a capital or digit, z any letter or digit, and w a word.
+# In a format, 9 is a digit, n one from 2 on, c one that opens a card number, x a hex digit, Z a capital or
+# digit, z any letter or digit, and w a word. Each ~ of a value is the same one of a space, a dot and a hyphen.
+# What stands in braces is taken as written.
 FORMATS = {
     "email": (
-        "w@w.com", "w.w@w.org", "w.99@w9.w.com", "w_w9@w.co.uk", "w+w@w-w.net",
-        "w [at] w [dot] com", "w.w(at)w.org", "w[at]w[dot]net",
+        "w@w.{com}", "w.w@w.org", "w.99@w9.w.{com}", "w_w9@w.{co.uk}", "w+w@w-w.{net}",
+        "w [at] w [dot] {com}", "w.w(at)w.org", "w[at]w[dot]w", "w.w (at) w (dot) de",
     ),
-    "ip": ("199.99.199.9", "99.199.99.199", "9.99.9.99", "199.199.199.199", "2xxx:xxx:xxxx:x:xxxx:xxxx:xx:xxxx"),
-    "card": ("9999999999999999", "9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999"),
+    "ip": (
+        "199.99.199.9", "99.199.99.199", "9.99.9.99", "199.199.199.199",
+        "2xxx:xxx:xxxx:x:xxxx:xxxx:xx:xxxx", "2xxx:xxxx:xxxx:xxxx:xxxx:xxxx:xxxx:xxxx", "2xxx:xxxx:xx::xxxx:xxx",
+    ),
+    "card": ("9" * 16, "9" * 16, "3" + "9" * 14, "c999 9999 9999 9999", "c999-9999-9999-9999", "3999 999999 99999"),
     "phone": (
-        "+9 (999) 999-9999", "(999) 999-9999", "999-999-9999", "999.999.9999", "+99 99 9999 9999",
-        "+99999999999", "0999 9999999", "09 99 99 99 99",
+        "+9 (999) 999-9999", "(n99) 999~9999", "n99-999-9999", "n99.999.9999", "1-n99-999-9999", "+99 99~9999~9999",
+        "+99999999999", "0n99 9999999", "0n~99~99~99~99", "0n9~9999~9999", "0n99~999~999", "0n9~999~9999",
+        "01999 999999", "(0n) 9999~9999", "(0n99) 999~9999", "00n9~99~99999999", "0n9~999~99~99",
+    ),
+    "secret": (
+        "x" * 40, "x" * 40, "x" * 32, "sk-" + "z" * 32, "ghp_" + "z" * 36, "AKIA" + "Z" * 16, "w_" + "z" * 24,
     ),
-    "secret": ("x" * 40, "x" * 40, "x" * 32, "sk-" + "z" * 32, "ghp_" + "z" * 36, "AKIA" + "Z" * 16),
 }
+# Words that announce a value of a kind.
+CUES = {
+    "email": ("mail", "e-mail", "write to"),
+    "ip": ("IP", "host", "from"),
+    "card": ("card", "card number", "Visa", "paid with"),
+    "phone": (
+        "call", "dial", "phone", "phone", "tel", "tél", "telephone", "téléphone", "Telefon", "teléfono", "mobile",
+        "cell", "fax",
+    ),
+    "secret": ("token", "key", "secret", "password"),
+}
+# Numbers that are personal after a telephone's cue, and otherwise harmless.
+UNCLEAR = ("n99 999 9999", "n99 999 999", "n999999999", "n9999999999", "n99 99 99 99")
+# Words that announce a harmless number.
+HARMLESS_CUES = (
+    "ISBN", "order", "number", "invoice", "ref", "no", "id", "serial", "total", "version", "at", "of", "to", "about",
+)
 # Things with digits or signs that are nobody's personal data.
 HARMLESS = (
-    "9", "99", "999", "1999", "2099", "9.9", "9.9.", "99.99", "9.99.9", "v9.9", "$99.99", "99%", "9,999", "9,999,999",
-    "2099-09-19", "19/09/1999", "19:59", "1999-2009", "99999", "999999", "9999999", "w9", "#xxxxxx", "@w", "(1999)",
-    "BY-NC 9.9", "https://w.com/w/999", "www.w.org", "w.w", "w-w", "w_w", "[w]", "(w)", "at", "token = w", "99 99",
+    "9", "99", "999", "1999", "2099", "9.9", "9.9.", "99.99", "9.99.9", "v9.9", "$99.99", "99%", "1999-2009", "99999",
+    "w9", "#xxxxxx", "@w", "(1999)", "BY-NC 9.9", "https://w.{com}/w/999", "{www}.w.org", "w.w", "w-w", "w_w", "[w]",
+    "(w)", "at", "{token} = w", "99999-9999", "99(9), 999-999", "999-999 (1999)", "(1999-2009)", "n9.9.99999.9999",
+    "978-9-99-999999-9", "978-9-9999-9999-9", "979~99~99999~99~9", "9789999999999", "9-999-99999-9", "9-99-999999-9",
+    "10.9999/w.2099.99.999", "ZZZ-2099-999999", "https://w.org/w/9999999999", "xxxxxxxx-xxxx-4xxx-xxxx-xxxxxxxxxxxx",
 )
+DATES = ("%Y-%m-%d", "%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d-%m-%Y", "%Y.%m.%d", "%Y%m%d", "%d.%m.%y", "%d %b %Y")
+TIMES = ("", " %H:%M", " %H:%M:%S", "T%H:%M:%SZ", " %H:%M:%S.%f", " %H.%M", "-%H%M", " %H:%M:%S +0100")
 # What may stand directly before and after a value.
 SURROUNDINGS = (
     *[(" ", " ")] * 6, (" ", ". "), (" ", ", "), (" ", ".\n"), ("\n", " "), (" ", "\n"), (" (", ") "), (" <", "> "),
@@ -36,10 +67,13 @@ SURROUNDINGS = (
 
 _ALPHABETS = {
     "9": string.digits,
+    "n": string.digits[2:],
+    "c": "3456",
     "x": "0123456789abcdef",
     "Z": string.ascii_uppercase + string.digits,
     "z": string.ascii_letters + string.digits,
 }
+_FORMAT_PART = re.compile(r"\{(.*?)\}|.")
 _COULD_BE_PERSONAL = re.compile(r"(?<!\S)[^\s\d@]*+[\d@]\S*+")
 
 Span = tuple[str, int, int]
@@ -57,10 +91,27 @@ def planted_examples(backgrounds: Sequence[str], count: int, seed: int) -> Itera
         return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 12)))
 
     def fill(form: str) -> str:
-        return "".join(word() if c == "w" else draw.choice(_ALPHABETS.get(c, c)) for c in form)
+        alphabets = _ALPHABETS | {"~": draw.choice("  .-")}
+        parts = _FORMAT_PART.finditer(form)
+        return "".join(p[1] or (word() if p[0] == "w" else draw.choice(alphabets.get(p[0], p[0]))) for p in parts)
+
+    def cue(words: Sequence[str], share: float) -> str:
+        announced = draw.choice([str, str, str.capitalize])(draw.choice(words)) + draw.choice([" ", " ", ": ", ". "])
+        return announced if draw.random() < share else ""
+
+    def planted() -> tuple[str, str, str | None]:
+        """A cue, a value and its kind."""
+        kind, luck = draw.choice([*FORMATS, "phone", *[None] * 7]), draw.random()
+        if kind == "phone" and luck < 0.25:
+            return cue(CUES[kind], 1), fill(draw.choice(UNCLEAR)), kind
+        if kind:
+            return cue(CUES[kind], 0.3), fill(draw.choice(FORMATS[kind])), kind
+        if luck < 0.45:
+            return cue(HARMLESS_CUES, 0.3), fill(draw.choice(UNCLEAR if luck < 0.1 else HARMLESS)), None
+        return cue(HARMLESS_CUES, 0.3), draw.choice([_moment, _amount, _figures])(draw), None
 
     def background() -> str:
-        words, size = draw.choice(texts) if texts and draw.random() < 0.9 else [], draw.choice((0, 1, 3, 6, 12, 24))
+        words, size = draw.choice(texts) if texts and draw.random() < 0.7 else [], draw.choice((0, 1, 1, 2, 3, 8))
         start = draw.randrange(len(words) or 1)
         return " ".join(words[start : start + size] or [word() for _ in range(size)])
 
@@ -70,10 +121,37 @@ def planted_examples(backgrounds: Sequence[str], count: int, seed: int) -> Itera
             before, after = draw.choice(SURROUNDINGS)
             if draw.random() < 0.2:
                 after = after.rstrip() + draw.choice("!#$%&*") * draw.randint(1, 3) + " "
-            kind = draw.choice([*FORMATS, None, None, None])
-            value = fill(draw.choice(FORMATS.get(kind, HARMLESS)))
-            text += before if text else before.lstrip()
+            announced, value, kind = planted()
+            text += (before if text else before.lstrip()) + announced
             spans += [(kind, len(text), len(text) + len(value))] * bool(kind)
             text += value + after + background()
         shouted = text.upper()
         yield shouted if draw.random() < 0.08 and len(shouted) == len(text) else text.rstrip(), spans
+
+
+def _moment(draw: random.Random) -> str:
+    """A date, perhaps with a time, or a range of two."""
+    form = draw.choice(DATES) + draw.choice(TIMES)
+    times = [datetime(1960, 1, 1) + timedelta(days=draw.uniform(0, 28_000)) for _ in range(draw.choice([1, 1, 2]))]
+    return draw.choice([" - ", " "]).join(time.strftime(form) for time in times)
+
+
+def _amount(draw: random.Random) -> str:
+    """A long fraction, or a large number that may be grouped in thousands."""
+    if draw.random() < 0.35:
+        return f"{draw.choice([1, 1, -1]) * 10 ** draw.uniform(-3, 3):.{draw.randint(5, 20)}f}"
+    whole = f"{int(10 ** draw.uniform(5, 13)):,}".replace(",", draw.choice([",", ".", " ", " ", ""]))
+    return whole + draw.choice(["", "", "", f".{draw.randrange(100):02}"])
+
+
+def _figures(draw: random.Random) -> str:
+    """A row of years, of doublings, of fractions or of whole numbers."""
+    count, year, places = draw.randint(3, 7), draw.randint(1700, 2030), draw.randint(1, 6)
+    step, least, most = draw.choice([1, 1, 4, 10]), *sorted(draw.uniform(0, 3.4) for _ in range(2))
+    rows = (
+        range(year, year + step * count, step),
+        [2 ** (places + step + at) for at in range(count)],
+        [f"{draw.choice([1, 1, 1, -1]) * 10 ** draw.uniform(-1, 2.2):.{places}f}" for _ in range(count - 1)],
+        *[[int(10 ** draw.uniform(least, most)) for _ in range(count + 1)]] * 2,
+    )
+    return draw.choice([" ", " ", " ", " ", ", ", " - "]).join(map(str, draw.choice(rows)))

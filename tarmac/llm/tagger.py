@@ -11,8 +11,8 @@ import numpy as np
 
 from tarmac.llm import arrays
 
-# Each ASCII character is a symbol of its own, and all others share one.
-OTHER, PADDING, SYMBOLS = 128, 129, 130
+# Each ASCII character is a symbol of its own, and all others share one. Those after the padding are for digits.
+OTHER, PADDING, SYMBOLS = 128, 129, 150
 # A window tags its core and sees a margin on either side, which its neighbours tag.
 CORE, MARGIN = 224, 32
 
@@ -111,18 +111,33 @@ class Tagger(NamedTuple):
         return tags
 
 
-def symbols_of(data: np.ndarray) -> np.ndarray:
-    """A symbol for each character of UTF-8 bytes."""
-    return np.minimum(data[arrays.starts_character(data)], OTHER)
+def symbols_of(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A symbol for each character of the texts in UTF-8.
+
+    A number's first digit stands for itself, and the others for its length. How digits are grouped tells a
+    telephone from a date or an amount, and a small network is poor at counting them.
+    """
+    symbols = []
+    for part, own_offsets in arrays.parts(data, offsets, _is_digit):
+        own, numbers = np.minimum(part, OTHER), arrays.runs(_is_digit(part), own_offsets)
+        further = numbers.ends - numbers.starts - 1
+        own[arrays.ranges(numbers.starts + 1, further)] = np.repeat(np.minimum(PADDING + further, SYMBOLS - 1), further)
+        symbols.append(own[arrays.starts_character(part)])
+    return np.concatenate(symbols)
+
+
+def _is_digit(data: np.ndarray) -> np.ndarray:
+    return data - np.uint8(ord("0")) < 10
 
 
 def untrained(n_tags: int, hidden: int, embedding: int, seed: int) -> Tagger:
     """Random weights, with forget gates that start out open and like characters close together."""
     random = np.random.default_rng(seed)
     kinds = [(char.isalpha(), char.isdigit()) if char.isalnum() else char for char in map(chr, range(OTHER))]
-    kinds += [(True, False), " "]
+    kinds += [(True, False), " ", *[(False, True)] * (SYMBOLS - PADDING - 1)]
     centres = {kind: random.normal(0, 1, embedding) for kind in dict.fromkeys(kinds)}
-    vectors = np.array([centres[kind] for kind in kinds]).T + random.normal(0, 0.1, (embedding, SYMBOLS))
+    own = random.normal(0, 0.5, (embedding, SYMBOLS))[:, arrays.lower_ascii(np.arange(SYMBOLS, dtype=np.uint8))]
+    vectors = np.array([centres[kind] for kind in kinds]).T + own
     gates = random.normal(0, 0.2, (2, 4 * hidden, hidden + embedding + 1))
     gates[:, hidden : 2 * hidden, -1] = np.linspace(0.3, 1.5, hidden)
     weights = vectors, gates, random.normal(0, 0.2, (2, n_tags, hidden)), np.zeros((n_tags, 1)), np.eye(n_tags)
@@ -155,23 +170,22 @@ def loss_and_gradients(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) ->
     d_readout = (d_read @ inputs[1:, :, :size].swapaxes(2, 3)).sum(axis=0)
     d_hidden = tagger.readout.swapaxes(1, 2) @ d_read
 
-    gates, before, squashed = map(np.stack, zip(*trace, strict=True))
-    admit, forget, show, candidate = np.split(gates, 4, axis=2)
-    slopes = [candidate * 2 * admit * (1 - admit), before * 2 * forget * (1 - forget)]
-    slopes += [squashed * 2 * show * (1 - show), admit * (1 - candidate**2)]
-    d_gates, through_cell = np.concatenate(slopes, axis=2), show * (1 - squashed**2)
-    recurrent = np.ascontiguousarray(tagger.gates[:, :, :size].swapaxes(1, 2))
+    backwards, d_weights = np.ascontiguousarray(tagger.gates[:, :, :-1].swapaxes(1, 2)), np.zeros_like(tagger.gates)
+    d_inputs, d_gate = np.empty_like(inputs[1:, :, :-1]), np.empty_like(trace[0][0])
     d_state = d_cell = 0
     for step in range(len(symbols) - 1, -1, -1):
+        gate, before, squashed = trace[step]
+        admit, forget, show, candidate = (gate[:, at : at + size] for at in range(0, 4 * size, size))
         d_out = d_hidden[step] + d_state
-        d_cell = d_cell + d_out * through_cell[step]
-        d_gates[step] *= np.concatenate([d_cell, d_cell, d_out, d_cell], axis=1)
-        d_state, d_cell = recurrent @ d_gates[step], d_cell * forget[step]
-
-    d_embedded = tagger.gates[:, :, size:-1].swapaxes(1, 2) @ d_gates
-    d_embedded = (d_embedded[:, 0] + d_embedded[::-1, 1]).swapaxes(0, 1)
+        d_cell = d_cell + d_out * show * (1 - squashed * squashed)
+        parts = d_cell * candidate, d_cell * before, d_out * squashed, d_cell * admit * (1 - candidate * candidate)
+        np.concatenate(parts, axis=1, out=d_gate)
+        d_gate[:, : 3 * size] *= gate[:, : 3 * size] * (2 - 2 * gate[:, : 3 * size])
+        d_weights += d_gate @ inputs[step].swapaxes(1, 2)
+        d_state, d_cell = np.matmul(backwards, d_gate, out=d_inputs[step])[:, :size], d_cell * forget
+
+    d_embedded = (d_inputs[:, 0, size:] + d_inputs[::-1, 1, size:]).swapaxes(0, 1)
     d_embedding = np.stack([np.bincount(symbols.ravel(), row.ravel(), SYMBOLS) for row in d_embedded])
-    d_weights = (d_gates @ inputs[:-1].swapaxes(2, 3)).sum(axis=0)
     return loss, Tagger(d_embedding, d_weights, d_readout, d_scores.sum(axis=(0, 2))[:, None], d_transitions)
 
 

@@ -10,6 +10,7 @@ import pytest
 from tarmac.llm import personal_data, tagger
 from tarmac.llm.personal_data_examples import planted_examples
 from tarmac.workspace import local_table
+from tests.llm import sentences
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 PLAIN_PATTERNS = {
@@ -68,6 +69,16 @@ def test_held_out_accuracy(spark, model):
     assert false_alarms <= 0.01 * planted
 
 
+@pytest.mark.parametrize("name", ["DEVELOPMENT", "HELD_OUT"])
+def test_precision_and_recall_on_sentences_written_by_hand(spark, model, name):
+    texts, truths = zip(*sentences.labelled(getattr(sentences, name)), strict=True)
+    true = {(text, *span) for text, spans in zip(texts, truths, strict=True) for span in spans}
+    marked = {(text, *span[1:3]) for text, own in zip(texts, found(spark, model, texts), strict=True) for span in own}
+    wrong = {(text, a, b) for text, a, b in marked if not any(text == own and c <= a < b <= d for own, c, d in true)}
+    assert len(true & marked) >= 0.95 * len(true), true - marked
+    assert len(wrong) <= 0.05 * len(marked), wrong
+
+
 def test_spans_cross_windows_and_count_code_points(spark, model):
     key = "3f9a0c1b7e6d5a4f2c8b9e0d1a7f6c5b4e3d2a19"
     leads = [("é😀 word " * 9_000)[:size] + " " for size in (*range(tagger.CORE - 45, tagger.CORE + 2, 5), 70_000)]
