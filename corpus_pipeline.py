@@ -1,40 +1,62 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, mask and tokenize.
 
 Each stage takes (spark, docs, sf_dir) and works on everything that the one before kept. All but the last
-return the columns of `documents`. What a stage does with nulls and repeated rows is stated by its operator.
+return the columns of `documents`, with any further ones unchanged, whatever their names. All read long texts
+whole and give an empty table for an empty one.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import decontamination, jobs, near_duplicates, personal_data, repetition
-from tarmac.workspace import materialise
+from tarmac.workspace import materialise, scratch
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, mostly repeat themselves or are full of symbols, and null ones."""
+    """Drop documents that are too short, mostly repeat themselves or are full of symbols.
+
+    A null or empty text is too short. Each row is judged alone, so repeated rows stay or go together, and a
+    figure exactly at a limit passes.
+    """
     return repetition.keep_good_documents(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a similarity of 0.8 on five-word shingles."""
+    """Keep the smallest id of each group linked by a similarity of 0.8 on five-word shingles.
+
+    A null or empty text is linked with nothing and stays, as does a row without an id. Of rows that share an
+    id, one stays, chosen by its content.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the folder's `benchmark` table, even with words changed."""
+    """Drop documents that hold a passage of the folder's `benchmark` table, even with words changed.
+
+    A null or empty text holds none, and an empty benchmark drops nothing. Rows that share an id go together,
+    and a row without one is judged by its own text.
+    """
     return decontamination.drop_contaminated(docs, jobs.read(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by the name of their kind, and bring `n_chars` up to date."""
+    """Replace personal data and secrets by the name of their kind, and bring `n_chars` up to date.
+
+    No row is dropped. A null text stays null, with a null `n_chars`; repeated rows are masked alike; and spans
+    that overlap become one mask, named for the first.
+    """
     model = personal_data.fit_tagger_to_corpus(docs)
     masked = docs.withColumn("text", personal_data.mask_personal_data("text", model))
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text to token ids, with digests of the ids and of what they decode to."""
+    """Encode each text to token ids, with digests of the ids and of what they decode to.
+
+    Every row gives one, even if its id is null or repeated. A null or empty text has no ids.
+    """
     return jobs.tokenize(spark, docs)
 
 
@@ -48,8 +70,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each result written as Parquet to the shared folder and read back."""
-    docs = jobs.read_spread(spark, sf_dir, "documents")
+    """Apply the stages to `documents`, each result written as Parquet to the shared folder and read back.
+
+    Once a result is written, the stage's own intermediates and its input are removed.
+    """
+    docs, stored_input = jobs.read_spread(spark, sf_dir, "documents"), ExitStack()
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        with stored_input, scratch():
+            result = stage(spark, docs, sf_dir)
+            with scratch() as written:
+                docs = materialise(result)
+                stored_input = written.pop_all()
     return docs
