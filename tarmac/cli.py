@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tarmac import registry
 from tarmac.jobs import ingestion, release, serving, stages
 from tarmac.jobs.stages import DEFAULTS, GateFailedError, Settings
+from tarmac.models import promotion
 from tarmac.sources.deliveries import read_delivery_lines
 from tarmac.sources.tables import write_table
 
@@ -22,6 +23,7 @@ _PATH_HELP = {
     "flights": "raw flights: a Parquet table, or CSV files with a header",
     "carriers": "the carrier lookup: a Parquet table, or CSV files with a header",
     "processed": "the Parquet table of labelled flights",
+    "training": "the Parquet table of labelled flights to train on",
     "test": "the Parquet table of test flights",
     "model": "the saved classifier; evaluate also takes a model store",
     "metrics": "where the metrics are written as JSON",
@@ -103,6 +105,13 @@ def _serve(arguments: argparse.Namespace) -> None:
     serving.serve(_session(), arguments.schedule, arguments.store, arguments.predictions).show()
 
 
+def _retrain(arguments: argparse.Namespace) -> None:
+    """Fit a candidate, promote it if it passes and beats the served model, and score upcoming flights."""
+    spark, inputs = _session(), (arguments.training, arguments.test, arguments.schedule)
+    serving.retrain(spark, *inputs, arguments.store, arguments.predictions, arguments.min_auroc).show()
+    print(promotion.decisions(spark, arguments.store)[-1])
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     """Run a job on a folder of tables, and show or save its result."""
     job = registry.JOBS[arguments.name]
@@ -149,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     command("import-lines", _import_lines, ("files", "table"))
     command("ingest", _ingest, ("deliveries", "carriers", "table"))
     command("serve", _serve, ("schedule", "store", "predictions"))
+    command("retrain", _retrain, ("training", "test", "schedule", "store", "predictions"), ("min_auroc",))
     job = command("job", _run_job, ("data",))
     job.add_argument("name", choices=registry.JOBS, metavar="name", help="see the command 'list'")
     job.add_argument("--out", metavar="PATH", help="the folder for what the job stores; a stream resumes from it")

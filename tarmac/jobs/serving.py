@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import files
-from tarmac.models import classifier, store
+from tarmac.models import classifier, promotion, store
+from tarmac.models.features import FLIGHT_FEATURES
 from tarmac.plans.evaluation import MIN_AUROC, quality_gate
 from tarmac.plans.schedule import scheduled_flights
 from tarmac.sources.catalog import load, table_path
@@ -16,6 +17,8 @@ from tarmac.workspace import local_table, materialise, output_folder
 _PREDICTION_COLUMNS = "flight_id bigint, model_version bigint, probability double"
 _RELEASE_COLUMNS = """model_version bigint, auroc double, status string, served_version bigint,
     scored_flights bigint, expected_late double"""
+_RETRAINED_COLUMNS = """incumbent_version bigint, flight_id bigint, incumbent_auroc double, candidate_auroc double,
+    served_version bigint, probability double"""
 
 
 def release_version(
@@ -46,6 +49,41 @@ def serve(spark: SparkSession, schedule_path: str, store_path: str, predictions_
     return write_table(predictions, predictions_path)
 
 
+def retrain(
+    spark: SparkSession,
+    training_path: str,
+    test_path: str,
+    schedule_path: str,
+    store_path: str,
+    predictions_path: str,
+    min_auroc: float = MIN_AUROC,
+) -> DataFrame:
+    """Retrain, promote the result if it deserves it, and `serve` the schedule with whichever model then stands.
+
+    A rejected candidate never becomes a version. `promotion.decisions` lists both AUROCs and the verdict of each
+    run. After a stop, run it again: it finishes the release and registers nothing twice.
+    """
+    files.require_apart(spark, [training_path, test_path, schedule_path, store_path], [predictions_path])
+    test = FLIGHT_FEATURES.trainable(read_table(spark, test_path))
+    promotion.promote(read_table(spark, training_path), test, store_path, min_auroc)
+    return serve(spark, schedule_path, store_path, predictions_path)
+
+
+def retrain_and_serve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Retrain against the oldest and against the newest stored model, and score the schedule with each winner."""
+    folder, weights = output_folder(spark, out_dir), load(spark, data_dir, "model_weights")
+    inputs = [table_path(data_dir, name) for name in ("labelled_flights", "holdout_flights", "flight_schedule")]
+    result = local_table(spark, [], _RETRAINED_COLUMNS)
+    for version in sorted(set(weights.agg(F.min(store.VERSION), F.max(store.VERSION)).first()) - {None}):
+        store_path, predictions_path = (files.join(folder, f"against_{version}", name) for name in ("store", "served"))
+        store.seed_store(weights.where(F.col(store.VERSION) == version), store_path)
+        predictions = retrain(spark, *inputs, store_path, predictions_path)
+        decision = promotion.decisions(spark, store_path)[0]
+        areas = F.lit(decision.incumbent_auroc), F.lit(decision.candidate_auroc)
+        result = result.union(predictions.select(F.lit(version), "flight_id", *areas, store.VERSION, "probability"))
+    return result
+
+
 def serve_released_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Release the stored versions in order, and after each score the schedule with the latest that passed."""
     folder = output_folder(spark, out_dir)

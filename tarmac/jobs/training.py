@@ -7,7 +7,7 @@ from tarmac import files
 from tarmac.models import classifier, store
 from tarmac.models.features import FLIGHT_FEATURES, LABEL
 from tarmac.models.fitting import OVERALL, fit_model
-from tarmac.operators.roc import auroc
+from tarmac.models.promotion import DECISION_COLUMNS, promote
 from tarmac.operators.sampling import split_rows
 from tarmac.plans.cleaning import clean_flights, model_inputs
 from tarmac.plans.evaluation import MIN_AUROC
@@ -21,9 +21,6 @@ from tarmac.workspace import local_table, output_folder
 SEASONAL_CATEGORIES = {"month": "flight_month", "hour": "floor(crs_dep_time / 100)"}
 _CHALLENGER_PARAMS = {"regParam": RIDGE_PENALTY, "maxIter": 20}
 
-_DECISION_COLUMNS = """incumbent_version bigint, incumbent_auroc double, candidate_auroc double,
-    promoted boolean, current_version bigint"""
-
 
 def one_per_flight(scored: DataFrame, *extra: str) -> DataFrame:
     """Each flight's label and probability once, however many copies of its row were scored."""
@@ -89,22 +86,11 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, out_dir: str | None
     """Retrain, and release the result only if it passes the gate and beats the current model.
 
     The release goes into the output folder's copy of the model store, beside a JSON record of the
-    decision. What is measured is the very weights table that would be released.
+    decision. What is measured is the very weights table that would be released, and from then on served.
     """
     folder = output_folder(spark, out_dir)
     store_path = files.join(folder, "model_store")
     store.seed_store(load(spark, data_dir, "model_weights"), store_path)
-    incumbent = store.current_version(store.read_store(spark, store_path))
-    (version,) = incumbent.names
-
-    weights = fit_model(load(spark, data_dir, "labelled_flights"), FLIGHT_FEATURES, tolerance=OVERALL).weights()
-    candidate = weights.select(incumbent.literal(version + 1), "*")
-    rivals = store.all_versions(incumbent.table.unionByName(candidate))
-    measured = auroc(rivals.score(load(spark, data_dir, "holdout_flights")), [store.VERSION])
-    areas = dict(measured.select(store.VERSION, "auroc").collect())
-    to_beat, achieved = areas.get(version), areas.get(version + 1)
-
-    promoted = achieved is not None and achieved >= MIN_AUROC and (to_beat is None or achieved > to_beat)
-    current = store.register(weights, store_path) if promoted else version
-    decision = local_table(spark, [(version, to_beat, achieved, promoted, current)], _DECISION_COLUMNS)
+    train, test = load(spark, data_dir, "labelled_flights"), load(spark, data_dir, "holdout_flights")
+    decision = local_table(spark, [promote(train, test, store_path, MIN_AUROC)], DECISION_COLUMNS)
     return write_metrics(decision, files.join(folder, "promotion"))

@@ -52,14 +52,20 @@ def current_version(store: DataFrame, features: Features = FLIGHT_FEATURES) -> L
     return one_version(store, newest, features)
 
 
-def served_model(spark: SparkSession, path: str, features: Features = FLIGHT_FEATURES) -> LinearModels | None:
+def served_version(spark: SparkSession, path: str) -> int | None:
     """The highest version whose latest gate result is a pass; None if there is none."""
     for version in sorted(map(int, files.list_names(spark, files.join(path, _GATES))), reverse=True):
         if (gate_result(spark, path, version) or {}).get("status") == PASSED:
-            return one_version(read_store(spark, path), version, features)
+            return version
     return None
 
 
+def served_model(spark: SparkSession, path: str, features: Features = FLIGHT_FEATURES) -> LinearModels | None:
+    """The weights of the `served_version`; None if there is none."""
+    version = served_version(spark, path)
+    return None if version is None else one_version(read_store(spark, path), version, features)
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TABLES["model_weights"]).parquet(path)
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac import files
+from tarmac.jobs.serving import release_version
 from tarmac.models import store
 from tarmac.models.features import FLIGHT_FEATURES, LABEL
 from tarmac.models.online import SIGN, update_model
 from tarmac.plans.cleaning import model_inputs, typed_flights
-from tarmac.sources.catalog import load, load_stream
+from tarmac.sources.catalog import load, load_stream, table_path
 from tarmac.sources.journal import Journal
 from tarmac.sources.keyed_table import KeyedTable
 from tarmac.sources.tables import read_table, write_table
@@ -22,7 +23,9 @@ from tarmac.workspace import output_folder
 log = logging.getLogger(__name__)
 
 
-def start_model_updates(feed: DataFrame, store_path: str, folder: str, every: str | None = None) -> StreamingQuery:
+def start_model_updates(
+    feed: DataFrame, store_path: str, folder: str, every: str | None = None, test: DataFrame | None = None
+) -> StreamingQuery:
     """Add a version to the model store for every batch that brings new outcomes.
 
     A flight teaches the model when its current record changes, and what its earlier record taught is
@@ -31,7 +34,8 @@ def start_model_updates(feed: DataFrame, store_path: str, folder: str, every: st
     only writer.
 
     Each batch's result goes into the journal `model_updates` before it is registered, with the log
-    loss that the model had on the batch before learning from it.
+    loss that the model had on the batch before learning from it. With `test` rows, each version is gated on
+    them, and so served if it passes. Without them it is only registered.
     """
     spark = feed.sparkSession
     outcomes = by_flight(spark, files.join(folder, "learned_outcomes"))
@@ -62,7 +66,10 @@ def start_model_updates(feed: DataFrame, store_path: str, folder: str, every: st
         entry = journal.read(batch_id)
         if entry["model_version"] is not None:
             weights = read_table(spark, files.join(folder, entry["state"], "weights"))
-            store.register(weights, store_path, entry["model_version"])
+            if test is None:
+                store.register(weights, store_path, entry["model_version"])
+            else:
+                release_version(weights, entry["model_version"], test, store_path)
 
     typed = typed_flights(feed).withColumnRenamed("unique_carrier", "carrier_code")
     records = current_records(typed, [*FLIGHT_FEATURES.columns, "arr_delay"])
@@ -72,12 +79,15 @@ def start_model_updates(feed: DataFrame, store_path: str, folder: str, every: st
 def stream_update_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update the current model from each batch of outcomes, without retraining, and list its weights.
 
-    New versions go into the output folder's copy of the model store.
+    New versions go into the output folder's copy of the model store. They are gated if the data folder
+    has test flights.
     """
     folder = output_folder(spark, out_dir)
     store_path = files.join(folder, "model_store")
     store.seed_store(load(spark, data_dir, "model_weights"), store_path)
-    start_model_updates(load_stream(spark, data_dir, "flight_feed"), store_path, folder).awaitTermination()
+    has_test = files.exists(spark, table_path(data_dir, "holdout_flights"))
+    test = load(spark, data_dir, "holdout_flights") if has_test else None
+    start_model_updates(load_stream(spark, data_dir, "flight_feed"), store_path, folder, test=test).awaitTermination()
     return store.current_version(store.read_store(spark, store_path)).table
 
 

@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tarmac.jobs.common_sql import LATEST_MESSAGES, typed
+from tarmac.models import store
 from tarmac.registry import JOBS
 from tarmac.sources.catalog import load, load_stream
 from tarmac.sources.journal import Journal
 from tarmac.streaming import feed, learning
-from tests import brute_force, odd_tables
+from tests import brute_force, live_tables, odd_tables
 from tests.support import STATEMENTS, add_file, assert_same, rows_of, run_sql, write_tables
 
 TABLES = odd_tables.build()
@@ -77,6 +78,27 @@ def test_stream_recovers_from_a_stop_within_a_batch(spark, tmp_path, monkeypatch
     assert_same(JOBS[name](spark, folder, out), run_sql(folder, STATEMENTS[name]))
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_disruption_spells", "disruption_spells"),
+        ("stream_overdue_outcomes", "overdue_flights"),
+        ("stream_drift_alarms", "drift_days"),
+    ],
+)
+def test_a_week_delivered_out_of_order_survives_a_stop_within_a_batch(spark, tmp_path, monkeypatch, name, table):
+    week, out = live_tables.build(), tmp_path / "out"
+    folder = write_tables(tmp_path / "data", STATIC | {source: rows[::2] for source, rows in week.items()})
+    assert_same(JOBS[name](spark, folder, out), run_sql(folder, STATEMENTS[name]))
+    write_tables(tmp_path / "data", {source: rows[1::2] for source, rows in week.items()})
+    stop_before_entry(monkeypatch, table, 1)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        JOBS[name](spark, folder, out)
+    expected = run_sql(folder, STATEMENTS[name])
+    assert expected.num_rows > 50
+    assert_same(JOBS[name](spark, folder, out), expected)
+
+
 def test_running_stream_takes_a_backlog_in_batches(spark, odd_dir, tmp_path):
     messages = load_stream(spark, odd_dir, "flight_feed", files_per_batch=1)
     carriers = load(spark, odd_dir, "carriers")
@@ -114,9 +136,10 @@ def test_month_leaves_the_monitor_with_its_last_outcome(spark, tmp_path):
     assert rows_of(JOBS["stream_model_monitor"](spark, folder, out)) == []
 
 
-def test_model_learns_from_the_feed_and_improves_on_unseen_flights(spark, data_dir):
+def test_model_learns_from_the_feed_and_improves_on_unseen_flights(spark, data_dir, tmp_path):
     before = brute_force.current_weights(data_dir)
-    after = learning.stream_update_model(spark, data_dir).toPandas()
+    after = learning.stream_update_model(spark, data_dir, tmp_path).toPandas()
+    assert {store.served_version(spark, str(tmp_path / "model_store"))} == set(after["model_version"])
     assert set(after["model_version"]) == {before["model_version"].max() + 1}
     test = brute_force.labelled(data_dir, "holdout_flights")
     old, new = (brute_force.stored_margins(test, weights) for weights in (before, after))
