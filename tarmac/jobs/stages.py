@@ -88,7 +88,7 @@ def train(
 ) -> PipelineModel:
     """Set the test rows aside, fit and save the classifier on the rest, and register it whole in the store.
 
-    A table without the key column is split at random. The new version is not served until it passes `evaluate`.
+    A table that lacks the key column is an error. The new version is not served until it passes `evaluate`.
     """
     files.require_apart(spark, [processed_path], filter(None, [test_path, model_path, store_path]))
     train_rows, test_rows = split_sides(_with_split(read_table(spark, processed_path), settings))
@@ -205,5 +205,6 @@ def analyse_flights(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _with_split(labelled: DataFrame, settings: Settings) -> DataFrame:
-    key = settings.key if settings.key in labelled.columns else None
-    return assign_stored_split(labelled, settings.train_share, settings.seed, key)
+    if settings.key is not None and settings.key not in labelled.columns:
+        raise ValueError(f"the labelled flights have no column {settings.key}; to split at random, use no key")
+    return assign_stored_split(labelled, settings.train_share, settings.seed, settings.key)

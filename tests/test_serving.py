@@ -107,3 +107,9 @@ def test_training_without_a_key_draws_equal_rows_apart_and_repeats_itself(spark,
     stored_test = spark.read.parquet(str(tmp_path / "first" / "test"))
     assert "flight_id" not in stored_test.columns
     assert rows_of(stored_test) == rows_of(first.where("split = 'test'").select(*stored_test.columns))
+
+
+def test_a_mistyped_split_key_is_an_error(spark, odd_dir, tmp_path):
+    paths = table_path(odd_dir, "labelled_flights"), str(tmp_path / "test"), str(tmp_path / "model")
+    with pytest.raises(ValueError, match="no column flihgt_id"):
+        stages.train(spark, *paths, settings=Settings(key="flihgt_id"))
