@@ -6,6 +6,7 @@ The Hessian is never formed, so memory and time are linear in the cells and inde
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -40,16 +41,17 @@ class Layout:
         return np.array([name == feature for name, _ in self.names])
 
     def centred(self, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The same fit with each feature's mean category weight moved into the intercept.
+        """The same fit with each feature's median category weight, over the rows, moved into the intercept.
 
         Without a penalty, any such shift fits the training rows equally well, but it decides what an
-        unseen category means. This choice, which is also MLlib's, makes it an average one.
+        unseen category means. This choice makes it a typical one. A mean would not do, as the weight
+        of a category with one label only has no limit.
         """
         weights = weights.copy()
         for feature in self.categorical:
             if counts[self.slots[feature, None]] == 0:
                 seen = self.of(feature) & (counts > 0)
-                shift = np.average(weights[seen], weights=counts[seen])
+                shift = np.quantile(weights[seen], 0.5, weights=counts[seen], method="inverted_cdf")
                 weights[seen] -= shift
                 weights[0] += shift
         return weights
@@ -82,10 +84,18 @@ class Curvature:
         return Curvature(slots, moments, self.ridge + other.ridge)
 
     def __matmul__(self, vector: np.ndarray) -> np.ndarray:
-        scalars = self.moments.shape[1]
-        by_cell = (self.moments.reshape(-1, scalars) @ vector[:scalars]).reshape(-1, scalars)
-        by_cell += self.moments[:, 0] * vector[self.slots].sum(axis=1)[:, None]
-        return spread(self.slots, by_cell, len(vector)) + self.ridge * vector
+        corner, border, slots = self._blocks
+        scalars, by_cell = vector[: len(corner)], vector[slots].sum(axis=0)
+        product, pushed = self.ridge * vector, scalars @ border + border[0] * by_cell
+        product[: len(corner)] += corner @ scalars + border @ by_cell
+        for own in slots:
+            product += np.bincount(own, pushed, len(vector))
+        return product
+
+    @cached_property
+    def _blocks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The scalars' moments over all cells, and each cell's with the intercept and its slots, a cell per column."""
+        return self.moments.sum(axis=0), self.moments[:, 0].T.copy(), self.slots.T.copy()
 
     def with_intercept(self) -> np.ndarray:
         """The first column, without the ridge."""

@@ -59,9 +59,10 @@ def update_model(
             return None
         stored = {(row["feature"], row["category"]): row["weight"] for row in model.table.toArrow().to_pylist()}
         cells, moments = _read_evidence(evidence, 1 + len(features.numeric))
+        earlier = {*stored, *(pair for cell in cells for pair in cell)}
         categories = {
-            name: {*seen, *(cell[at] for cell in cells), *(value for of, value in stored if of == name)} - {None}
-            for at, (name, seen) in enumerate(data.categories.items())
+            name: {*seen, *(value for of, value in earlier if of == name)} - {None}
+            for name, seen in data.categories.items()
         }
         layout = Layout((INTERCEPT, *features.numeric), categories)
         anchor = np.array([stored.get(name, 0.0) for name in layout.names]) * layout.weighted
@@ -88,15 +89,15 @@ def _read_evidence(evidence: DataFrame | None, scalars: int) -> tuple[list[tuple
         return [], np.zeros((0, scalars, scalars))
     table = evidence.toArrow()
     moments = table["moments"].combine_chunks().flatten().to_numpy()
-    return list(map(tuple, table["cell"].to_pylist())), moments.reshape(-1, scalars, scalars)
+    return [tuple(map(tuple, cell)) for cell in table["cell"].to_pylist()], moments.reshape(-1, scalars, scalars)
 
 
 def _evidence_table(spark: SparkSession, layout: Layout, curvature: Curvature) -> DataFrame:
-    """A row per cell: its categories, and its moments row by row."""
+    """A row per cell: its features with their categories, and its moments row by row."""
     slots, cell = np.unique(curvature.slots, axis=0, return_inverse=True)
     moments = np.zeros((len(slots), layout.scalars**2))
     np.add.at(moments, cell.ravel(), curvature.moments.reshape(-1, layout.scalars**2))
-    cells = pa.array([[layout.names[slot][1] for slot in own] for own in slots.tolist()], pa.list_(pa.string()))
+    cells = pa.array([[layout.names[slot] for slot in own] for own in slots.tolist()], pa.list_(pa.list_(pa.string())))
     return spark.createDataFrame(pa.table({"cell": cells, "moments": pa.array(list(moments), pa.list_(pa.float64()))}))
 
 

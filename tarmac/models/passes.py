@@ -1,12 +1,16 @@
-"""Passes over training rows: one join and one aggregation give the loss and its derivatives for many models.
+"""Passes over training rows: a few joins and one aggregation give the loss and its derivatives for many models.
 
-The rows are cached once. Each pass joins them to the weights of every model that trains on them, and sums
-per model and cell, a combination of categories. Partial aggregation keeps a frequent cell from filling a
-task, and what returns to this process is a row per model and cell, however many rows there are.
+The rows are cached once. Each pass joins them to the weights, of which every one is sent once, and sums per
+model and cell, a combination of categories. Partial aggregation keeps a frequent cell from filling a task.
+
+Only the most frequent cells, `CELLS_PER_WEIGHT` for each category, are kept apart. The rows of any other are
+pooled: they count in equal shares towards one cell for each of their categories, in which that category stands
+for every feature. Loss and gradient stay exact, and the curvature can only be overstated, which shortens a
+step but does not move the optimum. So what returns to this process is linear in the weights too.
 """
 
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 import numpy as np
@@ -17,67 +21,70 @@ from pyspark.sql import functions as F
 from tarmac.models.features import LABEL, Features
 from tarmac.models.newton import Curvature, Layout, Sums, spread
 from tarmac.operators.lookup import Lookup, may_broadcast
-from tarmac.workspace import cached
+from tarmac.workspace import cached, local_table
+
+CELLS_PER_WEIGHT = 64
+
+# A cell's (feature, category) for each categorical feature.
+Cell = tuple[tuple[str, str | None], ...]
 
-# What a number takes in a hash table.
-_BYTES_PER_VALUE = 16
+# What a number, and what a key with its text, take in a hash table.
+_BYTES_PER_VALUE, _BYTES_PER_KEY = 16, 128
 
 
 class TrainingRows:
     """Cached rows, divided into parts. A model trains on a choice of parts.
 
-    `parts` and `categories` list what occurs in the rows. A group is the rows of one part and one cell.
+    `parts` and `categories` list what occurs in the rows, and `cells` says what each value of their `cell` means.
     """
 
-    def __init__(self, rows: DataFrame, features: Features):
-        self._rows, self._features = rows, features
-        groups = rows.select("group", "part", *features.categorical).distinct().toArrow()
-        self._group_keys, self._groups_of, numbers = groups["group"].to_numpy(), {}, {}
-        for number, part in enumerate(groups["part"].to_pylist()):
-            self._groups_of.setdefault(part, []).append(number)
-        values = [groups[name].to_pylist() for name in features.categorical]
-        cells = zip(*values, strict=True) if values else [()] * groups.num_rows
-        self._cell_of = np.array([numbers.setdefault(cell, len(numbers)) for cell in cells], np.int64)
-        self._cells = list(numbers)
-        self.parts = sorted(self._groups_of)
-        self.categories = {name: set(own) - {None} for name, own in zip(features.categorical, values, strict=True)}
+    def __init__(
+        self, rows: DataFrame, features: Features, parts: list, categories: dict[str, set], cells: dict[int, Cell]
+    ):
+        self._rows, self._features, self.parts, self.categories = rows, features, parts, categories
+        self._keys, self._cells = np.array(sorted(cells), np.int64), [cells[key] for key in sorted(cells)]
+        self._shares = np.array([len(set(cell)) / len(cell) if cell else 1.0 for cell in self._cells])
 
     def sums(self, layout: Layout, models: Mapping[Any, tuple[np.ndarray, Collection]]) -> dict[Any, Sums]:
         """One pass: the sums of each model, given as its weights and the parts it trains on."""
         if not models:
             return {}
         slots, scalars = cell_slots(layout, self._cells), layout.scalars
-        found = self._aggregate(self._weights_by_group(slots, scalars, list(models.values()))).sort_by("sum_key")
-        model_of, cell_of = np.divmod(found["sum_key"].to_numpy(), max(len(slots), 1))
-        counts, losses, *columns = (column.to_numpy() for column in found.drop_columns("sum_key").columns)
+        found = self._aggregate(self._with_weights(layout, list(models.values()))).sort_by("model")
+        model_of, cell_of = found["model"].to_numpy(), np.searchsorted(self._keys, found["cell"].to_numpy())
+        counts, losses, *columns = (self._shares[cell_of] * column.to_numpy() for column in found.columns[2:])
         errors, moments = np.stack(columns[:scalars], axis=1), np.empty((found.num_rows, scalars, scalars))
         for (row, column), values in zip(zip(*np.triu_indices(scalars), strict=True), columns[scalars:], strict=True):
             moments[:, row, column] = moments[:, column, row] = values
         bounds, results = np.searchsorted(model_of, np.arange(len(models) + 1)), {}
-        for name, own in zip(models, map(slice, bounds[:-1], bounds[1:]), strict=True):
+        for name, start, stop in zip(models, bounds[:-1], bounds[1:], strict=True):
+            own = start + np.argsort(cell_of[start:stop])
             own_slots = slots[cell_of[own]]
             curvature = Curvature(own_slots, moments[own], np.zeros(layout.size))
             gradient = spread(own_slots, errors[own], layout.size)
-            results[name] = Sums(int(counts[own].sum()), float(losses[own].sum()), gradient, curvature)
+            results[name] = Sums(round(counts[own].sum()), float(losses[own].sum()), gradient, curvature)
         return results
 
-    def _weights_by_group(self, slots: np.ndarray, scalars: int, models: list[tuple]) -> pa.Table:
-        """For each model and group that it trains on: its slopes, and its intercept plus the cell's weights."""
-        chosen = [[group for part in parts for group in self._groups_of.get(part, [])] for _, parts in models]
-        model = np.repeat(np.arange(len(models)), list(map(len, chosen)))
-        group = np.array([number for own in chosen for number in own], np.int64)
-        weights, cell = np.array([weights for weights, _ in models]), self._cell_of[group]
-        columns = {f"w{scalar}": weights[model, scalar] for scalar in range(scalars)}
-        columns["w0"] = columns["w0"] + weights[model[:, None], slots[cell]].sum(axis=1)
-        return pa.table({"group": self._group_keys[group], "sum_key": model * len(slots) + cell, **columns})
-
-    def _aggregate(self, weights: pa.Table) -> pa.Table:
+    def _with_weights(self, layout: Layout, models: list[tuple]) -> DataFrame:
+        """Each row with its categories' weights in all models as arrays, then with each model that trains on it."""
+        spark, rows, weights = self._rows.sparkSession, self._rows, np.array([own for own, _ in models])
+        for number, name in enumerate(self._features.categorical):
+            listed = [(value, weights[:, layout.slots[name, value]]) for value in self.categories[name]]
+            size = sum(_BYTES_PER_KEY + len(value.encode()) + _BYTES_PER_VALUE * len(models) for value, _ in listed)
+            table = local_table(spark, listed, f"c{number} string, effects{number} array<double>")
+            rows = Lookup(table, may_broadcast(size)).attach(rows, [f"c{number}"], "left")
+        scalars = weights[:, : layout.scalars].tolist()
+        uses = [(part, model, *scalars[model]) for model, (_, parts) in enumerate(models) for part in parts]
+        columns = [f"part {dict(rows.dtypes)['part']}", "model int", *(f"w{at} double" for at in range(layout.scalars))]
+        small = may_broadcast(len(uses) * (_BYTES_PER_KEY + _BYTES_PER_VALUE * layout.scalars))
+        return Lookup(local_table(spark, uses, ", ".join(columns)), small).attach(rows, ["part"])
+
+    def _aggregate(self, joined: DataFrame) -> pa.Table:
         values = ["1d", *(f"x{number}" for number in range(1, len(self._features.numeric) + 1))]
-        small = may_broadcast(_BYTES_PER_VALUE * weights.num_rows * weights.num_columns)
-        joined = Lookup(self._rows.sparkSession.createDataFrame(weights), small).attach(self._rows, ["group"])
-        margin = " + ".join(f"w{number} * {value}" for number, value in enumerate(values))
+        effects = (f"coalesce(effects{number}[model], 0d)" for number in range(len(self._features.categorical)))
+        margin = " + ".join([*(f"w{number} * {value}" for number, value in enumerate(values)), *effects])
         # With `against` the margin of the wrong label, none of these expressions overflows or cancels.
-        rows = joined.selectExpr("sum_key", *values[1:], "sign", f"-sign * ({margin}) AS against")
+        rows = joined.selectExpr("model", "cell", *values[1:], "sign", f"-sign * ({margin}) AS against")
         rows = rows.selectExpr("*", "exp(-abs(against)) AS odds")
         rows = rows.selectExpr(
             "*", "-sign * if(against > 0, 1d, odds) / (1 + odds) AS error", "odds / ((1 + odds) * (1 + odds)) AS bend"
@@ -85,12 +92,12 @@ class TrainingRows:
         products = [f"bend * {a} * {b}" for number, a in enumerate(values) for b in values[number:]]
         terms = ["log1p(odds) + greatest(against, 0d)", *(f"error * {value}" for value in values), *products]
         sums = (F.expr(f"sum({term}) AS s{number}") for number, term in enumerate(terms))
-        return rows.groupBy("sum_key").agg(F.count("*"), *sums).toArrow()
+        return rows.groupBy("model", "cell").agg(F.count("*"), *sums).toArrow()
 
 
-def cell_slots(layout: Layout, cells: list[tuple]) -> np.ndarray:
+def cell_slots(layout: Layout, cells: list[Cell]) -> np.ndarray:
     """The slot of each category of each cell, as (cell, categorical feature)."""
-    slots = [layout.slots[pair] for cell in cells for pair in zip(layout.categorical, cell, strict=True)]
+    slots = [layout.slots[pair] for cell in cells for pair in cell]
     return np.array(slots, np.int64).reshape(len(cells), len(layout.categorical))
 
 
@@ -98,15 +105,40 @@ def cell_slots(layout: Layout, cells: list[tuple]) -> np.ndarray:
 def training_rows(rows: DataFrame, features: Features, part: Column) -> Iterator[TrainingRows]:
     """The trainable rows whose `part` is not null, read once and cached for the length of a block."""
     numbers = (F.col(name).cast("double").alias(f"x{number}") for number, name in enumerate(features.numeric, 1))
+    codes = {f"c{number}": name for number, name in enumerate(features.categorical)}
     sign = F.when(F.col(LABEL) == 1, 1.0).otherwise(-1.0).alias("sign")
-    usable = features.trainable(rows).select(part.alias("part"), *features.categorical, *numbers, sign)
-    # Spark's hash passes over nulls, so their positions are hashed too.
-    group = F.xxhash64("part", *(value for name in features.categorical for value in (F.isnull(name), name)))
-    with cached(usable.where(F.col("part").isNotNull()).withColumn("group", group)) as kept:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if not features.categorical or kept.rdd.getNumPartitions() > 1:
-            yield TrainingRows(kept, features)
-            return
-        # Rows that fit one task would leave the other cores idle in every pass. Whole cells aggregate best.
-        with cached(kept.repartition(cores, *features.categorical)) as dealt:
-            yield TrainingRows(dealt, features)
+    renamed = (F.col(name).alias(code) for code, name in codes.items())
+    usable = features.trainable(rows).select(part.alias("part"), *renamed, *numbers, sign)
+    with ExitStack() as caches:
+        kept = caches.enter_context(cached(usable.where(F.col("part").isNotNull()).withColumn("cell", _key(codes))))
+        if codes and kept.rdd.getNumPartitions() == 1:
+            # Rows that fit one task would leave the other cores idle in every pass. Whole cells aggregate best.
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            kept = caches.enter_context(cached(kept.repartition(cores, "cell")))
+        parts, *values = kept.agg(*map(F.collect_set, ["part", *codes])).first()
+        most = int(CELLS_PER_WEIGHT * sum(len(own) + 1 for own in values))
+        frequent = kept.groupBy("cell", *codes).count().orderBy(F.desc("count"), "cell").limit(most + 1).toArrow()
+        cells = {row["cell"]: tuple((name, row[code]) for code, name in codes.items()) for row in frequent.to_pylist()}
+        if len(codes) > 1 and len(cells) > most:
+            pooled, pools = _pooled(kept, codes, cells)
+            kept, cells = caches.enter_context(cached(pooled)), cells | pools
+        categories = dict(zip(features.categorical, map(set, values), strict=True))
+        yield TrainingRows(kept, features, sorted(parts), categories, cells)
+
+
+def _key(codes: Collection[str]) -> Column:
+    """A hash of the columns' names and values. Spark's hash passes over nulls, so their positions are hashed too."""
+    return F.xxhash64(F.lit(",".join(codes)), *(value for code in codes for value in (F.isnull(code), code)))
+
+
+def _pooled(rows: DataFrame, codes: Mapping[str, str], kept_apart: Collection[int]) -> tuple[DataFrame, dict]:
+    """The rows, those of other cells than `kept_apart` once in each of their pools, and what each pool means."""
+    listed = local_table(rows.sparkSession, [(key, True) for key in kept_apart], "cell bigint, is_apart boolean")
+    marked = Lookup.measured(listed).attach(rows, ["cell"], "left")
+    cells = F.when(F.col("is_apart"), F.array("cell")).otherwise(F.array(*(_key([code]) for code in codes)))
+    pools = {
+        key: ((name, value),) * len(codes)
+        for code, name in codes.items()
+        for key, value in rows.select(_key([code]), code).distinct().collect()
+    }
+    return marked.withColumn("cell", F.explode(cells)).drop("is_apart"), pools

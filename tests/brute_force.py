@@ -24,7 +24,10 @@ def buckets(rows: pd.DataFrame, purpose: str) -> np.ndarray:
 def fit(
     train: pd.DataFrame, numeric=NUMERIC, categorical=CATEGORICAL, penalty: float = 0.0
 ) -> Callable[[pd.DataFrame], np.ndarray]:
-    """The margins of the converged logistic regression, as a function of rows."""
+    """The margins of the converged logistic regression, as a function of rows.
+
+    Without a penalty the fit leaves an unseen category open, and it is given its column's median weight.
+    """
     seen = {name: train[name].unique() for name in categorical}
 
     def raw(rows: pd.DataFrame) -> np.ndarray:
@@ -43,13 +46,22 @@ def fit(
     def objective(weights: np.ndarray) -> float:
         return log_loss(x @ weights, y) + ridge @ weights**2 / 2
 
+    def margins(rows: pd.DataFrame) -> np.ndarray:
+        for name in [] if penalty else categorical:
+            varied = train.iloc[[0] * len(seen[name])].assign(**{name: seen[name]})
+            effects = train[name].map(dict(zip(seen[name], design(varied) @ weights, strict=True)))
+            typical = train[name].iloc[np.argsort(effects.to_numpy())[(len(train) - 1) // 2]]
+            rows = rows.assign(**{name: rows[name].where(rows[name].isin(seen[name]), typical)})
+        return design(rows) @ weights
+
     weights = np.zeros(x.shape[1])
     for _ in range(100):
         p = sigmoid(x @ weights)
         gradient = x.T @ (p - y) / len(y) + ridge * weights
         step = np.linalg.solve((x.T * (p * (1 - p))) @ x / len(y) + np.diag(ridge), gradient)
         if gradient @ step < 1e-11:
-            return lambda rows: design(rows) @ (weights - step)
+            weights -= step
+            return margins
         while objective(weights - step) > objective(weights):
             step /= 2
         weights -= step

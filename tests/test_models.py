@@ -95,6 +95,23 @@ def test_two_features_of_many_categories_meet_the_conditions_of_the_optimum(spar
         np.testing.assert_allclose(groups.sum() + pull, 0, atol=1e-6)
 
 
+def test_pooling_rare_cells_bounds_what_a_pass_returns_and_keeps_the_optimum(spark, monkeypatch):
+    returned, aggregate = [], passes.TrainingRows._aggregate
+
+    def watched(*arguments):
+        returned.append(aggregate(*arguments))
+        return returned[-1]
+
+    monkeypatch.setattr(passes.TrainingRows, "_aggregate", watched)
+    monkeypatch.setattr(passes, "CELLS_PER_WEIGHT", 2)
+    codes = ["cast(id % 40 AS string) AS a", "cast(pmod(hash(id), 40) AS string) AS b"]
+    label = "double(pmod(hash(id, 1), 100) < 10 + id % 40 + id % 7) AS label"
+    rows = spark.range(12_000).selectExpr(*codes, "double(id % 7) AS x", label)
+    scored = fit_model(rows, Features(("x",), ("a", "b"))).score(rows).toPandas()
+    np.testing.assert_allclose(scored["margin"], brute_force.fit(scored, ["x"], ["a", "b"])(scored), atol=1e-4)
+    assert max(sums.num_rows for sums in returned) <= 3 * 82 < 1_500 < len(scored.groupby(["a", "b"]))
+
+
 def test_thousands_of_models_are_fitted_in_the_same_passes(spark):
     rows = spark.range(20_000).selectExpr("id div 10 AS code", "double(id % 10 <= id div 10 % 9) AS label")
     fitted = fit_models(rows, Features(()), lambda codes: {code: ModelSpec([code]) for code in codes}, F.col("code"))
