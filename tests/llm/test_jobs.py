@@ -17,6 +17,7 @@ from tests.brute_force import auroc
 from tests.llm import (
     test_alignment,
     test_collocations,
+    test_lm_scoring,
     test_near_duplicates,
     test_personal_data,
     test_repeated_spans,
@@ -100,6 +101,26 @@ def test_benchmark_leaks(spark, data_dir, texts):
     assert all(any(map(plain(texts[doc_id]).__contains__, windows)) for doc_id in flagged)
 
 
+def test_leaked_items_are_counted_exactly(spark, data_dir, texts):
+    """Thirteen words with two changed hold four unchanged ones in a row, so only such alignments are tried."""
+    items, places = [re.findall(r"[^\W_]+", item.casefold()) for item in table(data_dir, "benchmark")["text"]], {}
+    assert min(map(len, items)) >= 13
+    for number, item in enumerate(items):
+        for at in range(len(item) - 3):
+            places.setdefault(tuple(item[at : at + 4]), []).append((number, at))
+
+    def leaked(text):
+        words = re.findall(r"[^\W_]+", text.casefold())
+        shifts = {(n, at - own) for at in range(len(words)) for n, own in places.get(tuple(words[at : at + 4]), [])}
+        for number, shift in shifts:
+            same = [words[at] == word for at, word in enumerate(items[number], shift) if 0 <= at < len(words)]
+            if any(sum(same[at : at + 13]) >= 11 for at in range(len(same) - 12)):
+                yield number
+
+    counts = {doc_id: len(set(leaked(text))) for doc_id, text in texts.items()}
+    assert rows_of(jobs.flag_benchmark_leaks(spark, data_dir)) == [(doc_id, n > 0, n) for doc_id, n in counts.items()]
+
+
 def test_personal_spans(spark, data_dir, texts):
     located = by_id(jobs.locate_personal_data(spark, data_dir))
     for doc_id, text in texts.items():
@@ -116,6 +137,10 @@ def test_language_model_scores_rank_poor_text_last(spark, data_dir, texts):
     assert set(scores) == set(texts)
     differences = labels["doc_id"].map(lambda doc_id: scores[doc_id]["loss_difference"])
     assert auroc(differences.to_numpy(), 1 - labels["quality"]) > 0.9
+    good = set(labels["doc_id"][(labels["quality"] == 1) & (labels["toxic"] == 0)])
+    losses = test_lm_scoring.brute_force(list(texts.values()), [at for at, n in enumerate(texts) if n in good])
+    for doc_id, expected in zip(texts, losses, strict=True):
+        assert (scores[doc_id]["target_loss"], scores[doc_id]["background_loss"]) == pytest.approx(expected)
 
 
 def test_tokens(spark, data_dir, texts):

@@ -22,7 +22,7 @@ def write_tables(spark, folder, texts, items):
 
 def test_each_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     draw = random.Random(23)
-    clean, item, lead = [prose(draw, 200) for _ in range(3)], prose(draw, 30), prose(draw, 80)
+    clean, item, lead = [prose(draw, size) for size in (200, 200, 300_000)], prose(draw, 30), prose(draw, 80)
     texts = [*clean, edited(draw, clean[0], 1), f"{prose(draw, 90)} {edited(draw, item, 2)}", f"{lead} jo@example.com"]
     rows = [*enumerate([*texts, "buy now " * 80, *ODD_TEXTS]), (1, clean[1])]
     folder = write_tables(spark, tmp_path, rows, [item])
