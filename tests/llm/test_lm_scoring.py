@@ -21,10 +21,11 @@ def brute_force(texts, targeted):
     def losses(training):
         pairs = Counter(pair for at in training for pair in bigrams[at])
         words = Counter(word for at in training for _, word in bigrams[at])
+        total = words.total()
         for at, own_pairs in enumerate(bigrams):
             own, bits = sum(raw[other] == raw[at] for other in training), 0.0
             for before, word in own_pairs:
-                unigram = (words[word] - own + 1) / (words.total() - own + len(vocabulary) + 2)
+                unigram = (words[word] - own + 1) / (total - own + len(vocabulary) + 2)
                 bigram = (pairs[before, word] - own) / (words[before] - own) if words[before] > own else unigram
                 bits -= math.log2(0.4 * bigram + 0.6 * unigram)
             yield bits / len(own_pairs)
