@@ -26,6 +26,8 @@ _LINKED_HOST = (
     r"""|a(?=\s)(?![^<>]*?\srel\s*+=\s*+["']?[\w\s]*?\b(?:nofollow|ugc|sponsored)\b)"""
     r"""[^<>]*?\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]++))"""
 )
+# The domain that a host's owner registered: one label before the top level, or before one such as co.uk.
+_SITE = r"(?<![^.])[^.]++\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[a-z][a-z0-9-]*+)\z"
 # Sums differ in their last digits with the order of addition, which must not decide a verdict.
 _SCORE_DIGITS = 9
 
@@ -34,12 +36,12 @@ _SCORE_DIGITS = 9
 class Propagation:
     """How reputation spreads, and when it blocks a host.
 
-    Scores are in units of one host whose every page is listed. A host is blocked if its distrust is at least
-    `min_distrust` and more than `distrust_ratio` times its trust.
+    Scores are in units of one host whose every page is listed, and by default halve with each link. A host is
+    blocked if its distrust is at least `min_distrust` and more than `distrust_ratio` times its trust.
     """
 
-    damping: float = 0.85
-    tolerance: float = 1e-3
+    damping: float = 0.5
+    tolerance: float = 0.005
     min_distrust: float = 0.05
     distrust_ratio: float = 2.0
 
@@ -113,14 +115,14 @@ def linked_hosts(html: Column) -> Column:
 def host_edges(pages: DataFrame) -> DataFrame:
     """The distinct (node, target) edges between different hosts, from rows of `host` and linked `targets`.
 
-    A host that has pages also answers for the hosts directly below it, as if it linked to each. However
-    many pages repeat a link, it is one edge.
+    A subdomain and its registered domain answer for each other, as if they linked both ways, so a blocked
+    site cannot start afresh under a new prefix. However many pages repeat a link, it is one edge.
     """
-    pages = pages.where(F.col("host") != "")
+    site = F.regexp_extract(F.substring_index("host", ".", -3), _SITE, 0).alias("site")
     links = pages.select(F.col("host").alias("node"), F.explode("targets").alias("target"))
-    hosts = materialise(pages.select(F.col("host").alias("node")).distinct())
-    below = hosts.select(F.regexp_replace("node", r"\A[^.]*\.", "").alias("node"), F.col("node").alias("target"))
-    return links.union(join_on_content(below, hosts, "node")).where(F.col("node") != F.col("target")).distinct()
+    owned = pages.select("host").distinct().select("host", site)
+    edges = links.union(owned).union(owned.select("site", "host"))
+    return edges.where("node != target AND node != '' AND target != ''").distinct()
 
 
 def rate_hosts(ruled: DataFrame, edges: DataFrame, propagation: Propagation | None = None) -> DataFrame:

@@ -177,3 +177,10 @@ def test_filtered_urls(spark, data_dir):
     for page_id, *found, trust, distrust in judged:
         *expected, verdict = test_url_filter.plain_rule(urls[page_id], jobs.URL_RULES)
         assert found == [*expected, verdict or ("block" if distrust >= 0.05 and distrust > 2 * trust else "allow")]
+
+    ruled = pd.DataFrame([test_url_filter.plain_rule(url, jobs.URL_RULES) for url in urls.values()])
+    ties = {(host, ".".join(host.split(".")[-2:])) for host in ruled[0]}
+    for column, signal in enumerate(("allow", "block"), -2):
+        seeds = (ruled[3] == signal).groupby(ruled[0]).mean().to_dict()
+        exact = test_url_filter.solved_scores(ties | {tie[::-1] for tie in ties}, seeds, 0.5)
+        assert [row[column] for row in judged] == pytest.approx([exact[row[1]] for row in judged], abs=0.005)

@@ -28,6 +28,14 @@ def plain_rule(url, rules):
     return host, path, rule, verdict
 
 
+def solved_scores(edges, seeds, damping):
+    """The score of each node of the distinct edges and of the seeds, from the linear equations."""
+    nodes = sorted({*seeds, *(node for edge in edges for node in edge)})
+    moves = np.array([[(source, target) in edges for source in nodes] for target in nodes], float)
+    spreading = np.eye(len(nodes)) - damping * moves / moves.sum(axis=0).clip(min=1)
+    return dict(zip(nodes, np.linalg.solve(spreading, [seeds.get(node, 0) for node in nodes]), strict=True))
+
+
 def judge(spark, pages, rules, **settings):
     schema = "page_id long, url string, html string, host string, verdict string, targets long"
     rows = local_table(spark, [(*page, "clash", "clash", -1) for page in pages], schema).repartition(3)
@@ -49,7 +57,7 @@ def test_rules_equal_a_plain_search(spark, monkeypatch, may_broadcast):
     paths = ["", "/", "/es", "/es/x", "/ES/", "/en/12?q=/es/", "?/es/", "#/", "/long/path/x", "/é\n", "/?x://b.org/es/"]
     urls = [f"https://{host}{path}" for host in hosts for path in paths]
     urls += [None, "", "b.org/es/", "://b.org/es/", "x?y://b.org/", "http://" + "a." * 50_000 + "org/"]
-    judged = by_id(judge(spark, [(n, url, None) for n, url in enumerate(urls)], rules), "page_id")
+    judged = by_id(judge(spark, [(n, url, None) for n, url in enumerate(urls)], rules, tolerance=0.3), "page_id")
     for page_id, url in enumerate(urls):
         host, path, rule, verdict = plain_rule(url, rules)
         row = judged[page_id]
@@ -71,11 +79,9 @@ def test_pagerank_equals_the_solved_equations(spark):
     )
     found = {(signal, node): score for signal, node, score in rows_of(scores)}
     for signal, graph in graphs.items():
-        moves = np.zeros((size, size))
-        moves[[b for _, b in graph], [a for a, _ in graph]] = 1
-        start = np.array([seeds[signal].get(node, 0) for node in range(size)])
-        exact = np.linalg.solve(np.eye(size) - 0.5 * moves / moves.sum(axis=0).clip(min=1), start)
-        assert sum(abs(found.get((signal, node), 0) - exact[node]) for node in range(size)) <= 1e-3 * start.sum()
+        exact = solved_scores(graph, seeds[signal], 0.5)
+        error = sum(abs(found.get((signal, node), 0) - score) for node, score in exact.items())
+        assert error <= 1e-3 * sum(seeds[signal].values())
 
 
 def test_distrust_runs_back_along_links_and_trust_forward(spark):
@@ -84,21 +90,29 @@ def test_distrust_runs_back_along_links_and_trust_forward(spark):
         "farm.test": linking_to("spam.test"),
         "feeder.test": linking_to("farm.test", "feeder.test"),
         "library.test": linking_to("news.test"),
-        "news.test": linking_to("spam.test"),
-        "sport.news.test": "",
+        "news.test": linking_to("spam.test", "paper.test"),
+        "paper.test": "",
         "victim.test": "",
         "forum.test": '<a href="http://spam.test" rel="ugc nofollow">a reader wrote this</a>',
     }
     pages = [(n, f"http://{host}/", html) for n, (host, html) in enumerate(sites.items())]
-    judged = by_id(judge(spark, pages, [("spam.test", "/", "block"), ("library.test", None, "allow")]), "host")
+    rules = [("spam.test", "/", "block"), ("library.test", None, "allow")]
+    judged = by_id(judge(spark, pages, rules, damping=0.85), "host")
     blocked = {host for host, row in judged.items() if row["verdict"] == "block"}
     assert blocked == {"spam.test", "farm.test", "feeder.test"}
     assert judged["feeder.test"]["distrust"] == pytest.approx(0.85 * 0.85 / 2)
     assert (judged["news.test"]["trust"], judged["news.test"]["distrust"]) == (0.85, 0.425)
-    assert judged["sport.news.test"]["trust"] == pytest.approx(0.85 * 0.85 / 2)
+    assert judged["paper.test"]["trust"] == pytest.approx(0.85 * 0.85 / 2)
     assert judged["victim.test"]["distrust"] == judged["forum.test"]["distrust"] == 0
 
 
+def test_a_subdomain_is_tied_to_its_registered_domain_alone(spark):
+    hosts = ["a.b.shop.test", "shop.test", "www.firm.co.uk", "co.uk", "10.0.0.1", "localhost", ""]
+    pages = local_table(spark, [(host, []) for host in hosts], "host string, targets array<string>")
+    ties = [("a.b.shop.test", "shop.test"), ("www.firm.co.uk", "firm.co.uk")]
+    assert rows_of(url_filter.host_edges(pages)) == sorted([*ties, *(tie[::-1] for tie in ties)])
+
+
 def test_only_real_anchors_are_links(spark):
     html = (
         "<A\nHREF = 'HTTP://One.test:8/x'><a href=//two.test><a href=\"/local\"><a href='https://one.test:8'>"
