@@ -64,16 +64,15 @@ class Tagger(NamedTuple):
         cell = np.zeros((2, size, width), self.gates.dtype)
         for step in range(steps):
             gate = self.gates @ inputs[step]
-            np.tanh(gate, out=gate)
-            # The logistic function is a shifted and scaled tanh, so one call serves all four.
+            gate /= (gate_norm := _norm(gate))
             gate[:, : 3 * size] += 1
             gate[:, : 3 * size] *= 0.5
             before, cell = cell, gate[:, :size] * gate[:, 3 * size :]
             cell += before * gate[:, size : 2 * size]
-            squashed = np.tanh(cell)
+            squashed = cell / (cell_norm := _norm(cell))
             np.multiply(gate[:, 2 * size : 3 * size], squashed, out=inputs[step + 1, :, :size])
             if trace is not None:
-                trace.append((gate, before, squashed))
+                trace.append((gate, gate_norm, before, squashed, cell_norm))
         scores = self.readout[0] @ inputs[1:, 0, :size]
         scores += self.readout[1] @ inputs[:0:-1, 1, :size]
         scores += self.bias
@@ -111,6 +110,13 @@ class Tagger(NamedTuple):
         return tags
 
 
+def _norm(values: np.ndarray) -> np.ndarray:
+    """The root of 1 + x^2. Dividing by it squashes like tanh, but faster; the slope is one over its cube."""
+    squares = np.square(values)
+    squares += 1
+    return np.sqrt(squares, out=squares)
+
+
 def symbols_of(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A symbol for each character of the texts in UTF-8.
 
@@ -134,17 +140,19 @@ def untrained(n_tags: int, hidden: int, embedding: int, seed: int) -> Tagger:
     """Random weights, with forget gates that start out open and like characters close together."""
     random = np.random.default_rng(seed)
     kinds = [(char.isalpha(), char.isdigit()) if char.isalnum() else char for char in map(chr, range(OTHER))]
+    # A leading zero sets a number apart from any amount.
+    kinds[ord("0")] = "0"
     kinds += [(True, False), " ", *[(False, True)] * (SYMBOLS - PADDING - 1)]
     centres = {kind: random.normal(0, 1, embedding) for kind in dict.fromkeys(kinds)}
-    own = random.normal(0, 0.5, (embedding, SYMBOLS))[:, arrays.lower_ascii(np.arange(SYMBOLS, dtype=np.uint8))]
+    own = random.normal(0, 0.8, (embedding, SYMBOLS))[:, arrays.lower_ascii(np.arange(SYMBOLS, dtype=np.uint8))]
     vectors = np.array([centres[kind] for kind in kinds]).T + own
-    gates = random.normal(0, 0.2, (2, 4 * hidden, hidden + embedding + 1))
-    gates[:, hidden : 2 * hidden, -1] = np.linspace(0.3, 1.5, hidden)
+    gates = random.normal(0, 0.12, (2, 4 * hidden, hidden + embedding + 1))
+    gates[:, hidden : 2 * hidden, -1] = np.linspace(0.3, 1.6, hidden)
     weights = vectors, gates, random.normal(0, 0.2, (2, n_tags, hidden)), np.zeros((n_tags, 1)), np.eye(n_tags)
     return Tagger(*(weight.astype(np.float32) for weight in weights))
 
 
-def train(tagger: Tagger, batch: Callable[[], tuple[np.ndarray, np.ndarray]], steps: int, rate: float = 0.03) -> Tagger:
+def train(tagger: Tagger, batch: Callable[[], tuple[np.ndarray, np.ndarray]], steps: int, rate: float = 0.02) -> Tagger:
     """Adam on the CRF likelihood. `batch` gives symbols and their tags, both as (time, window)."""
     tagger = Tagger(*(weight.copy() for weight in tagger))
     means, squares = ([np.zeros_like(weight) for weight in tagger] for _ in range(2))
@@ -174,13 +182,12 @@ def loss_and_gradients(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) ->
     d_inputs, d_gate = np.empty_like(inputs[1:, :, :-1]), np.empty_like(trace[0][0])
     d_state = d_cell = 0
     for step in range(len(symbols) - 1, -1, -1):
-        gate, before, squashed = trace[step]
+        gate, gate_norm, before, squashed, cell_norm = trace[step]
         admit, forget, show, candidate = (gate[:, at : at + size] for at in range(0, 4 * size, size))
         d_out = d_hidden[step] + d_state
-        d_cell = d_cell + d_out * show * (1 - squashed * squashed)
-        parts = d_cell * candidate, d_cell * before, d_out * squashed, d_cell * admit * (1 - candidate * candidate)
-        np.concatenate(parts, axis=1, out=d_gate)
-        d_gate[:, : 3 * size] *= gate[:, : 3 * size] * (2 - 2 * gate[:, : 3 * size])
+        d_cell = d_cell + d_out * show / (cell_norm * cell_norm * cell_norm)
+        np.concatenate([d_cell * candidate, d_cell * before, d_out * squashed, 2 * d_cell * admit], axis=1, out=d_gate)
+        d_gate /= 2 * gate_norm * gate_norm * gate_norm
         d_weights += d_gate @ inputs[step].swapaxes(1, 2)
         d_state, d_cell = np.matmul(backwards, d_gate, out=d_inputs[step])[:, :size], d_cell * forget
 

@@ -73,10 +73,10 @@ def test_held_out_accuracy(spark, model):
 def test_precision_and_recall_on_sentences_written_by_hand(spark, model, name):
     texts, truths = zip(*sentences.labelled(getattr(sentences, name)), strict=True)
     true = {(text, *span) for text, spans in zip(texts, truths, strict=True) for span in spans}
-    marked = {(text, *span[1:3]) for text, own in zip(texts, found(spark, model, texts), strict=True) for span in own}
-    wrong = {(text, a, b) for text, a, b in marked if not any(text == own and c <= a < b <= d for own, c, d in true)}
-    assert len(true & marked) >= 0.95 * len(true), true - marked
-    assert len(wrong) <= 0.05 * len(marked), wrong
+    spans = [(text, *span[1:]) for text, own in zip(texts, found(spark, model, texts), strict=True) for span in own]
+    missed, added = true - {span[:3] for span in spans}, {(text, a, b) for text, a, b, is_base in spans if not is_base}
+    assert len(missed) <= 0.05 * len(true), missed
+    assert len(added - true) <= 0.05 * len(added), added - true
 
 
 def test_spans_cross_windows_and_count_code_points(spark, model):
