@@ -102,10 +102,12 @@ def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Per document: its token count, digests of its ids and of the text they decode to, and the ids."""
+    # JSON joins the ids by commas without making an object of each, for which a long text leaves no room.
+    listed = F.replace(F.replace(F.to_json("token_ids"), F.lit("[")), F.lit("]"))
     return bpe.ByteLevelBpe(spark, tokenizer_path).encode(docs, decode_as="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
