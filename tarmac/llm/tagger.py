@@ -39,8 +39,8 @@ class Tagger(NamedTuple):
         counts = -(-np.diff(bounds) // CORE)
         texts = np.repeat(np.arange(len(counts)), counts)
         starts = bounds[texts] + CORE * arrays.ranges(np.zeros_like(counts), counts)
-        lead = self._lead_needed()
-        places, scores = [np.zeros(0, np.int64)], [np.zeros((0, len(self.bias)), np.float32)]
+        lead, tags = self._lead_needed(), np.zeros(len(symbols), np.uint8)
+        places, scores = np.zeros(0, np.int64), np.zeros((0, len(self.bias)), np.float32)
         for at in range(0, len(starts), _WINDOWS_AT_ONCE):
             batch = slice(at, at + _WINDOWS_AT_ONCE)
             index = starts[batch] + np.arange(-MARGIN, CORE + MARGIN)[:, None]
@@ -48,10 +48,13 @@ class Tagger(NamedTuple):
             emitted = self.emissions(np.where(inside, symbols.take(index, mode="clip"), PADDING))[0][MARGIN:-MARGIN]
             in_doubt = ((emitted[:, 1:] + lead).max(axis=1) >= emitted[:, 0]) & inside[MARGIN:-MARGIN]
             window, step = np.nonzero(in_doubt.T)
-            places.append(starts[batch][window] + step)
-            scores.append(emitted[step, :, window])
-        tags, places = np.zeros(len(symbols), np.uint8), np.concatenate(places)
-        tags[places] = self._best_tags(places, np.concatenate(scores), bounds)
+            places = np.concatenate([places, starts[batch][window] + step])
+            scores = np.concatenate([scores, emitted[step, :, window]])
+            # Only the last stretch in doubt can run on into the next windows, so the others need not be held.
+            ended = np.flatnonzero(np.diff(places, prepend=-2) > 1).max(initial=0)
+            tags[places[:ended]] = self._best_tags(places[:ended], scores[:ended], bounds)
+            places, scores = places[ended:], scores[ended:]
+        tags[places] = self._best_tags(places, scores, bounds)
         return tags
 
     def emissions(self, symbols: np.ndarray, trace: list | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +92,7 @@ class Tagger(NamedTuple):
         Any other character leads by more than transitions can make up, so the best path gives it tag 0.
         The stretches between such characters are independent, and together they are that path.
         """
-        opens = (np.diff(places, prepend=-2) > 1) | np.isin(places, bounds)
+        opens = (np.diff(places, prepend=-2) > 1) | (bounds[np.searchsorted(bounds, places)] == places)
         starts = np.flatnonzero(opens)
         sizes = np.diff(starts, append=len(places))
         longest_first = np.argsort(-sizes)

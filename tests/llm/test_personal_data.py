@@ -126,3 +126,13 @@ def test_decoding_finds_the_best_path():
         framed = np.pad(paths, ((0, 0), (1, 1)))
         totals = scores[np.arange(6), paths].sum(axis=1) + model.transitions[framed[:, :-1], framed[:, 1:]].sum(axis=1)
         assert model.tag(symbols, np.array([0, 6])).tolist() == paths[totals.argmax()].tolist()
+
+
+def test_decoding_does_not_depend_on_how_many_windows_are_read_at_once(monkeypatch):
+    model = tagger.untrained(3, 4, 3, seed=2)
+    model = model._replace(readout=40 * model.readout, bias=np.float32([[2], [0], [0]]))
+    symbols, bounds = np.random.default_rng(15).integers(32, 127, 5_000), np.array([0, 900, 900, 5_000])
+    together = model.tag(symbols, bounds)
+    monkeypatch.setattr(tagger, "_WINDOWS_AT_ONCE", 1)
+    assert 0 < np.count_nonzero(together) < len(symbols)
+    assert model.tag(symbols, bounds).tolist() == together.tolist()
