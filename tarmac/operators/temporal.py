@@ -92,7 +92,8 @@ def interval_join(
 
     Both are placed in bins of time and joined on key and bin. An interval uses the narrowest bins of which
     it needs at most 65, so a very long one costs no more than a short one, and a point is placed once for
-    each width in use. Both sides are read more than once, so pass cheap or stored ones.
+    each width in use. Both sides are read more than once, so pass cheap or stored ones. They may have no
+    column name in common but the key's.
     """
     narrowest, first, last = bucket // MICROSECOND, epoch_micros(F.col(start)), epoch_micros(F.col(end)) - 1
     level = floor_div(F.length(F.bin(floor_div(last - first, narrowest))) - 1, _BITS_PER_LEVEL)

@@ -39,7 +39,7 @@ def known_delays(schedule: DataFrame, feed: DataFrame) -> DataFrame:
     last_day = Trailing(timedelta(hours=24), {"reports": F.lit(1), "delay_sum": F.col("dep_delay").cast("double")})
     flights = schedule.select("flight_id", "origin", "published_at")
     known = as_of_join(flights, reports, ["origin"], "published_at", MESSAGE_ORDER, last_day)
-    return known.dropDuplicates(["flight_id"]).select(
+    features = known.select(
         "flight_id",
         F.col("latest.message_id").alias("last_message_id"),
         F.col("latest.dep_delay").alias("last_dep_delay"),
@@ -47,6 +47,7 @@ def known_delays(schedule: DataFrame, feed: DataFrame) -> DataFrame:
         F.coalesce("reports", F.lit(0)).alias("reports_24h"),
         (F.col("delay_sum") / F.col("reports")).alias("avg_dep_delay_24h"),
     )
+    return features.distinct()
 
 
 def incidents(feed: DataFrame) -> DataFrame:
