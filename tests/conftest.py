@@ -53,3 +53,11 @@ def either_ansi_mode(request, spark):
     spark.conf.set("spark.sql.ansi.enabled", request.param)
     yield
     spark.conf.unset("spark.sql.ansi.enabled")
+
+
+@pytest.fixture
+def own_shared_folder(tmp_path, monkeypatch):
+    """A shared folder that no other test or application writes to."""
+    folder = str(tmp_path / "shared")
+    monkeypatch.setattr("tarmac.workspace.shared_folder", lambda _: folder)
+    return Path(folder)

@@ -3,14 +3,12 @@
 import random
 from collections import Counter
 from datetime import timedelta
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
 from tarmac.operators.cusum import OPENING, AlarmRule, cusum
 from tarmac.streaming import alerts
-from tarmac.workspace import local_table, shared_folder
+from tarmac.workspace import local_table
 from tests.live_tables import START, flight, message
 from tests.support import add_file, rows_of, write_tables
 
@@ -39,11 +37,9 @@ def test_levels_equal_a_sequential_fold_however_a_series_is_cut(spark, run_rows)
     assert rows_of(result.alarms) == sorted(alarms)
 
 
-def test_a_late_outcome_moves_an_alarm_to_another_day(spark, tmp_path):
+def test_a_late_outcome_moves_an_alarm_to_another_day(spark, tmp_path, own_shared_folder):
     even_odds = {"model_weights": [{"model_version": 1, "feature": "intercept", "weight": 0.0}]}
     folder, out = write_tables(tmp_path / "data", even_odds), tmp_path / "out"
-    intermediates = Path(urlparse(shared_folder(spark)).path) / "tarmac"
-    before = set(intermediates.glob("intermediate-*"))
     # Each late flight adds 0.45, so the twelfth raises the alarm. An on-time one takes off 0.55.
     hours = [1, 2, *range(240, 250), 480, 481]
     late = [message(number, hour, arr_delay="16") for number, hour in enumerate(hours)]
@@ -64,7 +60,7 @@ def test_a_late_outcome_moves_an_alarm_to_another_day(spark, tmp_path):
     ]
     assert rows_of(alerts.drift_alarms_table(spark, out).read().select("unique_carrier", "message_id")) == [("AA", 12)]
     assert rows_of(alerts.drift_days_table(spark, out).written(1).select("sent_date")) == [(day(10),), (day(20),)]
-    assert set(intermediates.glob("intermediate-*")) == before
+    assert not list((own_shared_folder / "tarmac").iterdir())
 
 
 def test_flights_fall_overdue_with_the_feed_s_clock_and_leave_on_a_late_delivery(spark, tmp_path):
