@@ -2,11 +2,9 @@
 
 import hashlib
 import random
-from pathlib import Path
-from urllib.parse import urlparse
 
 import corpus_pipeline
-from tarmac.workspace import local_table, materialise, shared_folder
+from tarmac.workspace import local_table, materialise
 from tests.llm.corpus import ODD_TEXTS, by_id, edited, prose
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, kept string"
@@ -40,8 +38,6 @@ def test_each_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     assert digests == {n: hashlib.sha256(text.encode()).hexdigest() for n, text in expected.items()}
 
 
-def test_empty_tables_give_an_empty_result_and_only_that_is_left_behind(spark, tmp_path):
-    shared = Path(urlparse(shared_folder(spark)).path)
-    before = set(shared.glob("tarmac/*"))
+def test_empty_tables_give_an_empty_result_and_only_that_is_left_behind(spark, tmp_path, own_shared_folder):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).count() == 0
-    assert len(set(shared.glob("tarmac/*")) - before) == 1
+    assert len(list(own_shared_folder.glob("tarmac/*"))) == 1
