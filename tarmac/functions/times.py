@@ -10,7 +10,17 @@ MICROSECOND = timedelta(microseconds=1)
 
 def epoch_micros(time: Column) -> Column:
     """The microseconds since 1970 began."""
-    return F.call_function("div", time - F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.lit(MICROSECOND))
+    return F.call_function("div", time - _epoch(), F.lit(MICROSECOND))
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of `epoch_micros`."""
+    return _epoch() + micros * F.lit(MICROSECOND)
+
+
+def interval_text(length: timedelta) -> str:
+    """The length as windows and watermarks take it."""
+    return f"{length // MICROSECOND} microseconds"
 
 
 def floor_div(number: Column, divisor: Column | int) -> Column:
@@ -25,3 +35,7 @@ def period_number(time: Column, length: timedelta) -> Column:
 
 def week_number(date: Column) -> Column:
     return floor_div(F.unix_date(date), 7)
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'")

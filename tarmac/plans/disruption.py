@@ -17,14 +17,18 @@ from tarmac.schemas import LATE_AFTER_MINUTES
 SPELL_GAP = timedelta(minutes=60)
 
 
+def sent_promptly() -> Column:
+    """Whether a message was sent on the day of its flight or the next."""
+    return F.datediff(F.col("sent_at").cast("date"), flight_date()).between(0, 1)
+
+
 def fresh_messages(feed: DataFrame) -> DataFrame:
     """The messages that describe an airport's present, with a numeric `dep_delay`. Also works on a stream.
 
     They name an origin, withdraw nothing, and were sent on the day of the flight or the next. That leaves
     out corrections to flights long past. Copies and superseded messages stay.
     """
-    days_after = F.datediff(F.col("sent_at").cast("date"), flight_date())
-    fresh = feed.where(days_after.between(0, 1) & F.col("origin").isNotNull() & ~F.col("withdrawn").eqNullSafe(True))
+    fresh = feed.where(sent_promptly() & F.col("origin").isNotNull() & ~F.col("withdrawn").eqNullSafe(True))
     return fresh.select("origin", *MESSAGE_ORDER, "cancelled", lenient_float(F.col("dep_delay")).alias("dep_delay"))
 
 

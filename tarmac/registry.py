@@ -23,7 +23,7 @@ from tarmac.jobs import (
     stages,
     training,
 )
-from tarmac.streaming import alerts, archive, disruption, feed, learning, predictions
+from tarmac.streaming import alerts, archive, disruption, feed, learning, notices, predictions
 
 Job = Callable[..., DataFrame]
 
@@ -48,6 +48,7 @@ JOB_MODULES = (
     disruption,
     predictions,
     alerts,
+    notices,
     learning,
 )
 

@@ -5,5 +5,5 @@ running query. By default it stops once it has caught up; give it `every` to kee
 `stream_*` function beside it catches up with the tables of a data folder and returns the result.
 Started again on the same folder, a job goes on where it left off and counts nothing twice.
 
-Only the stream of delay bursts sets a watermark. For all others, no record is ever too late to count.
+Only the streams of bursts and of notices set a watermark. For all others, no record is ever too late to count.
 """

@@ -43,6 +43,20 @@ def drift_alarms_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, files.join(folder, "drift_alarms"), ["message_id"])
 
 
+def closes_flight() -> Column:
+    """Whether a message settles its flight, by a withdrawal, a cancellation or an arrival delay."""
+    return F.col("withdrawn") | is_cancelled() | is_float(F.col("arr_delay"))
+
+
+def model_errors(feed: DataFrame, model: LinearModels) -> DataFrame:
+    """Each message that reports an arrival, with its label less the model's probability as its `error`."""
+    usable = F.col("sent_at").isNotNull() & F.col(_CARRIER).isNotNull() & ~F.col("withdrawn").eqNullSafe(True)
+    arrived = typed_flights(feed.where(usable), ["arr_delay"]).withColumn("carrier_code", F.col(_CARRIER))
+    scored = model.score(model_inputs(arrived, [_CARRIER, *MESSAGE_ORDER]))
+    sent_date, error = F.col("sent_at").cast("date"), F.col(LABEL) - F.col("probability")
+    return scored.select(_CARRIER, sent_date.alias("sent_date"), *MESSAGE_ORDER, error.alias("error"))
+
+
 def start_overdue_outcomes(
     schedule: DataFrame, feed: DataFrame, folder: str, every: str | None = None, allowed: timedelta = OUTCOME_DEADLINE
 ) -> StreamingQuery:
@@ -106,7 +120,7 @@ def start_drift_alarms(
                 alarms.replace_keys(outdated, result.alarms, version)
             days.upsert(result.periods.withColumnRenamed("rows", "outcomes"), version)
 
-    return start_upsert(once_per_key(_model_errors(feed, model), "message_id"), outcomes, every, then=update_levels)
+    return start_upsert(once_per_key(model_errors(feed, model), "message_id"), outcomes, every, then=update_levels)
 
 
 def stream_overdue_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -130,9 +144,8 @@ def _watched_flights(schedule: DataFrame, feed: DataFrame) -> DataFrame:
     listing = F.struct(flight_date().alias("flight_date"), _CARRIER, "origin")
     flights = schedule.where(flight_date().isNotNull() & F.col("flight_id").isNotNull())
     messages = feed.where(F.col("sent_at").isNotNull()).withColumn("sent", epoch_micros(F.col("sent_at")))
-    closes = F.col("withdrawn") | is_cancelled() | is_float(F.col("arr_delay"))
     no_flight = F.lit(None).cast("bigint")
-    addressees = F.when(closes, F.array("flight_id", no_flight)).otherwise(F.array(no_flight))
+    addressees = F.when(closes_flight(), F.array("flight_id", no_flight)).otherwise(F.array(no_flight))
     news = messages.select(F.explode(addressees).alias("flight_id"), F.struct("sent", "message_id").alias("message"))
     return (
         flights.select("flight_id", listing.alias("listing"))
@@ -161,15 +174,6 @@ def _days(spark: SparkSession, start_micros: int, end_micros: int) -> DataFrame:
     return days.select(F.date_from_unix_date(F.col("id").cast("int")).alias("flight_date"))
 
 
-def _model_errors(feed: DataFrame, model: LinearModels) -> DataFrame:
-    """Each message that reports an arrival, with its label less the model's probability as its `error`."""
-    usable = F.col("sent_at").isNotNull() & F.col(_CARRIER).isNotNull() & ~F.col("withdrawn").eqNullSafe(True)
-    arrived = typed_flights(feed.where(usable), ["arr_delay"]).withColumn("carrier_code", F.col(_CARRIER))
-    scored = model.score(model_inputs(arrived, [_CARRIER, *MESSAGE_ORDER]))
-    sent_date, error = F.col("sent_at").cast("date"), F.col(LABEL) - F.col("probability")
-    return scored.select(_CARRIER, sent_date.alias("sent_date"), *MESSAGE_ORDER, error.alias("error"))
-
-
 def _replay_starts(arrived: DataFrame, days: DataFrame) -> Lookup:
     """For each carrier with new outcomes, the first day they touch, `since`, and the level at which it opens."""
     touched = arrived.groupBy(_CARRIER).agg(F.min("sent_date").alias("since"))

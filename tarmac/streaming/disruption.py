@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac import files
-from tarmac.functions.times import MICROSECOND, epoch_micros
+from tarmac.functions.times import MICROSECOND, epoch_micros, interval_text
 from tarmac.operators.lookup import Lookup
 from tarmac.plans import disruption
 from tarmac.plans.corrections import MESSAGE_ORDER
@@ -76,9 +76,10 @@ def start_bursts(
     further behind is left out; `account_for_incidents` counts those.
     """
     timed = disruption.incidents(feed).withColumn("event_time", F.timestamp_micros(epoch_micros(F.col("sent_at"))))
-    once = once_per_key(timed.withWatermark("event_time", _duration(lateness)), "message_id", "event_time")
+    once = once_per_key(timed.withWatermark("event_time", interval_text(lateness)), "message_id", "event_time")
     # Spark also joins sessions that merely touch, and incidents a whole gap apart must stay apart.
-    session, message = F.session_window("event_time", _duration(SPELL_GAP - MICROSECOND)), F.struct(*MESSAGE_ORDER)
+    session = F.session_window("event_time", interval_text(SPELL_GAP - MICROSECOND))
+    message = F.struct(*MESSAGE_ORDER)
     bursts = once.groupBy("origin", session).agg(
         F.min(message)["message_id"].alias("first_message_id"),
         F.max(message)["message_id"].alias("last_message_id"),
@@ -122,7 +123,3 @@ def stream_delay_bursts(spark: SparkSession, data_dir: str, out_dir: str | None
     bursts = read_bursts(spark, folder)
     write_table(account_for_incidents(load(spark, data_dir, "flight_feed"), bursts), files.join(folder, BURST_LEDGER))
     return bursts
-
-
-def _duration(length: timedelta) -> str:
-    return f"{length // MICROSECOND} microseconds"
