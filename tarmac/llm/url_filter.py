@@ -56,6 +56,11 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(whole_text(url), _HOST_AND_PATH, 2)
 
 
+def bare_host(host: Column) -> Column:
+    """The host without a user name, port or final dot, none of which may buy it a fresh reputation."""
+    return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(?::[0-9]*+)?\z", "")
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, propagation: Propagation | None = None) -> DataFrame:
     """(page_id, host, path, rule, verdict, trust, distrust) for every row of (page_id, url, html).
 
@@ -74,7 +79,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, propagation: Propagation | No
     located = materialise(located)
     ruled = materialise(apply_rules(located.drop("targets"), rules))
     hosts = materialise(rate_hosts(ruled, host_edges(located), propagation))
-    judged = join_on_content(ruled, hosts.withColumnRenamed("verdict", "by_links"), "host", "left")
+    hosts = hosts.withColumnsRenamed({"host": "node", "verdict": "by_links"})
+    judged = join_on_content(ruled.withColumn("node", bare_host(F.col("host"))), hosts, "node", "left")
     verdict = F.coalesce("verdict", "by_links", F.lit(ALLOW)).alias("verdict")
     scores = ["trust", "distrust"]
     return judged.select("page_id", "host", "path", "rule", verdict, *scores).fillna(0.0, scores)
@@ -113,20 +119,21 @@ def linked_hosts(html: Column) -> Column:
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
-    """The distinct (node, target) edges between different hosts, from rows of `host` and linked `targets`.
+    """The distinct (node, target) edges between different bare hosts, from rows of `host` and linked `targets`.
 
     A subdomain and its registered domain answer for each other, as if they linked both ways, so a blocked
     site cannot start afresh under a new prefix. However many pages repeat a link, it is one edge.
     """
     site = F.regexp_extract(F.substring_index("host", ".", -3), _SITE, 0).alias("site")
-    links = pages.select(F.col("host").alias("node"), F.explode("targets").alias("target"))
+    pages = pages.withColumn("host", bare_host(F.col("host")))
+    links = pages.select(F.col("host").alias("node"), F.explode(F.transform("targets", bare_host)).alias("target"))
     owned = pages.select("host").distinct().select("host", site)
     edges = links.union(owned).union(owned.select("site", "host"))
     return edges.where("node != target AND node != '' AND target != ''").distinct()
 
 
 def rate_hosts(ruled: DataFrame, edges: DataFrame, propagation: Propagation | None = None) -> DataFrame:
-    """(host, trust, distrust, verdict) for each host that has any trust or distrust.
+    """(host, trust, distrust, verdict) for each `bare_host` that has any trust or distrust.
 
     `ruled` has a `host` and a rule's `verdict`, or null, for each page. A host is a seed of trust by the
     share of its pages that are allowed, and of distrust by the share that are blocked.
@@ -136,7 +143,8 @@ def rate_hosts(ruled: DataFrame, edges: DataFrame, propagation: Propagation | No
     forward = edges.select(F.lit(ALLOW).alias("signal"), "node", "target")
     both_ways = forward.union(edges.select(F.lit(BLOCK), "target", "node"))
     shares = [F.avg(F.col("verdict").eqNullSafe(signal).cast("double")).alias(signal) for signal in (ALLOW, BLOCK)]
-    seeds = ruled.groupBy(F.col("host").alias("node")).agg(*shares).unpivot("node", [ALLOW, BLOCK], "signal", "score")
+    by_host = ruled.groupBy(bare_host(F.col("host")).alias("node"))
+    seeds = by_host.agg(*shares).unpivot("node", [ALLOW, BLOCK], "signal", "score")
     scores = personalised_pagerank(both_ways, seeds, propagation.damping, propagation.tolerance)
 
     def total(signal: str) -> Column:

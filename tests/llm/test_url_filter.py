@@ -137,3 +137,14 @@ def test_empty_table(spark):
 def test_unknown_verdict_is_refused(spark):
     with pytest.raises(ValueError, match="verdict"):
         judge(spark, [], [("org", "/", "deny")])
+
+
+def test_a_user_name_port_or_final_dot_hides_no_host(spark):
+    disguises = ["spam.net:8080", "spam.net.", "spam.net.:", "good.org@spam.net", "a:b@www.spam.net:443"]
+    pages = [(number, "http://spam.net/", None) for number in range(100, 110)]
+    pages += [(number, f"http://{host}/", None) for number, host in enumerate(disguises)]
+    pages += [(10, "http://fan.com/", linking_to("good.org@SPAM.net:80")), (11, "http://spam.net@good.org/", None)]
+    judged = by_id(judge(spark, pages, [("spam.net", "/", "block")], tolerance=0.3), "page_id")
+    found = [(judged[number]["host"], judged[number]["rule"], judged[number]["verdict"]) for number in range(5)]
+    assert found == [(host, None, "block") for host in disguises]
+    assert (judged[10]["verdict"], judged[11]["verdict"]) == ("block", "allow")
