@@ -138,13 +138,16 @@ def named_weights(layout: Layout, weights: np.ndarray) -> list[Weight]:
 def _fit_together(
     data: TrainingRows, layout: Layout, specs: Mapping[Any, ModelSpec], tolerance: Tolerance
 ) -> tuple[dict[Any, list[Weight]], dict[Any, TrainingSet]]:
-    at_zero = data.sums(layout, {name: (np.zeros(layout.size), spec.parts) for name, spec in specs.items()})
+    # Models that train on the same parts start from the same sums, which are taken once.
+    parts = {name: tuple(spec.parts) for name, spec in specs.items()}
+    by_parts = data.sums(layout, {own: (np.zeros(layout.size), own) for own in parts.values()})
+    at_zero = {name: by_parts[own] for name, own in parts.items()}
     training, descents = {}, {}
     for name, sums in at_zero.items():
         training[name] = TrainingSet(sums.rows, positives=round(sums.rows / 2 - sums.gradient[0]))
         if sums.rows:
             descents[name] = _first_step(layout, specs[name], sums, training[name], tolerance)
-    descend(data, layout, descents, {name: spec.parts for name, spec in specs.items()})
+    descend(data, layout, descents, parts)
 
     weights = {}
     for name, descent in descents.items():
