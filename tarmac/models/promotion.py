@@ -99,7 +99,7 @@ def _decide(test: DataFrame, store_path: str, candidate: str | None, min_auroc:
 
 
 def _measure(test: DataFrame, store_path: str, versions: set[int], candidate: str | None, proposed: int) -> dict:
-    """The AUROC of the versions and of the candidate, under its proposed number, from one scan of the test rows."""
+    """The AUROC of the versions and of the candidate, under its proposed number, all measured together."""
     spark, rivals = test.sparkSession, []
     if versions:
         rivals.append(store.read_store(spark, store_path).where(F.col(store.VERSION).isin(versions)))

@@ -1,7 +1,7 @@
 """Exact ROC analysis of a score against a binary label.
 
-Rows are first counted per distinct score, so ties cost nothing however many there are. Rows
-whose score is null or NaN are left out, and a row is positive when its label is 1.
+The rows of one score never have to meet in one task, however many there are. Rows whose score
+is null or NaN are left out, and a row is positive when its label is 1.
 """
 
 from collections.abc import Sequence
@@ -20,14 +20,43 @@ _BANDS_PER_OCTAVE = 2**28
 _LOWEST_BAND = -(2**40)
 _BITS_PER_MERGE = (21, 20)
 
+# `monotonically_increasing_id` holds a partition's number above the row's place in it.
+_SLICE_BITS, _PLACE_BITS = 31, 33
+
 
 def auroc(scored: DataFrame, by: Sequence[str] = (), score: str = "margin", label: str = "label") -> DataFrame:
     """`positives`, `negatives` and `auroc` for each group, or in one row for the whole table.
 
     AUROC is the chance that a positive row outscores a negative one, ties counting half; it is
     null unless both classes occur.
+
+    The rows are sorted in slices of equal size, and the wins follow from the places of the positives.
+    Nothing is held for each distinct score, of which a model has about as many as rows. Spark samples
+    the slices' bounds in a pass of its own, so an input that is costly to compute is best cached.
     """
-    return auroc_of_counts(_labelled_counts(scored, label), by, score)
+    # A positive is listed before the negatives it ties with and again after them, so it passes half of them.
+    sides = F.when(F.col(label) == 1, F.array(F.lit(-1), F.lit(1))).otherwise(F.array(F.lit(0)))
+    order = [*by, "position", "side"]
+    ranked = (
+        drop_incomplete(scored, [score])
+        .select(*by, F.col(score).cast("double").alias("position"), F.explode(sides).alias("side"))
+        # Ordering ties by the task they come from lets a frequent score span several slices.
+        .withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(*order, "_source")
+        .select(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_rank", F.monotonically_increasing_id())
+    )
+    positive, place = F.col("side") != 0, F.col("_rank") % 2**_PLACE_BITS
+    listed = F.count_if(positive)
+    rows_passed = F.sum(F.when(positive, place).otherwise(0)) - listed * F.min(place)
+    slices = ranked.groupBy(*by, F.shiftright("_rank", _PLACE_BITS).alias("position")).agg(
+        listed.alias("positives"),
+        F.count_if(~positive).alias("negatives"),
+        (rows_passed - F.shiftright(listed * (listed - 1), 1)).cast("double").alias("wins"),
+    )
+    twice = _areas(_merge_bands(slices, by, F.shiftright("position", _SLICE_BITS)), by)
+    return twice.withColumn("positives", F.shiftright("positives", 1))
 
 
 def auroc_of_counts(counts: DataFrame, by: Sequence[str], score: str) -> DataFrame:
@@ -35,17 +64,15 @@ def auroc_of_counts(counts: DataFrame, by: Sequence[str], score: str) -> DataFra
 
     Pairs are counted within narrow bands of scores, then between neighbouring bands, and so on up.
     The bands follow from the range of a double rather than from the data, so every sort has a fixed
-    upper size and the input is read only once.
+    upper size and the input is read only once. A task holds each of its distinct scores, so this
+    suits scores that repeat.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
     cells = _sum_by_score(counts, by, score).withColumn("wins", positives.cast("double") * negatives / 2)
     cells = _merge_bands(cells, by, log_band(F.col("position"), _BANDS_PER_OCTAVE) - _LOWEST_BAND)
     for bits in _BITS_PER_MERGE:
         cells = _merge_bands(cells, by, F.shiftright("position", bits))
-    if not by:
-        cells = cells.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in cells.columns[1:]])
-    area = F.try_divide(F.col("wins"), positives.cast("double") * negatives)
-    return cells.select(*by, positives, negatives, area.alias("auroc"))
+    return _areas(cells, by)
 
 
 def roc_points(scored: DataFrame, score: str = "margin", label: str = "label") -> DataFrame:
@@ -124,3 +151,12 @@ def _merge_bands(cells: DataFrame, by: Sequence[str], band: Column) -> DataFrame
         .agg(*[F.sum(name).alias(name) for name in ("positives", "negatives", "wins")])
         .withColumnRenamed("band", "position")
     )
+
+
+def _areas(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's counts and AUROC from its one remaining cell. Without groups there is always a row."""
+    positives, negatives = F.col("positives"), F.col("negatives")
+    if not by:
+        cells = cells.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in cells.columns[1:]])
+    area = F.try_divide(F.col("wins"), positives.cast("double") * negatives)
+    return cells.select(*by, positives, negatives, area.alias("auroc"))

@@ -76,8 +76,11 @@ def column_baselines(clean: DataFrame, scores: Sequence[str] = BASELINE_SCORES)
     """The AUROC of single columns used as the score, higher meaning later, over the rows that have them."""
     variants = [{"score_name": F.lit(name), "score": F.col(name).cast("double")} for name in scores]
     stacked = stack(clean.withColumn(LABEL, is_late().cast("int")), [LABEL], variants)
+    # Unlike a model's margin, a column has few distinct values, so counting them first leaves little to sort.
+    late = F.col(LABEL).eqNullSafe(1).cast("int")
+    counts = stacked.withColumns({"positives": late, "negatives": 1 - late})
     names = local_table(clean.sparkSession, [(name,) for name in scores], "score_name string")
-    measured = for_every(names, auroc(stacked, ["score_name"], "score"), ["positives", "negatives"])
+    measured = for_every(names, auroc_of_counts(counts, ["score_name"], "score"), ["positives", "negatives"])
     return measured.select("score_name", _rows().alias("scored_rows"), F.col("positives").alias("late_rows"), "auroc")
 
 

@@ -81,6 +81,20 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def most_rows_aggregated(rows: DataFrame) -> int:
+    """The most rows that came out of one aggregation when the frame was collected, each of which was held."""
+
+    def most(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return most(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return most(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if node.nodeName().endswith("Aggregate") else 0
+        return max([own, *(most(node.children().apply(at)) for at in range(node.children().size()))])
+
+    return most(rows._jdf.queryExecution().executedPlan())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in row if not isinstance(value, float)]
     rough = [float(f"{value:.6g}") for value in row if isinstance(value, float) and not math.isnan(value)]

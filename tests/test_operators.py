@@ -19,7 +19,7 @@ from tarmac.operators.lookup import Lookup, enrich
 from tarmac.plans.evaluation import quality_gate
 from tarmac.workspace import local_table
 from tests import brute_force, odd_tables
-from tests.support import physical_plan, rows_of
+from tests.support import most_rows_aggregated, physical_plan, rows_of
 
 
 def check(spark, function, schema: str, cases: dict) -> None:
@@ -225,6 +225,31 @@ def test_auroc_is_exact_for_scores_of_any_size_and_spacing(spark, either_ansi_mo
     assert dict(result.select("name", "auroc").collect()) == pytest.approx(expected, abs=1e-12)
 
 
+def test_auroc_holds_nothing_for_each_distinct_score(spark, many_slices):
+    result = roc.auroc(spark.range(4_000).selectExpr("id / 7 AS margin", "id % 2 AS label"))
+    assert result.collect() == [(2_000, 2_000, 2_001 / 4_000)]
+    assert 0 < most_rows_aggregated(result) < 20
+
+
+@pytest.mark.parametrize("by", [[], ["name", "number"]], ids=["whole", "grouped"])
+def test_auroc_is_exact_when_ties_and_groups_span_slices(spark, many_slices, by):
+    rng = random.Random(5)
+    groups = [(None, None), (None, 1), ("a", None), *[("b", 2**60)] * 12, ("b", 2**60 + 1)]
+    rows = [
+        (*rng.choice(groups), rng.choice([0.0, -0.0, 0.0, round(rng.gauss(0, 1), 1)]), float(rng.random() < 0.4))
+        for _ in range(1_500)
+    ]
+    rows += [("c", number, float(number % 3), float(number % 2)) for number in range(20)]
+    scored = local_table(spark, rows, "name string, number bigint, margin double, label double").repartition(6)
+    expected = {}
+    for key in {row[: len(by)] for row in rows}:
+        scores, labels = zip(*[row[2:] for row in rows if row[: len(by)] == key], strict=True)
+        expected[key] = pytest.approx((labels.count(1), labels.count(0), brute_force.auroc(scores, labels)), abs=1e-12)
+    counts = scored.selectExpr("*", "int(label) AS positives", "1 - int(label) AS negatives")
+    for result in (roc.auroc(scored, by), roc.auroc_of_counts(counts, by, "margin")):
+        assert {row[: len(by)]: row[len(by) :] for row in result.collect()} == expected
+
+
 @pytest.mark.parametrize(
     ("rows", "verdict"),
     [

@@ -9,10 +9,11 @@ import pytest
 from tarmac.jobs import experiments, stages, training
 from tarmac.jobs.common_sql import CLEAN
 from tarmac.models import classifier
+from tarmac.operators import roc
 from tarmac.plans.experiments import ablation
 from tests import brute_force, odd_tables
 from tests.brute_force import CATEGORICAL, NUMERIC, auroc, buckets, fit, log_loss, sigmoid
-from tests.support import run_sql, write_tables
+from tests.support import most_rows_aggregated, run_sql, write_tables
 
 
 @pytest.fixture(params=["data_dir", "odd_dir"])
@@ -30,6 +31,19 @@ def test(folder):
     return brute_force.labelled(folder, "holdout_flights")
 
 
+@pytest.fixture
+def measured(monkeypatch):
+    """The tables of AUROCs that the studies compute."""
+    tables = []
+
+    def recorded(*arguments):
+        tables.append(roc.auroc(*arguments))
+        return tables[-1]
+
+    monkeypatch.setattr("tarmac.plans.experiments.auroc", recorded)
+    return tables
+
+
 def aligned(result, rows: pd.DataFrame) -> pd.DataFrame:
     """The result, which must hold each of the rows' flights once, in the order of the rows."""
     frame = result.toPandas().set_index("flight_id", verify_integrity=True)
@@ -158,6 +172,12 @@ def test_penalty_is_chosen_by_held_out_auroc(spark, folder, train):
     assert [row for row in result if row.is_best] == [max(result, key=lambda row: (row.mean_auroc, row.penalty))]
 
 
+def test_penalties_are_measured_without_holding_every_margin(spark, odd_dir, measured):
+    experiments.tune_penalty(spark, odd_dir)
+    (areas,) = measured
+    assert 0 < most_rows_aggregated(areas) <= 12 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_each_carrier_gets_its_own_model(spark, folder, train, test):
     result = {row.carrier_code: row for row in experiments.fit_per_carrier_models(spark, folder).collect()}
     assert set(result) == set(train["carrier_code"])
