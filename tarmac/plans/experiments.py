@@ -41,10 +41,9 @@ def backtest(labelled: DataFrame) -> DataFrame:
         return {year: ModelSpec(years[:position]) for position, year in enumerate(years) if position > 0}
 
     fitted = fit_models(labelled, FLIGHT_FEATURES, plan, F.col("flight_year"), "flight_year int", OVERALL)
-    results = [
-        (year, fitted.training[year].rows, test.rows, test.positives, test.auroc)
-        for year, test in _test(fitted, fitted.models.score_assigned(labelled)).items()
-    ]
+    with cached(fitted.models.score_assigned(labelled).select("flight_year", "margin", LABEL)) as scored:
+        tests = _test(fitted, scored)
+    results = [(year, fitted.training[year].rows, own.rows, own.positives, own.auroc) for year, own in tests.items()]
     schema = "test_year int, train_rows bigint, test_rows bigint, test_late bigint, auroc double"
     return local_table(labelled.sparkSession, results, schema)
 

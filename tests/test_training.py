@@ -13,7 +13,7 @@ from tarmac.operators import roc
 from tarmac.plans.experiments import ablation
 from tests import brute_force, odd_tables
 from tests.brute_force import CATEGORICAL, NUMERIC, auroc, buckets, fit, log_loss, sigmoid
-from tests.support import most_rows_aggregated, run_sql, write_tables
+from tests.support import most_rows_aggregated, physical_plan, run_sql, write_tables
 
 
 @pytest.fixture(params=["data_dir", "odd_dir"])
@@ -131,6 +131,13 @@ def test_backtest_trains_on_earlier_years_only(spark, folder):
             assert row.auroc == pytest.approx(auroc(fit(train)(test), test["label"]), abs=0.005)
 
 
+def test_backtest_scores_once_and_does_not_hold_every_margin(spark, odd_dir, measured):
+    years = experiments.backtest_by_year(spark, odd_dir).count()
+    (areas,) = measured
+    assert 0 < most_rows_aggregated(areas) <= years + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert "InMemoryTableScan" in physical_plan(areas)
+
+
 def test_learning_curve_uses_nested_samples(spark, folder, train, test):
     result = experiments.sample_size_curve(spark, folder).collect()
     assert [row.sample_pct for row in result] == [1, 10, 25, 50, 100]
