@@ -2,20 +2,21 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import __version__, files
 from tarmac.jobs import stages
 from tarmac.jobs.stages import DEFAULTS, GATE_METRICS, ReleasePaths, Settings
 from tarmac.models.features import LABEL
-from tarmac.operators.fingerprint import quick_fingerprint
+from tarmac.operators.fingerprint import observe_fingerprint, quick_fingerprint
 from tarmac.sources.catalog import table_path
 from tarmac.sources.journal import Journal
 from tarmac.sources.raw import read_carriers, read_flights
@@ -45,6 +46,17 @@ class Stage:
     parameters: Mapping[str, Any]
 
 
+@dataclass(frozen=True)
+class Watchable:
+    """A stage's `run` that may be given a session and a `stages.Watch`, and the datasets that it shows to the watch."""
+
+    run: Callable[..., Any]
+    shows: Sequence[str]
+
+    def __call__(self) -> Any:
+        return self.run()
+
+
 class StageStoppedError(RuntimeError):
     """A stage failed. `actions` tells what became of each stage of the run."""
 
@@ -61,13 +73,16 @@ def release_stages(
     def chosen(*names: str) -> dict[str, Any]:
         return {name: getattr(settings, name) for name in names}
 
+    def prepare(session: SparkSession = spark, watch: stages.Watch = stages.unwatched) -> DataFrame:
+        return stages.prepare(session, flights_path, carriers_path, paths.processed, settings, watch)
+
     raw = [Dataset("flights", flights_path, read_flights), Dataset("carriers", carriers_path, read_carriers)]
     processed = Dataset("processed", paths.processed, read_table)
     trained = [Dataset("test", paths.test, read_table), Dataset("model", paths.model, _file_contents)]
     return [
         Stage(
             "prepare",
-            partial(stages.prepare, spark, flights_path, carriers_path, paths.processed, settings),
+            Watchable(prepare, shows=["flights", "processed"]),
             inputs=raw,
             outputs=[processed],
             parameters=chosen("sample_fraction", "seed", "key"),
@@ -95,7 +110,7 @@ def run_stages(spark: SparkSession, steps: Sequence[Stage], records_path: str |
     With `records_path`, a finished stage records the library's version, its parameters and the
     fingerprints of what it read and wrote, and is skipped for as long as all of these still hold.
     Fingerprints go by content, so rewriting an input unchanged reruns nothing, while damaged output
-    is made again.
+    is made again. A `Watchable` stage that runs has its tables fingerprinted as it reads and writes them.
     """
     actions = {stage.name: NOT_REACHED for stage in steps}
     contents = _Contents(spark)
@@ -174,17 +189,64 @@ class _Contents:
         for dataset in datasets:
             self._known.pop(dataset.name, None)
 
+    def run(self, stage: Stage) -> tuple[dict[str, str], dict[str, str]]:
+        """Run the stage, and return the fingerprints of its inputs and outputs. Only what it hides is scanned."""
+        observations: dict[str, Observation] = {}
+
+        def watch(name: str, rows: DataFrame) -> DataFrame:
+            if name in self._known:
+                return rows
+            observations[name] = Observation()
+            return observe_fingerprint(rows, observations[name])
+
+        if isinstance(stage.run, Watchable):
+            shown, run = stage.run.shows, partial(stage.run.run, _session_to_observe_in(self._spark), watch)
+        else:
+            shown, run = (), stage.run
+        inputs = self.of([dataset for dataset in stage.inputs if dataset.name not in shown])
+        self.forget(stage.outputs)
+        run()
+        self._known.update({name: digest for name, seen in observations.items() if (digest := _observed(seen))})
+        inputs |= self.of([dataset for dataset in stage.inputs if dataset.name in shown])
+        return inputs, self.of(stage.outputs)
+
+
+def _session_to_observe_in(spark: SparkSession) -> SparkSession:
+    """A new session with the same settings.
+
+    In Spark 4.1 a session that has used an `Observation` can no longer score with the MLlib models fitted in it.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Spark refuses the settings that hold for the whole application.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    return session
+
+
+def _observed(observation: Observation) -> str | None:
+    """The fingerprint, unless no row was seen: Spark may leave a table unread if it is joined to an empty one."""
+    try:
+        totals = observation.get
+    except Py4JJavaError:
+        # PySpark cannot convert the empty result of an observation that was dropped from the plan.
+        return None
+    return f"{totals['row_count']}:{totals['digest']}" if totals.get("row_count") else None
+
 
 def _resume(stage: Stage, journal: Journal, contents: _Contents) -> str:
-    conditions = {"code": __version__, "parameters": dict(stage.parameters), "inputs": contents.of(stage.inputs)}
+    setup = {"code": __version__, "parameters": dict(stage.parameters)}
     last = journal.last_number()
     if last is not None:
         record = journal.read(last)
-        if record["conditions"] == conditions and contents.still_hold(stage.outputs, record["outputs"]):
+        if (
+            all(record["conditions"].get(name) == value for name, value in setup.items())
+            and record["conditions"]["inputs"] == contents.of(stage.inputs)
+            and contents.still_hold(stage.outputs, record["outputs"])
+        ):
             return SKIPPED
-    stage.run()
-    contents.forget(stage.outputs)
-    journal.add(journal.next_number(), {"conditions": conditions, "outputs": contents.of(stage.outputs)})
+    inputs, outputs = contents.run(stage)
+    journal.add(journal.next_number(), {"conditions": setup | {"inputs": inputs}, "outputs": outputs})
     return RAN
 
 

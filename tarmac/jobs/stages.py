@@ -4,6 +4,7 @@ Each is given the paths it reads and writes and shares nothing else, so it can r
 its own. Running one again replaces its output.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, fields
 from functools import reduce
 
@@ -33,6 +34,9 @@ _REGISTRATION = "_registration.json"
 _ANALYSIS_METRICS = """clean_rows bigint, report_days bigint, report_carriers bigint,
     report_airports bigint, train_rows bigint, test_rows bigint, auroc double"""
 
+# Is given the name and rows of a table that a stage reads or writes whole, and returns the same rows.
+Watch = Callable[[str, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -68,14 +72,23 @@ class GateFailedError(RuntimeError):
     """The model is not good enough to release."""
 
 
+def unwatched(name: str, rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def prepare(
-    spark: SparkSession, flights_path: str, carriers_path: str, processed_path: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    flights_path: str,
+    carriers_path: str,
+    processed_path: str,
+    settings: Settings = DEFAULTS,
+    watch: Watch = unwatched,
 ) -> DataFrame:
     """Store a labelled sample of the clean flights. The inputs may be Parquet tables or CSV files."""
     files.require_apart(spark, [flights_path, carriers_path], [processed_path])
     flights, carriers = read_flights(spark, flights_path), read_carriers(spark, carriers_path)
-    sample = training_sample(flights, carriers, settings.sample_fraction, settings.seed, settings.key)
-    return write_table(sample, processed_path)
+    sample = training_sample(watch("flights", flights), carriers, settings.sample_fraction, settings.seed, settings.key)
+    return write_table(watch("processed", sample), processed_path)
 
 
 def train(

@@ -6,12 +6,14 @@ aggregated within tasks before anything is shuffled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tarmac.functions.hashing import hex_number, row_text
 
 _HEX_DIGITS = 15
+_ROW_HASH = "_row_hash"
+_PART_BITS = 22
 
 
 def fingerprint(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -22,8 +24,12 @@ def fingerprint(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
 def quick_fingerprint(rows: DataFrame) -> DataFrame:
     """Like `fingerprint` and several times faster, for digests that only Spark need reproduce."""
-    # Spark's hash passes over nulls, so their positions are hashed too.
-    return _summed(rows, F.xxhash64(*[part for name in rows.columns for part in (rows[name].isNull(), rows[name])]))
+    return _with_quick_hash(rows).agg(*_quick_totals())
+
+
+def observe_fingerprint(rows: DataFrame, observation: Observation) -> DataFrame:
+    """The same rows. The first action on them gives the observation the `quick_fingerprint` of those it read."""
+    return _with_quick_hash(rows).observe(observation, *_quick_totals()).drop(_ROW_HASH)
 
 
 def group_fingerprints(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -37,6 +43,21 @@ def group_fingerprints(rows: DataFrame, by: Sequence[str], value: str) -> DataFr
     return hashed.groupBy(*by).agg(F.count("*").alias("row_count"), digest.alias("digest"))
 
 
+def _with_quick_hash(rows: DataFrame) -> DataFrame:
+    # Spark's hash passes over nulls, so their positions are hashed too.
+    values = [part for name in rows.columns for part in (rows[name].isNull(), rows[name])]
+    return rows.withColumn(_ROW_HASH, F.xxhash64(*values))
+
+
+def _quick_totals() -> tuple[Column, Column]:
+    """The hashes are summed exactly in three parts, as integers add faster than decimals. That holds 2^41 rows."""
+    base = 2**_PART_BITS
+    low, middle, high = (F.shiftright(_ROW_HASH, place * _PART_BITS) for place in range(3))
+    parts = low.bitwiseAND(base - 1), middle.bitwiseAND(base - 1), high
+    total = sum(F.sum(part).cast("decimal(19, 0)") * base**place for place, part in enumerate(parts))
+    return F.count("*").alias("row_count"), F.coalesce(total.cast("string"), F.lit("0")).alias("digest")
+
+
 def _summed(rows: DataFrame, row_hash: Column) -> DataFrame:
     digest = F.coalesce(_exact_sum(row_hash).cast("string"), F.lit("0"))
     return rows.agg(F.count("*").alias("row_count"), digest.alias("digest"))

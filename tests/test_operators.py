@@ -7,6 +7,7 @@ from itertools import accumulate, product
 from statistics import median
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tarmac.functions import csv_text, parsing
@@ -14,7 +15,7 @@ from tarmac.functions.logistic import log_loss, threshold_label
 from tarmac.functions.measures import percent_where, rounded_mean
 from tarmac.operators import ranking, roc, sampling
 from tarmac.operators.cleaning import drop_incomplete, retype
-from tarmac.operators.fingerprint import fingerprint, quick_fingerprint
+from tarmac.operators.fingerprint import fingerprint, observe_fingerprint, quick_fingerprint
 from tarmac.operators.lookup import Lookup, enrich
 from tarmac.plans.evaluation import quality_gate
 from tarmac.workspace import local_table
@@ -280,3 +281,14 @@ def test_fingerprint_follows_content_and_nothing_else(spark, method):
         [*rows[:2], ("", "N")],
     ]
     assert len(set(map(digest, variants))) == len(variants)
+
+
+@pytest.mark.parametrize("size", [0, 500])
+def test_quick_fingerprint_is_the_exact_sum_of_hashes_whether_scanned_or_observed(spark, size):
+    ids, seen = spark.newSession().range(size, numPartitions=3), Observation()
+    rows = ids.select(F.nullifzero(F.col("id") % 99).alias("a"))
+    hashes = [row[0] for row in rows.select(F.xxhash64(F.isnull("a"), "a")).collect()]
+    expected = {"row_count": size, "digest": str(sum(hashes))}
+    assert quick_fingerprint(rows).first().asDict() == expected
+    assert observe_fingerprint(rows, seen).collect() == rows.collect()
+    assert seen.get == expected

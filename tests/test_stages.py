@@ -13,6 +13,8 @@ from tarmac.jobs import release, stages
 from tarmac.jobs.common_sql import CLEAN, bucket
 from tarmac.jobs.release import StageStoppedError
 from tarmac.jobs.stages import DEFAULTS, GateFailedError, ReleasePaths
+from tarmac.models import classifier
+from tarmac.operators import lookup
 from tarmac.schemas import CSV_COLUMNS
 from tests import brute_force, odd_tables
 from tests.support import STATEMENTS, add_file, assert_same, rows_of, run_sql, write_tables
@@ -215,6 +217,54 @@ def test_output_of_a_stopped_stage_is_not_taken_as_finished(spark, odd_dir, tmp_
     assert release.run_stages(spark, [prepare], paths.records) == {"prepare": "ran"}
 
 
+def test_a_stage_that_must_run_has_its_tables_fingerprinted_without_another_scan(spark, odd_dir, tmp_path, monkeypatch):
+    paths, scanned = ReleasePaths.within(str(tmp_path)), []
+
+    def noting(read):
+        return lambda session, path: scanned.append(Path(path).stem) or read(session, path)
+
+    def resume(count: int, **changes) -> tuple[list[str], list[str]]:
+        scanned.clear()
+        steps = release.release_stages(spark, *inputs(odd_dir), paths, replace(DEFAULTS, **changes))
+        return list(release.run_stages(spark, steps[:count], paths.records).values()), scanned
+
+    for reader in ("read_flights", "read_table"):
+        monkeypatch.setattr(release, reader, noting(getattr(release, reader)))
+    assert resume(2) == (["ran", "ran"], ["test"])
+    assert resume(2) == (["skipped", "skipped"], ["flights", "processed", "test"])
+    assert resume(1, sample_fraction=0.2) == (["ran"], [])
+    assert resume(1, sample_fraction=0.2) == (["skipped"], ["flights", "processed"])
+
+
+def test_a_session_can_still_fit_and_score_after_resuming(spark, odd_dir, tmp_path):
+    paths = ReleasePaths.within(str(tmp_path))
+    release.run_stages(spark, release.release_stages(spark, *inputs(odd_dir), paths)[:1], paths.records)
+    rows = spark.read.parquet(paths.processed)
+    assert classifier.score(classifier.fit_classifier(rows, maxIter=1), rows).collect()
+
+
+@pytest.mark.parametrize(
+    "case", ["copies", "nulls", "no flights", "no carriers", "null carriers", "large lookup", "csv", "no key"]
+)
+def test_resuming_prepares_odd_inputs_as_a_plain_run_does_and_then_skips(spark, tmp_path, monkeypatch, case):
+    tables = {
+        "copies": {name: rows * 2 for name, rows in RAW.items()},
+        "nulls": {"flights": [*RAW["flights"], {}, {"flight_id": -1}]},
+        "no flights": {"flights": []},
+        "no carriers": {"carriers": []},
+        "null carriers": {"carriers": [{}]},
+    }
+    folder = write_tables(tmp_path / "data", RAW | tables.get(case, {}), parts=2)
+    raw = list(map(str, write_csv_inputs(tmp_path, with_ids=False) if case == "csv" else inputs(folder)))
+    if case == "large lookup":
+        monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    paths, settings = ReleasePaths.within(str(tmp_path)), replace(DEFAULTS, key=None) if case == "no key" else DEFAULTS
+    prepare = release.release_stages(spark, *raw, paths, settings)[:1]
+    assert release.run_stages(spark, prepare, paths.records) == {"prepare": "ran"}
+    assert_same(spark.read.parquet(paths.processed), stages.prepare(spark, *raw, str(tmp_path / "plain"), settings))
+    assert release.run_stages(spark, prepare, paths.records) == {"prepare": "skipped"}
+
+
 def test_jobs_can_be_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     assert run("list") == 0
     listing = capsys.readouterr().out
