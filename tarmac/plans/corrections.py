find_changed_months: shuffle whole records only for dates the feed names

Symptom: Every archived flight went through the join's shuffle with all 13 fields, though few of them can equal a message.
Evidence: On 0.07 GB the job wrote 302 MB of shuffle and read 334 MB; 271 MB was the archive. The largest task held 120 MB.
Fix: Broadcast the feed's distinct dates, which the calendar bounds, and shuffle flights of other dates as id and month alone. Records are still compared exactly.
Effect: at 1 GB of input CPU 354 -> 265 s, shuffle 3.05 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 273 -> 344 MB; at 6 GB of input CPU 1056 -> 798 s, shuffle 18.28 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 4.45 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 374 -> 369 MB; with hot keys, at 1 GB of input CPU 306 -> 270 s, shuffle 3.03 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.74 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 273 -> 344 MB.

@@ -4,10 +4,11 @@ Only a flight's latest message counts. The feed is reduced to those before it me
 so both sides of every join have unique keys however often one flight is mentioned.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.parsing import lenient_float
+from tarmac.operators.lookup import Lookup
 from tarmac.operators.ranking import latest_per_key
 from tarmac.plans.cleaning import flight_date
 from tarmac.schemas import LATE_AFTER_MINUTES, RECORD_FIELDS
@@ -48,16 +49,22 @@ def touched_dates(flights: DataFrame, feed: DataFrame) -> DataFrame:
 def changed_months(flights: DataFrame, feed: DataFrame) -> DataFrame:
     """Records per month before and after correction, and how many were removed and added.
 
-    An edit counts once as each. A message that restates a record exactly changes nothing.
+    An edit counts once as each. A message that restates a record exactly changes nothing. Such a message
+    bears the record's date, so flights of dates that the feed never names are shuffled as id and month alone.
     """
-    record = F.struct(*RECORD_FIELDS)
+    month, details = F.struct(*_MONTH), F.struct(*[name for name in RECORD_FIELDS if name not in _MONTH])
+    named = Lookup.measured(materialise(feed.select(_day_key()).distinct()).withColumn("named", F.lit(True)))
+    archived = named.attach(flights.select("flight_id", *RECORD_FIELDS, _day_key()), ["day_key"], "left").select(
+        "flight_id", *_MONTH, F.when(F.col("named"), details).alias("details")
+    )
     latest = latest_messages(feed)
-    messages = latest.select("flight_id", "withdrawn", record.alias("corrected"))
+    messages = latest.select("flight_id", "withdrawn", month.alias("new_month"), details.alias("new_details"))
     has_message = F.col("withdrawn").isNotNull()
-    restated = has_message & ~F.col("withdrawn") & (F.col("corrected") == record)
+    is_same = (F.col("new_month") == month) & F.col("new_details").eqNullSafe(F.col("details"))
+    restated = has_message & ~F.col("withdrawn") & is_same
 
     # Every surviving message is counted as an addition; the archive takes back the restatements.
-    old = flights.join(messages, "flight_id", "left").select(
+    old = archived.join(messages, "flight_id", "left").select(
         *_MONTH,
         F.lit(1).alias("before"),
         (has_message & ~restated).cast("int").alias("removed"),
@@ -78,6 +85,11 @@ def changed_months(flights: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def _day_key() -> Column:
+    """The flight's date as a number. Incomplete and impossible dates share one, so the calendar bounds the keys."""
+    return F.coalesce(F.unix_date(flight_date()), F.lit(0)).alias("day_key")
+
+
 def feed_audit(feed: DataFrame) -> DataFrame:
     """What became of the messages sent on each day; those without a time form one more day.
 

@@ -95,6 +95,20 @@ def most_rows_aggregated(rows: DataFrame) -> int:
     return most(rows._jdf.queryExecution().executedPlan())
 
 
+def most_bytes_shuffled(rows: DataFrame) -> int:
+    """The size of the largest shuffle, before compression, when the frame was collected."""
+
+    def most(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return most(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return most(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return max([own, *(most(node.children().apply(at)) for at in range(node.children().size()))])
+
+    return most(rows._jdf.queryExecution().executedPlan())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in row if not isinstance(value, float)]
     rough = [float(f"{value:.6g}") for value in row if isinstance(value, float) and not math.isnan(value)]

@@ -1,10 +1,21 @@
 """Merging the feed into stored tables in parts, out of order and more than once."""
 
+import pytest
+
 from tarmac.jobs import corrections
 from tarmac.sources.keyed_table import KeyedTable
 from tests import odd_tables
 from tests.live_tables import flight, message
-from tests.support import STATEMENTS, add_file, assert_same, physical_plan, rows_of, run_sql, write_tables
+from tests.support import (
+    STATEMENTS,
+    add_file,
+    assert_same,
+    most_bytes_shuffled,
+    physical_plan,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 TABLES = odd_tables.build()
 RAW = {name: TABLES[name] for name in ("flights", "carriers")}
@@ -49,6 +60,31 @@ def test_refresh_touches_only_the_dates_of_corrected_flights(spark, tmp_path):
     assert deleted_by_day == {2: True, 3: False, 4: False}
 
 
+def test_changed_months_shuffles_whole_records_only_for_dates_that_the_feed_names(spark, tmp_path):
+    archive = [flight(flight_id, day=flight_id % 100) for flight_id in range(5_000)]
+    folder = write_tables(tmp_path, {"flights": archive, "flight_feed": [message(1, 0, 0), message(2, 0, 50)]})
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    months = corrections.find_changed_months(session, folder)
+    assert_same(months, run_sql(folder, STATEMENTS["find_changed_months"]))
+    # A whole record takes more than 120 bytes.
+    assert 0 < most_bytes_shuffled(months) < 60 * len(archive)
+
+
+@pytest.mark.parametrize("has_feed", [True, False])
+def test_changed_months_with_odd_dates_null_ids_and_repeated_ids(spark, tmp_path, either_ansi_mode, has_feed):
+    undated, impossible = {"flight_year": None, "flight_month": None}, {"flight_month": 13}
+    archive = [flight(1), flight(1), flight(None), flight(2, **undated), flight(3, **impossible)]
+    archive += [flight(4, **impossible), flight(5, day=10), flight(6, day=10), flight(7, day=10)]
+    feed = [message(1, 0, 1), message(2, 0, 2, **undated), message(3, 0, 3, **impossible)]
+    feed += [message(4, 0, 4, flight_month=14), message(5, 0, 5), {"message_id": 6, "flight_id": 6, "withdrawn": True}]
+    folder = write_tables(tmp_path, {"flights": archive, "flight_feed": [*feed, *feed, message(7, 0)] * has_feed})
+    counts = {row[1]: row[2:6] for row in rows_of(corrections.find_changed_months(spark, folder))}
+    corrected = {3: (3, 3, 0, 0), 4: (3, 1, 2, 0), 13: (2, 1, 1, 0), 14: (0, 1, 0, 1), None: (1, 1, 0, 0)}
+    unchanged = {3: (3, 3, 0, 0), 4: (3, 3, 0, 0), 13: (2, 2, 0, 0), None: (1, 1, 0, 0)}
+    assert counts == (corrected if has_feed else unchanged)
+
+
 def test_corrections_meet_a_bucketed_archive_that_is_stored_once_and_never_shuffled(spark, tmp_path):
     delays = {1: "15", 2: "16", 3: "NA", 4: "30", 5: "30", 6: "0"}
     archive = [flight(flight_id, arr_delay=delay) for flight_id, delay in delays.items()]
