Personal data (op3): tag only texts that can hold a span

Symptom: The character LSTM ran over every text, although a tagged span is kept only if it has the shape of an address, number or key.
Evidence: On 0.10 GB the job took 1,048 CPU seconds a GB: 829 in Python workers, 52 in the JVM and 5 in GC. The tagging stage took 95 task seconds.
Fix: One Arrow regex pass finds the texts in which a pattern or shape can match. The tagger reads those whole; the others cannot have spans, so results are the same.
Effect: at 0.6 GB of input CPU 717 -> 237 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 54 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5476 -> 811 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 125 -> 20 s, peak JVM execution memory of a task 0 -> 34 MB; with hot keys, at 0.6 GB of input CPU 340 -> 164 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,17 @@ _SHAPES = {
     "phone": re.compile(r"(?:\d[ ().-]{0,2}){9}"),
     "secret": re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z]*+\d)[A-Za-z0-9]{16}"),
 }
+# Every valid match of `_PATTERNS` and every match of `_SHAPES` holds one of these, in upper or lower case, so a
+# text without any has no spans. Whatever widens those must widen these. They are in Arrow's RE2 syntax.
+_CUES = (
+    r"@|[\[(]at[\])]",
+    r"\p{Nd}(?:\.\p{Nd}+){3}",
+    r"[0-9a-f](?:::?[0-9a-f]+){3}",
+    r"(?:\p{Nd}[ ().-]*){9}",
+    # Sixteen letters and digits, by the place of the first digit.
+    *(rf"[a-z]{{{letters}}}[0-9][a-z0-9]{{{15 - letters}}}" for letters in range(16)),
+    r"[a-z]{16}\p{Nd}",
+)
 _DIGIT = re.compile(r"[0-9]")
 _TRAINING_WINDOW, _TRAINING_WINDOWS, _TRAINING_GAP = 80, 40, 8
 
@@ -76,8 +88,8 @@ def find_personal_data(text: str | Column, model: tagger.Tagger) -> Column:
 
     `base` spans come from the patterns, the leftmost and non-overlapping matches of each kind: an e-mail
     address, an IPv4 address with parts up to 255, 14 to 19 digits that pass the Luhn check, or a plus and
-    10 to 15 digits. The tagger reads every character and adds a span wherever it marks something beyond
-    them that has the rough shape of a kind. A null or empty text has no spans. Each row is read
+    10 to 15 digits. The tagger adds a span wherever it marks something beyond them that has the rough shape of a
+    kind, and reads all of every text that can hold such a shape. A null or empty text has no spans. Each row is read
     alone and whole, however long, so repeated rows get the same spans and other columns play no part.
     """
 
@@ -144,6 +156,13 @@ def _fit(examples: Iterable[tuple[str, list[Span]]], training: Training) -> tagg
 
 
 def _spans(texts: pa.Array, model: tagger.Tagger) -> Iterator[list[tuple[str, int, int, bool]]]:
+    """The spans of each text. One without any of the `_CUES` has none whatever its tags, so it is not tagged."""
+    cued = pc.match_substring_regex(texts, "|".join(_CUES), ignore_case=True)
+    found = _tagged_spans(texts.filter(cued), model)
+    return (next(found) if has_cue else [] for has_cue in cued.to_pylist())
+
+
+def _tagged_spans(texts: pa.Array, model: tagger.Tagger) -> Iterator[list[tuple[str, int, int, bool]]]:
     strings = texts.to_pylist()
     bounds = arrays.bounds_of(list(map(len, strings)))
     tags = model.tag(tagger.symbols_of(*arrays.utf8(texts)), bounds)

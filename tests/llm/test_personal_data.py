@@ -2,9 +2,11 @@
 
 import random
 import re
+import sys
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tarmac.llm import personal_data, tagger
@@ -93,6 +95,38 @@ def test_masking_leaves_other_text_alone(spark, model):
     assert [masked[at]["t"] for at in range(len(texts))] == expected
 
 
+class MarksEverything:
+    """Stands in for a tagger, and counts the characters that it is given."""
+
+    def __init__(self, kind):
+        self.number, self.read = 1 + personal_data.KINDS.index(kind), 0
+
+    def tag(self, symbols, bounds):
+        self.read += len(symbols)
+        return np.full(len(symbols), self.number, np.uint8)
+
+
+def test_only_texts_that_can_hold_a_span_are_tagged():
+    model, phone = MarksEverything("phone"), "555-010-4477"
+    texts = pa.array(["cut off", "In 2031 it cost 1,250.75, incomprehensibly.", phone, "", "é😀", phone])[1:]
+    assert list(personal_data._spans(texts, model)) == [[], (one := [("phone", 0, 12, False)]), [], [], one]
+    assert model.read == 2 * len(phone)
+
+
+@pytest.mark.parametrize("kind", personal_data.KINDS)
+def test_texts_that_are_not_tagged_lose_no_span(kind):
+    draw, digits = random.Random(16), list(filter(str.isdecimal, map(chr, range(sys.maxunicode + 1))))
+    least = ["a@b.c", "é (AT) b [dot] c", "a[at]b.c", "1.2.3.4", "1.0002.3.4", "A::b:C:d", "1) 2.3-4 56789", "0" * 14]
+    least += ["+1 -- 2345 (( 67890", *(("x" * at + "7").ljust(16, "Q") for at in range(19))]
+    texts = least + [text for digit in digits for text in (digit * 9, ".".join(digit * 4), "x" * 16 + digit)]
+    for text in least * 200:
+        at = draw.randrange(len(text))
+        texts.append(text[:at] + draw.choice(["", *"aZ0٣ .:-(@\né"]) + text[at + draw.randrange(2) :])
+    expected = list(personal_data._tagged_spans(pa.array(texts), MarksEverything(kind)))
+    assert any(not is_base for spans in expected for *_, is_base in spans)
+    assert list(personal_data._spans(pa.array(texts), MarksEverything(kind))) == expected
+
+
 def test_training_takes_labelled_rows_and_empty_tables(spark):
     brief = personal_data.Training(steps=2, examples=10)
     rows = [("call 555-010-4477", [{"kind": "phone", "start": 5, "end": 17}]), (None, None)]
